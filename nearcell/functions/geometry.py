@@ -8,6 +8,9 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column names of a position, of a grid cell and of a box.
+POSITION = ("east", "north")
+CELL = ("cell_x", "cell_y")
 EDGES = ("min_east", "max_east", "min_north", "max_north")
 
 _CURVE_ORIGIN = 1 << 30

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import length
+from nearcell.functions.geometry import POSITION, length
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import POSITION
 from nearcell.sources.workspace import materialize
 
 # Fewer sightings than this say nothing about what is usual for a customer or a commune.

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import date_range
+from nearcell.functions.geometry import CELL
 from nearcell.operators.frames import feed_dates, rows_of
 from nearcell.operators.grid import with_cells
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import CELL
 from nearcell.sources.workspace import materialize
 
 # The finest voting cells, in metres, and by how many bits each grid coarsens them. The last grid is a single cell.
@@ -22,12 +22,12 @@ _GRID_SHIFTS = (0, 2, 4, 6, 9, 63)
 def impute_communes(points: DataFrame, quorum: int = 3) -> DataFrame:
     """The points whose commune is null or empty, with a `predicted_comuna` voted by the points around them.
 
-    The vote is taken in the smallest of several nested cells in which a commune gets `quorum` customers, so that a
+    The vote is taken in the smallest of several nested cells in which a commune gets `quorum` votes, so that a
     stray wrong commune does not decide it; failing that, in the smallest that has any voter.
     """
     placed = with_cells(materialize(points), _VOTE_CELL_M)
     declared = F.coalesce(F.col("comuna") != "", F.lit(False))
-    ballots = placed.where(declared).groupBy(*CELL, "comuna").agg(F.count_distinct("id").alias("votes"))
+    ballots = placed.where(declared).groupBy(*CELL, "comuna").agg(F.count("*").alias("votes"))
     area = ["shift", "area_x", "area_y"]
     winners = (
         _in_all_grids(ballots)

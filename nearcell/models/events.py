@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.events import has_event
+from nearcell.functions.geometry import POSITION
 from nearcell.models.scoring import AREAS, fit_probability, overall_rate, smoothed_rate, with_area_totals
 from nearcell.operators.cleaning import valid_labels, valid_locations
 from nearcell.operators.frames import feed_dates
-from nearcell.operators.spatial import POSITION
 from nearcell.sources.workspace import materialize
 
 
@@ -34,7 +34,10 @@ def score_event_types(daily_labelled: DataFrame, cutoff: date) -> DataFrame:
     described = with_area_totals(points, up_to="feed_date")
     probability = fit_probability(described.where(past), [log_odds(area) for area in AREAS], is_type1)
     return described.where(~past).select(
-        "feed_date", F.col("id").alias("customer_id"), is_type1.alias("is_type1"), probability.alias("type1_probability")
+        "feed_date",
+        F.col("id").alias("customer_id"),
+        is_type1.alias("is_type1"),
+        probability.alias("type1_probability"),
     )
 
 
@@ -66,17 +69,23 @@ def score_propensity(geo: DataFrame, labels: DataFrame, cutoff: date, horizon_da
 
 def _customers_as_of(geo: DataFrame, labels: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:
     """Per date and customer located before it: first position, days seen, days with events, and what followed."""
-    as_of = F.explode(F.lit(dates)).alias("as_of")
-    known = F.col("feed_date") < F.col("as_of")
-    sightings = valid_locations(geo.where(F.col("feed_date") < max(dates))).select("*", as_of).where(known)
-    presence = sightings.groupBy("id", "as_of").agg(
-        *(F.min_by(axis, "seq").alias(axis) for axis in POSITION), F.count_distinct("feed_date").alias("trials")
+    sightings = valid_locations(geo.where(F.col("feed_date") < max(dates))).groupBy("id")
+    presence = sightings.agg(
+        F.min(F.struct("feed_date", "seq", *POSITION)).alias("first"), F.collect_set("feed_date").alias("days_seen")
     )
-    events = (
-        valid_labels(labels)
-        .select("*", as_of)
-        .where(F.col("feed_date") < F.date_add("as_of", horizon_days))
-        .groupBy("id", "as_of")
-        .agg(F.count_distinct(F.when(known, F.col("feed_date"))).alias("hits"), F.bool_or(~known).alias("had_event"))
+    events = valid_labels(labels).groupBy("id").agg(F.collect_set("feed_date").alias("event_days"))
+    as_of = F.col("as_of")
+
+    def count_before(days: str, end: Column) -> Column:
+        return F.coalesce(F.array_size(F.filter(days, lambda day: day < end)), F.lit(0))
+
+    hits = count_before("event_days", as_of)
+    customers = presence.join(events, "id", "left").withColumn("as_of", F.explode(F.lit(dates)))
+    return customers.where(F.col("first.feed_date") < as_of).select(
+        "id",
+        "as_of",
+        *(f"first.{axis}" for axis in POSITION),
+        count_before("days_seen", as_of).alias("trials"),
+        hits.alias("hits"),
+        (count_before("event_days", F.date_add(as_of, horizon_days)) > hits).alias("had_event"),
     )
-    return presence.join(events, ["id", "as_of"], "left").fillna({"hits": 0, "had_event": False})

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearcell.functions.geometry import CELL
 from nearcell.operators.grid import with_cells
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import CELL
 
 # A block is a square of this many metres, and a district is 2 to the other number of blocks wide.
 BLOCK_M = 400.0

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearcell.functions.geometry import POSITION
 from nearcell.operators.neighbourhood import event_groups, with_neighbours
-from nearcell.operators.spatial import POSITION
 from nearcell.parallel import together
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
@@ -30,11 +30,15 @@ def segment_customers(points: DataFrame, segments: int = 5, radius: float = RADI
     customers = materialize(described.select("id", *counts).toDF("customer_id", *counts.values()))
     features = array_to_vector(F.array(*(F.log1p(name) for name in counts.values())))
     profiles = materialize(customers.groupBy(*counts.values()).count().withColumn("features", features))
-    if profiles.isEmpty():
+    distinct = profiles.count()
+    if distinct <= 1:
         return customers.withColumn("segment", F.lit(0))
+    # Among few profiles the parallel seeding can come up with too few centres, which a random draw cannot.
+    seeding = "k-means||" if distinct > 20 * segments else "random"
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment").fit(profiles)
+        kmeans = KMeans(k=min(segments, distinct), initMode=seeding, seed=seed, maxIter=100, weightCol="count")
+        return kmeans.setPredictionCol("segment").fit(profiles)
 
     models = together(points.sparkSession, *(partial(fit, seed) for seed in range(STARTS)))
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

@@ -3,61 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.operators.frames import DAILY
+from nearcell.functions.geometry import POSITION, Metric
+from nearcell.operators.frames import DAILY, rows_of
 from nearcell.operators.pairs import with_week
-from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import POSITION, radius_join
+from nearcell.operators.skew import broadcast_if_small, prefilter
+from nearcell.operators.spatial import radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M
 from nearcell.sources.workspace import materialize
 
+_WEEKDAYS = range(7)
+_TARGET = ["id", "week", "event_type"]
+
 
 def campaign_targets(
     daily_points: DataFrame,
-    daily_event_sets: DataFrame,
+    labels: DataFrame,
     min_days: int = 2,
     radius: float = RADIUS_M,
     event_types: Sequence[int] = EVENT_TYPES,
 ) -> DataFrame:
     """Per week, the customers near an event type on at least `min_days` days who did not have it themselves.
 
-    Carriers of an event who spent the week at the same positions on the same days meet the same customers, so they
-    enter the radius join as one party with a size.
+    A first radius join, against the distinct positions of the events, finds the few customers who qualify. A second
+    counts their distinct neighbours.
     """
     points = materialize(daily_points.select(*DAILY, "id", *POSITION))
-    events = with_week(daily_event_sets.select(*DAILY, "id", F.explode("events").alias("event_type")))
-    events = events.where(F.col("event_type").isin(*event_types))
-    parties = (
-        events.join(points, ["id", *DAILY])
-        .groupBy("id", "week", "event_type")
-        .agg(F.sort_array(F.collect_list(F.struct(*DAILY, *POSITION))).alias("stops"))
-        .groupBy("stops", "event_type")
-        .agg(F.min("id").alias("id"), F.count("*").alias("size"))
-        .select("id", "size", "event_type", F.inline("stops"))
-    )
-    encounters = (
-        with_week(radius_join(points, materialize(parties), radius, DAILY))
-        .groupBy("id", "week", F.col("nearby_event_type").alias("event_type"), "nearby_id", "nearby_size")
-        .agg(
-            F.bit_or(F.expr("shiftleft(1, weekday(feed_date))")).alias("weekdays"),
-            F.min("distance_m").alias("distance_m"),
-        )
-    )
-    exposed = encounters.groupBy("id", "week", "event_type").agg(
-        F.bit_count(F.bit_or("weekdays")).cast("long").alias("exposed_days"),
-        F.sum("nearby_size").alias("nearby_customers"),
-        F.min("distance_m").alias("min_distance_m"),
-    )
-    # Dropping the carriers also drops every match of a customer with their own party.
-    targets = exposed.where(F.col("exposed_days") >= min_days).join(events, ["id", "week", "event_type"], "left_anti")
-    return targets.select(
-        "week", F.col("id").alias("customer_id"), "event_type", "exposed_days", "nearby_customers", "min_distance_m"
+    events = labels.where(F.col("event").isin(*event_types)).select(*DAILY, "id", F.col("event").alias("event_type"))
+    carriers = materialize(prefilter(points, labels, ["id", *DAILY]).join(events.distinct(), ["id", *DAILY]))
+    exposures = radius_join(points, carriers.drop("id").distinct(), radius, DAILY)
+    exposures = exposures.withColumnRenamed("nearby_event_type", "event_type").select(*carriers.columns).distinct()
+    had_it = with_week(events).select(*_TARGET).distinct()
+    targets = _itineraries(exposures).where(F.col("days") >= min_days).join(had_it, _TARGET, "left_anti")
+    return _count_neighbours(materialize(targets), _itineraries(carriers), radius)
+
+
+def _count_neighbours(targets: DataFrame, carriers: DataFrame, radius: float) -> DataFrame:
+    """The distinct carriers that each target met in its week, without ever shuffling the pairs.
+
+    Both sides bring their whole week to the join, so a match can tell whether the two already met on an earlier day,
+    and the distinct count becomes a plain sum. Carriers who spent the week alike enter as one party with a size.
+    """
+
+    def met_earlier_on(day: int) -> Column:
+        offset = (F.col(f"{axis}{day}") - F.col(f"nearby_{axis}{day}") for axis in POSITION)
+        return (F.col("weekday") > day) & Metric.EUCLIDEAN.within(*offset, radius)
+
+    parties = materialize(carriers.groupBy(*carriers.drop("id").columns).count())
+    newly_met = F.when(reduce(or_, map(met_earlier_on, _WEEKDAYS[:-1])), 0).otherwise(F.col("nearby_count"))
+    return (
+        radius_join(_stops(targets), _stops(parties), radius, ["week", "weekday", "event_type"])
+        .groupBy("week", F.col("id").alias("customer_id"), "event_type", F.col("days").alias("exposed_days"))
+        .agg(F.sum(newly_met).alias("nearby_customers"), F.min("distance_m").alias("min_distance_m"))
     )
 
 
+def _itineraries(sightings: DataFrame) -> DataFrame:
+    """Per customer, week and event type: the number of `days`, and each weekday's position as `east0` and so on."""
+    weekday = F.weekday("feed_date")
+    stops = (F.max(F.when(weekday == day, F.col(axis))).alias(f"{axis}{day}") for day in _WEEKDAYS for axis in POSITION)
+    return with_week(sightings).groupBy(*_TARGET).agg(F.count("*").alias("days"), *stops)
+
+
+def _stops(itineraries: DataFrame) -> DataFrame:
+    """Repeat each itinerary for every `weekday` on which it has a position."""
+    stops = rows_of(["weekday", *POSITION], ((day, *(F.col(f"{axis}{day}") for axis in POSITION)) for day in _WEEKDAYS))
+    return itineraries.select("*", stops).where(F.col("east").isNotNull())
+
+
 def visible_points(points: DataFrame, grants: DataFrame) -> DataFrame:
     """One row per audience and point of a commune granted to it, with what it may not see set to null.
 

@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
-from nearcell.functions.geometry import EDGES, Box, Metric, extent, z_order
+from nearcell.functions.geometry import CELL, EDGES, POSITION, Box, Metric, extent, z_order
 from nearcell.operators.frames import DAILY, union_all
 from nearcell.operators.graph import connected_components
 from nearcell.operators.grid import with_cells
 from nearcell.operators.neighbourhood import with_neighbours
-from nearcell.operators.skew import block_join, broadcast_if_small
+from nearcell.operators.skew import block_join, broadcast_if_small, crowded_keys
 from nearcell.operators.spatial import (
-    CELL,
     NEARBY,
-    POSITION,
     REACH_MARGIN,
     as_nearby,
     clique_size,
@@ -53,7 +51,8 @@ def proximity_groups(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.shiftright(F.sum("nearby_count"), 1).alias("group_pairs")
     )
-    return members.join(broadcast_if_small(totals), "group_id").select(F.col("id").alias("customer_id"), *totals.columns)
+    described = members.join(broadcast_if_small(totals), "group_id")
+    return described.select(F.col("id").alias("customer_id"), *totals.columns)
 
 
 def dbscan(points: DataFrame, radius: float = RADIUS_M, min_points: int = 5) -> DataFrame:
@@ -110,7 +109,8 @@ def track_clusters(members: DataFrame) -> DataFrame:
     before = members.select(
         F.date_add("week_start", 7).alias("week_start"), "id", F.col("cluster_id").alias("previous")
     )
-    overlaps = members.join(before, ["id", "week_start"], "left").groupBy("week_start", "cluster_id", "previous").count()
+    followed = members.join(before, ["id", "week_start"], "left")
+    overlaps = followed.groupBy("week_start", "cluster_id", "previous").count()
     shared = F.when(F.col("previous").isNotNull(), F.col("count")).otherwise(0)
     return overlaps.groupBy("week_start", "cluster_id").agg(
         F.sum("count").alias("members"),
@@ -149,13 +149,11 @@ def _cell_links(placed: DataFrame, cells: DataFrame, radius: float, by: Sequence
     facing = spots.join(doubtful, [*own_cell, *by]).where(other_box.distance_from(*POSITION) <= reach)
     faced = as_nearby(spots, keep=by).join(doubtful, [*other_cell, *by])
     faced = faced.where(own_box.distance_from("nearby_east", "nearby_north") <= reach)
-    confirmed = block_join(
-        facing.select(*cell_pair, *POSITION, "id", "nearby_id").distinct(),
-        faced.select(*cell_pair, "nearby_east", "nearby_north").distinct(),
-        cell_pair,
-        F.xxhash64(*POSITION),
-        F.xxhash64("nearby_east", "nearby_north"),
-    ).where(Metric.EUCLIDEAN.within(*nearby_offset(), radius))
+    facing = facing.select(*cell_pair, *POSITION, "id", "nearby_id").distinct()
+    faced = faced.select(*cell_pair, "nearby_east", "nearby_north").distinct()
+    salts = F.xxhash64(*POSITION), F.xxhash64("nearby_east", "nearby_north")
+    confirmed = block_join(facing, faced, cell_pair, crowded_keys(facing, faced, cell_pair), *salts)
+    confirmed = confirmed.where(Metric.EUCLIDEAN.within(*nearby_offset(), radius))
 
     link = [*by, *CELL, "id", "nearby_id"]
     links = close.where("linked").select(*link).union(confirmed.select(*link).distinct())

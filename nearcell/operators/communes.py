@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import length
 from nearcell.operators.cleaning import valid_labels, without_nulls
-from nearcell.operators.frames import union_all
+from nearcell.operators.skew import prefilter
 from nearcell.rules import EVENT_TYPES
 
 
@@ -39,9 +39,9 @@ def rank_by_events(points: DataFrame, labels: DataFrame, event_type: int = 2, to
 def weekly_trend(daily_points: DataFrame, event_types: Sequence[int] = EVENT_TYPES) -> DataFrame:
     """Each commune's events per week and type, with rank, share and the change from the previous calendar week."""
     counts = (
-        daily_points.select(week_start("feed_date").alias("week_start"), "comuna", F.explode("events").alias("event_type"))
+        daily_points.withColumn("event_type", F.explode("events"))
         .where(F.col("event_type").isin(*event_types))
-        .groupBy("week_start", "comuna", "event_type")
+        .groupBy(week_start("feed_date").alias("week_start"), "comuna", "event_type")
         .agg(F.count("*").alias("event_count"))
     )
     week_before = Window.partitionBy("comuna", "event_type").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
@@ -68,29 +68,34 @@ def spans(points: DataFrame) -> DataFrame:
 def join_inflation(geo: DataFrame, labels: DataFrame) -> DataFrame:
     """Per commune and event type, how many rows a join of the raw feeds on `id` would give for each customer.
 
-    The rows are counted, not produced. Both joins are between counts, so an id brings at most one row per commune,
-    day and event type to them.
+    The rows are counted, not produced: an id brings one row per commune and day to the join, and one per event type.
     """
-    sightings = without_nulls(geo, ["id"]).groupBy("id", "feed_date", "comuna").agg(F.count("*").alias("sightings"))
-    events = valid_labels(labels).groupBy("id", "feed_date", "event").agg(F.count("*").alias("events"))
-    matches = F.col("sightings") * F.col("events")
-    same_day = sightings.join(events, ["id", "feed_date"]).select("comuna", "event", matches.alias("same_day"))
-    any_day = (
-        sightings.groupBy("id", "comuna")
-        .agg(F.sum("sightings").alias("sightings"))
-        .join(events.groupBy("id", "event").agg(F.sum("events").alias("events")), "id")
-        .select("comuna", "event", matches.alias("any_day"))
+    events = (
+        valid_labels(labels)
+        .groupBy("id", "event", "feed_date")
+        .count()
+        .groupBy("id", F.col("event").alias("event_type"))
+        .agg(
+            F.sum("count").alias("events"),
+            F.map_from_entries(F.collect_list(F.struct("feed_date", "count"))).alias("events_on"),
+        )
     )
-    return (
-        union_all([any_day, same_day])
-        .groupBy("comuna", F.col("event").alias("event_type"))
+    sightings = prefilter(geo, labels, ["id"]).groupBy("id", "feed_date", "comuna").count()
+    that_day = F.coalesce(F.try_element_at("events_on", "feed_date"), F.lit(0))
+    customers = (
+        sightings.join(events, "id")
+        .groupBy("id", "comuna", "event_type")
         .agg(
-            F.sum("any_day").alias("raw_matches"),
-            F.coalesce(F.sum("same_day"), F.lit(0)).alias("same_day_matches"),
-            F.count("any_day").alias("customers"),
-            (F.sum("any_day") / F.count("any_day")).alias("inflation"),
+            F.sum(F.col("count") * F.col("events")).alias("any_day"),
+            F.sum(F.col("count") * that_day).alias("same_day"),
         )
     )
+    return customers.groupBy("comuna", "event_type").agg(
+        F.sum("any_day").alias("raw_matches"),
+        F.sum("same_day").alias("same_day_matches"),
+        F.count("*").alias("customers"),
+        (F.sum("any_day") / F.count("*")).alias("inflation"),
+    )
 
 
 def most_frequent(table: DataFrame, column: str, top: int = 1) -> list:

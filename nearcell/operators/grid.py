@@ -7,9 +7,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import cell_columns
+from nearcell.functions.geometry import CELL, cell_columns
 from nearcell.operators.frames import rows_of
-from nearcell.operators.spatial import CELL
 from nearcell.rules import RADIUS_M
 
 
@@ -18,11 +17,11 @@ def with_cells(points: DataFrame, size: float = RADIUS_M) -> DataFrame:
     return points.select("*", *cell_columns(size))
 
 
-def spread_to_block(cells: DataFrame) -> DataFrame:
+def spread_to_block(cells: DataFrame, index: tuple[str, str] = CELL) -> DataFrame:
     """Copy each row to the nine cells around and including its own. `is_centre` marks the copy that did not move."""
-    dx, dy = F.col("_dx"), F.col("_dy")
+    (x, y), dx, dy = index, F.col("_dx"), F.col("_dy")
     copies = cells.select("*", rows_of(["_dx", "_dy"], product((-1, 0, 1), repeat=2)))
-    moved = {"cell_x": F.col("cell_x") + dx, "cell_y": F.col("cell_y") + dy, "is_centre": (dx == 0) & (dy == 0)}
+    moved = {x: F.col(x) + dx, y: F.col(y) + dy, "is_centre": (dx == 0) & (dy == 0)}
     return copies.withColumns(moved).drop("_dx", "_dy")
 
 
@@ -77,5 +76,5 @@ def hotspots(daily_points: DataFrame, top: int = 5, size: float = RADIUS_M) -> D
         F.count("*").alias("active_days"),
     )
     busiest_first = Window.partitionBy("comuna").orderBy(F.desc("peak_customers"), F.desc("customer_days"), *CELL)
-    ranked = cells.select("comuna", F.row_number().over(busiest_first).alias("hotspot_rank"), *cells.drop("comuna").columns)
-    return ranked.where(F.col("hotspot_rank") <= top)
+    ranked = cells.withColumn("hotspot_rank", F.row_number().over(busiest_first)).where(F.col("hotspot_rank") <= top)
+    return ranked.select("comuna", "hotspot_rank", *cells.drop("comuna").columns)

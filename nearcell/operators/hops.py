@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import cells_between, z_order
+from nearcell.functions.geometry import CELL, POSITION, cells_between, z_order
 from nearcell.operators.frames import union_all
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import CELL, POSITION, REACH_MARGIN
+from nearcell.operators.spatial import REACH_MARGIN
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 
-# A patch holds at most about twice this many positions.
+# A patch holds at most about twice this many spots.
 PATCH_ROWS = 50_000
 
 # Patches are made of tiles this many radii wide, from regions that are 2 to the other number of tiles wide.
@@ -33,6 +33,9 @@ _REGION_BITS = 9
 # The most combinations that a task tests at once.
 _TESTS_AT_ONCE = 1_000_000
 
+# Points that agree in these columns have the same chains, and are searched as one spot.
+_SPOT = [*POSITION, "is_source"]
+
 
 def hops_to_sources(
     points: DataFrame, is_source: Column, radius: float = RADIUS_M, patch_rows: int = PATCH_ROWS
@@ -44,18 +47,12 @@ def hops_to_sources(
     state = materialize(spots.withColumns({"hops": F.when(reached, 0), "fresh": reached}))
     while not state.where("fresh").isEmpty():
         state = materialize(_spread(state, radius))
-
-    # A position has the hops of its best point. Whoever shares it with a source is one step from that source.
-    source = F.col("is_source")
-    return points.join(state, list(POSITION)).select(
-        F.col("id").alias("customer_id"),
-        F.when(~source & (F.col("hops") == 0), 1).otherwise(F.col("hops")).alias("hops"),
-        F.when(source, F.col("id")).otherwise(F.col("source_id")).alias("source_id"),
-    )
+    source_id = F.when(F.col("is_source"), F.col("id")).otherwise(F.col("source_id"))
+    return points.join(state, _SPOT).select(F.col("id").alias("customer_id"), "hops", source_id.alias("source_id"))
 
 
 def _spots_in_patches(points: DataFrame, radius: float, patch_rows: int) -> DataFrame:
-    """One row per position, with its smallest source and the `patches` that it belongs to.
+    """One row per spot, with its smallest source and the `patches` that it belongs to.
 
     Tiles overlap by half the radius, so both ends of a step are in the tile of its midpoint. Thin tiles are packed
     into patches along the Morton curve. A crowded tile is dealt into parts, and every two parts form a patch.
@@ -65,7 +62,7 @@ def _spots_in_patches(points: DataFrame, radius: float, patch_rows: int) -> Data
     for index, axis in zip(CELL, POSITION, strict=True):
         in_tiles = in_tiles.withColumn(index, cells_between(F.col(axis) - overlap, F.col(axis) + overlap, size))
     in_tiles = materialize(
-        in_tiles.groupBy(*POSITION, *CELL).agg(F.min(F.when(F.col("is_source"), F.col("id"))).alias("source_id"))
+        in_tiles.groupBy(*_SPOT, *CELL).agg(F.min(F.when(F.col("is_source"), F.col("id"))).alias("source_id"))
     )
 
     region = [F.shiftright(index, _REGION_BITS) for index in CELL]
@@ -87,22 +84,22 @@ def _spots_in_patches(points: DataFrame, radius: float, patch_rows: int) -> Data
     patches = F.when(F.col("parts") == 1, F.array("packed_into")).otherwise(with_other_parts)
     return (
         in_tiles.join(broadcast_if_small(tiles), list(CELL))
-        .groupBy(*POSITION, "source_id")
+        .groupBy(*_SPOT, "source_id")
         .agg(F.array_distinct(F.flatten(F.collect_list(patches))).alias("patches"))
     )
 
 
 def _spread(state: DataFrame, radius: float) -> DataFrame:
-    """Search the patches that have a `fresh` position. An improvement is fresh if other patches have yet to see it."""
+    """Search the patches that have a `fresh` spot. An improvement is fresh if other patches have yet to see it."""
     members = state.withColumn("patch", F.explode("patches")).drop("patches")
     active = members.join(members.where("fresh").select("patch").distinct(), "patch", "left_semi")
     improved = active.groupBy("patch").applyInArrow(
-        _patch_search(radius), "east double, north double, hops int, source_id string"
+        _patch_search(radius), "east double, north double, is_source boolean, hops int, source_id string"
     )
     best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", "source_id")))
     return (
         union_all([state, improved])
-        .groupBy(*POSITION)
+        .groupBy(*_SPOT)
         .agg(
             best["source_id"].alias("source_id"),
             F.max("patches").alias("patches"),
@@ -127,7 +124,7 @@ def _patch_search(radius: float) -> Callable[[pa.Table], pa.Table]:
         cell = ((east // cell_size).astype(np.int64) << 32) + (north // cell_size).astype(np.int64)
         waiting = np.argsort(cell)
 
-        # Labels are passed on best first, so a position stops waiting at its first offer and a crowd empties at once.
+        # Labels are passed on best first, so a spot stops waiting at its first offer and a crowd empties at once.
         while fresh.any():
             best = label[fresh].min()
             senders = np.flatnonzero(fresh & (label < (best // step + 1) * step))
@@ -147,7 +144,7 @@ def _patch_search(radius: float) -> Callable[[pa.Table], pa.Table]:
 
         changed = label < known
         hops, source = np.divmod(label[changed], step)
-        columns = east[changed], north[changed], hops.astype(np.int32), sources.take(source)
-        return pa.table(list(columns), names=["east", "north", "hops", "source_id"])
+        spots = {name: patch[name].filter(changed) for name in _SPOT}
+        return pa.table({**spots, "hops": hops.astype(np.int32), "source_id": sources.take(source)})
 
     return search

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcell.functions.events import has_event
-from nearcell.functions.geometry import EDGES, Box, cell_columns, cells_between, extent, length, z_order
+from nearcell.functions.geometry import CELL, EDGES, POSITION, Box, cell_columns, cells_between, extent, length, z_order
 from nearcell.operators.frames import union_all
-from nearcell.operators.spatial import CELL, POSITION, REACH_MARGIN
+from nearcell.operators.spatial import REACH_MARGIN
 from nearcell.rules import EVENT_TYPES
 from nearcell.sources.workspace import materialize
 

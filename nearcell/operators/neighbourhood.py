@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcell.functions.events import has_event
-from nearcell.functions.geometry import Metric
+from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.cleaning import attach_events, clean_labels, valid_locations
 from nearcell.operators.frames import DAILY, rows_of
-from nearcell.operators.spatial import POSITION, nearby_offset, radius_join
+from nearcell.operators.spatial import nearby_offset, radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M
 from nearcell.sources.workspace import materialize
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import Box, finite, length
+from nearcell.functions.geometry import POSITION, Box, finite, length
 from nearcell.operators.quantiles import exact_quantiles
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import POSITION
 from nearcell.sources.workspace import materialize
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import iso_week, week_start
-from nearcell.functions.geometry import Metric
+from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.dedup import keep_latest
 from nearcell.operators.frames import union_all
-from nearcell.operators.spatial import POSITION, radius_join, radius_pairs
+from nearcell.operators.spatial import radius_join, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 

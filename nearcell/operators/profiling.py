@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.geometry import Box, finite
 from nearcell.operators.cleaning import AXES
 from nearcell.operators.frames import literal_table, rows_of, union_all, union_tagged
+from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import EVENT_TYPES, VALID_AREA
 from nearcell.sources.feeds import GEO, LABELS, Feed
 
@@ -106,9 +107,13 @@ def repeated_ids(table: DataFrame, content: Sequence[str]) -> DataFrame:
     """The ids that a day's delivery holds more than once.
 
     `occurrences` counts the rows, `captures` their distinct `seq` and `variants` their distinct `content`, which tells
-    a row sent twice from a repeated capture and from a conflict. Counting level by level keeps a hot id spread out.
+    a row sent twice from a repeated capture and from a conflict. Few ids repeat, so a count of hashes finds the
+    suspects first and only their rows are compared. Counting level by level keeps a hot id spread out.
     """
-    variants = table.groupBy("id", "feed_date", *content).agg(
+    hashed = table.withColumn("_hash", F.xxhash64("id", "feed_date"))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = hashed.join(broadcast_if_small(repeated), "_hash", "left_semi")
+    variants = suspects.groupBy("id", "feed_date", *content).agg(
         F.count("*").alias("occurrences"), F.count_distinct("seq").alias("captures")
     )
     ids = variants.groupBy("feed_date", "id").agg(
@@ -143,7 +148,10 @@ def first_look(geo: DataFrame, labels: DataFrame) -> DataFrame:
     def size_and_nulls(feed: Feed) -> list[Column]:
         return [F.count("*").alias("row_count"), *(null_count(name).alias(f"null_{name}") for name in feed.key_fields)]
 
-    wide = {GEO.name: coordinate_statistics(geo, *size_and_nulls(GEO)), LABELS.name: labels.agg(*size_and_nulls(LABELS))}
+    wide = {
+        GEO.name: coordinate_statistics(geo, *size_and_nulls(GEO)),
+        LABELS.name: labels.agg(*size_and_nulls(LABELS)),
+    }
     in_geo, in_labels = F.col("geo_rows"), F.col("labels_rows")
     id_metrics = [
         (GEO.name, "duplicated_ids", F.count_if(in_geo > 1)),

@@ -8,16 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
-from nearcell.functions.geometry import cell_columns
+from nearcell.functions.geometry import CELL, POSITION, cell_index, cells_between
 from nearcell.operators.cleaning import without_nulls
 from nearcell.operators.frames import rows_of, union_all, union_tagged
-from nearcell.operators.spatial import POSITION, clique_size, radius_pairs
+from nearcell.operators.grid import with_cells
+from nearcell.operators.skew import broadcast_if_small
+from nearcell.operators.spatial import clique_size, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 
 # Sketches keep 2 to this power entries, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# The pair estimate samples square tiles that are this many cells wide.
+_TILE = ("tile_x", "tile_y")
+_TILE_CELLS = 16
+
 
 def reach_sketches(geo: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the ids of each day and commune. Any coarser level is a union of these."""
@@ -46,7 +52,9 @@ def weekly_overlap(geo: DataFrame, labels: DataFrame) -> DataFrame:
     )
     located, labelled = F.theta_sketch_estimate("geo"), F.theta_sketch_estimate("labels")
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("geo", "labels")), located, labelled)
-    return sketches.select("week_start", located.alias("geo_ids"), labelled.alias("label_ids"), shared.alias("shared_ids"))
+    return sketches.select(
+        "week_start", located.alias("geo_ids"), labelled.alias("label_ids"), shared.alias("shared_ids")
+    )
 
 
 def commune_quartiles(points: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -57,23 +65,63 @@ def commune_quartiles(points: DataFrame, accuracy: int = 1000) -> DataFrame:
     return named.groupBy("comuna").agg(rows_of(["axis", "point_count", "q1", "q2", "q3"], per_axis))
 
 
-def estimate_pairs(points: DataFrame, by: Sequence[str], radius: float = RADIUS_M, strata: int = 256) -> DataFrame:
+def estimate_pairs(
+    points: DataFrame, by: Sequence[str], radius: float = RADIUS_M, tiles: int = 10_000, strata: int = 256
+) -> DataFrame:
     """Per group, the exact number of points and an unbiased estimate of their pairs within the radius.
 
-    The points of each small cell are dealt at random into at most `strata` groups. All pairs inside a group are in
-    range, and one random member stands for the group toward the others, weighted by its size. Sparse cells are thus
-    counted almost exactly, and a crowd of any size costs no more than `strata` points.
+    Two samples keep the join small whatever the size of the table. About `tiles` map tiles per group are examined,
+    and weighted by their chance of being drawn. Within them the points of each small cell are dealt at random into
+    at most `strata` parties: all pairs inside a party are in range, and one random member stands for it toward the
+    others, so a crowd of any size costs no more than `strata` points. The defaults give an error of about 1%.
     """
-    lot = F.xxhash64("id", *by)
-    groups = points.groupBy(*cell_columns(clique_size(radius)), *by, F.pmod(lot, F.lit(strata)).alias("stratum")).agg(
-        *(F.min_by(axis, lot).alias(axis) for axis in POSITION), F.count("*").alias("size")
+    placed = materialize(points.select(*by, *POSITION, F.xxhash64("id", *by).alias("lot")))
+    placed = with_cells(placed, clique_size(radius))
+    totals, drawn = _draw_tiles(placed, by, tiles)
+
+    # A tile is examined together with the two rings of cells around it, which hold the rest of its points' partners.
+    examined = placed
+    for tile, cell in zip(_TILE, CELL, strict=True):
+        examined = examined.withColumn(tile, cells_between(F.col(cell) - 2, F.col(cell) + 2, _TILE_CELLS))
+    in_tile = (F.struct(*_own_tile()) == F.struct(*_TILE)).cast("int")
+    parties = (
+        examined.join(broadcast_if_small(drawn), [*_TILE, *by])
+        .groupBy(*CELL, *_TILE, *by, F.pmod("lot", F.lit(strata)), (in_tile / F.col("chance")).alias("weight"))
+        .agg(
+            F.min("lot").alias("id"),
+            *(F.min_by(axis, "lot").alias(axis) for axis in POSITION),
+            F.count("*").alias("size"),
+        )
+    )
+    parties = materialize(parties.select(*_TILE, *by, "id", *POSITION, "size", "weight"))
+    size, weight = F.col("size"), F.col("weight")
+    inside = parties.select(*by, (weight * size * (size - 1) / 2).alias("pairs"))
+    between = radius_pairs(parties, radius, [*_TILE, *by], block_rows=None).select(
+        *by, ((weight + F.col("nearby_weight")) / 2 * size * F.col("nearby_size")).alias("pairs")
     )
-    delegates = materialize(groups.select(*by, F.monotonically_increasing_id().alias("id"), *POSITION, "size"))
-    size = F.col("size")
-    inside = delegates.select(*by, size.alias("points"), F.shiftright(size * (size - 1), 1).alias("pairs"))
-    between = radius_pairs(delegates, radius, by).select(*by, (size * F.col("nearby_size")).alias("pairs"))
-    totals = F.sum("points").alias("point_count"), F.sum("pairs").alias("estimated_pairs")
-    return union_all([inside, between]).groupBy(*by).agg(*totals)
+    estimate = F.coalesce(F.round(F.sum("pairs")).cast("long"), F.lit(0)).alias("estimated_pairs")
+    return union_all([totals, inside, between]).groupBy(*by).agg(F.sum("points").alias("point_count"), estimate)
+
+
+def _own_tile() -> list[Column]:
+    return [cell_index(cell, _TILE_CELLS).alias(tile) for tile, cell in zip(_TILE, CELL, strict=True)]
+
+
+def _draw_tiles(placed: DataFrame, by: Sequence[str], tiles: int) -> tuple[DataFrame, DataFrame]:
+    """Each group's number of `points`, and the tiles drawn with their `chance`.
+
+    A tile's chance follows its share of the pairs that lie within one cell, which counts alone reveal. Crowds are thus
+    always drawn, and so is everything when pairs are too rare for a sample to find them.
+    """
+    cells = placed.groupBy(*CELL, *by).count()
+    sizes = F.sum("count").alias("points"), F.sum(F.pow("count", 2)).alias("squares")
+    every_tile = materialize(cells.groupBy(*_own_tile(), *by).agg(*sizes))
+    sure_pairs = F.greatest(F.sum("squares") - F.sum("points"), F.lit(1.0)).alias("sure_pairs")
+    totals = every_tile.groupBy(*by).agg(F.sum("points").alias("points"), sure_pairs)
+    chance = F.least(tiles * F.col("squares") / F.col("sure_pairs"), F.lit(1.0))
+    draw = F.shiftrightunsigned(F.xxhash64(*_TILE, *by), 11) / float(1 << 53)
+    chances = every_tile.join(broadcast_if_small(totals.drop("points")), list(by))
+    return totals, chances.where(draw < chance).select(*_TILE, *by, chance.alias("chance"))
 
 
 def _id_hash() -> Column:

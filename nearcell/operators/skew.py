@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold most of the work, and broadcasts behind a size check.
 
 Adaptive execution splits a join partition by the bytes that go in. That misses a key whose input is modest but
-whose matches grow with the square of it, such as a crowd in one grid cell. `block_join` counts both sides first and
-cuts the match matrix of each crowded key into blocks of bounded size, each of which is a join key of its own.
+whose matches grow with the square of it, such as a crowd in one grid cell. `crowded_keys` counts both sides first,
+and `block_join` cuts the match matrix of each crowded key into blocks of bounded size, each a join key of its own.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ BROADCAST_BYTES = 64 << 20
 # Rows of each side in one block, so a block tests about a million combinations.
 BLOCK_ROWS = 1024
 
-# The size bound of the broadcast list of crowded keys, a few megabytes. It limits splitting, never results: a key
-# that misses the list is joined whole, and then holds less than 1 / MAX_SPLIT_KEYS of all the work.
-MAX_SPLIT_KEYS = 100_000
+# A task gets about this many blocks, unless that would take more tasks than a stage can usefully have.
+_TASK_BLOCKS = 200
+_MAX_TASKS = 100_000
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -49,49 +49,63 @@ def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: i
     return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame | None:
+    """The keys with more than `block_rows` on either side, with `left_rows` and `right_rows`; None without any."""
+    if left is right:
+        sizes = left.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.count("*").alias("right_rows"))
+    else:
+        sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+        sizes = sides.groupBy(*keys).agg(
+            F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
+        )
+    crowded = materialize(sizes.where(F.greatest("left_rows", "right_rows") > block_rows))
+    return None if crowded.isEmpty() else crowded
+
+
 def block_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    crowded: DataFrame | None,
     left_salt: Column,
     right_salt: Column,
-    block_rows: int | None = BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Inner-join on `keys`, with exactly the rows of a plain join.
 
-    The sides share no column but the keys, which should be narrow. A salt is a deterministic integer that varies
-    among the rows of one key, such as a hash of the row's identity, so a retried task sends each row to the same block.
-    `block_rows=None` skips the counting, for inputs that cannot have a crowded key.
+    The sides share no column but the keys. `crowded` is as `crowded_keys` returns it, with one row per key; its sizes
+    may be estimates, since they only steer the split. A salt is a deterministic integer that varies among the rows of
+    one key, such as a hash of the row's identity, so a retried task sends each row to the same block.
     """
-    if block_rows is None:
+    # Spark's size estimates overlook generated rows, and a broadcast would undo the split, so both joins merge.
+    if crowded is None:
         return left.join(right.hint("merge"), list(keys))
-    crowded = F.broadcast(_crowded_keys(left, right, keys, block_rows))
+    parts = {
+        f"_{side}_parts": F.greatest(F.ceil(F.col(f"{side}_rows") / block_rows), F.lit(1)) for side in ("left", "right")
+    }
+    crowded = crowded.withColumns(parts).select(*keys, *parts)
+    blocks = crowded.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
+    # A fixed number of tasks, because adaptive execution would merge blocks by their few bytes, not by their work.
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, min(blocks // _TASK_BLOCKS, _MAX_TASKS))
+    crowded = broadcast_if_small(crowded)
 
     def into_blocks(side: DataFrame, salt: Column, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
-        return side.join(crowded, list(keys), "left").select(
+        copies = side.join(crowded, list(keys), "left").select(
             *side.columns,
             F.pmod(salt, own_parts).alias(own),
             F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
         )
+        return copies.repartition(tasks, *keys, "_left", "_right")
 
     left_blocks = into_blocks(left, left_salt, "_left", "_right")
     right_blocks = into_blocks(right, right_salt, "_right", "_left")
-    # Spark's size estimate overlooks the copies made above, and a broadcast would undo the split.
     return left_blocks.join(right_blocks.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
-    """The keys that need more than one block, with the number of parts to cut each side into."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    parts = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_is_left") / block_rows).alias("_left_parts"),
-        F.ceil(F.count_if(~F.col("_is_left")) / block_rows).alias("_right_parts"),
-    )
-    blocks = F.col("_left_parts") * F.col("_right_parts")
-    return parts.where(blocks > 1).orderBy(blocks.desc(), *keys).limit(MAX_SPLIT_KEYS)
-
-
 def _row_bytes(columns: int) -> int:
     """The fixed part of a row in Spark's binary format: a word of null flags and a word per column."""
     return 8 * (columns + 1)

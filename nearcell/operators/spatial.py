@@ -3,9 +3,11 @@
 A bare distance predicate would plan as a nested loop. These joins lay a grid over the plane instead: one side stays
 in its own cell, the other is copied to the cells that its search area touches, and an equi-join on the cell finds
 the candidates. Cells are twice as wide as the radius, so a row is copied four times, or three in a self-join, where
-the customary 3 by 3 neighbourhood needs nine. Crowded cells are split by `block_join`.
+the customary 3 by 3 neighbourhood needs nine.
 
-Positions are the columns `east` and `north`. Rows without a finite position match nothing.
+Each join first counts the rows per cell, so that `block_join` can split the crowded ones. Its inputs are thus read
+more than once and should be stored or materialized. Positions are the columns `east` and `north`; a row without a
+finite position matches nothing.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import Metric, cell_index, cells_between, finite
-from nearcell.operators.skew import BLOCK_ROWS, block_join
+from nearcell.functions.geometry import POSITION, Metric, cell_index, cells_between, finite
+from nearcell.operators.grid import spread_to_block
+from nearcell.operators.skew import BLOCK_ROWS, block_join, crowded_keys
 from nearcell.rules import RADIUS_M
 
 NEARBY = "nearby_"
-POSITION = ("east", "north")
-CELL = ("cell_x", "cell_y")
+
+# The cell indexes of the join, named so that the inputs may have cells of their own.
+_GRID = ("_x", "_y")
 
 # Search areas are this much wider than the radius, so that rounding cannot hide a match that lies on the rim.
 REACH_MARGIN = 1 + 1e-9
@@ -53,8 +57,9 @@ def radius_join(
 ) -> DataFrame:
     """Match each point with every target at most `radius` away that agrees with it in the columns `by`.
 
-    The result has the point's columns, the target's other columns prefixed with `nearby_`, and `distance_m`.
-    The targets are the side that is copied, so they should be the smaller one.
+    The result has the point's columns, the target's other columns prefixed with `nearby_`, and `distance_m`. The
+    targets are the side that is copied, so they should be the smaller one. `block_rows=None` skips the counting, for
+    inputs that cannot have a crowded cell.
     """
     matches = _candidates(points, targets, radius, by, block_rows, westward_only=False)
     return _measure(matches, radius, metric)
@@ -87,19 +92,41 @@ def _candidates(
     points: DataFrame, targets: DataFrame, radius: float, by: Sequence[str], block_rows: int | None, westward_only: bool
 ) -> DataFrame:
     """Join each target to the points of the cells that its search square, or the western half of it, touches."""
-    if not 0 < radius < float("inf"):
+    if not 0 < radius < math.inf:
         raise ValueError(f"the radius must be positive and finite, not {radius}")
     size, reach = 2 * radius, radius * REACH_MARGIN
-    located = finite("east").isNotNull() & finite("north").isNotNull()
+    placed = _placed(points, size)
+    origins = placed if targets is points else _placed(targets, size)
     east, north = F.col("nearby_east"), F.col("nearby_north")
-    placed = points.where(located).withColumns({"_x": cell_index("east", size), "_y": cell_index("north", size)})
     copied = (
-        as_nearby(targets.where(located), keep=by)
+        as_nearby(origins, keep=[*_GRID, *by])
         .withColumn("_x", cells_between(east - reach, east if westward_only else east + reach, size))
         .withColumn("_y", cells_between(north - reach, north + reach, size))
     )
-    joined = block_join(placed, copied, ["_x", "_y", *by], _salt(points, ""), _salt(targets, NEARBY), block_rows)
-    return joined.drop("_x", "_y")
+    crowded = None if block_rows is None else _crowded_cells(placed, origins, by, block_rows)
+    salts = _salt(points, ""), _salt(targets, NEARBY)
+    return block_join(_keyed(placed), _keyed(copied), ["_cell", *by], crowded, *salts, block_rows).drop("_cell")
+
+
+def _placed(points: DataFrame, size: float) -> DataFrame:
+    located = points.where(finite("east").isNotNull() & finite("north").isNotNull())
+    return located.withColumns({"_x": cell_index("east", size), "_y": cell_index("north", size)})
+
+
+def _keyed(table: DataFrame) -> DataFrame:
+    """Pack both cell indexes into one number, which sorts far faster. Cells that share one are a world apart."""
+    key = F.shiftleft("_x", 32).bitwiseOR(F.col("_y").bitwiseAND(0xFFFFFFFF))
+    return table.select(*(name for name in table.columns if name not in _GRID), key.alias("_cell"))
+
+
+def _crowded_cells(placed: DataFrame, origins: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame | None:
+    """Targets are counted before they are copied; a crowd of them is then charged to all nine cells it may reach."""
+    crowded = crowded_keys(placed, origins, [*_GRID, *by], block_rows)
+    if crowded is None:
+        return None
+    reached = spread_to_block(crowded, _GRID).groupBy(*_GRID, *by)
+    own_rows = F.when(F.col("is_centre"), F.col("left_rows"))
+    return _keyed(reached.agg(F.sum(own_rows).alias("left_rows"), F.sum("right_rows").alias("right_rows")))
 
 
 def _salt(side: DataFrame, prefix: str) -> Column:

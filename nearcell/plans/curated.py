@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import dates_of_weeks, weeks_of
 from nearcell.operators.pairs import commune_metrics, proximity_summary, with_week
 from nearcell.plans.analytics import read_weeks
-from nearcell.plans.staging import staged_points
-from nearcell.sources.feeds import DAILY_FEEDS
+from nearcell.plans.staging import lost_days, staged_points
 from nearcell.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -58,7 +57,7 @@ def refresh_metrics(lake: Lake, weeks: Sequence[str]) -> None:
     A week that has lost staged days to retention can no longer be counted in full, so it keeps the figures it has.
     """
     published = set(lake.daily_pairs.keys())
-    expired = {day for feed in DAILY_FEEDS for day in lake.staging(feed).expired_days() if str(day) in published}
+    expired = [day for day in lost_days(lake) if str(day) in published]
     if incomplete := sorted(set(weeks) & set(weeks_of(expired))):
         log.warning("commune metrics of %s are left as they are; backfill the whole week to renew them", incomplete)
     weeks = [week for week in weeks if week not in incomplete]

@@ -24,4 +24,5 @@ def stage_sites(lake: Lake) -> None:
 def match_customers(lake: Lake, days: Sequence[date], radius: float = RADIUS_M) -> None:
     """Store, for some staged days, the customers within the radius of each site that was listed by then."""
     matches = sites_nearby(lake.staging(GEO).read(days), lake.staging(POI).read(), radius)
-    lake.poi_customers.replace(with_week(matches.where(F.col("listed_on") <= F.col("feed_date")).drop("listed_on")), days)
+    listed = matches.where(F.col("listed_on") <= F.col("feed_date")).drop("listed_on")
+    lake.poi_customers.replace(with_week(listed), days)

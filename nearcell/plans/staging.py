@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.operators.cleaning import attach_events, clean_geo, clean_labels
-from nearcell.operators.frames import DAILY, literal_table, union_all, union_tagged
+from nearcell.operators.frames import DAILY, literal_table, on_days, union_all, union_tagged
+from nearcell.operators.skew import prefilter
 from nearcell.parallel import together
 from nearcell.rules import RETENTION_DAYS
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
@@ -32,16 +33,15 @@ def stage_feed(lake: Lake, feed: Feed, days: Sequence[date] | None = None, force
     as that number holds: a stopped run resumes where it was, and late files bring their day back.
     """
     staged = lake.staging(feed)
-    progress = Folder(lake.spark, lake.operations_path("staged", feed))
     sizes = {tuple(row) for row in lake.raw(feed, days).groupBy("feed_date").count().collect()}
-    if progress.exists() and not force:
-        expired = staged.expired_days()
-        finished = lake.spark.read.schema(_PROGRESS_SCHEMA).parquet(progress.path).distinct().collect()
-        sizes -= {tuple(row) for row in finished if row.feed_date not in expired}
+    if not force:
+        present = set(staged.days())
+        sizes -= {(day, rows) for day, rows in _finished(lake, feed) if day in present}
     pending = sorted(day for day, _ in sizes)
     if pending:
         staged.replace(_CLEANERS[feed](lake.raw(feed, pending), DAILY), pending)
-        literal_table(lake.spark, sizes, _PROGRESS_SCHEMA).write.mode("append").parquet(progress.path)
+        progress = on_days(literal_table(lake.spark, sizes, _PROGRESS_SCHEMA), staged.days())
+        progress.write.mode("append").parquet(lake.operations_path("staged", feed))
     log.info("staged %d days of %s", len(pending), feed.name)
     return pending
 
@@ -53,7 +53,16 @@ def stage(lake: Lake, days: Sequence[date] | None = None, force: bool = False) -
 
 def staged_points(lake: Lake, days: Sequence[date], how: str = "inner") -> DataFrame:
     """The staged points of some days with their events: the labelled ones, or with a left join all."""
-    return attach_events(lake.staging(GEO).read(days), lake.staging(LABELS).read(days), DAILY, how)
+    points, event_sets = lake.staging(GEO).read(days), lake.staging(LABELS).read(days)
+    if how == "inner":
+        points = prefilter(points, event_sets, ["id", *DAILY])
+    return attach_events(points, event_sets, DAILY, how)
+
+
+def lost_days(lake: Lake) -> set[date]:
+    """The days that either feed once had in staging and has no more."""
+    lost = ({day for day, _ in _finished(lake, feed)} - set(lake.staging(feed).days()) for feed in DAILY_FEEDS)
+    return set().union(*lost)
 
 
 def apply_retention(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) -> DataFrame:
@@ -78,3 +87,11 @@ def apply_retention(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) ->
         .groupBy("feed", "feed_date", age.alias("age_days"), (age >= keep_days).alias("expired"))
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")))
     )
+
+
+def _finished(lake: Lake, feed: Feed) -> set[tuple[date, int]]:
+    """Each day that was staged to the end, with the number of raw rows that it had then."""
+    path = lake.operations_path("staged", feed)
+    if not Folder(lake.spark, path).exists():
+        return set()
+    return {tuple(row) for row in lake.spark.read.schema(_PROGRESS_SCHEMA).parquet(path).collect()}

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcell.functions.events import events_as_text
+from nearcell.functions.geometry import POSITION
 from nearcell.operators import cleaning
 from nearcell.operators.dedup import keep_latest, keep_most_frequent
-from nearcell.operators.spatial import POSITION
 from nearcell.queries import inputs
 from nearcell.queries.inputs import IN_AREA, VALID, WITH_RUN
 from nearcell.sources.feeds import GEO, GEO_DRIFT, LABELS, POI

@@ -9,7 +9,7 @@ from nearcell.operators import clusters
 from nearcell.operators.frames import DAILY
 from nearcell.operators.hops import hops_to_sources
 from nearcell.queries import inputs
-from nearcell.queries.inputs import MONDAY, WITH_DAYS, WITH_RUN
+from nearcell.queries.inputs import WEEK_START, WITH_DAYS, WITH_RUN
 
 
 def proximity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DENSITY_CLUSTERS_SQL = f"""{WITH_RUN},
 cores AS (SELECT id FROM neighbours GROUP BY id HAVING count(*) + 1 >= 5),
-steps AS MATERIALIZED (SELECT id AS origin, nearby_id AS target, distance_m FROM neighbours WHERE nearby_id IN (FROM cores)),
+steps AS MATERIALIZED (
+    SELECT id AS origin, nearby_id AS target, distance_m FROM neighbours WHERE nearby_id IN (FROM cores)
+),
 reach (id, origin) AS (SELECT id, id FROM cores UNION SELECT id, target FROM reach JOIN steps USING (origin)),
 named AS (SELECT id, min(origin) AS cluster_id FROM reach GROUP BY id),
 nearest AS (
@@ -75,8 +77,8 @@ def weekly_cluster_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRACKED_CLUSTERS_SQL = f"""{WITH_DAYS},
 steps AS MATERIALIZED (
-    SELECT {MONDAY} AS week_start, customer_id AS origin, nearby_customer_id AS target FROM pairs
-    UNION SELECT {MONDAY}, nearby_customer_id, customer_id FROM pairs
+    SELECT {WEEK_START} AS week_start, customer_id AS origin, nearby_customer_id AS target FROM pairs
+    UNION SELECT {WEEK_START}, nearby_customer_id, customer_id FROM pairs
 ),
 reach (week_start, id, origin) AS (
     SELECT week_start, origin, origin FROM steps

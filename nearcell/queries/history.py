@@ -11,7 +11,7 @@ from nearcell.operators.frames import DAILY
 from nearcell.operators.pairs import stamp_run, summarize_pairs
 from nearcell.plans import proximity_etl
 from nearcell.queries import inputs
-from nearcell.queries.inputs import MONDAY, RUN_DATE, WITH_DAYS
+from nearcell.queries.inputs import RUN_DATE, WEEK_START, WITH_DAYS
 from nearcell.queries.proximity import BI_SUMMARY_SQL
 from nearcell.sources.dated import RunHistory
 from nearcell.sources.feeds import GEO, LABELS
@@ -38,7 +38,8 @@ SAVED_BI_TABLE_SQL = BI_SUMMARY_SQL
 
 def _saved_bi_history(spark: SparkSession, data_dir: str) -> RunHistory:
     history = proximity_etl.ProximityOutput(spark, new_folder(spark, "history")).bi
-    history.replace(stamp_run(summarize_pairs(inputs.daily_pairs(spark, data_dir), DAILY)), inputs.days(spark, data_dir))
+    bi = summarize_pairs(inputs.daily_pairs(spark, data_dir), DAILY)
+    history.replace(stamp_run(bi), inputs.days(spark, data_dir))
     return history
 
 
@@ -47,7 +48,9 @@ def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_bi_history(spark, data_dir).read()
 
 
-BI_HISTORY_SQL = f"{WITH_DAYS} SELECT * EXCLUDE (feed_date), feed_date AS processing_date, {MONDAY} AS week_start FROM bi"
+BI_HISTORY_SQL = f"""{WITH_DAYS}
+SELECT * EXCLUDE (feed_date), feed_date AS processing_date, {WEEK_START} AS week_start FROM bi
+"""
 
 
 def history_as_of(spark: SparkSession, data_dir: str, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import all_points, clean_geo, labelled_points
 from nearcell.operators.frames import DAILY, feed_dates
 from nearcell.operators.pairs import pair_table
-from nearcell.operators.spatial import POSITION
 from nearcell.sources.feeds import GEO, LABELS, Feed
 from nearcell.sources.files import exact_pattern
 from nearcell.sources.lake import Lake
@@ -63,10 +63,11 @@ IN_AREA = "latitud BETWEEN 100000 AND 900000 AND longitud BETWEEN 4500000 AND 95
 VALID = f"id IS NOT NULL AND {IN_AREA}"
 SQUARED = "((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north))"
 ISO_WEEK = "strftime(feed_date, '%G-W%V')"
-MONDAY = "date_trunc('week', feed_date)::DATE"
+WEEK_START = "date_trunc('week', feed_date)::DATE"
 RUN_STAMPS = "DATE '2025-01-12' AS processing_date, DATE '2025-01-06' AS week_start"
 FINITE_GEO = """(
-    SELECT * REPLACE (if(isfinite(latitud), latitud, NULL) AS latitud, if(isfinite(longitud), longitud, NULL) AS longitud)
+    SELECT * REPLACE (if(isfinite(latitud), latitud, NULL) AS latitud,
+                      if(isfinite(longitud), longitud, NULL) AS longitud)
     FROM geo_data
 )"""
 SITES = f"""(

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import weeks_of
 from nearcell.functions.events import events_as_text
-from nearcell.functions.geometry import Box
+from nearcell.functions.geometry import POSITION, Box
 from nearcell.operators.cleaning import labelled_points, without_nulls
 from nearcell.operators.communes import most_frequent
 from nearcell.operators.frames import DAILY
 from nearcell.operators.pairs import PAIR_KEY, pair_table
 from nearcell.operators.quality import landing_times, on_time_rows
-from nearcell.operators.spatial import POSITION
-from nearcell.plans import analytics, curated, lake_run, poi, staging
 from nearcell.parallel import together
+from nearcell.plans import analytics, curated, lake_run, poi, staging
 from nearcell.queries import inputs
 from nearcell.queries.inputs import ISO_WEEK, LAST_WEEK, RUN_DATE, SITES, SQUARED, WITH_DAYS, definitions
 from nearcell.sources.feeds import COMMUNE_BOXES, DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
@@ -79,7 +78,8 @@ def analytics_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_PAIRS_SQL = f"""{WITH_DAYS}
-SELECT {ISO_WEEK} AS week, customer_id, nearby_customer_id, feed_date, comuna, customer_events, nearby_events, distance_m
+SELECT {ISO_WEEK} AS week, customer_id, nearby_customer_id, feed_date, comuna,
+       customer_events, nearby_events, distance_m
 FROM pairs
 QUALIFY feed_date = max(feed_date) OVER (PARTITION BY week, customer_id, nearby_customer_id)
 """
@@ -163,7 +163,8 @@ FROM (
     UNION ALL SELECT 'raw_labels', feed_date::VARCHAR FROM labels_data
     UNION ALL SELECT 'staging_geo', feed_date::VARCHAR FROM points
     UNION ALL SELECT 'staging_labels', feed_date::VARCHAR FROM event_sets
-    UNION ALL SELECT 'analytics', week FROM (SELECT DISTINCT {ISO_WEEK} AS week, customer_id, nearby_customer_id FROM pairs)
+    UNION ALL SELECT 'analytics', week
+              FROM (SELECT DISTINCT {ISO_WEEK} AS week, customer_id, nearby_customer_id FROM pairs)
     UNION ALL SELECT 'curated', {ISO_WEEK} FROM {_SUMMARY}
 )
 GROUP BY ALL
@@ -269,7 +270,8 @@ def clustered_spatial_window(spark: SparkSession, data_dir: str, window: Box | N
 
 BUSIEST_BOX_POINTS_SQL = f"""{WITH_DAYS},
 busiest AS (
-    SELECT b.*, count(*) AS n FROM points JOIN commune_boxes b USING (comuna) GROUP BY ALL ORDER BY n DESC, b.comuna LIMIT 1
+    SELECT b.*, count(*) AS n FROM points JOIN commune_boxes b USING (comuna)
+    GROUP BY ALL ORDER BY n DESC, b.comuna LIMIT 1
 )
 SELECT feed_date, id AS customer_id, points.comuna, east, north
 FROM points JOIN busiest ON east BETWEEN min_lat AND max_lat AND north BETWEEN min_lon AND max_lon

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import Box
+from nearcell.functions.geometry import POSITION, Box
 from nearcell.models.anomalies import score_locations
 from nearcell.models.communes import forecast_load, impute_communes
 from nearcell.models.events import score_event_types, score_propensity
 from nearcell.models.segments import segment_customers
 from nearcell.operators.frames import DAILY
 from nearcell.operators.skew import broadcast_if_small
-from nearcell.operators.spatial import POSITION
 from nearcell.queries import inputs
 from nearcell.queries.inputs import LAST_WEEK
 from nearcell.sources.feeds import COMMUNE_BOXES
@@ -34,7 +33,7 @@ def event_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commune_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A commune for each daily point that lacks one. `inside_box` checks it against the register, which no vote sees."""
+    """A commune for each daily point that lacks one. The register is used only to check it, as `inside_box`."""
     repaired = impute_communes(inputs.located(spark, data_dir, DAILY))
     boxes = COMMUNE_BOXES.load(spark, data_dir).withColumnRenamed("comuna", "predicted_comuna")
     inside = Box.of_columns("min_lat", "max_lat", "min_lon", "max_lon").contains(*POSITION)

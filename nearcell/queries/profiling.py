@@ -126,7 +126,8 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_types(table: str) -> str:
     return f"""(
         SELECT lower(column_name) AS column_name,
-               CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS kind
+               CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                    ELSE lower(column_type) END AS kind
         FROM (DESCRIBE {table})
     )"""
 
@@ -191,9 +192,10 @@ GROUP BY feed_date, kind
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids repeated within a daily delivery, with what tells resent rows from conflicting ones."""
+    geo, labels = inputs.feeds(spark, data_dir)
     repeats = {
-        feed.name: profiling.repeated_ids(feed.load(spark, data_dir), [name for name in feed.key_fields if name != "id"])
-        for feed in DAILY_FEEDS
+        GEO.name: profiling.repeated_ids(geo, content=["comuna", "latitud", "longitud"]),
+        LABELS.name: profiling.repeated_ids(labels, content=["event"]),
     }
     return union_tagged("feed", repeats)
 

@@ -142,7 +142,7 @@ WHERE isfinite(latitud) AND isfinite(longitud)
 
 
 def location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that put a customer over 100 km away for one day and then back, though they pass the range check."""
+    """The in-range sightings that put a customer over 100 km away for one day and then back."""
     return outliers.jumps(inputs.located(spark, data_dir, DAILY))
 
 

@@ -184,7 +184,8 @@ def raw_join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_INFLATION_SQL = f"""
-SELECT comuna, event AS event_type, count(*) AS raw_matches, count(*) FILTER (feed_date = label_date) AS same_day_matches,
+SELECT comuna, event AS event_type, count(*) AS raw_matches,
+       count(*) FILTER (feed_date = label_date) AS same_day_matches,
        count(DISTINCT id) AS customers, raw_matches / customers AS inflation
 FROM {_RAW_MATCHES} WHERE event IS NOT NULL GROUP BY comuna, event
 """
@@ -206,7 +207,7 @@ ORDER BY seq LIMIT 10
 
 
 def sql_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the BI history, open it and the raw feeds to SQL, deliver the six reports, and return a control row of each."""
+    """Save the BI history, run the six SQL reports on it and the raw feeds, and return a control row of each."""
     folder = new_folder(spark, "analysis")
     run_days(*inputs.feeds(spark, data_dir), ProximityOutput(spark, folder), inputs.days(spark, data_dir))
     analysis.publish_tables(spark, GEO.path_in(data_dir), LABELS.path_in(data_dir), folder)

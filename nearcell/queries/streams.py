@@ -33,7 +33,8 @@ def raw_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append both feeds' files to the raw layer across a restart, and count what it holds per feed and day."""
     lake, landing = Lake(spark, new_folder(spark, "lake")), new_folder(spark, "landing")
     landings = {feed: f"{landing}/{feed.name}" for feed in DAILY_FEEDS}
-    replay(spark, {path: feed.load(spark, data_dir) for feed, path in landings.items()}, partial(ingest, lake, landings))
+    tables = {path: feed.load(spark, data_dir) for feed, path in landings.items()}
+    replay(spark, tables, partial(ingest, lake, landings))
     raw = union_tagged("feed", {feed.name: lake.raw(feed) for feed in DAILY_FEEDS})
     files = raw.groupBy("feed", "feed_date", "file_id").agg(
         F.count("*").alias("rows"), F.count_distinct("seq").alias("seqs"), null_count("id").alias("nulls")

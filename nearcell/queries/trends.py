@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from nearcell.functions.events import events_as_text
 from nearcell.operators import trends
 from nearcell.operators.audiences import campaign_targets
-from nearcell.operators.cleaning import clean_labels
 from nearcell.operators.communes import weekly_trend
 from nearcell.operators.frames import DAILY
 from nearcell.operators.grid import hotspots
 from nearcell.operators.neighbourhood import colocation
 from nearcell.operators.pairs import FEATURES
 from nearcell.queries import inputs
-from nearcell.queries.inputs import ISO_WEEK, MONDAY, SQUARED, WITH_DAYS
+from nearcell.queries.inputs import ISO_WEEK, SQUARED, WEEK_START, WITH_DAYS
 from nearcell.sources.feeds import GEO, LABELS
 
 
@@ -58,13 +57,13 @@ def weekly_pair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_PAIR_CHANGES_SQL = f"""{WITH_DAYS},
-held AS (SELECT DISTINCT {MONDAY} AS week_start, customer_id, nearby_customer_id, true AS present FROM pairs)
+held AS (SELECT DISTINCT {WEEK_START} AS week_start, customer_id, nearby_customer_id, true AS present FROM pairs)
 SELECT week_start, customer_id, nearby_customer_id,
        CASE WHEN earlier.present IS NULL THEN 'new' WHEN held.present IS NULL THEN 'gone' ELSE 'kept' END AS status
 FROM held
 FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM held) earlier
     USING (week_start, customer_id, nearby_customer_id)
-WHERE week_start BETWEEN (SELECT min({MONDAY}) + 7 FROM geo_data) AND (SELECT max({MONDAY}) FROM geo_data)
+WHERE week_start BETWEEN (SELECT min({WEEK_START}) + 7 FROM geo_data) AND (SELECT max({WEEK_START}) FROM geo_data)
 """
 
 
@@ -75,7 +74,7 @@ def weekly_commune_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_COMMUNE_TREND_SQL = f"""{WITH_DAYS},
 counts AS (
-    SELECT {MONDAY} AS week_start, comuna, event_type, count(*) AS event_count
+    SELECT {WEEK_START} AS week_start, comuna, event_type, count(*) AS event_count
     FROM (SELECT *, unnest(events) AS event_type FROM labelled) WHERE event_type IN (1, 2) GROUP BY ALL
 )
 SELECT a.*, (dense_rank() OVER (nation ORDER BY a.event_count DESC))::INT AS national_rank,
@@ -107,7 +106,7 @@ FROM (
 
 def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly campaign targets: customers repeatedly near an event type that they did not have themselves that week."""
-    return campaign_targets(inputs.located(spark, data_dir, DAILY), clean_labels(LABELS.load(spark, data_dir), DAILY))
+    return campaign_targets(inputs.located(spark, data_dir, DAILY), LABELS.load(spark, data_dir))
 
 
 CAMPAIGN_TARGETS_SQL = f"""{WITH_DAYS},

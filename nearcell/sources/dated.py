@@ -43,6 +43,8 @@ class DatedTable:
         """Make `rows` the content of `days`. A day without rows is emptied; rows of other days are ignored."""
         rows = rows.where(self._day.isin(list(days)))
         earlier_files = {day: self._files(day) for day in set(days) & set(self._days_with(""))}
+        for day in days:
+            self._folder.claim(self._day_folder(day))
         writer = (balanced(rows, self.partition_by) if len(days) > 1 else rows).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the days that got no rows. Every write names its files anew, which gives them away.
@@ -55,12 +57,17 @@ class DatedTable:
         return sorted(set(self._days_with("")) - set(self.expired_days()))
 
     def expire(self, days: Iterable[date]) -> None:
-        """Take days out of the table. Their folders are marked for the storage's lifecycle rule, not deleted here."""
-        for day in set(days) & set(self.days()):
-            self._folder.create(f"{self._day_folder(day)}/{_EXPIRED}")
+        """Take days out of the table.
+
+        A folder that this object made is deleted. Any other is marked, so that reads skip it, and deleting it is left
+        to the storage's lifecycle rule or the table's owner.
+        """
+        for folder in map(self._day_folder, set(days) & set(self.days())):
+            if not self._folder.remove_if_claimed(folder):
+                self._folder.create(f"{folder}/{_EXPIRED}")
 
     def expired_days(self) -> list[date]:
-        """The days taken out by `expire`. Writing a day again brings it back."""
+        """The days that `expire` marked and that nobody has deleted yet. Writing a day again brings it back."""
         return self._days_with(f"/{_EXPIRED}")
 
     def path_of(self, day: date) -> str:

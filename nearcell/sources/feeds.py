@@ -89,7 +89,8 @@ class Feed:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that land in a folder or match a pattern, as a stream with the declared schema."""
-        reader = spark.readStream.schema(self.ddl)
+        # By default Spark skips a file whose time of change is a week behind the newest, as that of a late copy can be.
+        reader = spark.readStream.schema(self.ddl).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)
@@ -99,7 +100,9 @@ class Feed:
         actual = {field.name.lower(): field.dataType.simpleString() for field in schema}
         return [ColumnCheck(name, self.columns.get(name), actual.get(name)) for name in {**self.columns, **actual}]
 
-    def require(self, schema: StructType, columns: Sequence[str] | None = None, of_any_type: Sequence[str] = ()) -> None:
+    def require(
+        self, schema: StructType, columns: Sequence[str] | None = None, of_any_type: Sequence[str] = ()
+    ) -> None:
         """Raise `SchemaError` unless the columns, by default all declared ones, are present with their types.
 
         Those in `of_any_type` need only be present.

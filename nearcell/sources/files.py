@@ -25,6 +25,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here: set[str] = set()
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or without a name the folder itself, exists."""
@@ -59,5 +60,20 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def claim(self, name: str) -> None:
+        """Note that the caller is about to make an entry. One that already exists cannot be claimed."""
+        if not self.exists(name):
+            self._made_here.add(name)
+
+    def remove_if_claimed(self, name: str) -> bool:
+        """Delete an entry if it was made under a `claim` of this object, and tell whether it was.
+
+        This is the library's only way to delete, so it can never remove what another run or another program wrote.
+        """
+        if name not in self._made_here:
+            return False
+        self._made_here.remove(name)
+        return self._fs.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

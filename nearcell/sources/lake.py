@@ -33,6 +33,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, pair_layout: Layout = balanced):
         self.spark = spark
         self.root = root
+        self._staging: dict[Feed, DatedTable] = {}
         self.daily_pairs = self._versioned("analytics/daily_pairs", "feed_date", ["week"], pair_layout)
         self.weekly_pairs = self._versioned("analytics/weekly_pairs", "week", ["week"], pair_layout)
         self.poi_customers = self._versioned("analytics/poi_customers", "feed_date", ["week"])
@@ -58,7 +59,9 @@ class Lake:
 
     def staging(self, feed: Feed) -> DatedTable:
         """The staged table of a feed."""
-        return DatedTable(self.spark, f"{self.root}/staging/{feed.name}", _STAGED_SCHEMAS.get(feed))
+        if feed not in self._staging:
+            self._staging[feed] = DatedTable(self.spark, f"{self.root}/staging/{feed.name}", _STAGED_SCHEMAS.get(feed))
+        return self._staging[feed]
 
     def operations_path(self, step: str, feed: Feed) -> str:
         """Where a step keeps track of how far it got with a feed."""

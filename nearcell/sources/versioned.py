@@ -33,17 +33,25 @@ class _Version:
 class VersionedTable:
     """A table in which a write replaces all rows of some values of `key` and thereby makes a new version.
 
-    `key` has few values: dates, weeks or hash buckets. `partition_by` names the folders inside each commit.
+    `key` has few values: dates, weeks or hash buckets. `partition_by` names the folders inside each commit. With
+    `keep_versions`, this object deletes the commits that it wrote once that many newer versions no longer read them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, partition_by: Sequence[str], layout: Layout = balanced
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        partition_by: Sequence[str],
+        layout: Layout = balanced,
+        keep_versions: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = key
         self.partition_by = tuple(partition_by)
         self.layout = layout
+        self.keep_versions = keep_versions
         self._folder = Folder(spark, path)
 
     def latest_version(self) -> int:
@@ -86,10 +94,15 @@ class VersionedTable:
         columns = self._extended(previous.columns, dict(rows.dtypes))
         commit = f"v{number + 1}-{uuid.uuid4().hex[:8]}"
         arranged = self.layout(rows.where(F.col(self.key).isin(keys)), self.partition_by)
+        self._folder.claim(_commit_folder(commit))
         arranged.write.partitionBy(*self.partition_by).parquet(self._commit_path(commit))
         serving = previous.serving | dict.fromkeys(keys, commit)
         written = {name: previous.written.get(name, keys) for name in set(serving.values())}
-        return self._publish(number + 1, _Version(columns, serving, written))
+        self._publish(number + 1, _Version(columns, serving, written))
+        if self.keep_versions:
+            for name in self.unused_folders(self.keep_versions):
+                self._folder.remove_if_claimed(name)
+        return number + 1
 
     def merge(self, rows: DataFrame, keys: Sequence, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Upsert: replace `keys` by what `combine` makes of their stored rows together with `rows`."""
@@ -102,14 +115,15 @@ class VersionedTable:
         latest = self.latest_version()
         if not 1 <= version <= latest:
             raise ValueError(f"{self.path} has no version {version}")
-        return self._publish(latest + 1, self._load(version))
+        self._publish(latest + 1, self._load(version))
+        return latest + 1
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The commits that none of the last versions reads. The table's owner may purge them between writes."""
+        """The folders under `path` that none of the last versions reads. Its owner may purge them between writes."""
         latest = self.latest_version()
         kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {self._commit_path(commit) for number in kept for commit in self._load(number).written}
-        return sorted({f"{self.path}/{name}" for name in self._folder.find("data/commit=*")} - used)
+        used = {_commit_folder(commit) for number in kept for commit in self._load(number).written}
+        return sorted(set(self._folder.find(_commit_folder("*"))) - used)
 
     def _extended(self, stored: dict[str, str], offered: dict[str, str]) -> dict[str, str]:
         for name, kind in offered.items():
@@ -118,16 +132,19 @@ class VersionedTable:
         return stored | offered
 
     def _commit_path(self, commit: str) -> str:
-        return f"{self.path}/data/commit={commit}"
+        return f"{self.path}/{_commit_folder(commit)}"
 
     def _load(self, number: int) -> _Version:
         if number == 0:
             return _Version({}, {}, {})
         return _Version(**json.loads(self._folder.read_text(_version_file(number))))
 
-    def _publish(self, number: int, state: _Version) -> int:
+    def _publish(self, number: int, state: _Version) -> None:
         self._folder.create(_version_file(number), json.dumps(asdict(state)))
-        return number
+
+
+def _commit_folder(commit: str) -> str:
+    return f"data/commit={commit}"
 
 
 def _version_file(number: int) -> str:

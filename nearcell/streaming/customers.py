@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import valid_labels, valid_locations, without_nulls
 from nearcell.operators.dedup import keep_first
 from nearcell.operators.frames import DAILY, feed_dates, union_all
 from nearcell.operators.pairs import PAIR_KEY, pair_table
-from nearcell.operators.spatial import POSITION
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.streaming.job import StreamJob
 

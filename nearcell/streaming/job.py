@@ -32,11 +32,15 @@ class StreamJob(ABC):
     feeds: tuple[Feed, ...]
     output_mode = "append"
 
+    # A reader may lag this many batches behind before the files that it reads are cleaned up.
+    keep_versions = 10
+
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None):
         self.spark = spark
         self.landing = landing
         self.folder = folder
         self.files_per_batch = files_per_batch
+        self._tables: dict[str, VersionedTable] = {}
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job in the background. See `start_query` for `every`."""
@@ -67,4 +71,7 @@ class StreamJob(ABC):
         return feed.stream(self.spark, self.landing_path(feed), self.files_per_batch)
 
     def _table(self, name: str, key: str = "feed_date") -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key, [key])
+        if name not in self._tables:
+            path = f"{self.folder}/{name}"
+            self._tables[name] = VersionedTable(self.spark, path, key, [key], keep_versions=self.keep_versions)
+        return self._tables[name]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import clean_sites, valid_labels, valid_locations, without_nulls
 from nearcell.operators.frames import feed_dates, union_all
 from nearcell.operators.pairs import sites_nearby
-from nearcell.operators.skew import block_join, prefilter
-from nearcell.operators.spatial import POSITION
+from nearcell.operators.skew import block_join, crowded_keys, prefilter
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.sources.workspace import materialize
 from nearcell.streaming.job import StreamJob
@@ -42,7 +42,8 @@ class LabelledLocations(StreamJob):
             *keys, "label_seq", "event", F.col("id").alias("label_id"), F.col("batch").alias("label_batch")
         )
         locations = prefilter(without_nulls(known, ["geo_seq"]).drop("label_seq", "event"), labels, keys)
-        matches = block_join(locations, labels, keys, F.xxhash64("geo_seq"), F.xxhash64("label_seq"))
+        crowded = crowded_keys(locations, labels, keys)
+        matches = block_join(locations, labels, keys, crowded, F.xxhash64("geo_seq"), F.xxhash64("label_seq"))
         new = matches.where((F.col("id") == F.col("label_id")) & (F.greatest("batch", "label_batch") == this_batch))
         columns = "geo_seq", "label_seq", "id", "feed_date", "event", "comuna", *POSITION, this_batch.alias("batch")
         self._table("matches", "batch").replace(new.select(*columns), [batch_id])

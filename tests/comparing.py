@@ -50,10 +50,18 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def _order(row: tuple) -> tuple:
     """Exact columns first, so that noise in a double cannot reorder rows that they tell apart."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in doubles]
 
 
 def _same(have: object, want: object) -> bool:
     if isinstance(have, float) and isinstance(want, float):
         return math.isclose(have, want, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(have) and math.isnan(want))
     return have == want
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    execution = result._jdf.queryExecution()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
