@@ -17,7 +17,7 @@ from nearcell import queries
 from nearcell.plans import analysis, analytics, lake_run, poi, proximity_etl, staging
 from nearcell.rules import RADIUS_M, RETENTION_DAYS
 from nearcell.session import build_session
-from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
+from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI, Feed
 from nearcell.sources.lake import Lake
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
 from nearcell.streaming.ingest import ingest
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 QUALITY_BREACH = 3
 
 _SHOWN_ROWS = 100
+_SHARED_BY_QUERIES = ("definitions", "inputs")
 _RAW_FEEDS = {feed.name: feed for feed in (GEO, LABELS, POI)}
 _VERSIONED_TABLES = ("daily_pairs", "weekly_pairs", "poi_customers", "proximity_summary", "commune_metrics")
 
@@ -53,6 +54,7 @@ _OPTIONS = {
     "--reports": {"required": True, "help": "new folder for the reports"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"required": True, "help": "folder in which files land, in a subfolder per feed"},
+    "--ingest-from": {"metavar": "LANDING", "help": "first ingest what is new in this folder's geo/ and labels/"},
     "--feeds": {"nargs": "+", "choices": list(_RAW_FEEDS), "default": [feed.name for feed in DAILY_FEEDS]},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to run (default: all in the raw layer)"},
     "--start": {"required": True, "type": date.fromisoformat},
@@ -96,12 +98,12 @@ def run_ingest(spark: SparkSession, options: Namespace) -> None:
 
 def run_lake(spark: SparkSession, options: Namespace) -> None:
     """Take raw days through staging and analytics to the curated layer."""
-    lake_run.run(*_lake_and_days(spark, options), options.radius)
+    lake_run.run(Lake(spark, options.lake), options.dates, _landings(options), options.radius)
 
 
 def run_publish(spark: SparkSession, options: Namespace) -> int:
     """Like lake, but hold back the days that breach the quality limits, and then exit with status 3."""
-    verdicts = lake_run.run_gated(*_lake_and_days(spark, options), options.radius)
+    verdicts = lake_run.run_gated(Lake(spark, options.lake), options.dates, _landings(options), options.radius)
     _show(verdicts.orderBy("feed_date"))
     return 0 if verdicts.where("NOT published").isEmpty() else QUALITY_BREACH
 
@@ -167,8 +169,8 @@ _COMMANDS = {
     "profile": (run_profile, "--geo --labels"),
     "analyze": (run_analyze, "--input --output --reports"),
     "ingest": (run_ingest, "--lake --landing --feeds"),
-    "lake": (run_lake, "--lake --dates --radius"),
-    "publish": (run_publish, "--lake --dates --radius"),
+    "lake": (run_lake, "--lake --ingest-from --dates --radius"),
+    "publish": (run_publish, "--lake --ingest-from --dates --radius"),
     "backfill": (run_backfill, "--lake --start --end --radius"),
     "merge": (run_merge, "--lake --dates --radius"),
     "poi": (run_poi, "--lake --dates --radius"),
@@ -181,7 +183,7 @@ _COMMANDS = {
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of `nearcell.queries`, by name."""
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__) if module.name != "inputs")
+    names = (module.name for module in pkgutil.iter_modules(queries.__path__) if module.name not in _SHARED_BY_QUERIES)
     modules = (importlib.import_module(f"{queries.__name__}.{name}") for name in names)
     return {
         name: function
@@ -224,6 +226,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _landings(options: Namespace) -> dict[Feed, str]:
+    return {feed: f"{options.ingest_from}/{feed.name}" for feed in DAILY_FEEDS} if options.ingest_from else {}
+
+
 def _lake_and_days(spark: SparkSession, options: Namespace) -> tuple[Lake, list[date]]:
     lake = Lake(spark, options.lake)
     return lake, options.dates or lake_run.raw_days(lake)

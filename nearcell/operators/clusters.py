@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import CELL, EDGES, POSITION, Box, Metric, extent, z_order
-from nearcell.operators.frames import DAILY, union_all
+from nearcell.operators.frames import DAILY, rows_of, union_all
 from nearcell.operators.graph import connected_components
 from nearcell.operators.grid import with_cells
 from nearcell.operators.neighbourhood import with_neighbours
@@ -34,6 +34,9 @@ from nearcell.sources.workspace import materialize
 # Linked cells are at most two apart on both axes. Measured in cells, this radius takes in exactly those.
 _CELL_REACH = 2.9
 
+_NEARBY_CELL = tuple(NEARBY + name for name in CELL)
+_NEARBY_EDGES = tuple(NEARBY + name for name in EDGES)
+
 
 def with_group(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     """Add `group_id`, the smallest id that a chain of steps connects each point to. `points` is read several times."""
@@ -130,9 +133,6 @@ def _summarize_cells(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _cell_links(placed: DataFrame, cells: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """An edge between the leaders of every two cells that have a pair of points within the radius."""
-    reach = radius * REACH_MARGIN
-    own_box, other_box = Box.of_columns(*EDGES), Box.of_columns(*(NEARBY + edge for edge in EDGES))
-    own_cell, other_cell = list(CELL), [NEARBY + name for name in CELL]
 
     def in_range(one: Column, other: Column) -> Column:
         return Metric.EUCLIDEAN.within(one["east"] - other["east"], one["north"] - other["north"], radius)
@@ -140,21 +140,26 @@ def _cell_links(placed: DataFrame, cells: DataFrame, radius: float, by: Sequence
     as_points = cells.withColumnRenamed("leader", "id").withColumns(
         {axis: F.col(index).cast("double") for axis, index in zip(POSITION, CELL, strict=True)}
     )
+    boxes_meet = Box.of_columns(*EDGES).gap(Box.of_columns(*_NEARBY_EDGES)) <= radius * REACH_MARGIN
     corners_meet = F.exists("corners", lambda one: F.exists("nearby_corners", lambda other: in_range(one, other)))
-    close = radius_pairs(as_points, _CELL_REACH, by, block_rows=None).where(own_box.gap(other_box) <= reach)
-    close = materialize(close.withColumn("linked", corners_meet).drop("corners", "nearby_corners", *POSITION))
-
-    doubtful = close.where(~F.col("linked")).drop("nearby_east", "nearby_north")
-    spots, cell_pair = placed.select(*CELL, *by, *POSITION), [*own_cell, *other_cell, *by]
-    facing = spots.join(doubtful, [*own_cell, *by]).where(other_box.distance_from(*POSITION) <= reach)
-    faced = as_nearby(spots, keep=by).join(doubtful, [*other_cell, *by])
-    faced = faced.where(own_box.distance_from("nearby_east", "nearby_north") <= reach)
-    facing = facing.select(*cell_pair, *POSITION, "id", "nearby_id").distinct()
-    faced = faced.select(*cell_pair, "nearby_east", "nearby_north").distinct()
+    close = radius_pairs(as_points, _CELL_REACH, by, block_rows=None).where(boxes_meet)
+    ends = F.col("id").alias("src"), F.col("nearby_id").alias("dst"), z_order(*CELL).alias("place")
+    close = close.select(*by, *ends, *CELL, *EDGES, *_NEARBY_CELL, *_NEARBY_EDGES, corners_meet.alias("linked"))
+    close = materialize(close)
+    confirmed = _confirm_links(placed, close.where(~F.col("linked")), radius, by)
+    return close.where("linked").select(*confirmed.columns).union(confirmed)
+
+
+def _confirm_links(placed: DataFrame, doubtful: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+    """Settle doubtful links by comparing those points of either cell that are within the radius of the other's box."""
+    link = [*by, "src", "dst", "place"]
+    sides = [(True, *map(F.col, (*CELL, *_NEARBY_EDGES))), (False, *map(F.col, (*_NEARBY_CELL, *EDGES)))]
+    wanted = broadcast_if_small(doubtful.select(*link, rows_of(["is_src", *CELL, *EDGES], sides)))
+    faces_the_other = Box.of_columns(*EDGES).distance_from(*POSITION) <= radius * REACH_MARGIN
+    facing = placed.join(wanted, [*CELL, *by]).where(faces_the_other)
+    facing = materialize(facing.select(*link, "is_src", *POSITION).distinct())
+
+    one, other = facing.where("is_src"), as_nearby(facing.where(~F.col("is_src")), keep=link)
     salts = F.xxhash64(*POSITION), F.xxhash64("nearby_east", "nearby_north")
-    confirmed = block_join(facing, faced, cell_pair, crowded_keys(facing, faced, cell_pair), *salts)
-    confirmed = confirmed.where(Metric.EUCLIDEAN.within(*nearby_offset(), radius))
-
-    link = [*by, *CELL, "id", "nearby_id"]
-    links = close.where("linked").select(*link).union(confirmed.select(*link).distinct())
-    return links.select(*by, F.col("id").alias("src"), F.col("nearby_id").alias("dst"), z_order(*CELL).alias("place"))
+    compared = block_join(one, other, link, crowded_keys(one, other, link), *salts)
+    return compared.where(Metric.EUCLIDEAN.within(*nearby_offset(), radius)).select(*link).distinct()

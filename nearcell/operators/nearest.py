@@ -10,7 +10,7 @@ one or two steps, and none takes more steps than there are grids.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,12 +109,14 @@ def _first_bounds(spots: DataFrame, span: float) -> DataFrame:
     on_curve = spots.select(*_SEARCH, F.col("first_id").isNotNull().alias("carries"), z_order(*POSITION).alias("curve"))
     stretches = on_curve.repartitionByRange("curve").withColumn("stretch", F.spark_partition_id())
 
-    def to_last_carrier(order: Column) -> Column:
-        passed = Window.partitionBy("stretch", "event_type").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def to_last_carrier(direction: Callable[[str], Column]) -> Column:
+        # The order is total, so a retried task finds the same bounds and sends its searches to the same cells.
+        along = Window.partitionBy("stretch", "event_type").orderBy(*map(direction, ("curve", *POSITION)))
+        passed = along.rowsBetween(Window.unboundedPreceding, -1)
         carrier = F.last(F.when(F.col("carries"), F.struct(*POSITION)), ignorenulls=True).over(passed)
         return length(F.col("east") - carrier["east"], F.col("north") - carrier["north"])
 
-    bound = F.least(to_last_carrier(F.asc("curve")), to_last_carrier(F.desc("curve")), F.lit(span))
+    bound = F.least(to_last_carrier(F.asc), to_last_carrier(F.desc), F.lit(span))
     return stretches.select(*_SEARCH, bound.alias("bound"))
 
 

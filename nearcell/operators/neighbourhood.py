@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.events import has_event
 from nearcell.functions.geometry import POSITION, Metric
-from nearcell.operators.cleaning import attach_events, clean_labels, valid_locations
+from nearcell.operators.cleaning import attach_events, clean_labels, valid_locations, without_nulls
 from nearcell.operators.frames import DAILY, rows_of
 from nearcell.operators.spatial import nearby_offset, radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M
@@ -37,7 +37,7 @@ def with_neighbours(
     mean and least distance, which are null without such neighbours.
     """
     points = materialize(points)
-    spots = count_per_spot(points, groups, by)
+    spots = materialize(count_per_spot(points, groups, by))
     occupied = spots.where(reduce(or_, (F.col(name) > 0 for name in groups)))
     distance = F.col("distance_m")
     sums, described = [], []
@@ -82,9 +82,12 @@ def summarize_neighbours(labelled: DataFrame, radius: float = RADIUS_M) -> DataF
 def exposure(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     """Per customer and event type of any value, the number of neighbours with that event and their mean distance."""
     points = materialize(points.select("id", *POSITION, "events"))
-    sources = points.select(*POSITION, F.explode("events").alias("event")).groupBy(*POSITION, "event").count()
+    # Every point also counts under a null event, so one aggregation gives both the positions and their events.
+    events = F.explode_outer(F.array_append("events", F.lit(None).cast("int"))).alias("event")
+    spots = materialize(points.select(*POSITION, events).groupBy(*POSITION, "event").count())
+    positions = spots.where(F.col("event").isNull()).select(*POSITION)
     around = (
-        radius_join(points.select(*POSITION).distinct(), sources, radius)
+        radius_join(positions, without_nulls(spots, ["event"]), radius)
         .groupBy(*POSITION, F.col("nearby_event").alias("event_type"))
         .agg(F.sum("nearby_count").alias("total"), F.sum(F.col("nearby_count") * F.col("distance_m")).alias("metres"))
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from nearcell.sources.workspace import materialize
 
-# The most that is ever broadcast, in bytes of row data.
-BROADCAST_BYTES = 64 << 20
+# The most that is ever broadcast, in bytes of the hash table that each executor then holds.
+BROADCAST_BYTES = 128 << 20
 
 # Rows of each side in one block, so a block tests about a million combinations.
 BLOCK_ROWS = 1024
@@ -107,5 +107,5 @@ def block_join(
 
 
 def _row_bytes(columns: int) -> int:
-    """The fixed part of a row in Spark's binary format: a word of null flags and a word per column."""
-    return 8 * (columns + 1)
+    """What a row takes in a hash table apart from its texts: a word per column, one of null flags, five of index."""
+    return 8 * (columns + 6)

@@ -7,9 +7,10 @@ All can be repeated, and after a stop they carry on from the days that are alrea
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from nearcell.plans.analytics import pairs_from_staging, rebuild_weeks, store_pa
 from nearcell.plans.curated import refresh_metrics, refresh_summary
 from nearcell.plans.staging import stage
 from nearcell.rules import RADIUS_M
-from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS
+from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
 from nearcell.sources.lake import Lake
 from nearcell.sources.workspace import materialize
+from nearcell.streaming.ingest import ingest
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +38,11 @@ def raw_days(lake: Lake) -> list[date]:
     return feed_dates(*(lake.raw(feed) for feed in DAILY_FEEDS))
 
 
-def run(lake: Lake, days: Sequence[date], radius: float = RADIUS_M) -> None:
-    """Take some raw days through staging and analytics to the curated layer."""
-    _check_raw_schemas(lake)
+def run(
+    lake: Lake, days: Sequence[date] | None = None, landings: Mapping[Feed, str] | None = None, radius: float = RADIUS_M
+) -> None:
+    """Ingest what is new in the `landings`, then take some raw days, or all, through to the curated layer."""
+    days = _prepare(lake, days, landings)
     stage(lake, days)
     publish(lake, pairs_from_staging(lake, days, radius), days)
 
@@ -48,19 +52,20 @@ def backfill(lake: Lake, start: date, end: date, radius: float = RADIUS_M) -> No
 
     Of the tables derived from the daily pairs, those that the lake already has are brought up to date.
     """
-    days = date_range(start, end)
-    _check_raw_schemas(lake)
+    days = _prepare(lake, date_range(start, end))
     stage(lake, days, force=True)
     publish(lake, pairs_from_staging(lake, days, radius), days, only_existing=True)
 
 
-def run_gated(lake: Lake, days: Sequence[date], radius: float = RADIUS_M) -> DataFrame:
+def run_gated(
+    lake: Lake, days: Sequence[date] | None = None, landings: Mapping[Feed, str] | None = None, radius: float = RADIUS_M
+) -> DataFrame:
     """Like `run`, but profile the inputs first and publish only the days whose BI rows meet the quality limits.
 
     Nothing of a failing day reaches the analytics or the curated layer; its breached checks go to `lake.alerts`, and
     are cleared when it passes later. Returns each day's `bi_rows`, `null_rate`, `duplicate_rate` and `published`.
     """
-    _check_raw_schemas(lake)
+    days = _prepare(lake, days, landings)
     profiles = {
         GEO.name: profile_locations(lake.raw(GEO, days), by=DAILY),
         LABELS.name: profile_events(lake.raw(LABELS, days), by=DAILY),
@@ -106,11 +111,17 @@ def inventory(lake: Lake) -> DataFrame:
     return union_tagged("dataset", periods).groupBy("dataset", "period").agg(F.count("*").alias("row_count"))
 
 
-def _check_raw_schemas(lake: Lake) -> None:
-    """Fail before any work if raw files lack a column, which a read with the declared schema would show as null."""
+def _prepare(lake: Lake, days: Sequence[date] | None, landings: Mapping[Feed, str] | None = None) -> Sequence[date]:
+    """Ingest, check the stored schema of the days' raw files, and return the days to run.
+
+    A read with the declared schema would show a missing column as nulls, so this looks at a file itself.
+    """
+    ingest(lake, landings or {})
     for feed in DAILY_FEEDS:
-        if not lake.raw(feed).isEmpty():
-            feed.require(lake.spark.read.parquet(lake.raw_path(feed)).schema)
+        if found := lake.raw(feed, days).select("_metadata.file_path").first():
+            stored = lake.spark.read.parquet(unquote(found.file_path)).schema
+            feed.require(stored, [name for name in feed.columns if name != "feed_date"])
+    return raw_days(lake) if days is None else days
 
 
 def _verdicts(checks: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -11,7 +11,7 @@ from nearcell.functions.geometry import POSITION
 from nearcell.operators import cleaning
 from nearcell.operators.dedup import keep_latest, keep_most_frequent
 from nearcell.queries import inputs
-from nearcell.queries.inputs import IN_AREA, VALID, WITH_RUN
+from nearcell.queries.definitions import IN_AREA, VALID, WITH_RUN
 from nearcell.sources.feeds import GEO, GEO_DRIFT, LABELS, POI
 
 log = logging.getLogger(__name__)

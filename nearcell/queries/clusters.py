@@ -9,7 +9,7 @@ from nearcell.operators import clusters
 from nearcell.operators.frames import DAILY
 from nearcell.operators.hops import hops_to_sources
 from nearcell.queries import inputs
-from nearcell.queries.inputs import WEEK_START, WITH_DAYS, WITH_RUN
+from nearcell.queries.definitions import WEEK_START, WITH_DAYS, WITH_RUN
 
 
 def proximity_components(spark: SparkSession, data_dir: str) -> DataFrame:

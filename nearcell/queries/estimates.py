@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcell.operators import sketches
-from nearcell.operators.frames import DAILY
+from nearcell.operators.frames import DAILY, feed_dates
 from nearcell.queries import inputs
 from nearcell.sources.feeds import GEO
-from nearcell.sources.workspace import new_folder
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and commune, and estimate from those the customers per commune and week, week and all."""
-    path, daily = new_folder(spark, "reach"), sketches.reach_sketches(GEO.load(spark, data_dir))
-    daily.write.parquet(path)
-    return sketches.reach(spark.read.schema(daily.schema).parquet(path))
+    lake, geo = inputs.new_lake(spark, data_dir), GEO.load(spark, data_dir)
+    lake.reach_sketches.replace(sketches.reach_sketches(geo), feed_dates(geo))
+    return sketches.reach(lake.reach_sketches.read())
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearcell.operators.frames import DAILY
-from nearcell.operators.pairs import stamp_run, summarize_pairs
 from nearcell.plans import proximity_etl
 from nearcell.queries import inputs
-from nearcell.queries.inputs import RUN_DATE, WEEK_START, WITH_DAYS
+from nearcell.queries.definitions import WEEK_START, WITH_DAYS
+from nearcell.queries.inputs import RUN_DATE
 from nearcell.queries.proximity import BI_SUMMARY_SQL
-from nearcell.sources.dated import RunHistory
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.sources.workspace import new_folder
 
@@ -36,16 +34,9 @@ def proximity_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SAVED_BI_TABLE_SQL = BI_SUMMARY_SQL
 
 
-def _saved_bi_history(spark: SparkSession, data_dir: str) -> RunHistory:
-    history = proximity_etl.ProximityOutput(spark, new_folder(spark, "history")).bi
-    bi = summarize_pairs(inputs.daily_pairs(spark, data_dir), DAILY)
-    history.replace(stamp_run(bi), inputs.days(spark, data_dir))
-    return history
-
-
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one BI run per day, and read all runs back with the partition keys as columns."""
-    return _saved_bi_history(spark, data_dir).read()
+    return inputs.save_bi_history(spark, data_dir).bi.read()
 
 
 BI_HISTORY_SQL = f"""{WITH_DAYS}
@@ -55,7 +46,7 @@ SELECT * EXCLUDE (feed_date), feed_date AS processing_date, {WEEK_START} AS week
 
 def history_as_of(spark: SparkSession, data_dir: str, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:
     """Save one BI run per day, and read the table as it stood on each of the dates."""
-    snapshots = _saved_bi_history(spark, data_dir).as_of(dates)
+    snapshots = inputs.save_bi_history(spark, data_dir).bi.as_of(dates)
     return snapshots.select(
         "as_of_date", "processing_date", "customer_id", "event_type", "comuna", "nearby_count", "min_distance_m"
     )

@@ -1,4 +1,4 @@
-"""The inputs that many queries start from, as DataFrames and as the SQL definitions that state the same."""
+"""The inputs that many queries start from."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import all_points, clean_geo, labelled_points
 from nearcell.operators.frames import DAILY, feed_dates
-from nearcell.operators.pairs import pair_table
+from nearcell.operators.pairs import pair_table, stamp_run, summarize_pairs
+from nearcell.plans.proximity_etl import ProximityOutput
 from nearcell.sources.feeds import GEO, LABELS, Feed
 from nearcell.sources.files import exact_pattern
 from nearcell.sources.lake import Lake
@@ -52,70 +53,20 @@ def daily_pairs(spark: SparkSession, data_dir: str, carry: Sequence[str] = ("com
     return pair_table(labelled(spark, data_dir, DAILY).select(*DAILY, "id", *POSITION, *carry), by=DAILY)
 
 
+def landings(data_dir: str, *raw_feeds: Feed) -> dict[Feed, str]:
+    """The tables of a data folder as places to ingest from."""
+    return {feed: exact_pattern(feed.path_in(data_dir)) for feed in raw_feeds}
+
+
 def new_lake(spark: SparkSession, data_dir: str, *raw_feeds: Feed) -> Lake:
     """A new lake, with the given feeds of the data folder ingested into its raw layer."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    ingest(lake, {feed: exact_pattern(feed.path_in(data_dir)) for feed in raw_feeds})
+    ingest(lake, landings(data_dir, *raw_feeds))
     return lake
 
 
-IN_AREA = "latitud BETWEEN 100000 AND 900000 AND longitud BETWEEN 4500000 AND 9500000"
-VALID = f"id IS NOT NULL AND {IN_AREA}"
-SQUARED = "((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north))"
-ISO_WEEK = "strftime(feed_date, '%G-W%V')"
-WEEK_START = "date_trunc('week', feed_date)::DATE"
-RUN_STAMPS = "DATE '2025-01-12' AS processing_date, DATE '2025-01-06' AS week_start"
-FINITE_GEO = """(
-    SELECT * REPLACE (if(isfinite(latitud), latitud, NULL) AS latitud,
-                      if(isfinite(longitud), longitud, NULL) AS longitud)
-    FROM geo_data
-)"""
-SITES = f"""(
-    SELECT id, latitud AS east, longitud AS north, event, feed_date FROM poi_data WHERE {VALID}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
-)"""
-
-
-def half_up(value: str, places: int) -> str:
-    """SQL that rounds a double as its decimal digits read, which is how Spark rounds."""
-    return f"round(({value})::VARCHAR::DECIMAL(38, 20), {places})::DOUBLE"
-
-
-def definitions(daily: bool = False, geo: str = "geo_data", labels: str = "labels_data") -> str:
-    """A WITH clause that defines `event_sets`, `points`, `labelled`, `neighbours`, `pairs` and `bi`.
-
-    Unless `daily`, all rows count as one day.
-    """
-    day = "feed_date" if daily else "DATE '2025-01-12'"
-    return f"""
-WITH RECURSIVE event_sets AS (
-    SELECT {day} AS feed_date, id, list_sort(list(DISTINCT event)) AS events
-    FROM {labels} WHERE id IS NOT NULL AND event IS NOT NULL GROUP BY 1, 2
-),
-points AS (
-    SELECT * FROM (
-        SELECT {day} AS feed_date, id, seq, comuna, latitud AS east, longitud AS north FROM {geo} WHERE {VALID}
-        QUALIFY row_number() OVER (PARTITION BY {day}, id ORDER BY seq) = 1
-    ) LEFT JOIN event_sets USING (feed_date, id)
-),
-labelled AS (SELECT * FROM points WHERE events IS NOT NULL),
-neighbours AS (
-    SELECT a.*, b.id AS nearby_id, b.events AS nearby_events, sqrt({SQUARED}) AS distance_m
-    FROM points a JOIN points b ON a.feed_date = b.feed_date AND {SQUARED} <= 2500 AND a.id <> b.id
-),
-pairs AS (
-    SELECT a.feed_date, a.id AS customer_id, a.east AS east_m, a.north AS north_m, a.comuna, a.events,
-           b.id AS nearby_customer_id, b.comuna AS nearby_comuna, b.events AS nearby_event_set,
-           array_to_string(a.events, ',') AS customer_events, array_to_string(b.events, ',') AS nearby_events,
-           {SQUARED} AS squared, sqrt({SQUARED}) AS distance_m
-    FROM labelled a JOIN labelled b ON a.feed_date = b.feed_date AND {SQUARED} <= 2500 AND a.id < b.id
-),
-bi AS (
-    SELECT feed_date, customer_id, comuna, event_type, count(*) AS nearby_count,
-           {half_up("avg(distance_m)", 2)} AS avg_distance_m, {half_up("min(distance_m)", 2)} AS min_distance_m
-    FROM (SELECT *, unnest(events) AS event_type FROM pairs) GROUP BY 1, 2, 3, 4
-)"""
-
-
-WITH_RUN = definitions()
-WITH_DAYS = definitions(daily=True)
+def save_bi_history(spark: SparkSession, data_dir: str) -> ProximityOutput:
+    """A new output folder of the proximity job with one BI run per day. The pairs are summed without being stored."""
+    output = ProximityOutput(spark, new_folder(spark, "history"))
+    output.bi.replace(stamp_run(summarize_pairs(daily_pairs(spark, data_dir), DAILY)), days(spark, data_dir))
+    return output

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import weeks_of
 from nearcell.functions.events import events_as_text
 from nearcell.functions.geometry import POSITION, Box
-from nearcell.operators.cleaning import labelled_points, without_nulls
+from nearcell.operators.cleaning import clean_geo, labelled_points, without_nulls
 from nearcell.operators.communes import most_frequent
-from nearcell.operators.frames import DAILY
+from nearcell.operators.frames import DAILY, feed_dates
 from nearcell.operators.pairs import PAIR_KEY, pair_table
 from nearcell.operators.quality import landing_times, on_time_rows
 from nearcell.parallel import together
 from nearcell.plans import analytics, curated, lake_run, poi, staging
 from nearcell.queries import inputs
-from nearcell.queries.inputs import ISO_WEEK, LAST_WEEK, RUN_DATE, SITES, SQUARED, WITH_DAYS, definitions
+from nearcell.queries.definitions import ISO_WEEK, SITES, SQUARED, WITH_DAYS, definitions
+from nearcell.queries.inputs import LAST_WEEK, RUN_DATE
 from nearcell.sources.feeds import COMMUNE_BOXES, DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
 from nearcell.sources.lake import Lake
-from nearcell.sources.layout import clustered_by, clustered_by_position
+from nearcell.sources.layout import clustered_by
 from nearcell.sources.workspace import materialize, new_folder
 
 REMERGED_DAY = date(2025, 1, 8)
@@ -151,8 +152,8 @@ GROUP BY ALL
 
 def layered_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the raw, staging, analytics and curated layers from both feeds, and count what each of them stores."""
-    lake = inputs.new_lake(spark, data_dir, *DAILY_FEEDS)
-    lake_run.run(lake, lake_run.raw_days(lake))
+    lake = inputs.new_lake(spark, data_dir)
+    lake_run.run(lake, landings=inputs.landings(data_dir, *DAILY_FEEDS))
     return lake_run.inventory(lake)
 
 
@@ -173,8 +174,8 @@ GROUP BY ALL
 
 def gated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every day behind the quality gate, and report each day's verdict and the pairs that were stored for it."""
-    lake = inputs.new_lake(spark, data_dir, *DAILY_FEEDS)
-    verdicts = lake_run.run_gated(lake, lake_run.raw_days(lake))
+    lake = inputs.new_lake(spark, data_dir)
+    verdicts = lake_run.run_gated(lake, landings=inputs.landings(data_dir, *DAILY_FEEDS))
     stored = lake.daily_pairs.read().groupBy("feed_date").agg(F.count("*").alias("stored_pairs"))
     return verdicts.join(stored, "feed_date", "left").fillna(0, ["stored_pairs"])
 
@@ -256,9 +257,9 @@ WHERE customer_id IN (SELECT customer_id FROM pairs GROUP BY customer_id ORDER B
 
 def clustered_spatial_window(spark: SparkSession, data_dir: str, window: Box | None = None) -> DataFrame:
     """Store the daily points clustered on both axes, and read a rectangle: by default the busiest commune's box."""
-    path, points = new_folder(spark, "points"), inputs.located(spark, data_dir, DAILY)
-    clustered_by_position(points, []).write.parquet(path)
-    stored = spark.read.schema(points.schema).parquet(path).withColumnRenamed("id", "customer_id")
+    lake, geo = inputs.new_lake(spark, data_dir), GEO.load(spark, data_dir)
+    lake.points_by_position.replace(clean_geo(geo, DAILY), feed_dates(geo))
+    stored = lake.points_by_position.read().withColumnRenamed("id", "customer_id")
     if window is None:
         listed = stored.groupBy("comuna").count().join(COMMUNE_BOXES.load(spark, data_dir), "comuna")
         busiest = listed.orderBy(F.desc("count"), "comuna").first()

@@ -8,7 +8,7 @@ from nearcell.operators import profiling
 from nearcell.operators.frames import DAILY, union_tagged
 from nearcell.plans.analysis import profile_inputs
 from nearcell.queries import inputs
-from nearcell.queries.inputs import FINITE_GEO, IN_AREA
+from nearcell.queries.definitions import FINITE_GEO, IN_AREA
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, GEO_DRIFT, LABELS, POI
 from nearcell.sources.files import exact_pattern
 

@@ -10,7 +10,8 @@ from nearcell.operators import grid, neighbourhood
 from nearcell.operators.nearest import nearest_carriers
 from nearcell.operators.pairs import FEATURES, PAIR_KEY, events_nearby, pair_table, stamp_run, summarize_pairs
 from nearcell.queries import inputs
-from nearcell.queries.inputs import RUN_DATE, RUN_STAMPS, SQUARED, VALID, WITH_RUN, half_up
+from nearcell.queries.definitions import RUN_STAMPS, SQUARED, VALID, WITH_RUN, half_up
+from nearcell.queries.inputs import RUN_DATE
 
 SWEPT_RADII = (10, 25, 50, 100, 200)
 

@@ -8,7 +8,7 @@ from nearcell.operators import outliers, quality
 from nearcell.operators.cleaning import AXES, in_area
 from nearcell.operators.frames import DAILY, union_tagged
 from nearcell.queries import inputs
-from nearcell.queries.inputs import IN_AREA, WITH_DAYS, WITH_RUN
+from nearcell.queries.definitions import IN_AREA, WITH_DAYS, WITH_RUN
 from nearcell.sources.feeds import COMMUNE_BOXES, DAILY_FEEDS, GEO, LABELS, LANDED_FILES
 
 

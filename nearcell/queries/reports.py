@@ -10,11 +10,9 @@ from nearcell.operators import communes, reports
 from nearcell.operators.frames import DAILY, union_tagged
 from nearcell.operators.pairs import summary_keys
 from nearcell.plans import analysis
-from nearcell.plans.proximity_etl import ProximityOutput, run_days
 from nearcell.queries import inputs
-from nearcell.queries.inputs import FINITE_GEO, WITH_DAYS, WITH_RUN, half_up
+from nearcell.queries.definitions import FINITE_GEO, WITH_DAYS, WITH_RUN, half_up
 from nearcell.sources.feeds import AUDIENCE_GRANTS, GEO, LABELS
-from nearcell.sources.workspace import new_folder
 
 # The column of each report that serves as its control total.
 CONTROL_TOTALS = {
@@ -208,8 +206,7 @@ ORDER BY seq LIMIT 10
 
 def sql_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the BI history, run the six SQL reports on it and the raw feeds, and return a control row of each."""
-    folder = new_folder(spark, "analysis")
-    run_days(*inputs.feeds(spark, data_dir), ProximityOutput(spark, folder), inputs.days(spark, data_dir))
+    folder = inputs.save_bi_history(spark, data_dir).folder
     analysis.publish_tables(spark, GEO.path_in(data_dir), LABELS.path_in(data_dir), folder)
     controls = {
         name: report.agg(F.count("*").alias("row_count"), F.sum(CONTROL_TOTALS[name]).alias("total"))

@@ -11,7 +11,7 @@ from nearcell.functions.events import events_as_text
 from nearcell.operators.frames import union_tagged
 from nearcell.operators.profiling import null_count
 from nearcell.queries.cleaning import LATEST_LOCATIONS_SQL
-from nearcell.queries.inputs import IN_AREA, SITES, SQUARED, VALID, WITH_DAYS
+from nearcell.queries.definitions import IN_AREA, SITES, SQUARED, VALID, WITH_DAYS
 from nearcell.sources.feeds import DAILY_FEEDS, LANDED_FILES, POI
 from nearcell.sources.lake import Lake
 from nearcell.sources.workspace import new_folder

@@ -14,7 +14,7 @@ from nearcell.operators.grid import hotspots
 from nearcell.operators.neighbourhood import colocation
 from nearcell.operators.pairs import FEATURES
 from nearcell.queries import inputs
-from nearcell.queries.inputs import ISO_WEEK, SQUARED, WEEK_START, WITH_DAYS
+from nearcell.queries.definitions import ISO_WEEK, SQUARED, WEEK_START, WITH_DAYS
 from nearcell.sources.feeds import GEO, LABELS
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from nearcell.functions.dates import monday_of
 from nearcell.sources.files import Folder
-from nearcell.sources.layout import balanced
+from nearcell.sources.layout import as_computed, balanced
 
 _EXPIRED = "_EXPIRED"
 
@@ -45,7 +45,8 @@ class DatedTable:
         earlier_files = {day: self._files(day) for day in set(days) & set(self._days_with(""))}
         for day in days:
             self._folder.claim(self._day_folder(day))
-        writer = (balanced(rows, self.partition_by) if len(days) > 1 else rows).write.partitionBy(*self.partition_by)
+        layout = balanced if len(days) > 1 else as_computed
+        writer = layout(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the days that got no rows. Every write names its files anew, which gives them away.
         for day, files in earlier_files.items():

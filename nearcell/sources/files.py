@@ -68,7 +68,7 @@ class Folder:
     def remove_if_claimed(self, name: str) -> bool:
         """Delete an entry if it was made under a `claim` of this object, and tell whether it was.
 
-        This is the library's only way to delete, so it can never remove what another run or another program wrote.
+        What another run or another program made is therefore never deleted.
         """
         if name not in self._made_here:
             return False

@@ -2,7 +2,7 @@
 
     raw/<feed>          every delivered row, append-only, by date
     staging/<feed>      cleaned and deduplicated, by date
-    analytics/<table>   pairs, by ISO week, versioned
+    analytics/<table>   pairs by ISO week, points by position and sketches, versioned
     curated/<table>     flat summaries for SQL, versioned
     operations/<table>  stream checkpoints, staging progress, input profiles and alerts
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nearcell.sources.dated import DatedTable
 from nearcell.sources.feeds import GEO, LABELS, POI, Feed
-from nearcell.sources.layout import Layout, balanced, one_file_per_folder
+from nearcell.sources.layout import Layout, as_computed, balanced, clustered_by_position, one_file_per_folder
 from nearcell.sources.versioned import VersionedTable
 
 _STAGED_SCHEMAS = {
@@ -37,6 +37,8 @@ class Lake:
         self.daily_pairs = self._versioned("analytics/daily_pairs", "feed_date", ["week"], pair_layout)
         self.weekly_pairs = self._versioned("analytics/weekly_pairs", "week", ["week"], pair_layout)
         self.poi_customers = self._versioned("analytics/poi_customers", "feed_date", ["week"])
+        self.points_by_position = self._versioned("analytics/points", "feed_date", [], clustered_by_position)
+        self.reach_sketches = self._versioned("analytics/reach_sketches", "feed_date", [], as_computed)
         self.proximity_summary = self._versioned(
             "curated/proximity_summary", "week", ["comuna", "event_type"], one_file_per_folder
         )

@@ -12,6 +12,11 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Takes the rows and the columns that name the table's folders."""
 
 
+def as_computed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """No shuffle, for rows that all go to one folder."""
+    return rows
+
+
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Few, evenly sized files: adaptive execution merges small folders into one task and splits large ones."""
     return rows.hint("rebalance", *partition_by)

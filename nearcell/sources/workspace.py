@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{urlparse(configured).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nearcell-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="nearcell-"))
     return context.getCheckpointDir()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearcell.operators import sketches
 from nearcell.queries import estimates
-from nearcell.queries.inputs import WEEK_START, WITH_DAYS
+from nearcell.queries.definitions import WEEK_START, WITH_DAYS
 from tests.builders import TUESDAY, point_table
 from tests.comparing import assert_rows, connect
 

@@ -124,8 +124,7 @@ class TestLakeRun:
         expected = [(layer, str(day), 3) for layer in layers for day in DAYS] + weekly
         assert_rows(lake_run.inventory(lake), expected)
 
-        run("ingest", "--lake", lake.root, "--landing", tmp_path / "landing")
-        run("lake", "--lake", lake.root, "--dates", TUESDAY)
+        run("lake", "--lake", lake.root, "--ingest-from", tmp_path / "landing", "--dates", TUESDAY)
         assert_rows(lake_run.inventory(lake), expected)
         assert parquet_files(tmp_path / "lake/staging") == staged
         assert list(tmp_path.glob("lake/curated/proximity_summary/data/*/comuna=c1/event_type=2/*.parquet"))

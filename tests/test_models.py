@@ -17,7 +17,8 @@ from nearcell.models.events import score_event_types, score_propensity
 from nearcell.models.segments import segment_customers
 from nearcell.operators.frames import DAILY, feed_dates
 from nearcell.queries import inputs, models, proximity
-from nearcell.queries.inputs import LAST_WEEK, VALID, WITH_DAYS
+from nearcell.queries.definitions import VALID, WITH_DAYS
+from nearcell.queries.inputs import LAST_WEEK
 from nearcell.sources.workspace import materialize
 from tests.builders import MONDAY, SUNDAY, point_table
 from tests.comparing import assert_matches_sql, assert_rows
