@@ -79,6 +79,11 @@ class Metric(Enum):
         return self.distance(dx, dy) <= radius
 
 
+def registered_box() -> Box:
+    """The box of a row of the commune register, whose `lat` columns hold eastings and whose `lon` columns northings."""
+    return Box.of_columns("min_lat", "max_lat", "min_lon", "max_lon")
+
+
 def extent() -> list[Column]:
     """Aggregates: the `EDGES` of the smallest box around the positions in the columns `east` and `north`."""
     edges = F.min("east"), F.max("east"), F.min("north"), F.max("north")

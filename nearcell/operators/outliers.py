@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import POSITION, Box, finite, length
+from nearcell.functions.geometry import POSITION, finite, length, registered_box
 from nearcell.operators.quantiles import exact_quantiles
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.sources.workspace import materialize
@@ -46,7 +46,7 @@ def box_violations(geo: DataFrame, boxes: DataFrame) -> DataFrame:
 
     `outside_m` is the distance to the box, and `swapped` tells whether exchanging the axes would put the row inside.
     """
-    box = Box.of_columns("min_lat", "max_lat", "min_lon", "max_lon")
+    box = registered_box()
     located = geo.where(finite("latitud").isNotNull() & finite("longitud").isNotNull())
     outside = located.join(broadcast_if_small(boxes), "comuna").where(~box.contains("latitud", "longitud"))
     return outside.select(
@@ -83,3 +83,17 @@ def jumps(daily_points: DataFrame, distance: float = 100_000.0) -> DataFrame:
         out.alias("from_previous_m"),
         back.alias("to_next_m"),
     )
+
+
+def shared_positions(daily_points: DataFrame, min_customers: int = 5) -> DataFrame:
+    """The exact positions that `min_customers` or more share on a day, with the pairs at 0 m that those days yield.
+
+    Real people never stand on one centimetre. Such a position is a fallback, such as that of an antenna, and its
+    pairs say nothing about who was near whom.
+    """
+    stacks = daily_points.groupBy(*POSITION, "feed_date").count().where(F.col("count") >= min_customers)
+    return stacks.groupBy(*POSITION).agg(
+        F.count("*").alias("crowded_days"),
+        F.max("count").alias("peak_customers"),
+        F.sum(F.shiftright(F.col("count") * (F.col("count") - 1), 1)).alias("zero_metre_pairs"),
+    )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import landed_late
@@ -14,6 +14,7 @@ from nearcell.operators.frames import DAILY, rows_of
 from nearcell.operators.profiling import null_count, surplus_rows
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import DEADLINE_HOUR, MAX_DUPLICATE_RATE, MAX_NULL_RATE
+from nearcell.sources.workspace import materialize
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -62,8 +63,7 @@ def incomplete_rows(table: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def delivery_status(notices: DataFrame, feeds: Sequence[str], deadline_hour: int = DEADLINE_HOUR) -> DataFrame:
     """For each feed and each day that the file notices span: missing, late, partial or on_time."""
-    calendar = notices.agg(F.explode(F.sequence(F.min("feed_date"), F.max("feed_date"))).alias("feed_date"))
-    expected = calendar.withColumn("feed", F.explode(F.lit(list(feeds))))
+    expected = _calendar(notices).withColumn("feed", F.explode(F.lit(list(feeds))))
     landed = (
         notices.select("file_id", "feed", "feed_date", "landed_at")
         .distinct()
@@ -81,6 +81,27 @@ def delivery_status(notices: DataFrame, feeds: Sequence[str], deadline_hour: int
     return days.withColumn("status", status)
 
 
+def delivery_volumes(table: DataFrame, weeks: int = 4, tolerance: float = 0.25) -> DataFrame:
+    """Each day's rows against `usual_rows`, the median of the same weekday's deliveries in the `weeks` before.
+
+    Rates of nulls and duplicates cannot show that half a delivery is absent; this does. `status` is missing, unknown
+    while there is nothing to compare with, low or high beyond the `tolerance`, or usual.
+    """
+    counts = materialize(table.groupBy("feed_date").agg(F.count("*").alias("row_count")))
+    earlier = Window.partitionBy(F.weekday("feed_date")).orderBy("feed_date").rowsBetween(-weeks, -1)
+    days = _calendar(counts).join(counts, "feed_date", "left")
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(rows.isNull(), "missing")
+        .when(usual.isNull(), "unknown")
+        .when(rows < usual * (1 - tolerance), "low")
+        .when(rows > usual * (1 + tolerance), "high")
+        .otherwise("usual")
+    )
+    compared = days.withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier))
+    return compared.withColumn("status", status).fillna(0, ["row_count"])
+
+
 def landing_times(notices: DataFrame) -> DataFrame:
     """`file_id` and `landed_at`, one row per file, ready to be joined to a feed."""
     return broadcast_if_small(notices.select("file_id", "landed_at").distinct())
@@ -89,3 +110,8 @@ def landing_times(notices: DataFrame) -> DataFrame:
 def on_time_rows(table: DataFrame, landings: DataFrame, deadline_hour: int = DEADLINE_HOUR) -> DataFrame:
     """The rows that a run at their day's deadline would have seen, given the `landing_times` of their files."""
     return table.join(landings, "file_id").where(~landed_late(deadline_hour)).select(*table.columns)
+
+
+def _calendar(table: DataFrame) -> DataFrame:
+    """Every date from the table's first to its last."""
+    return table.agg(F.explode(F.sequence(F.min("feed_date"), F.max("feed_date"))).alias("feed_date"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearcell.functions.events import events_as_text
 from nearcell.functions.geometry import POSITION
-from nearcell.operators import cleaning
+from nearcell.operators import cleaning, repairs
 from nearcell.operators.dedup import keep_latest, keep_most_frequent
 from nearcell.queries import inputs
-from nearcell.queries.definitions import IN_AREA, VALID, WITH_RUN
-from nearcell.sources.feeds import GEO, GEO_DRIFT, LABELS, POI
+from nearcell.queries.definitions import IN_AREA, SQUARED, VALID, WITH_RUN
+from nearcell.sources.feeds import COMMUNE_BOXES, GEO, GEO_DRIFT, LABELS, POI
 
 log = logging.getLogger(__name__)
 
@@ -142,3 +142,52 @@ SELECT seq, id, comuna, feed_date, latitud AS east, longitud AS north,
             WHEN {IN_AREA} THEN 'ok' ELSE 'out_of_range' END AS status
 FROM (SELECT DISTINCT * REPLACE ({_number("latitud")} AS latitud, {_number("longitud")} AS longitud) FROM geo_drift)
 """
+
+
+def dedup_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers would move, and how far, if their latest or most frequent location replaced the first."""
+    return repairs.compare_dedup_strategies(GEO.load(spark, data_dir))
+
+
+DEDUP_COMPARISON_SQL = f"""
+SELECT strategy, count(*) AS customers, count(*) FILTER ({SQUARED} > 0) AS moved,
+       count(*) FILTER (sqrt({SQUARED}) > 50) AS moved_beyond_radius,
+       count(*) FILTER (a.comuna IS DISTINCT FROM b.comuna) AS changed_commune, avg(sqrt({SQUARED})) AS avg_shift_m
+FROM ({FIRST_LOCATIONS_SQL}) a
+JOIN (
+    SELECT 'latest' AS strategy, * FROM ({LATEST_LOCATIONS_SQL})
+    UNION ALL BY NAME SELECT 'most_frequent' AS strategy, * FROM ({MOST_FREQUENT_LOCATIONS_SQL})
+) b USING (id)
+GROUP BY strategy
+"""
+
+
+def repaired_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-range locations that can be saved by undoing swapped axes or centimetres, checked by the register."""
+    return repairs.repair_positions(GEO.load(spark, data_dir), COMMUNE_BOXES.load(spark, data_dir))
+
+
+REPAIRED_LOCATIONS_SQL = f"""
+SELECT seq, feed_date, id, comuna, repair, east, north
+FROM geo_data JOIN commune_boxes USING (comuna), LATERAL (
+    VALUES (1, 'swapped', longitud, latitud), (2, 'east_in_cm', latitud / 100, longitud),
+           (3, 'north_in_cm', latitud, longitud / 100), (4, 'both_in_cm', latitud / 100, longitud / 100)
+) AS attempts (turn, repair, east, north)
+WHERE id IS NOT NULL AND NOT ({IN_AREA}) AND east BETWEEN min_lat AND max_lat AND north BETWEEN min_lon AND max_lon
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY turn) = 1
+"""
+
+
+def id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that come upper-cased or padded, and so count as other customers, with the rows affected in each feed."""
+    return repairs.id_spellings(*inputs.feeds(spark, data_dir))
+
+
+ID_SPELLINGS_SQL = """
+SELECT translate(trim(id, ' ' || chr(65279)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_id,
+       count(DISTINCT id) AS spellings,
+       count(*) FILTER (located) AS geo_rows, count(*) FILTER (NOT located) AS label_rows
+FROM (SELECT id, true AS located FROM geo_data UNION ALL SELECT id, false FROM labels_data)
+WHERE id <> plain_id
+GROUP BY plain_id
+"""

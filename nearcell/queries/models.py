@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import POSITION, Box
+from nearcell.functions.geometry import POSITION, registered_box
 from nearcell.models.anomalies import score_locations
 from nearcell.models.communes import forecast_load, impute_communes
 from nearcell.models.events import score_event_types, score_propensity
@@ -36,7 +36,7 @@ def commune_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A commune for each daily point that lacks one. The register is used only to check it, as `inside_box`."""
     repaired = impute_communes(inputs.located(spark, data_dir, DAILY))
     boxes = COMMUNE_BOXES.load(spark, data_dir).withColumnRenamed("comuna", "predicted_comuna")
-    inside = Box.of_columns("min_lat", "max_lat", "min_lon", "max_lon").contains(*POSITION)
+    inside = registered_box().contains(*POSITION)
     return repaired.join(broadcast_if_small(boxes), "predicted_comuna", "left").select(
         "feed_date", F.col("id").alias("customer_id"), *POSITION, "predicted_comuna", inside.alias("inside_box")
     )

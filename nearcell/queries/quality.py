@@ -155,3 +155,42 @@ FROM track p JOIN track a ON a.id = p.id AND a.n = p.n - 1 JOIN track b ON b.id
 WHERE from_previous_m > 100000 AND to_next_m > 100000
   AND sqrt((a.east - b.east) ** 2 + (a.north - b.north) ** 2) <= 100000
 """
+
+
+def shared_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact positions that five or more customers share on a day, which are fallbacks rather than meetings."""
+    return outliers.shared_positions(inputs.located(spark, data_dir, DAILY))
+
+
+SHARED_POSITIONS_SQL = f"""{WITH_DAYS}
+SELECT east, north, count(*) AS crowded_days, max(n) AS peak_customers,
+       sum(n * (n - 1) // 2)::BIGINT AS zero_metre_pairs
+FROM (SELECT feed_date, east, north, count(*) AS n FROM points GROUP BY ALL) WHERE n >= 5
+GROUP BY ALL
+"""
+
+
+def delivery_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily rows against the same weekday of the weeks before, to catch partial deliveries."""
+    volumes = {feed.name: quality.delivery_volumes(feed.load(spark, data_dir)) for feed in DAILY_FEEDS}
+    return union_tagged("feed", volumes)
+
+
+DELIVERY_VOLUMES_SQL = """
+WITH counts AS (
+    SELECT 'geo' AS feed, feed_date, count(*) AS n FROM geo_data GROUP BY ALL
+    UNION ALL SELECT 'labels', feed_date, count(*) FROM labels_data GROUP BY feed_date
+),
+calendar AS (
+    SELECT feed, min(feed_date) + unnest(range(max(feed_date) - min(feed_date) + 1))::INT AS feed_date
+    FROM counts GROUP BY feed
+)
+SELECT c.feed, c.feed_date, coalesce(today.n, 0) AS row_count, median(earlier.n) AS usual_rows,
+       CASE WHEN today.n IS NULL THEN 'missing' WHEN usual_rows IS NULL THEN 'unknown'
+            WHEN today.n < 0.75 * usual_rows THEN 'low' WHEN today.n > 1.25 * usual_rows THEN 'high'
+            ELSE 'usual' END AS status
+FROM calendar c
+LEFT JOIN counts today USING (feed, feed_date)
+LEFT JOIN counts earlier ON earlier.feed = c.feed AND c.feed_date - earlier.feed_date IN (7, 14, 21, 28)
+GROUP BY c.feed, c.feed_date, today.n
+"""

@@ -70,6 +70,9 @@ STATEMENTS = {
     cleaning.join_labels_left: cleaning.ALL_POINTS_SQL,
     cleaning.event_counts: cleaning.EVENT_COUNTS_SQL,
     cleaning.conform_drifted_feed: cleaning.CONFORMED_LOCATIONS_SQL,
+    cleaning.dedup_strategy_comparison: cleaning.DEDUP_COMPARISON_SQL,
+    cleaning.repaired_locations: cleaning.REPAIRED_LOCATIONS_SQL,
+    cleaning.id_spellings: cleaning.ID_SPELLINGS_SQL,
     quality.cleaning_audit: quality.CLEANING_AUDIT_SQL,
     quality.quality_gate: quality.DELIVERY_CHECKS_SQL,
     quality.dq_incomplete_rows: quality.INCOMPLETE_ROWS_SQL,
@@ -77,6 +80,8 @@ STATEMENTS = {
     quality.commune_outliers: quality.FENCE_OUTLIERS_SQL,
     quality.commune_box_violations: quality.BOX_VIOLATIONS_SQL,
     quality.location_jumps: quality.LOCATION_JUMPS_SQL,
+    quality.shared_positions: quality.SHARED_POSITIONS_SQL,
+    quality.delivery_volumes: quality.DELIVERY_VOLUMES_SQL,
     reports.dq_null_keys: reports.NULL_KEYS_SQL,
     reports.dq_duplicate_grain: reports.REPEATED_GRAIN_SQL,
     reports.event_ratio: reports.EVENT_MIX_SQL,
