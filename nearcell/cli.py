@@ -14,7 +14,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcell import queries
-from nearcell.plans import analysis, analytics, lake_run, poi, proximity_etl, staging
+from nearcell.operators.frames import feed_dates
+from nearcell.plans import analysis, lake_run, poi, proximity_etl, staging
 from nearcell.rules import RADIUS_M, RETENTION_DAYS
 from nearcell.session import build_session
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI, Feed
@@ -93,7 +94,8 @@ def run_analyze(spark: SparkSession, options: Namespace) -> None:
 
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
     """Append newly landed files to the raw layer."""
-    ingest(Lake(spark, options.lake), {_RAW_FEEDS[name]: f"{options.landing}/{name}" for name in options.feeds})
+    landings = {_RAW_FEEDS[name]: f"{options.landing}/{name}" for name in options.feeds}
+    ingest(Lake(spark, options.lake), landings, options.every)
 
 
 def run_lake(spark: SparkSession, options: Namespace) -> None:
@@ -113,16 +115,10 @@ def run_backfill(spark: SparkSession, options: Namespace) -> None:
     lake_run.backfill(Lake(spark, options.lake), options.start, options.end, options.radius)
 
 
-def run_merge(spark: SparkSession, options: Namespace) -> None:
-    """Stage raw days and upsert their pairs into the weekly pair table alone."""
-    lake, days = _lake_and_days(spark, options)
-    staging.stage(lake, days)
-    analytics.merge_into_weeks(lake, analytics.pairs_from_staging(lake, days, options.radius), days)
-
-
 def run_poi(spark: SparkSession, options: Namespace) -> None:
     """Stage the points of interest and store the customers near each."""
-    lake, days = _lake_and_days(spark, options)
+    lake = Lake(spark, options.lake)
+    days = options.dates or feed_dates(lake.raw(GEO))
     staging.stage_feed(lake, GEO, days)
     poi.stage_sites(lake)
     poi.match_customers(lake, days, options.radius)
@@ -168,11 +164,10 @@ _COMMANDS = {
     "proximity": (run_proximity, "--input --output --run-date --radius"),
     "profile": (run_profile, "--geo --labels"),
     "analyze": (run_analyze, "--input --output --reports"),
-    "ingest": (run_ingest, "--lake --landing --feeds"),
+    "ingest": (run_ingest, "--lake --landing --feeds --every"),
     "lake": (run_lake, "--lake --ingest-from --dates --radius"),
     "publish": (run_publish, "--lake --ingest-from --dates --radius"),
     "backfill": (run_backfill, "--lake --start --end --radius"),
-    "merge": (run_merge, "--lake --dates --radius"),
     "poi": (run_poi, "--lake --dates --radius"),
     "retention": (run_retention, "--lake --as-of --keep-days"),
     "restore": (run_restore, "--lake --table --version"),
@@ -230,10 +225,5 @@ def _landings(options: Namespace) -> dict[Feed, str]:
     return {feed: f"{options.ingest_from}/{feed.name}" for feed in DAILY_FEEDS} if options.ingest_from else {}
 
 
-def _lake_and_days(spark: SparkSession, options: Namespace) -> tuple[Lake, list[date]]:
-    lake = Lake(spark, options.lake)
-    return lake, options.dates or lake_run.raw_days(lake)
-
-
 def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=64)

@@ -8,7 +8,7 @@ from itertools import cycle, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcell.sources.workspace import materialize
@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     # Sorting by node every other pass shortens chains that run in node order but jump from place to place.
     for order in cycle([("place", "src", "dst"), ("src", "dst")]):
         chunks = edges.select("src", "dst", "place").repartitionByRange(*order).sortWithinPartitions(*order)
-        local = materialize(chunks.mapInArrow(_contraction(batches_per_chunk), "node string, root string, place long"))
-        nodes = local.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival"))
-        contractions.append(nodes.drop("rival"))
-        contested = materialize(nodes.where(F.col("component") != F.col("rival")))
-        if contested.isEmpty():
+        local = chunks.mapInArrow(_contraction(batches_per_chunk), "node string, root string, place long")
+        # A node occurs once per chunk, so even the hub of a huge star has a short window.
+        local = materialize(local.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
+        contractions.append(local.select("node", "component").distinct())
+        links = local.where(F.col("root") != F.col("component"))
+        if links.isEmpty():
             break
-        links = local.join(contested, "node").where(F.col("root") != F.col("component"))
         edges = links.groupBy(F.col("component").alias("src"), F.col("root").alias("dst")).agg(
             F.min("place").alias("place")
         )
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 def _contraction(batches_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is a closure, so it travels by value and executors need not import this package."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
             ends = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in chunk])
             nodes = pc.unique(ends).sort()
@@ -66,4 +66,4 @@ def _contraction(batches_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]],
             place[src] = place[dst] = np.concatenate([batch["place"].to_numpy() for batch in chunk])
             yield pa.record_batch({"node": nodes, "root": nodes.take(root), "place": place})
 
-    return contract
+    return contract_chunks

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from nearcell.functions.events import has_event
 from nearcell.functions.geometry import CELL, EDGES, POSITION, Box, cell_columns, cells_between, extent, length, z_order
 from nearcell.operators.frames import union_all
-from nearcell.operators.spatial import REACH_MARGIN
+from nearcell.operators.spatial import REACH_MARGIN, as_nearby
 from nearcell.rules import EVENT_TYPES
 from nearcell.sources.workspace import materialize
 
-# Cells of the finest grid, in metres. Opening one lists its positions, at most 2,500 at the feeds' centimetre steps.
-FINEST_CELL = 0.5
+# Choices for the cells of the finest grid, in metres. Opening one lists its positions, so the first choice is taken
+# whose fullest cell has no more than the limit.
+_FINEST_CELLS = tuple(4.0 / 64**step for step in range(5))
+_POSITIONS_PER_CELL = 256
 
 # Each grid divides the cells of the one above by 2 to this power, along both axes.
 _LEVEL_BITS = 3
@@ -37,11 +40,9 @@ def nearest_carriers(points: DataFrame, event_types: Sequence[int] = EVENT_TYPES
         "event_type", F.explode(F.lit(list(event_types)))
     )
     spots = materialize(_spots(searches))
-    targets = spots.where(F.col("first_id").isNotNull()).select(
-        "event_type", F.col("east").alias("min_east"), F.col("north").alias("min_north"), "first_id"
-    )
-    elsewhere = _nearest_spots(spots).join(targets, ["min_east", "min_north", "event_type"])
-    elsewhere = elsewhere.select(*_SEARCH, F.struct("bound", F.col("first_id").alias("id")).alias("elsewhere"))
+    targets = as_nearby(spots.where(F.col("first_id").isNotNull()), keep=["event_type"])
+    elsewhere = _nearest_spots(spots).join(targets, ["nearby_east", "nearby_north", "event_type"])
+    elsewhere = elsewhere.select(*_SEARCH, F.struct("distance_m", "nearby_first_id").alias("elsewhere"))
     answers = union_all([spots, elsewhere]).groupBy(*_SEARCH)
     answers = answers.agg(*(F.min(name).alias(name) for name in ("first_id", "second_id", "elsewhere")))
 
@@ -49,8 +50,8 @@ def nearest_carriers(points: DataFrame, event_types: Sequence[int] = EVENT_TYPES
     nearest = searches.join(answers, list(_SEARCH)).select(
         F.col("id").alias("customer_id"),
         "event_type",
-        F.coalesce(here, "elsewhere.id").alias("nearest_customer_id"),
-        F.when(here.isNotNull(), 0.0).otherwise(F.col("elsewhere.bound")).alias("distance_m"),
+        F.coalesce(here, "elsewhere.nearby_first_id").alias("nearest_customer_id"),
+        F.when(here.isNotNull(), 0.0).otherwise(F.col("elsewhere.distance_m")).alias("distance_m"),
     )
     return nearest.where(F.col("nearest_customer_id").isNotNull())
 
@@ -63,40 +64,68 @@ def _spots(searches: DataFrame) -> DataFrame:
     return smallest.groupBy(*_SEARCH).agg(F.min("carrier").alias("first_id"), F.max("carrier").alias("second_id"))
 
 
+@dataclass(frozen=True)
+class _Grids:
+    """Nested grids from level 0, whose cells are `finest` metres wide, up to one with cells as wide as `span`."""
+
+    finest: float
+    span: float
+
+    @classmethod
+    def fitted_to(cls, spots: DataFrame) -> _Grids:
+        box = Box.of_columns(*EDGES)
+        diagonal = length(F.max(box.max_east) - F.min(box.min_east), F.max(box.max_north) - F.min(box.min_north))
+        for finest in _FINEST_CELLS:
+            cells = spots.groupBy(*cell_columns(finest)).agg(F.count("first_id").alias("targets"), *extent())
+            fullest, span = cells.agg(F.max("targets"), diagonal).first()
+            if (fullest or 0) <= _POSITIONS_PER_CELL:
+                break
+        return cls(finest, max(span or 0.0, finest))
+
+    @property
+    def levels(self) -> int:
+        return 1 + math.ceil(math.log2(self.span / self.finest) / _LEVEL_BITS)
+
+    @property
+    def cell_size(self) -> Column:
+        """The size of the cells at a row's `level`."""
+        return F.pow(float(1 << _LEVEL_BITS), "level") * self.finest
+
+    def level_for(self, box: Box) -> Column:
+        """The finest level at which four cells cover the box."""
+        width = F.greatest(box.max_east - box.min_east, box.max_north - box.min_north, F.lit(self.finest))
+        return F.ceil(F.log2(width / self.finest) / _LEVEL_BITS).cast("int")
+
+
 def _nearest_spots(spots: DataFrame) -> DataFrame:
-    """For each spot, the other spots with a carrier, at `min_east` and `min_north`, at the least distance, `bound`."""
-    box = Box.of_columns(*EDGES)
-    diagonal = length(box.max_east - box.min_east, box.max_north - box.min_north)
-    span = max(spots.agg(*extent()).select(diagonal).first()[0] or 0.0, FINEST_CELL)
-    levels = 1 + math.ceil(math.log2(span / FINEST_CELL) / _LEVEL_BITS)
-    contents = materialize(_cell_contents(spots.where(F.col("first_id").isNotNull()), levels))
+    """For each spot, a few other spots with a carrier, among them all that lie at the least distance."""
+    grids, box = _Grids.fitted_to(spots), Box.of_columns(*EDGES)
+    contents = materialize(_cell_contents(spots.where(F.col("first_id").isNotNull()), grids))
 
     reach = F.col("bound") * REACH_MARGIN
     square = (F.col("east") - reach, F.col("east") + reach, F.col("north") - reach, F.col("north") + reach)
-    unopened = _first_bounds(spots, span).withColumns({"level": F.lit(levels), **dict(zip(EDGES, square, strict=True))})
+    unopened = _first_bounds(spots, grids.span).withColumns(
+        {"level": F.lit(grids.levels), **dict(zip(EDGES, square, strict=True))}
+    )
     is_position = (box.min_east == box.max_east) & (box.min_north == box.max_north)
     found = []
     while True:
-        candidates = materialize(_open(unopened, contents))
-        found.append(candidates.where(is_position).select(*_SEARCH, "bound", "min_east", "min_north"))
+        candidates = materialize(_open(unopened, contents, grids))
+        found.append(candidates.where(is_position).select(*_SEARCH, box.min_east, box.min_north, "bound"))
         unopened = candidates.where(~is_position)
         if unopened.isEmpty():
-            return union_all(found)
-
-
-def _cell_size() -> Column:
-    return F.pow(float(1 << _LEVEL_BITS), "level") * FINEST_CELL
+            return union_all(found).toDF(*_SEARCH, "nearby_east", "nearby_north", "distance_m")
 
 
-def _cell_contents(targets: DataFrame, levels: int) -> DataFrame:
+def _cell_contents(targets: DataFrame, grids: _Grids) -> DataFrame:
     """What opening a cell shows: the boxes of its occupied subcells or, in the finest grid, its positions."""
-    in_grids = targets.select(*_SEARCH, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
-    subcell_size = _cell_size() / (1 << _LEVEL_BITS)
+    in_grids = targets.select(*_SEARCH, F.explode(F.sequence(F.lit(0), F.lit(grids.levels - 1))).alias("level"))
+    subcell_size = grids.cell_size / (1 << _LEVEL_BITS)
     subcell = [
         F.when(F.col("level") == 0, F.col(axis)).otherwise(F.floor(F.col(axis) / subcell_size)).alias(f"sub_{axis}")
         for axis in POSITION
     ]
-    boxes = in_grids.groupBy(*subcell, *cell_columns(_cell_size()), "level", "event_type").agg(*extent())
+    boxes = in_grids.groupBy(*subcell, *cell_columns(grids.cell_size), "level", "event_type").agg(*extent())
     return boxes.select(*CELL, "level", "event_type", *EDGES)
 
 
@@ -120,18 +149,16 @@ def _first_bounds(spots: DataFrame, span: float) -> DataFrame:
     return stretches.select(*_SEARCH, bound.alias("bound"))
 
 
-def _open(unopened: DataFrame, contents: DataFrame) -> DataFrame:
+def _open(unopened: DataFrame, contents: DataFrame, grids: _Grids) -> DataFrame:
     """Replace each box by the contents of the cells that cover it, keeping those that can still hold the nearest.
 
-    The cells come from the finest grid in which four suffice, so a tight cluster skips the levels in between.
+    The level follows the size of the box, so a tight cluster skips the levels in between.
     """
     box = Box.of_columns(*EDGES)
-    width = F.greatest(box.max_east - box.min_east, box.max_north - box.min_north, F.lit(FINEST_CELL))
-    level = F.least(F.ceil(F.log2(width / FINEST_CELL) / _LEVEL_BITS).cast("int"), F.col("level") - 1)
     cells = (
-        unopened.withColumn("level", level)
-        .withColumn("cell_x", cells_between(box.min_east, box.max_east, _cell_size()))
-        .withColumn("cell_y", cells_between(box.min_north, box.max_north, _cell_size()))
+        unopened.withColumn("level", F.least(grids.level_for(box), F.col("level") - 1))
+        .withColumn("cell_x", cells_between(box.min_east, box.max_east, grids.cell_size))
+        .withColumn("cell_y", cells_between(box.min_north, box.max_north, grids.cell_size))
         .drop(*EDGES)
     )
     closest, farthest = box.distance_from(*POSITION), box.farthest_from(*POSITION)

@@ -20,6 +20,9 @@ from nearcell.sources.workspace import materialize
 # Sketches keep 2 to this power entries, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# The first step of a merge takes the sketches of 2 to this power tasks.
+_LANE_BITS = 9
+
 # The pair estimate samples square tiles that are this many cells wide.
 _TILE = ("tile_x", "tile_y")
 _TILE_CELLS = 16
@@ -47,8 +50,14 @@ def weekly_overlap(geo: DataFrame, labels: DataFrame) -> DataFrame:
     """Per week, the distinct ids of each feed and of both, from theta sketches, which can be intersected."""
     monday = week_start("feed_date").alias("week_start")
     ids = union_all([geo.select(monday, _id_hash().alias("geo")), labels.select(monday, _id_hash().alias("labels"))])
-    sketches = ids.groupBy("week_start").agg(
-        *(F.theta_sketch_agg(feed, SKETCH_BITS + 1).alias(feed) for feed in ("geo", "labels"))
+    feeds, bits = ("geo", "labels"), SKETCH_BITS + 1
+    # There are few weeks and every task has a sketch of each, so they are merged in two steps, not all in one task.
+    sketches = (
+        ids.withColumn("lane", F.shiftright(F.spark_partition_id(), _LANE_BITS))
+        .groupBy("week_start", "lane")
+        .agg(*(F.theta_sketch_agg(feed, bits).alias(feed) for feed in feeds))
+        .groupBy("week_start")
+        .agg(*(F.theta_union_agg(feed, bits).alias(feed) for feed in feeds))
     )
     located, labelled = F.theta_sketch_estimate("geo"), F.theta_sketch_estimate("labels")
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("geo", "labels")), located, labelled)

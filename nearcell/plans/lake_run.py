@@ -21,7 +21,7 @@ from nearcell.operators.pairs import summarize_pairs
 from nearcell.operators.profiling import as_metrics, profile_events, profile_locations
 from nearcell.operators.quality import check_limits
 from nearcell.parallel import together
-from nearcell.plans.analytics import pairs_from_staging, rebuild_weeks, store_pairs
+from nearcell.plans.analytics import merge_into_weeks, pairs_from_staging, rebuild_weeks, store_pairs
 from nearcell.plans.curated import refresh_metrics, refresh_summary
 from nearcell.plans.staging import stage
 from nearcell.rules import RADIUS_M
@@ -87,15 +87,25 @@ def run_gated(
 
 
 def publish(lake: Lake, daily_pairs: DataFrame, days: Sequence[date], only_existing: bool = False) -> None:
-    """Store some days' pairs, then renew their weeks in the tables that are derived from the stored pairs."""
+    """Store some days' pairs, then bring the tables that are derived from the stored pairs up to date.
+
+    New days are merged into their weeks. A day that is stored again may have lost pairs, so its week is rebuilt.
+    """
+    weeks, corrects = weeks_of(days), set(map(str, days)) & set(lake.daily_pairs.keys())
     store_pairs(lake, daily_pairs, days)
-    derived = (
-        (lake.weekly_pairs, rebuild_weeks),
-        (lake.proximity_summary, refresh_summary),
-        (lake.commune_metrics, refresh_metrics),
-    )
-    wanted = (renew for table, renew in derived if not only_existing or table.latest_version())
-    together(lake.spark, *(partial(renew, lake, weeks_of(days)) for renew in wanted))
+
+    def renew_weekly_pairs() -> None:
+        if corrects:
+            rebuild_weeks(lake, weeks)
+        else:
+            merge_into_weeks(lake, lake.daily_pairs.read(days), days)
+
+    derived = {
+        lake.weekly_pairs: renew_weekly_pairs,
+        lake.proximity_summary: partial(refresh_summary, lake, weeks),
+        lake.commune_metrics: partial(refresh_metrics, lake, weeks),
+    }
+    together(lake.spark, *(renew for table, renew in derived.items() if not only_existing or table.latest_version()))
     log.info("published %d days", len(days))
 
 

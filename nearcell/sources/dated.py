@@ -29,15 +29,12 @@ class DatedTable:
         self._folder = Folder(spark, path)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The given days, or all, with the partition keys as columns. Expired days are left out."""
+        """The given days, or all, with the partition keys as columns. No other day's files are even listed."""
+        folders = [self.path_of(day) for day in self.days() if days is None or day in days]
+        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
         if self.schema is None:
-            rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        else:
-            stored = [self.path] if self._folder.exists() else []
-            rows = self.spark.read.schema(self.schema).parquet(*stored).select(*StructType.fromDDL(self.schema).names)
-        if expired := self.expired_days():
-            rows = rows.where(~self._day.isin(expired))
-        return rows if days is None else rows.where(self._day.isin(list(days)))
+            return reader.option("mergeSchema", True).parquet(*folders)
+        return reader.schema(self.schema).parquet(*folders).select(*StructType.fromDDL(self.schema).names)
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make `rows` the content of `days`. A day without rows is emptied; rows of other days are ignored."""

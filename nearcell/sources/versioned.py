@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -55,9 +56,15 @@ class VersionedTable:
         self._folder = Folder(spark, path)
 
     def latest_version(self) -> int:
-        """Versions count from 1; this is 0 before the first write."""
-        names = self._folder.find("versions/*.json")
-        return int(names[-1].removeprefix("versions/").removesuffix(".json")) if names else 0
+        """Versions count from 1; this is 0 before the first write. They have no gaps, so none need be listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def keys(self) -> list[str]:
         """The key values written so far, as text, including those that were written without rows."""

@@ -35,12 +35,13 @@ class LocationStaging(StreamJob):
 class CustomerState(StreamJob):
     """Keeps one row per customer of either feed: the last known position, and all event types so far.
 
-    Customers are hashed into `buckets`, and a batch rewrites only those that it touches. The number is part of the
-    stored table and must stay the same for its life.
+    Any batch touches customers all over the table, so merging into the whole would rewrite the whole every time. The
+    table has two tiers instead. A batch is upserted into the small recent tier, every `settle_every`-th batch folds
+    that into the settled one, and a read combines the two.
     """
 
     feeds = (GEO, LABELS)
-    buckets = 16
+    settle_every = 20
 
     def rows(self) -> DataFrame:
         sighting = F.struct(F.col("feed_date").alias("last_seen_date"), "seq", "comuna", *POSITION)
@@ -48,21 +49,26 @@ class CustomerState(StreamJob):
         labels = valid_labels(self._stream(LABELS)).select(
             "id", F.array("event").alias("events"), F.col("feed_date").alias("last_event_date")
         )
-        return union_all([locations, labels]).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(self.buckets)))
+        return union_all([locations, labels])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def current(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("id", "bucket").agg(
-                F.max("sighting").alias("sighting"), _all_events(), F.max("last_event_date").alias("last_event_date")
-            )
+        tiers = ["recent", "settled"] if batch_id % self.settle_every == 0 else ["recent"]
+
+        def into_last_tier(rows: DataFrame) -> DataFrame:
+            return self._current(rows).withColumn("tier", F.lit(tiers[-1]))
 
-        touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
-        self._table("customers", "bucket").merge(batch, touched, current)
+        self._table("customers", "tier").merge(batch, tiers, into_last_tier)
 
     def result(self) -> DataFrame:
-        customers = self._table("customers", "bucket").read()
+        customers = self._current(self._table("customers", "tier").read())
         return customers.select("id", "sighting.*", "events", "last_event_date").drop("seq")
 
+    @staticmethod
+    def _current(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(
+            F.max("sighting").alias("sighting"), _all_events(), F.max("last_event_date").alias("last_event_date")
+        )
+
 
 class DailyPairs(StreamJob):
     """Keeps the daily pair table current.

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nearcell.parallel import together
 from nearcell.sources.feeds import Feed
 from nearcell.sources.lake import Lake
 from nearcell.streaming.job import start_query
@@ -24,14 +28,20 @@ def start_ingest(
     return start_query(writer, lake.operations_path("ingest", feed), every)
 
 
-def ingest(lake: Lake, landings: Mapping[Feed, str]) -> None:
-    """Check the schemas of all landings, then ingest what is new in each and stop."""
-    for feed, landing in landings.items():
-        feed.require(lake.spark.read.parquet(landing).schema)
-    running = [start_ingest(lake, feed, landing) for feed, landing in landings.items()]
+def ingest(lake: Lake, landings: Mapping[Feed, str], every: str | None = None) -> None:
+    """Check the schemas of all landings, then ingest what is new in each: once, or at the interval `every`."""
+    together(lake.spark, *(partial(_check_newest_file, lake.spark, *landing) for landing in landings.items()))
+    running = [start_ingest(lake, feed, landing, every) for feed, landing in landings.items()]
     try:
-        for query in running:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
     finally:
         for query in running:
             query.stop()
+
+
+def _check_newest_file(spark: SparkSession, feed: Feed, landing: str) -> None:
+    """A schema that has drifted shows in the latest delivery."""
+    files = spark.read.format("binaryFile").load(landing).select("path", "modificationTime")
+    if newest := files.orderBy(F.desc("modificationTime")).first():
+        feed.require(spark.read.parquet(newest.path).schema)

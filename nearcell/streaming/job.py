@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearcell.sources.feeds import Feed
+from nearcell.sources.layout import as_computed, balanced
 from nearcell.sources.versioned import VersionedTable
 
 
@@ -72,6 +73,7 @@ class StreamJob(ABC):
 
     def _table(self, name: str, key: str = "feed_date") -> VersionedTable:
         if name not in self._tables:
-            path = f"{self.folder}/{name}"
-            self._tables[name] = VersionedTable(self.spark, path, key, [key], keep_versions=self.keep_versions)
+            # A batch can fill the folders of many dates, but only one of any other key.
+            path, layout = f"{self.folder}/{name}", balanced if key == "feed_date" else as_computed
+            self._tables[name] = VersionedTable(self.spark, path, key, [key], layout, self.keep_versions)
         return self._tables[name]

@@ -74,7 +74,9 @@ class PoiVisits(StreamJob):
             visitors = visits.groupBy("customer_id", "poi_id", "feed_date", "event_type")
             return visitors.agg(F.min("distance_m").alias("distance_m"))
 
-        self._table("visitors").merge(sites_nearby(batch, self._sites), feed_dates(batch), closest)
+        # The join can spread a crowd of different rows over the tasks, but not a flood of copies of one.
+        locations = materialize(batch.distinct())
+        self._table("visitors").merge(sites_nearby(locations, self._sites), feed_dates(locations), closest)
 
     def result(self) -> DataFrame:
         sites = self._table("visitors").read().groupBy("poi_id", "feed_date", "event_type")

@@ -134,7 +134,7 @@ class TestLakeRun:
 
     def test_a_wrong_schema_stops_the_run_before_any_work(self, spark, landing, tmp_path):
         lake = Lake(spark, str(tmp_path / "lake"))
-        drifted = land(tmp_path / "drifted", {**LABELS.columns, "event": "string"}, [(1, "a", "two", MONDAY, 1)])
+        drifted = land(landing / "labels", {**LABELS.columns, "event": "string"}, [(1, "a", "two", MONDAY, 1)])
         with pytest.raises(SchemaError, match="event"):
             ingest(lake, {GEO: str(landing / "geo"), LABELS: drifted})
         assert not (tmp_path / "lake").exists()
@@ -145,14 +145,17 @@ class TestLakeRun:
         assert not (tmp_path / "lake/staging").exists()
 
     def test_a_backfill_corrects_only_its_range_and_can_be_undone(self, run, lake, landing):
-        lake_run.run(lake, DAYS)
+        for days in (DAYS[:2], DAYS[2:]):
+            lake_run.run(lake, days)
+        assert stored_pairs(lake.weekly_pairs) == [(SUNDAY, "a", "b"), (TUESDAY, "a", "b")]
+        before_backfill = lake.daily_pairs.latest_version()
         take_in(lake, landing, *(location(seq, "b", 890, 0, day) for seq, day in enumerate(DAYS)))
         run("backfill", "--lake", lake.root, "--start", SUNDAY, "--end", MONDAY)
         corrected = [(SUNDAY, "b", "c"), (MONDAY, "b", "c"), (TUESDAY, "a", "b")]
         assert stored_pairs(lake.daily_pairs) == stored_pairs(lake.weekly_pairs) == corrected
         assert staging.stage_feed(lake, GEO) == [TUESDAY]
 
-        run("restore", "--lake", lake.root, "--table", "daily_pairs", "--version", 1)
+        run("restore", "--lake", lake.root, "--table", "daily_pairs", "--version", before_backfill)
         assert stored_pairs(lake.daily_pairs) == [(day, "a", "b") for day in DAYS]
 
     def test_the_gate_holds_back_a_bad_day_until_it_is_repaired(self, run, lake, landing):
@@ -182,7 +185,7 @@ class TestLakeRun:
         assert staging.stage_feed(lake, GEO) == [SUNDAY, MONDAY]
 
     def test_a_new_source_leaves_the_others_alone(self, run, lake, landing, tmp_path):
-        run("merge", "--lake", lake.root)
+        staging.stage(lake)
         others = parquet_files(lake.root)
         listed = (1, "kiosk", "c1", EAST + 940, NORTH, 1, "Kiosk", MONDAY)
         listed_again = (2, "kiosk", "c1", EAST, NORTH, 2, "Kiosk", SUNDAY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
@@ -37,3 +38,9 @@ def test_the_only_carrier_has_no_answer_and_is_everyone_elses(spark):
 
 def test_everyone_on_one_spot(spark):
     check(spark, dict.fromkeys("abcd", (EAST, NORTH)), {"b": [1], "c": [1, 2], "d": [1]})
+
+
+def test_a_crowd_of_distinct_positions_within_a_millimetre(spark):
+    dice = random.Random(2)
+    points = {f"p{number}": (EAST + dice.random() / 1000, NORTH + dice.random() / 1000) for number in range(400)}
+    check(spark, {**points, "far": (900_000.0, 9_500_000.0)}, dict.fromkeys(points, [1, 2]))

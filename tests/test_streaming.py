@@ -13,6 +13,7 @@ from nearcell.operators.frames import literal_table
 from nearcell.operators.pairs import PAIR_KEY
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
 from nearcell.sources.lake import Lake
+from nearcell.sources.versioned import VersionedTable
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
 from nearcell.streaming.ingest import ingest
 from nearcell.streaming.matches import LabelledLocations, PoiVisits
@@ -102,6 +103,18 @@ def test_order_and_batching_do_not_matter(spark, tmp_path, kind):
     assert_rows(job.result().select(*columns), rows)
 
 
+def test_settling_the_recent_customers_loses_nothing(spark, tmp_path):
+    job = CustomerState(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    job.settle_every = 2
+    stored = VersionedTable(spark, f"{job.folder}/customers", "tier", ["tier"])
+    for delivery, recent in ((FIRST, 0), (SECOND, 5), (FIRST, 0)):
+        deliver(tmp_path / "landing", delivery)
+        job.catch_up()
+        assert stored.read(["recent"]).count() == recent
+    columns, rows = EXPECTED[CustomerState]
+    assert_rows(job.result().select(*columns), rows)
+
+
 def test_pairs_are_current_after_each_batch_and_quiet_days_stay_untouched(spark, tmp_path):
     folders = str(tmp_path / "landing"), str(tmp_path / "job")
     command = ["stream", "pairs", "--landing", folders[0], "--output", folders[1]]
