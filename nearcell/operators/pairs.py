@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import iso_week, week_start
-from nearcell.functions.geometry import POSITION, Metric
+from nearcell.functions.geometry import CELL, POSITION, Metric
 from nearcell.operators.dedup import keep_latest
 from nearcell.operators.frames import union_all
-from nearcell.operators.spatial import radius_join, radius_pairs
+from nearcell.operators.grid import with_cells
+from nearcell.operators.spatial import clique_size, radius_join, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 
@@ -68,13 +69,20 @@ def summarize_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def summary_keys(labelled: DataFrame, radius: float = RADIUS_M, by: Sequence[str] = ()) -> DataFrame:
     """The rows of `summarize_pairs` without their measures, found from the points without listing the pairs.
 
-    A customer has rows if any neighbour has a larger id, so each position need only offer its largest.
+    A customer has rows if any neighbour has a larger id. In a cell so small that all its points are neighbours, that
+    holds for all but the largest id, so only that one needs a search, however crowded the cell is.
     """
     labelled = materialize(labelled)
-    largest = labelled.groupBy(*POSITION, *by).agg(F.max("id").alias("id"))
-    paired = radius_join(labelled, largest, radius, by).where(F.col("id") < F.col("nearby_id"))
-    customers = paired.select(*by, F.col("id").alias("customer_id"), "comuna", "events").distinct()
-    return customers.withColumn("event_type", F.explode("events")).drop("events")
+    positions = labelled.select(*by, "id", *POSITION)
+    largest = keep_latest(with_cells(positions, clique_size(radius)), [*CELL, *by], order=["id"]).drop(*CELL)
+    unpaired = (
+        radius_join(positions, materialize(largest), radius, by)
+        .groupBy(F.col("nearby_id").alias("customer_id"), *by)
+        .agg(F.bool_or(F.col("id") > F.col("nearby_id")).alias("paired"))
+        .where(~F.col("paired"))
+    )
+    customers = labelled.withColumnRenamed("id", "customer_id").join(unpaired, ["customer_id", *by], "left_anti")
+    return customers.select(*by, "customer_id", "comuna", F.explode("events").alias("event_type"))
 
 
 def stamp_run(table: DataFrame, run_date: date | None = None) -> DataFrame:
