@@ -76,7 +76,9 @@ _OPTIONS = {
 def run_proximity(spark: SparkSession, options: Namespace) -> None:
     """Profile, clean and pair both feeds, and save the pair table and the BI table."""
     run_date = options.run_date or datetime.now(UTC).date()
-    proximity_etl.run(spark, options.input, options.output, run_date, options.radius)
+    output = proximity_etl.run(spark, options.input, options.output, run_date, options.radius)
+    for table in (output.pairs, output.bi):
+        table.read([run_date]).show(5)
 
 
 def run_profile(spark: SparkSession, options: Namespace) -> None:

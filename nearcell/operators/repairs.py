@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import RADIUS_M, VALID_AREA
 from nearcell.sources.feeds import GEO, LABELS
 
-# Spaces and byte-order marks at either end of an id.
-_PADDING = r"\A[ \ufeff]+|[ \ufeff]+\z"
+# What an id may be padded with: spaces and the byte-order mark.
+_PADDING = " \ufeff"
 
 
 def repair_positions(geo: DataFrame, boxes: DataFrame, area: Box = VALID_AREA) -> DataFrame:
@@ -49,7 +47,7 @@ def id_spellings(geo: DataFrame, labels: DataFrame) -> DataFrame:
     `plain_id` is the id without those, `spellings` counts its odd forms, and the two row counts say what is at stake.
     """
     ids = union_tagged("feed", {GEO.name: geo.select("id"), LABELS.name: labels.select("id")})
-    plain = F.translate(F.regexp_replace("id", _PADDING, ""), string.ascii_uppercase, string.ascii_lowercase)
+    plain = F.lower(F.btrim("id", F.lit(_PADDING)))
     return (
         ids.where(F.col("id") != plain)
         .groupBy(plain.alias("plain_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import finite
 from nearcell.operators.cleaning import AXES
-from nearcell.operators.skew import broadcast_if_small
+from nearcell.operators.skew import broadcast_if_small, prefilter
 
 NULL_KEYS = """
 SELECT count(*) AS bi_rows,
@@ -80,8 +80,9 @@ WITH weighted AS (SELECT *, if(:weighted, event_count, 1) AS weight FROM {geogra
 compared AS (
     SELECT * EXCEPT (weight), sum(weight * avg_lat) OVER () / sum(weight) OVER () AS national_avg_lat FROM weighted
 ),
-measured AS (SELECT *, try_divide(100 * abs(avg_lat - national_avg_lat), abs(national_avg_lat)) AS deviation_pct
-             FROM compared)
+measured AS (
+    SELECT *, try_divide(100 * abs(avg_lat - national_avg_lat), abs(national_avg_lat)) AS deviation_pct FROM compared
+)
 SELECT * FROM measured WHERE deviation_pct > :percent ORDER BY deviation_pct DESC, comuna
 """
 
@@ -137,7 +138,8 @@ def busiest_communes(geo: DataFrame, labels: DataFrame, event_type: int = 2, top
 
 def event_geography(geo: DataFrame, labels: DataFrame, event_type: int = 1) -> DataFrame:
     """Per commune, the number of raw matches of an event type and the mean and extent of their finite coordinates."""
-    return geo.sparkSession.sql(EVENT_GEOGRAPHY, {"event_type": event_type}, geo=_finite_axes(geo), labels=labels)
+    geo = _finite_axes(prefilter(geo, labels.where(F.col("event") == event_type), ["id"]))
+    return geo.sparkSession.sql(EVENT_GEOGRAPHY, {"event_type": event_type}, geo=geo, labels=labels)
 
 
 def deviating_communes(

@@ -17,6 +17,9 @@ from nearcell.sources.workspace import materialize
 # The most that is ever broadcast, in bytes of the hash table that each executor then holds.
 BROADCAST_BYTES = 128 << 20
 
+# With this many keys to a word, a Bloom filter lets about a quarter of all other keys through.
+_KEYS_PER_WORD = 20
+
 # Rows of each side in one block, so a block tests about a million combinations.
 BLOCK_ROWS = 1024
 
@@ -38,15 +41,22 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Drop, ahead of a shuffle, rows of `table` whose keys are not in `wanted`.
+    """Drop, ahead of a shuffle, most rows of `table` whose keys are not in `wanted`.
 
-    This only saves work and must be followed by the real join: it compares hashes, and it returns `table` as it is
-    when the hashes of `wanted` would exceed `limit` bytes.
+    The keys are broadcast as a Bloom filter of at most `limit` bytes: each sets three bits in one of its words. That
+    only saves work and must be followed by the real join. If the filter would be too full to help, it is skipped.
     """
-    if wanted.count() * _row_bytes(1) > limit:
+    rows, words = wanted.count(), limit // _row_bytes(2)
+    if rows > words * _KEYS_PER_WORD:
         return table
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed} >> 18, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {start}) & 63))" for start in (0, 6, 12)))
+    marks = wanted.select(word.alias("_word"), bits.alias("_bits"))
+    if rows > words:
+        marks = marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(marks), is_marked, "left_semi")
 
 
 def crowded_keys(

@@ -184,8 +184,7 @@ def id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ID_SPELLINGS_SQL = """
-SELECT translate(trim(id, ' ' || chr(65279)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_id,
-       count(DISTINCT id) AS spellings,
+SELECT lower(trim(id, ' ' || chr(65279))) AS plain_id, count(DISTINCT id) AS spellings,
        count(*) FILTER (located) AS geo_rows, count(*) FILTER (NOT located) AS label_rows
 FROM (SELECT id, true AS located FROM geo_data UNION ALL SELECT id, false FROM labels_data)
 WHERE id <> plain_id

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcell.functions.events import has_event
 from nearcell.operators import communes, reports
+from nearcell.operators.cleaning import labelled_points
 from nearcell.operators.frames import DAILY, union_tagged
 from nearcell.operators.pairs import summary_keys
 from nearcell.plans import analysis
@@ -161,7 +161,8 @@ WHERE exact.deviation_pct > 10
 
 def commune_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commune, the centre of its type 1 customers and the distance between the two with extreme `latitud`."""
-    return communes.spans(inputs.labelled(spark, data_dir).where(has_event(1)))
+    geo, labels = inputs.feeds(spark, data_dir)
+    return communes.spans(labelled_points(geo, labels.where(F.col("event") == 1)))
 
 
 COMMUNE_SPAN_SQL = f"""{WITH_RUN}

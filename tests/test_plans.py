@@ -70,10 +70,12 @@ def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark, limit, join):
     assert joined.count() == 20
 
 
-def test_the_prefilter_steps_aside_beyond_its_byte_limit(spark):
-    table, wanted = spark.range(100), spark.range(10)
-    assert prefilter(table, wanted, ["id"]).count() == 10
-    assert prefilter(table, wanted, ["id"], limit=100) is table
+def test_the_prefilter_gets_coarser_and_then_steps_aside_to_keep_its_byte_limit(spark):
+    table, wanted = spark.range(20_000), spark.range(1000)
+    assert prefilter(table, wanted, ["id"]).count() == 1000
+    coarse = prefilter(table, wanted, ["id"], limit=6400)
+    assert coarse.where("id < 1000").count() == 1000 < coarse.count() < 4000
+    assert prefilter(table, wanted, ["id"], limit=640) is table
 
 
 @pytest.mark.usefixtures("nothing_is_small")
