@@ -13,18 +13,18 @@ from nearcell.sources.workspace import materialize
 MIN_SIGHTINGS = 3
 
 # No usual range is taken to be narrower than this, in metres: anyone may move across town.
-MIN_SPREAD_M = 2_000.0
+MIN_SPREAD_M = 10_000.0
 
 # A position this many spreads from the usual one scores 0.5.
-SPREADS_AT_HALF = 10.0
+SPREADS_AT_HALF = 4.0
 
 
 def score_locations(daily_points: DataFrame) -> DataFrame:
     """Give every point an `anomaly_score` from 0 to 1, with the distances behind it and `is_anomaly` above 0.5.
 
-    A usual position is a median and a spread is a median distance from it, so corrupt points do not shift either.
-    A point must be unusual for both its customer and its commune, as far as each is known: a customer who travels has
-    a fitting commune, and a wrong commune leaves the position where the customer always is.
+    Usual positions and spreads come from quantiles, so corrupt points do not shift them. A point must be unusual for
+    both its customer and its commune: a customer who travels has a fitting commune, and a wrong commune leaves the
+    position where the customer always is. Where only one of the two is known, the score is halved.
     """
     points = materialize(_with_customer_habits(daily_points))
     scored = points.join(broadcast_if_small(_commune_habits(points)), "comuna", "left")
@@ -33,7 +33,8 @@ def score_locations(daily_points: DataFrame) -> DataFrame:
         F.col("from_usual_m") / F.greatest("customer_spread", F.lit(MIN_SPREAD_M)),
         from_commune / F.greatest("commune_spread", F.lit(MIN_SPREAD_M)),
     )
-    score = F.coalesce(1 - 1 / (1 + (spreads / SPREADS_AT_HALF) ** 2), F.lit(0.0))
+    certainty = F.when(F.col("from_usual_m").isNull() | from_commune.isNull(), 0.5).otherwise(1.0)
+    score = F.coalesce(certainty * (1 - 1 / (1 + (spreads / SPREADS_AT_HALF) ** 2)), F.lit(0.0))
     return scored.select(
         "feed_date",
         F.col("id").alias("customer_id"),
@@ -55,8 +56,11 @@ def _with_customer_habits(daily_points: DataFrame) -> DataFrame:
 
 
 def _commune_habits(points: DataFrame) -> DataFrame:
-    """Each commune's centre and spread, from quantile sketches, whose size does not grow with the commune."""
-    east, north = (F.percentile_approx(axis, [0.25, 0.5, 0.75], 1000) for axis in POSITION)
+    """Each commune's centre and spread, from quantile sketches, whose size does not grow with the commune.
+
+    The spread covers nine tenths of the points, since a commune is often one town and some villages far from it.
+    """
+    east, north = (F.percentile_approx(axis, [0.05, 0.5, 0.95], 1000) for axis in POSITION)
     habits = (
         points.where(F.col("comuna") != "")
         .groupBy("comuna")

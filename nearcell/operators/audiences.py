@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import POSITION, Metric
-from nearcell.operators.frames import DAILY, rows_of
-from nearcell.operators.pairs import with_week
+from nearcell.operators.frames import DAILY, rows_of, with_week
 from nearcell.operators.skew import broadcast_if_small, prefilter
 from nearcell.operators.spatial import radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M

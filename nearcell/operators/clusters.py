@@ -68,18 +68,17 @@ def dbscan(points: DataFrame, radius: float = RADIUS_M, min_points: int = 5) ->
     """
     placed = with_cells(materialize(points.select("id", *POSITION)), clique_size(radius))
     full_cells = broadcast_if_small(placed.groupBy(*CELL).count().where(F.col("count") >= min_points).drop("count"))
-    thin = placed.join(full_cells, list(CELL), "left_anti").drop(*CELL)
+    thin = materialize(placed.join(full_cells, list(CELL), "left_anti").drop(*CELL))
     counted = materialize(
-        radius_join(placed.groupBy(*POSITION).count(), thin, radius)
+        radius_join(placed.drop(*CELL), thin, radius)
         .groupBy(*(F.col(NEARBY + name).alias(name) for name in thin.columns))
-        .agg((F.sum("count") >= min_points).alias("is_core"))
+        .agg((F.count("*") >= min_points).alias("is_core"))
     )
     cores = union_all([placed.join(full_cells, list(CELL), "left_semi"), counted.where("is_core")])
     cores = with_group(materialize(cores.select("id", *POSITION)), radius)
 
     others = counted.where(~F.col("is_core")).drop("is_core")
-    core_spots = cores.groupBy(*POSITION, "group_id").agg(F.min("id").alias("id"))
-    offers = radius_join(core_spots, others, radius).select(
+    offers = radius_join(cores, others, radius).select(
         F.struct("distance_m", "id", "group_id").alias("offer"), F.col("nearby_id").alias("id")
     )
     joined = F.min("offer")["group_id"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import length
-from nearcell.operators.cleaning import valid_labels, without_nulls
+from nearcell.operators.cleaning import valid_labels
 from nearcell.operators.skew import prefilter
 from nearcell.rules import EVENT_TYPES
 
@@ -98,12 +98,6 @@ def join_inflation(geo: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent(table: DataFrame, column: str, top: int = 1) -> list:
-    """The `top` non-null values of a column with the most rows. A tie goes to the smaller value."""
-    counts = without_nulls(table, [column]).groupBy(column).count()
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(top)]
-
-
 def preview(geo: DataFrame, comuna: str | None, rows: int = 10) -> DataFrame:
     """The first raw rows that were sent for a commune, each once and uncleaned."""
     own = geo.where(F.col("comuna") == F.lit(comuna)).select("seq", "id", "comuna", "latitud", "longitud", "feed_date")

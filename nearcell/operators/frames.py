@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nearcell.functions.dates import iso_week
+
 # Pass this as `by` to keep the days of a feed apart.
 DAILY = ("feed_date",)
 
@@ -44,7 +46,18 @@ def on_days(table: DataFrame, days: Sequence[date]) -> DataFrame:
     return table.where(F.col("feed_date").isin(list(days)))
 
 
+def with_week(table: DataFrame) -> DataFrame:
+    """Add `week`, the ISO week of `feed_date`."""
+    return table.withColumn("week", iso_week("feed_date"))
+
+
 def feed_dates(*tables: DataFrame) -> list[date]:
     """The dates on which any of the tables has rows. The calendar bounds the list, however large the tables are."""
     dates = union_all(table.select("feed_date") for table in tables).distinct()
     return sorted(row.feed_date for row in dates.collect())
+
+
+def most_frequent(table: DataFrame, column: str, top: int = 1) -> list:
+    """The `top` non-null values of a column with the most rows. A tie goes to the smaller value."""
+    counts = table.where(F.col(column).isNotNull()).groupBy(column).count()
+    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(top)]

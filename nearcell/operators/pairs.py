@@ -1,4 +1,4 @@
-"""The two products of the proximity search: pairs for data scientists, and flat summaries for analysts."""
+"""The lists that the proximity search produces: customers with customers, with events and with sites."""
 
 from __future__ import annotations
 
@@ -8,12 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.functions.dates import iso_week, week_start
-from nearcell.functions.geometry import CELL, POSITION, Metric
+from nearcell.functions.dates import week_start
+from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.dedup import keep_latest
-from nearcell.operators.frames import union_all
-from nearcell.operators.grid import with_cells
-from nearcell.operators.spatial import clique_size, radius_join, radius_pairs
+from nearcell.operators.spatial import radius_join, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 
@@ -40,6 +38,11 @@ _PUBLISHED_NAMES = {
 }
 
 
+def with_published_names(matches: DataFrame) -> DataFrame:
+    """Rename the columns of a radius join as the output tables have them. Those omit the other point's position."""
+    return matches.withColumnsRenamed(_PUBLISHED_NAMES).drop("nearby_east", "nearby_north")
+
+
 def pair_table(
     points: DataFrame, radius: float = RADIUS_M, by: Sequence[str] = (), metric: Metric = Metric.EUCLIDEAN
 ) -> DataFrame:
@@ -48,41 +51,7 @@ def pair_table(
     Labelled points give the columns `FEATURES` and `nearby_comuna`. The search reads its input more than once, so
     the points are materialized first; leave out `comuna` or `events` beforehand if they are not needed.
     """
-    pairs = radius_pairs(materialize(points), radius, by, metric)
-    return pairs.withColumnsRenamed(_PUBLISHED_NAMES).drop("nearby_east", "nearby_north")
-
-
-def summarize_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The BI table: per `customer_id` and own event type, the number of its pairs and their mean and least distance.
-
-    A pair counts only for its smaller id. `neighbourhood.summarize_neighbours` counts it for both customers.
-    """
-    customers = pairs.groupBy(*by, "customer_id", "comuna", "customer_events").agg(
-        F.count("*").alias("nearby_count"),
-        F.round(F.avg("distance_m"), 2).alias("avg_distance_m"),
-        F.round(F.min("distance_m"), 2).alias("min_distance_m"),
-    )
-    by_type = customers.withColumn("customer_events", F.explode("customer_events"))
-    return by_type.withColumnRenamed("customer_events", "event_type")
-
-
-def summary_keys(labelled: DataFrame, radius: float = RADIUS_M, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of `summarize_pairs` without their measures, found from the points without listing the pairs.
-
-    A customer has rows if any neighbour has a larger id. In a cell so small that all its points are neighbours, that
-    holds for all but the largest id, so only that one needs a search, however crowded the cell is.
-    """
-    labelled = materialize(labelled)
-    positions = labelled.select(*by, "id", *POSITION)
-    largest = keep_latest(with_cells(positions, clique_size(radius)), [*CELL, *by], order=["id"]).drop(*CELL)
-    unpaired = (
-        radius_join(positions, materialize(largest), radius, by)
-        .groupBy(F.col("nearby_id").alias("customer_id"), *by)
-        .agg(F.bool_or(F.col("id") > F.col("nearby_id")).alias("paired"))
-        .where(~F.col("paired"))
-    )
-    customers = labelled.withColumnRenamed("id", "customer_id").join(unpaired, ["customer_id", *by], "left_anti")
-    return customers.select(*by, "customer_id", "comuna", F.explode("events").alias("event_type"))
+    return with_published_names(radius_pairs(materialize(points), radius, by, metric))
 
 
 def stamp_run(table: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -91,11 +60,6 @@ def stamp_run(table: DataFrame, run_date: date | None = None) -> DataFrame:
     return table.withColumns({"processing_date": day, "week_start": week_start(day)}).drop("feed_date")
 
 
-def with_week(table: DataFrame) -> DataFrame:
-    """Add `week`, the ISO week of `feed_date`."""
-    return table.withColumn("week", iso_week("feed_date"))
-
-
 def latest_per_week(pairs: DataFrame) -> DataFrame:
     """Each pair once per `week`, as it was on the last day of that week on which it occurred."""
     return keep_latest(pairs, [*PAIR_KEY, "week"], order=["feed_date"])
@@ -106,7 +70,7 @@ def events_nearby(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     points = materialize(points)
     labelled = points.where(F.col("events").isNotNull()).select("id", *POSITION, "events")
     matches = radius_join(points.drop("events"), labelled, radius).where(F.col("id") != F.col("nearby_id"))
-    return matches.withColumnsRenamed(_PUBLISHED_NAMES).select(
+    return with_published_names(matches).select(
         *PAIR_KEY, F.explode("nearby_events").alias("event_type"), "comuna", "distance_m"
     )
 
@@ -124,39 +88,3 @@ def sites_nearby(locations: DataFrame, sites: DataFrame, radius: float = RADIUS_
         "distance_m",
         F.col("nearby_feed_date").alias("listed_on"),
     )
-
-
-def proximity_summary(daily_pairs: DataFrame) -> DataFrame:
-    """Customers and pairs per day, commune and own event type. Null and empty communes are one, shown as null."""
-    commune = F.nullif(F.col("comuna"), F.lit("")).alias("commune")
-    return (
-        summarize_pairs(daily_pairs, ["feed_date"])
-        .groupBy("feed_date", commune, "event_type")
-        .agg(F.count("*").alias("customer_count"), F.sum("nearby_count").alias("proximity_events"))
-    )
-
-
-def commune_metrics(daily_points: DataFrame, daily_pairs: DataFrame) -> DataFrame:
-    """Per week and commune: located customers, labelled customers, pairs, pairs that cross its border, mean distance.
-
-    The two halves are stacked rather than joined, so the null commune needs no special care.
-    """
-    customers = (
-        with_week(daily_points)
-        .groupBy("id", "week", "comuna")
-        .agg(F.bool_or(F.col("events").isNotNull()).alias("labelled"))
-        .drop("id")
-    )
-    crosses = (F.col("comuna") != F.col("nearby_comuna")).alias("crosses")
-    pairs = with_week(daily_pairs).select("week", "comuna", "distance_m", crosses)
-    return (
-        union_all([customers, pairs])
-        .groupBy("week", "comuna")
-        .agg(
-            F.count("labelled").alias("customers"),
-            F.count_if("labelled").alias("labelled_customers"),
-            F.count("distance_m").alias("pair_count"),
-            F.count_if("crosses").alias("cross_commune_pairs"),
-            F.avg("distance_m").alias("avg_distance_m"),
-        )
-    )

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the work, and broadcasts behind a size check.
+"""Joins and counts that stay balanced when a few keys hold most of the work, and broadcasts behind a size check.
 
 Adaptive execution splits a join partition by the bytes that go in. That misses a key whose input is modest but
 whose matches grow with the square of it, such as a crowd in one grid cell. `crowded_keys` counts both sides first,
@@ -7,9 +7,9 @@ and `block_join` cuts the match matrix of each crowded key into blocks of bounde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearcell.sources.workspace import materialize
@@ -116,6 +116,28 @@ def block_join(
     return left_blocks.join(right_blocks.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
+def with_running_counts(
+    table: DataFrame, keys: Sequence[str], order: Column, conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each named condition, how many rows that meet it precede a row of the same keys. `order` has no ties.
+
+    A window would put a whole key into one task. This cuts the sorted rows into even stretches, counts within each,
+    and adds the totals of the stretches before.
+    """
+    stretch = [*keys, "_stretch"]
+    flagged = table.withColumns({name: condition.cast("long") for name, condition in conditions.items()})
+    stretches = materialize(flagged.repartitionByRange(*keys, order).withColumn("_stretch", F.spark_partition_id()))
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
+
+    across, within = Window.partitionBy(*keys).orderBy("_stretch"), Window.partitionBy(*stretch).orderBy(order)
+    totals = stretches.groupBy(*stretch).agg(*(F.sum(name).alias(name) for name in conditions))
+    offsets = totals.select(*stretch, *(before(name, across).alias(f"_{name}") for name in conditions))
+    counts = {name: F.col(f"_{name}") + before(name, within) for name in conditions}
+    return stretches.join(broadcast_if_small(offsets), stretch).withColumns(counts).select(*flagged.columns)
+
+
 def _row_bytes(columns: int) -> int:
     """What a row takes in a hash table apart from its texts: a word per column, one of null flags, five of index."""
     return 8 * (columns + 6)

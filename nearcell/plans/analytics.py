@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import dates_of_weeks, weeks_of
-from nearcell.operators.frames import DAILY, on_days
-from nearcell.operators.pairs import latest_per_week, pair_table, with_week
+from nearcell.operators.frames import DAILY, on_days, with_week
+from nearcell.operators.pairs import latest_per_week, pair_table
 from nearcell.plans.staging import staged_points
 from nearcell.rules import RADIUS_M
 from nearcell.sources.lake import Lake

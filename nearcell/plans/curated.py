@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import dates_of_weeks, weeks_of
-from nearcell.operators.pairs import commune_metrics, proximity_summary, with_week
+from nearcell.operators.frames import with_week
+from nearcell.operators.summaries import commune_metrics, proximity_summary
 from nearcell.plans.analytics import read_weeks
 from nearcell.plans.staging import lost_days, staged_points
 from nearcell.sources.lake import Lake

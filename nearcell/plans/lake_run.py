@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import date_range, weeks_of
 from nearcell.operators.frames import DAILY, feed_dates, literal_table, union_all, union_tagged
-from nearcell.operators.pairs import summarize_pairs
 from nearcell.operators.profiling import as_metrics, profile_events, profile_locations
 from nearcell.operators.quality import check_limits
+from nearcell.operators.summaries import summarize_pairs
 from nearcell.parallel import together
 from nearcell.plans.analytics import merge_into_weeks, pairs_from_staging, rebuild_weeks, store_pairs
 from nearcell.plans.curated import refresh_metrics, refresh_summary

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from nearcell.operators.cleaning import clean_sites
-from nearcell.operators.frames import feed_dates
-from nearcell.operators.pairs import sites_nearby, with_week
+from nearcell.operators.frames import feed_dates, with_week
+from nearcell.operators.pairs import sites_nearby
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import GEO, POI
 from nearcell.sources.lake import Lake

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearcell.operators.cleaning import labelled_points
 from nearcell.operators.frames import DAILY, on_days
-from nearcell.operators.pairs import FEATURES, pair_table, stamp_run, summarize_pairs
+from nearcell.operators.pairs import FEATURES, pair_table, stamp_run
 from nearcell.operators.profiling import profile_events, profile_locations
+from nearcell.operators.summaries import summarize_pairs
 from nearcell.parallel import together
 from nearcell.rules import RADIUS_M
 from nearcell.sources.dated import RunHistory

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import all_points, clean_geo, labelled_points
 from nearcell.operators.frames import DAILY, feed_dates
-from nearcell.operators.pairs import pair_table, stamp_run, summarize_pairs
+from nearcell.operators.pairs import pair_table, stamp_run
+from nearcell.operators.summaries import counted_pairs, summarize_pairs
 from nearcell.plans.proximity_etl import ProximityOutput
 from nearcell.sources.feeds import GEO, LABELS, Feed
 from nearcell.sources.files import exact_pattern
@@ -53,6 +54,11 @@ def daily_pairs(spark: SparkSession, data_dir: str, carry: Sequence[str] = ("com
     return pair_table(labelled(spark, data_dir, DAILY).select(*DAILY, "id", *POSITION, *carry), by=DAILY)
 
 
+def daily_counted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's pairs of labelled customers, for queries that only sum them."""
+    return counted_pairs(labelled(spark, data_dir, DAILY), by=DAILY)
+
+
 def landings(data_dir: str, *raw_feeds: Feed) -> dict[Feed, str]:
     """The tables of a data folder as places to ingest from."""
     return {feed: exact_pattern(feed.path_in(data_dir)) for feed in raw_feeds}
@@ -68,5 +74,5 @@ def new_lake(spark: SparkSession, data_dir: str, *raw_feeds: Feed) -> Lake:
 def save_bi_history(spark: SparkSession, data_dir: str) -> ProximityOutput:
     """A new output folder of the proximity job with one BI run per day. The pairs are summed without being stored."""
     output = ProximityOutput(spark, new_folder(spark, "history"))
-    output.bi.replace(stamp_run(summarize_pairs(daily_pairs(spark, data_dir), DAILY)), days(spark, data_dir))
+    output.bi.replace(stamp_run(summarize_pairs(daily_counted_pairs(spark, data_dir), DAILY)), days(spark, data_dir))
     return output

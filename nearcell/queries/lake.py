@@ -13,10 +13,10 @@ from nearcell.functions.dates import weeks_of
 from nearcell.functions.events import events_as_text
 from nearcell.functions.geometry import POSITION, Box
 from nearcell.operators.cleaning import clean_geo, labelled_points, without_nulls
-from nearcell.operators.communes import most_frequent
-from nearcell.operators.frames import DAILY, feed_dates
+from nearcell.operators.frames import DAILY, feed_dates, most_frequent
 from nearcell.operators.pairs import PAIR_KEY, pair_table
 from nearcell.operators.quality import landing_times, on_time_rows
+from nearcell.operators.summaries import counted_pairs
 from nearcell.parallel import together
 from nearcell.plans import analytics, curated, lake_run, poi, staging
 from nearcell.queries import inputs
@@ -118,7 +118,7 @@ FROM pairs
 def curated_proximity_summary(spark: SparkSession, data_dir: str, since: date = SUMMARY_START) -> DataFrame:
     """Build the analysts' summary by day, commune and event type, and query it in SQL from a start date."""
     lake = inputs.new_lake(spark, data_dir)
-    curated.store_summary(lake, inputs.daily_pairs(spark, data_dir), weeks_of(inputs.days(spark, data_dir)))
+    curated.store_summary(lake, inputs.daily_counted_pairs(spark, data_dir), weeks_of(inputs.days(spark, data_dir)))
     return spark.sql(curated.SUMMARY_SINCE, {"since": since})
 
 
@@ -135,7 +135,7 @@ def curated_commune_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weekly customers, labelled customers, pairs and mean distance of every commune, and read it in SQL."""
     lake = inputs.new_lake(spark, data_dir)
     points = materialize(inputs.points(spark, data_dir, DAILY))
-    pairs = pair_table(without_nulls(points, ["events"]).drop("events"), by=DAILY)
+    pairs = counted_pairs(without_nulls(points, ["events"]).drop("events"), by=DAILY)
     curated.store_metrics(lake, points, pairs, weeks_of(inputs.days(spark, data_dir)))
     return spark.table(curated.METRICS_VIEW)
 

@@ -8,7 +8,8 @@ from nearcell.functions.events import events_as_text
 from nearcell.functions.geometry import Metric
 from nearcell.operators import grid, neighbourhood
 from nearcell.operators.nearest import nearest_carriers
-from nearcell.operators.pairs import FEATURES, PAIR_KEY, events_nearby, pair_table, stamp_run, summarize_pairs
+from nearcell.operators.pairs import FEATURES, PAIR_KEY, events_nearby, pair_table, stamp_run
+from nearcell.operators.summaries import counted_pairs, summarize_pairs
 from nearcell.queries import inputs
 from nearcell.queries.definitions import RUN_STAMPS, SQUARED, VALID, WITH_RUN, half_up
 from nearcell.queries.inputs import RUN_DATE
@@ -30,7 +31,7 @@ FROM pairs
 
 def bi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' table, without storing it: pairs and distances per smaller id of a pair and own event type."""
-    return stamp_run(summarize_pairs(pair_table(inputs.labelled(spark, data_dir))), RUN_DATE)
+    return stamp_run(summarize_pairs(counted_pairs(inputs.labelled(spark, data_dir))), RUN_DATE)
 
 
 BI_SUMMARY_SQL = f"{WITH_RUN} SELECT * EXCLUDE (feed_date), {RUN_STAMPS} FROM bi"

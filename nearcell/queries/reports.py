@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nearcell.operators import communes, reports
 from nearcell.operators.cleaning import labelled_points
-from nearcell.operators.frames import DAILY, union_tagged
-from nearcell.operators.pairs import summary_keys
+from nearcell.operators.frames import DAILY, most_frequent, union_tagged
+from nearcell.operators.summaries import summary_keys
 from nearcell.plans import analysis
 from nearcell.queries import inputs
 from nearcell.queries.definitions import FINITE_GEO, WITH_DAYS, WITH_RUN, half_up
@@ -194,7 +194,7 @@ def commune_lookup(spark: SparkSession, data_dir: str, comuna: str | None = None
     """The first ten raw location rows of a commune, by default the one with the most rows."""
     geo = GEO.load(spark, data_dir)
     if comuna is None:
-        comuna = next(iter(communes.most_frequent(geo, "comuna")), None)
+        comuna = next(iter(most_frequent(geo, "comuna")), None)
     return communes.preview(geo, comuna)
 
 

@@ -34,7 +34,7 @@ class _Version:
 class VersionedTable:
     """A table in which a write replaces all rows of some values of `key` and thereby makes a new version.
 
-    `key` has few values: dates, weeks or hash buckets. `partition_by` names the folders inside each commit. With
+    `key` has few values, as dates and weeks do. `partition_by` names the folders inside each commit. With
     `keep_versions`, this object deletes the commits that it wrote once that many newer versions no longer read them.
     """
 

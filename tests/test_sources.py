@@ -12,8 +12,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from nearcell.operators.frames import literal_table
-from nearcell.operators.pairs import stamp_run, with_week
+from nearcell.operators.frames import literal_table, with_week
+from nearcell.operators.pairs import stamp_run
 from nearcell.sources.dated import DatedTable, RunHistory
 from nearcell.sources.feeds import LABELS, SchemaError
 from nearcell.sources.files import exact_pattern

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from itertools import combinations
 
 import pytest
@@ -11,10 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import POSITION, Metric
+from nearcell.operators.frames import DAILY
 from nearcell.operators.neighbourhood import with_neighbours
+from nearcell.operators.pairs import pair_table
 from nearcell.operators.spatial import radius_join, radius_pairs
+from nearcell.operators.summaries import commune_metrics, counted_pairs, summarize_pairs
+from nearcell.sources.workspace import materialize
 from tests.brute_force import LAYOUTS, layout, neighbours
-from tests.builders import EAST, NORTH, point_table, table_of
+from tests.builders import EAST, MONDAY, NORTH, SUNDAY, point_table, table_of
 from tests.comparing import assert_rows
 
 # Coordinates in units of the radius: many on cell borders and exactly one radius apart, on both sides of zero.
@@ -93,3 +98,19 @@ def test_neighbour_statistics_leave_out_the_point_itself(spark, name):
         metres = [distance for other, distance in near.items() if other < "p0150"]
         expected.append((point, len(metres), sum(metres) / len(metres) if metres else None, min(metres, default=None)))
     assert_rows(described.drop(*POSITION), expected)
+
+
+def test_stacks_are_counted_without_being_listed(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dice = random.Random(4)
+    positions = [(0.0, 0.0)] * 150 + [(30.0, 40.0)] * 90 + [(dice.uniform(-70, 70), 0.0) for _ in range(20)]
+    dice.shuffle(positions)
+    rows = [
+        (f"p{number}", *position, dice.choice([None, "", "c1", "c1", "c2"]), [1, 2], dice.choice([SUNDAY, MONDAY]))
+        for number, position in enumerate(positions)
+    ]
+    points = point_table(spark, rows, "comuna string, events array<int>, feed_date date")
+    listed, counted = pair_table(points, by=DAILY), materialize(counted_pairs(points, by=DAILY, stack_rows=10))
+    assert counted.count() < listed.count() / 3
+    assert_rows(summarize_pairs(counted, DAILY), summarize_pairs(listed, DAILY).collect())
+    assert_rows(commune_metrics(points, counted), commune_metrics(points, listed).collect())

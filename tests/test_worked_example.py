@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nearcell.operators import cleaning, neighbourhood, profiling, reports
 from nearcell.operators.frames import literal_table
-from nearcell.operators.pairs import PAIR_KEY, pair_table, summarize_pairs
+from nearcell.operators.pairs import PAIR_KEY, pair_table
+from nearcell.operators.summaries import summarize_pairs
 from nearcell.sources.feeds import COMMUNE_BOXES
 from tests.comparing import assert_rows
 
