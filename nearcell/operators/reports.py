@@ -155,7 +155,9 @@ def deviating_communes(
         {"percent": percent, "weighted": weighted},
         geography=event_geography(geo, labels, event_type),
     )
-    return report.withColumns({name: F.round(name, 2) for name, kind in report.dtypes if kind == "double"})
+    # A mean of centimetres often ends in exactly half a centimetre. The first rounding removes the noise of summing,
+    # which would otherwise decide such a tie by the order of the rows.
+    return report.withColumns({name: F.round(F.round(name, 7), 2) for name, kind in report.dtypes if kind == "double"})
 
 
 def event_mix(bi: DataFrame) -> DataFrame:

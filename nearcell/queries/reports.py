@@ -127,9 +127,8 @@ def commune_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _AXIS_STATISTICS = ", ".join(
-    f"{statistic}({axis}) AS {statistic}_{axis[:3]}"
-    for axis in ("latitud", "longitud")
-    for statistic in ("avg", "max", "min")
+    f"avg({axis}::VARCHAR::DECIMAL(38, 12)) AS avg_{short}, max({axis}) AS max_{short}, min({axis}) AS min_{short}"
+    for axis, short in (("latitud", "lat"), ("longitud", "lon"))
 )
 
 EVENT_GEOGRAPHY_SQL = f"""
