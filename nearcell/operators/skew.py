@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nearcell.sources.workspace import materialize
+from nearcell.sources.workspace import materialize, materialize_measured
 
 # The most that is ever broadcast, in bytes of the hash table that each executor then holds.
 BROADCAST_BYTES = 128 << 20
@@ -34,10 +34,15 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     A larger table is joined by shuffle. Materializing matters then too: adaptive execution can split a hot key of
     the other side only if this side comes straight from a shuffle, not out of an aggregation on the same keys.
     """
-    table = materialize(table)
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    size = table.agg(F.sum(sum(texts, F.lit(_row_bytes(len(table.columns)))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    table, (size,) = materialize_measured(table, F.sum(hashed_bytes(table)))
+    return F.broadcast(table) if (size or 0) <= limit else table
+
+
+def hashed_bytes(table: DataFrame) -> Column:
+    """What a row takes in the hash table of a join. Its columns are numbers, texts or arrays of numbers."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [8 * (F.array_size(name) + 2) for name, kind in table.dtypes if kind.startswith("array")]
+    return sum((F.coalesce(size, F.lit(0)) for size in texts + arrays), F.lit(_row_bytes(len(table.columns))))
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,3 +38,11 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and keep it on shared storage. Use it for a result that is read twice, and in loops."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def materialize_measured(table: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """Materialize a table and take some aggregates of it in the same job."""
+    observation = Observation()
+    names = [f"measure_{number}" for number in range(len(measures))]
+    table = materialize(table.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    return table, [observation.get[name] for name in names]
