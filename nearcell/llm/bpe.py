@@ -1,6 +1,6 @@
 """Byte-level BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once. The ids return to
+Tasks split the texts into words, and the tokenizer sees each distinct word of the corpus once. The ids return to
 their positions along two ways. The commonest words, a bounded number that includes all hot keys, are broadcast. Only
 the other occurrences go through a shuffle join, while the document waits as a compressed outline of word numbers.
 """
@@ -8,6 +8,7 @@ the other occurrences go through a shuffle join, while the document waits as a c
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,27 +16,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.llm.batches import concatenate_runs, offsets_of, slices
 from nearcell.llm.columns import KEY, document_key, or_empty
 from nearcell.llm.scratch import Scratch, store
 from nearcell.llm.vocabulary import load_tokenizer, share_tokenizer
-from nearcell.operators.frames import literal_table
 
 # At most this many words are broadcast, and none of more bytes than this.
 COMMON_WORDS = 400_000
 _COMMON_WORD_BYTES = 32
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# The characters beyond ASCII that have Unicode's White_Space property.
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
-# A word ends where white space begins, or punctuation after plain letters. The tokenizer always cuts there too, in any
-# version of Unicode, and makes its finer cuts within the word itself.
-_WORD = rf" ?[a-zA-Z]++(?=[ .,\n;:!?])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+_PUNCTUATION = ".,;:!?"
 
-_SLICE_WORDS = 500_000
+# A task splits this many bytes of text at a time, and looks up this many words or ids.
+_SLICE_BYTES = 8 << 20
+_SLICE_ITEMS = 1_000_000
+
+_KEY_SCHEMA = ", ".join(f"{name} long" for name in KEY)
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -46,46 +48,70 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, common_words: in
     """
     spark = documents.sparkSession
     _require_byte_level(tokenizer_path)
-    split = documents.select(F.col("doc_id").cast("long"), *document_key(), split_words("text").alias("words"))
-    occurrences = split.select(*KEY, F.posexplode_outer("words").alias("position", "word")).dropna(subset="word")
+    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), or_empty("text").alias("text"))
     with Scratch(spark) as scratch:
-        table = scratch.store(word_table(occurrences, tokenizer_path))
+        table = scratch.store(word_table(texts, tokenizer_path))
         is_common = _is_common(table, common_words)
-        common, rare = table.where(is_common), table.where(~is_common)
-        rare_ids = occurrences.join(F.broadcast(common), "word", "left_anti").join(rare.hint("merge"), "word")
+        common = spark.sparkContext.broadcast(table.where(is_common).toArrow().sort_by([("count", "descending")]))
+        rare = _rare_words(texts, common).join(table.where(~is_common).hint("merge"), "word")
         # Equal rows share a key, and the set drops the occurrences that they repeat.
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare_ids = store(rare_ids.repartition(*KEY).groupBy(*KEY).agg(in_order.alias("rare_ids")))
-        shared = spark.sparkContext.broadcast(common.toArrow().sort_by([("count", "descending")]))
-    return _fill(_outline(split, shared).join(rare_ids, list(KEY), "left"), shared)
+        rare_ids = store(rare.repartition(*KEY).groupBy(*KEY).agg(in_order.alias("rare_ids")))
+    return _fill(_outline(texts, common).join(rare_ids, list(KEY), "left"), common)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column `ids` by `text`, with special tokens spelled out. Other columns, but for a `text`, stay.
 
     Null and unknown ids are skipped, null or no ids give the empty text, and bytes that are not UTF-8 become U+FFFD.
-    The pieces are broadcast, so a row's tokens stay in order and are put together again without a shuffle.
+    The `piece_table` is broadcast and joined to the ids within their arrays, so they need no shuffle to stay in order.
     """
-    carried = encoded.drop("ids", "text").schema
-    row = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in carried.names))
-    tokens = encoded.select(row.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
-    )
-    schema = pieces.select("row", F.lit("").alias("text")).schema
-    decoded = pieces.mapInArrow(_join_pieces, schema)
-    return decoded.select(*(F.col("row")[name].alias(name) for name in carried.names), "text")
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
+    def decode(ids: pa.Array) -> pa.Array:
+        batch, texts = pa.record_batch({"ids": ids, "size": pc.list_value_length(ids).fill_null(0)}), []
+        for part in slices(batch, batch["size"], _SLICE_ITEMS):
+            joined = pieces.value["piece"].take(pc.index_in(part["ids"].flatten(), pieces.value["id"]))
+            by_row = pa.ListArray.from_arrays(offsets_of(part["size"]).astype(np.int32), joined.fill_null(b""))
+            texts += (content.decode(errors="replace") for content in pc.binary_join(by_row, b"").to_pylist())
+        return pa.array(texts, pa.string())
 
-def split_words(text: Column | str) -> Column:
-    """A text as an array of words, each with the white space before it. Together they are the text again."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
+    return encoded.withColumn("text", F.arrow_udf(decode, "string")(F.col("ids").cast("array<int>"))).drop("ids")
 
 
-def word_table(occurrences: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct `word` with its `count` and `ids`."""
-    definition = share_tokenizer(occurrences.sparkSession, tokenizer_path)
+def split_words(texts: pa.StringArray) -> pa.ListArray:
+    """Each text as a list of words, each with the white space before it. They share the buffer of the texts.
+
+    A word ends where ASCII white space begins, or punctuation after an ASCII letter. The tokenizer always cuts there
+    too, in any version of Unicode, and makes its finer cuts within the word itself.
+    """
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    content = data[bounds[0] : bounds[-1]].to_pybytes()
+
+    def is_one_of(characters: str) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    space, begins = is_one_of(string.whitespace), np.zeros(len(content) + 1, bool)
+    begins[1:-1] = (space[1:] & ~space[:-1]) | (is_one_of(_PUNCTUATION)[1:] & is_one_of(string.ascii_letters)[:-1])
+    # White space does not begin after a wide space. Their last two bytes tell those closely enough.
+    octets = np.frombuffer(content, np.uint8)
+    doubtful = np.flatnonzero(begins[1:] & (octets > 0x7F))
+    endings = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]
+    begins[doubtful + 1] = ~np.isin(octets[doubtful - 1].astype(int) << 8 | octets[doubtful], endings)
+    begins[bounds - bounds[0]] = True
+    starts = np.flatnonzero(begins).astype(np.int32) + bounds[0]
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), words)
+
+
+def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Each distinct `word` of the texts with its `count` and `ids`."""
+    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _with_words(batches):
+            yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -94,10 +120,12 @@ def word_table(occurrences: DataFrame, tokenizer_path: str) -> DataFrame:
             encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             yield batch.append_column("ids", pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
-    return occurrences.groupBy("word").count().mapInArrow(encode, "word string, count long, ids array<int>")
+    counts = documents.select(or_empty("text").alias("text")).mapInArrow(count, "word string, count long")
+    distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return distinct.mapInArrow(encode, "word string, count long, ids array<int>")
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+def piece_table(tokenizer_path: str) -> pa.RecordBatch:
     """Each `id` of the vocabulary with the bytes of its `piece`."""
     definition = _require_byte_level(tokenizer_path)
     # A vocabulary spells these bytes as themselves, and the others, in order, as the characters from U+0100 on.
@@ -106,11 +134,8 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     byte_of = {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(others)}
     tokens = {number: token for token, number in definition["model"]["vocab"].items()}
     tokens |= {added["id"]: added["content"] for added in definition["added_tokens"]}
-    pieces = (
-        (number, bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode())
-        for number, token in tokens.items()
-    )
-    return literal_table(spark, pieces, "id int, piece binary")
+    pieces = [bytes(map(byte_of.get, own)) if byte_of.keys() >= set(own) else own.encode() for own in tokens.values()]
+    return pa.record_batch({"id": pa.array(list(tokens), pa.int32()), "piece": pa.array(pieces, pa.binary())})
 
 
 def _require_byte_level(tokenizer_path: str) -> dict:
@@ -119,7 +144,7 @@ def _require_byte_level(tokenizer_path: str) -> dict:
     splitter = definition["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     spans_words = any(
-        added["lstrip"] or added["rstrip"] or any(char.isspace() or char in ".,;:!?" for char in added["content"])
+        added["lstrip"] or added["rstrip"] or any(char.isspace() or char in _PUNCTUATION for char in added["content"])
         for added in definition["added_tokens"]
     )
     if definition["normalizer"] or not is_plain or spans_words:
@@ -138,20 +163,39 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _outline(split: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Slices of documents without their `text`, each with its words."""
+    for batch in batches:
+        for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
+            yield part.drop_columns("text"), split_words(part["text"].cast(pa.string()))
+
+
+def _rare_words(texts: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
+    """Each occurrence of a `word` that is not common, with its document's key and its `position`."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, words in _with_words(batches):
+            rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, common.value["word"]))).cast(pa.int32())
+            owner = np.searchsorted(words.offsets.to_numpy(), rare.to_numpy(), side="right") - 1
+            placed = keys.take(owner).append_column("position", pc.subtract(rare, words.offsets.take(owner)))
+            yield placed.append_column("word", words.values.take(rare))
+
+    return texts.drop("doc_id").mapInArrow(pick, f"{_KEY_SCHEMA}, position int, word string")
+
+
+def _outline(texts: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
     """Each document as its `n_words` and an `outline`: a word's place among the common ones from 1, or 0 if rare."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in filter(len, batches):
-            sizes = pc.list_value_length(batch["words"])
-            numbers = pc.index_in(batch["words"].flatten(), common.value["word"]).fill_null(-1).to_numpy()
+        for part, words in _with_words(batches):
+            numbers = pc.index_in(words.values, common.value["word"]).fill_null(-1).to_numpy() + 1
             # Most numbers are small, so their bytes compress best when those of equal weight lie together.
-            planes = ((own + 1).view(np.uint8).reshape(-1, 4).T for own in np.split(numbers, offsets_of(sizes)[1:-1]))
+            planes = (own.view(np.uint8).reshape(-1, 4).T for own in np.split(numbers, words.offsets.to_numpy()[1:-1]))
             outlines = pa.array([codec.compress(own.tobytes(), asbytes=True) for own in planes], pa.binary())
-            yield batch.drop_columns("words").append_column("n_words", sizes).append_column("outline", outlines)
+            yield part.append_column("n_words", pc.list_value_length(words)).append_column("outline", outlines)
 
-    return split.mapInArrow(outline, f"doc_id long, {KEY[0]} long, {KEY[1]} long, n_words int, outline binary")
+    return texts.mapInArrow(outline, f"doc_id long, {_KEY_SCHEMA}, n_words int, outline binary")
 
 
 def _fill(outlines: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
@@ -160,7 +204,7 @@ def _fill(outlines: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, id_list = pa.Codec("zstd"), pa.list_(pa.int32())
         common_ids = common.value["ids"].cast(id_list).combine_chunks()
-        for part in (part for batch in batches for part in slices(batch, batch["n_words"], _SLICE_WORDS)):
+        for part in (part for batch in batches for part in slices(batch, batch["n_words"], _SLICE_ITEMS)):
             packed = zip(part["outline"].to_pylist(), part["n_words"].to_pylist())
             planes = [np.frombuffer(codec.decompress(own, 4 * size), np.uint8).reshape(4, size) for own, size in packed]
             entries = np.hstack(planes).T.copy().view(np.int32).ravel() - 1
@@ -170,24 +214,3 @@ def _fill(outlines: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
             yield pa.record_batch([part["doc_id"], concatenate_runs(by_word, part["n_words"])], ["doc_id", "ids"])
 
     return outlines.drop(*KEY).mapInArrow(fill, "doc_id long, ids array<int>")
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the pieces from each token that carries its `row` up to the next, across batches."""
-
-    def decoded(rows: pa.Array, contents: list[bytes]) -> pa.RecordBatch:
-        texts = pa.array([content.decode(errors="replace") for content in contents], pa.string())
-        return pa.record_batch([rows, texts], ["row", "text"])
-
-    open_row, content = [], bytearray()
-    for batch in filter(len, batches):
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        runs = pa.ListArray.from_arrays(pa.array([0, *firsts.tolist(), len(batch)], pa.int32()), batch["piece"])
-        rest, *begun = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
-        content += rest
-        if begun:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(firsts)])
-            yield decoded(rows[:-1], [content] * len(open_row) + begun[:-1])
-            open_row, content = [rows[-1:]], bytearray(begun[-1])
-    if open_row:
-        yield decoded(open_row[0], [content])

@@ -150,7 +150,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_documents(read_table(spark, data_dir), path).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
         }
     )
     return decode_documents(encoded, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
