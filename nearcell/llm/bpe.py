@@ -35,7 +35,7 @@ _PUNCTUATION = ".,;:!?"
 
 # A task splits this many bytes of text at a time, and looks up this many words or ids.
 _SLICE_BYTES = 8 << 20
-_SLICE_ITEMS = 1_000_000
+_SLICE_ITEMS = 400_000
 
 _KEY_SCHEMA = ", ".join(f"{name} long" for name in KEY)
 
