@@ -23,10 +23,14 @@ def offsets_of(lengths: Sequence[int] | np.ndarray | pa.Array) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, weights: Sequence[int] | pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that weigh about `limit` together. A heavier row is not cut."""
+    """Cut a batch into runs of rows that weigh about `limit` together. A heavier row is not cut.
+
+    Afterwards the memory that the work on them took goes back to the system, as the process will serve other tasks.
+    """
     firsts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit, prepend=-1))
     for start, end in pairwise([*firsts, len(batch)]):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def concatenate_runs(lists: pa.ListArray, run_lengths: Sequence[int] | np.ndarray | pa.Array) -> pa.ListArray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nearcell.llm.batches import concatenate_runs, offsets_of, slices
 from nearcell.llm.columns import KEY, document_key, or_empty
 from nearcell.llm.scratch import Scratch, store
-from nearcell.llm.vocabulary import load_tokenizer, share_tokenizer
+from nearcell.llm.vocabulary import load_tokenizer, token_ids
 
 # At most this many words are broadcast, and none of more bytes than this.
 COMMON_WORDS = 400_000
@@ -107,18 +107,16 @@ def split_words(texts: pa.StringArray) -> pa.ListArray:
 
 def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct `word` of the texts with its `count` and `ids`."""
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _with_words(batches):
             yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or load_tokenizer(definition)
-            encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            yield batch.append_column("ids", pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+            ids = token_ids(tokenizer.value, batch["word"].to_pylist())
+            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     counts = documents.select(or_empty("text").alias("text")).mapInArrow(count, "word string, count long")
     distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))

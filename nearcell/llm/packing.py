@@ -7,7 +7,7 @@ more than its own pieces, and the ids move only in the last join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +21,7 @@ from nearcell.llm.batches import concatenate_runs, offsets_of, slices
 from nearcell.llm.columns import or_empty
 from nearcell.llm.packing_plan import plan_layouts
 from nearcell.llm.scratch import Scratch, as_lookup, store
-from nearcell.llm.vocabulary import load_tokenizer, share_tokenizer
+from nearcell.llm.vocabulary import load_tokenizer, token_ids
 from nearcell.operators.frames import literal_table
 
 WINDOW = 4096
@@ -93,10 +93,17 @@ def _places(histogram: Mapping[int, int], window: int) -> Iterator[tuple]:
 
 
 def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
+    spaced, first, second = token_ids(tokenizer, [" One, \t\n\x0b\x0c\r two ", "One,", "two"])
+    if drops_white_space := spaced == first + second:
+        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode_whole(texts: pa.Array) -> pa.ListArray:
+        return pa.array(token_ids(shared.value, texts.to_pylist()), pa.list_(pa.uint32()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _text_encoder(load_tokenizer(definition))
+        encode = _WordMemory(shared.value).encode_texts if drops_white_space else encode_whole
         for batch in batches:
             for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
                 encoded = encode(part["text"])
@@ -115,23 +122,14 @@ def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. With a tokenizer that drops white space, it can go word by word."""
-
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    if encode(" One, \t\n\x0b\x0c\r two ") == encode("One,") + encode("two"):
-        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        return _WordMemory(encode, tokenizer.token_to_id("\n")).encode_texts
-    return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.uint32()))
-
-
 class _WordMemory:
-    """Encodes only the words that it has not seen lately. They go to the tokenizer in bulk, between line feeds."""
+    """Encodes only the words that it has not seen lately, with a tokenizer that drops white space.
+
+    They go to the tokenizer in bulk between line feeds, for which it must have a token of its own.
+    """
 
-    def __init__(self, encode: Callable[[str], list[int]], line_feed_id: int):
-        self._encode, self._line_feed_id = encode, line_feed_id
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
@@ -152,9 +150,9 @@ class _WordMemory:
     def _learn(self, words: pa.Array) -> None:
         texts, ids = words.to_pylist(), []
         for start in range(0, len(texts), _WORDS_PER_CALL):
-            ids += self._encode("\n".join(texts[start : start + _WORDS_PER_CALL]) + "\n")
+            ids += token_ids(self._tokenizer, ["\n".join(texts[start : start + _WORDS_PER_CALL]) + "\n"])[0]
         ids = np.array(ids, np.uint32)
-        ends = np.flatnonzero(ids == self._line_feed_id)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
         offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets, np.delete(ids, ends))])

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _LARGEST_FILE = 64 << 20
@@ -17,17 +14,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Broadcast the definition of a tokenizer, so that executors need not see the file."""
+def load_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads, and is small enough to broadcast.
+
+    As a broadcast value it is built once per worker process. One per task would leave its cache behind each time.
+    """
     if os.path.getsize(path) > _LARGEST_FILE:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-def load_tokenizer(definition: Broadcast[str]) -> Tokenizer:
-    """The tokenizer of a task. It neither truncates nor pads, and leaves the other cores to the other tasks."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition.value)
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    """The ids of each text, without added ones. It uses one core, and leaves the others to the other tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
