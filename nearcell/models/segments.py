@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import POSITION
-from nearcell.operators.neighbourhood import event_groups, with_neighbours
+from nearcell.operators.counting import with_neighbour_counts
+from nearcell.operators.neighbourhood import event_groups
 from nearcell.parallel import together
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
@@ -26,18 +27,17 @@ def segment_customers(points: DataFrame, segments: int = 5, radius: float = RADI
     customers. That is the same optimization on a table that hardly grows with the data.
     """
     counts = {f"{group}_count": f"nearby_{group}" for group in event_groups()}
-    described = with_neighbours(points.select("id", *POSITION, "events"), event_groups(), radius)
+    described = with_neighbour_counts(points.select("id", *POSITION, "events"), event_groups(), radius)
     customers = materialize(described.select("id", *counts).toDF("customer_id", *counts.values()))
     features = array_to_vector(F.array(*(F.log1p(name) for name in counts.values())))
     profiles = materialize(customers.groupBy(*counts.values()).count().withColumn("features", features))
     distinct = profiles.count()
     if distinct <= 1:
         return customers.withColumn("segment", F.lit(0))
-    # Among few profiles the parallel seeding can come up with too few centres, which a random draw cannot.
-    seeding = "k-means||" if distinct > 20 * segments else "random"
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=min(segments, distinct), initMode=seeding, seed=seed, maxIter=100, weightCol="count")
+        # A random draw of distinct profiles always gives enough centres, which the parallel seeding does not.
+        kmeans = KMeans(k=min(segments, distinct), initMode="random", seed=seed, maxIter=100, weightCol="count")
         return kmeans.setPredictionCol("segment").fit(profiles)
 
     models = together(points.sparkSession, *(partial(fit, seed) for seed in range(STARTS)))

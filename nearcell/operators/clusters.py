@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import CELL, EDGES, POSITION, Box, Metric, extent, z_order
+from nearcell.operators.counting import with_neighbour_counts
 from nearcell.operators.frames import DAILY, rows_of, union_all
 from nearcell.operators.graph import connected_components
 from nearcell.operators.grid import with_cells
-from nearcell.operators.neighbourhood import with_neighbours
 from nearcell.operators.skew import block_join, broadcast_if_small, crowded_keys
 from nearcell.operators.spatial import (
     NEARBY,
@@ -49,8 +49,8 @@ def with_group(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
 
 def proximity_groups(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     """Each point's connected group, with the group's number of points and of pairs."""
-    counted = with_neighbours(points.select("id", *POSITION), {"nearby": F.lit(True)}, radius)
-    members = with_group(materialize(counted.select("id", *POSITION, "nearby_count")), radius)
+    counted = with_neighbour_counts(points.select("id", *POSITION), {"nearby": F.lit(True)}, radius)
+    members = with_group(materialize(counted), radius)
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.shiftright(F.sum("nearby_count"), 1).alias("group_pairs")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.events import has_event
 from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.cleaning import attach_events, clean_labels, valid_locations, without_nulls
+from nearcell.operators.counting import count_nearby
 from nearcell.operators.frames import DAILY, rows_of
 from nearcell.operators.spatial import nearby_offset, radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M
@@ -165,12 +166,11 @@ def sweep_radii(points: DataFrame, radii: Sequence[int], event_types: Sequence[i
 
 def colocation(daily_labelled: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     """How often each two event types occur side by side on one day, and the `lift` of that over chance."""
-    spots = materialize(daily_labelled.groupBy(*POSITION, *DAILY, "events").count())
-    same_spot = (F.col("distance_m") == 0) & (F.col("events") == F.col("nearby_events"))
+    others = F.col("nearby_count") - (F.col("events") == F.col("nearby_events")).cast("int")
     between_sets = (
-        radius_join(spots, spots, radius, DAILY)
+        count_nearby(daily_labelled, radius, DAILY, kinds=["events"])
         .groupBy("events", "nearby_events")
-        .agg(F.sum(F.col("count") * (F.col("nearby_count") - same_spot.cast("int"))).alias("pairs"))
+        .agg(F.sum(F.col("count") * others).alias("pairs"))
     )
     links = (
         between_sets.where(F.col("pairs") > 0)
