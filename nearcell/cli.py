@@ -10,15 +10,16 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcell import queries
 from nearcell.operators.frames import feed_dates
-from nearcell.plans import analysis, lake_run, poi, proximity_etl, staging
+from nearcell.plans import alerts, analysis, audit, curated, lake_run, onboarding, poi, proximity_etl, staging
 from nearcell.rules import RADIUS_M, RETENTION_DAYS
 from nearcell.session import build_session
-from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI, Feed
+from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LAKE_FEEDS, LANDED_FILES, POI, Feed
 from nearcell.sources.lake import Lake
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
 from nearcell.streaming.ingest import ingest
@@ -27,13 +28,13 @@ from nearcell.streaming.monitor import QualityMonitor
 
 log = logging.getLogger(__name__)
 
-# The exit status of a gated run in which a day was held back, so that a scheduler can raise the alert.
+# The exit status of a gated run that held a day back, or of a failed audit, so that a scheduler can raise the alert.
 QUALITY_BREACH = 3
 
 _SHOWN_ROWS = 100
 _SHARED_BY_QUERIES = ("definitions", "inputs")
-_RAW_FEEDS = {feed.name: feed for feed in (GEO, LABELS, POI)}
-_VERSIONED_TABLES = ("daily_pairs", "weekly_pairs", "poi_customers", "proximity_summary", "commune_metrics")
+_RAW_FEEDS = {feed.name: feed for feed in LAKE_FEEDS}
+_VERSIONED_TABLES = ("daily_pairs", "weekly_pairs")
 
 # Each streaming job, with the static table that it needs beside its feeds.
 _STREAMS = {
@@ -48,11 +49,11 @@ _STREAMS = {
 _OPTIONS = {
     "--input": {"required": True, "help": "folder that holds the Parquet folders geo/ and labels/"},
     "--output": {"required": True, "help": "folder of the job's tables"},
-    "--run-date": {"type": date.fromisoformat, "help": "date to save the run under (default: today in UTC)"},
+    "--run-date": {"type": date.fromisoformat, "help": "the run to save (default: today in UTC) or read (all)"},
     "--radius": {"type": float, "default": RADIUS_M, "help": "in metres (default: %(default)s)"},
     "--geo": {"required": True, "help": "Parquet folder or file pattern of the locations"},
     "--labels": {"required": True, "help": "Parquet folder or file pattern of the labels"},
-    "--reports": {"required": True, "help": "new folder for the reports"},
+    "--reports": {"required": True, "help": "folder in which each run of the reports gets one of its own"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"required": True, "help": "folder in which files land, in a subfolder per feed"},
     "--ingest-from": {"metavar": "LANDING", "help": "first ingest what is new in this folder's geo/ and labels/"},
@@ -67,6 +68,11 @@ _OPTIONS = {
     "job": {"choices": list(_STREAMS)},
     "--static": {"help": "Parquet path of the points of interest (poi-visits) or the file notices (quality)"},
     "--every": {"help": "keep running at this interval, like '1 minute' (default: catch up and stop)"},
+    "statement": {"help": "a query on proximity_summary and commune_metrics"},
+    "source": {"help": "name of the source, and of its folder in the landing"},
+    "--key": {"default": "id", "help": "column that identifies what a row is about (default: %(default)s)"},
+    "--order": {"default": "seq", "help": "column of the sending order (default: %(default)s)"},
+    "--day": {"default": "feed_date", "help": "column of the date (default: %(default)s)"},
     "name": {"help": "see the subcommand queries"},
     "--data": {"required": True, "help": "folder that holds the tables as <table>.parquet"},
     "--save": {"help": "new folder for the whole result (default: show its first rows)"},
@@ -88,12 +94,22 @@ def run_profile(spark: SparkSession, options: Namespace) -> None:
 
 def run_analyze(spark: SparkSession, options: Namespace) -> None:
     """Run the SQL checks and commune reports on the raw feeds and the proximity job's output."""
-    analysis.publish_tables(spark, f"{options.input}/{GEO.name}", f"{options.input}/{LABELS.name}", options.output)
+    feeds = (f"{options.input}/{feed.name}" for feed in (GEO, LABELS))
+    analysis.publish_tables(spark, *feeds, options.output, options.run_date)
     for name, report in analysis.run_reports(spark, options.reports).items():
         print(name)
         _show(report)
 
 
+def run_audit(spark: SparkSession, options: Namespace) -> int:
+    """Check that each saved run's BI table agrees with its pairs. If not, deliver the keys and exit with 3."""
+    output = proximity_etl.ProximityOutput(spark, options.output)
+    _show(audit.audit_runs(output, options.run_date).orderBy("processing_date"))
+    offending = audit.offending_keys(output, options.run_date)
+    _deliver(offending, options.save)
+    return 0 if offending.isEmpty() else QUALITY_BREACH
+
+
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
     """Append newly landed files to the raw layer."""
     landings = {_RAW_FEEDS[name]: f"{options.landing}/{name}" for name in options.feeds}
@@ -105,6 +121,27 @@ def run_lake(spark: SparkSession, options: Namespace) -> None:
     lake_run.run(Lake(spark, options.lake), options.dates, _landings(options), options.radius)
 
 
+def run_catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Like lake, for just the days that have new raw files, also those put straight into the raw folders."""
+    lake_run.catch_up(Lake(spark, options.lake), _landings(options), options.radius)
+
+
+def run_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Log the raw deliveries that are missing, late or beyond the quality limits."""
+    _show(alerts.record_feed_alerts(Lake(spark, options.lake), options.dates).orderBy("feed_date", "feed", "alert"))
+
+
+def run_onboard(spark: SparkSession, options: Namespace) -> None:
+    """Take any new source into the raw and the staging layer."""
+    lake, landing = Lake(spark, options.lake), f"{options.landing}/{options.source}"
+    onboarding.onboard(lake, options.source, landing, options.key, options.order, options.day, options.dates)
+
+
+def run_sql(spark: SparkSession, options: Namespace) -> None:
+    """Answer a SQL query from the curated tables."""
+    _deliver(curated.answer(spark, options.lake, options.statement), options.save)
+
+
 def run_publish(spark: SparkSession, options: Namespace) -> int:
     """Like lake, but hold back the days that breach the quality limits, and then exit with status 3."""
     verdicts = lake_run.run_gated(Lake(spark, options.lake), options.dates, _landings(options), options.radius)
@@ -136,18 +173,22 @@ def run_retention(spark: SparkSession, options: Namespace) -> None:
 
 
 def run_restore(spark: SparkSession, options: Namespace) -> None:
-    """Make an earlier version of an analytics or curated table the current one."""
-    table = getattr(Lake(spark, options.lake), options.table)
-    log.info("version %d of %s restores version %d", table.restore(options.version), options.table, options.version)
+    """Make an earlier version of a pair table the current one, and renew the tables that are derived from it."""
+    lake = Lake(spark, options.lake)
+    restore = partial(lake_run.restore_pairs, lake) if options.table == "daily_pairs" else lake.weekly_pairs.restore
+    log.info("version %d of %s restores version %d", restore(options.version), options.table, options.version)
 
 
 def run_stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current as files land."""
+    """Keep a table current as files land, and save it whole once the job has caught up, if asked to."""
     kind, static_feed = _STREAMS[options.job]
     if static_feed and not options.static:
         raise SystemExit(f"the job {options.job} needs --static, the path of {static_feed.table}")
-    static = [static_feed.read(spark, options.static)] if static_feed else []
-    kind(spark, options.landing, options.output, *static).start(options.every).awaitTermination()
+    static = [partial(static_feed.read, spark, options.static)] if static_feed else []
+    job = kind(spark, options.landing, options.output, *static)
+    job.start(options.every).awaitTermination()
+    if options.save:
+        job.result().write.parquet(options.save)
 
 
 def run_query(spark: SparkSession, options: Namespace) -> None:
@@ -155,25 +196,26 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
     known = ready_made_queries()
     if options.name not in known:
         raise SystemExit(f"there is no query {options.name}; the subcommand queries lists them")
-    result = known[options.name](spark, options.data)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _show(result)
+    _deliver(known[options.name](spark, options.data), options.save)
 
 
 _COMMANDS = {
     "proximity": (run_proximity, "--input --output --run-date --radius"),
     "profile": (run_profile, "--geo --labels"),
-    "analyze": (run_analyze, "--input --output --reports"),
+    "analyze": (run_analyze, "--input --output --reports --run-date"),
+    "audit": (run_audit, "--output --run-date --save"),
     "ingest": (run_ingest, "--lake --landing --feeds --every"),
     "lake": (run_lake, "--lake --ingest-from --dates --radius"),
+    "catch-up": (run_catch_up, "--lake --ingest-from --radius"),
+    "alerts": (run_alerts, "--lake --dates"),
+    "onboard": (run_onboard, "source --lake --landing --key --order --day --dates"),
+    "sql": (run_sql, "statement --lake --save"),
     "publish": (run_publish, "--lake --ingest-from --dates --radius"),
     "backfill": (run_backfill, "--lake --start --end --radius"),
     "poi": (run_poi, "--lake --dates --radius"),
     "retention": (run_retention, "--lake --as-of --keep-days"),
     "restore": (run_restore, "--lake --table --version"),
-    "stream": (run_stream, "job --landing --output --static --every"),
+    "stream": (run_stream, "job --landing --output --static --every --save"),
     "query": (run_query, "name --data --save"),
 }
 
@@ -227,5 +269,12 @@ def _landings(options: Namespace) -> dict[Feed, str]:
     return {feed: f"{options.ingest_from}/{feed.name}" for feed in DAILY_FEEDS} if options.ingest_from else {}
 
 
+def _deliver(table: DataFrame, folder: str | None) -> None:
+    if folder:
+        table.write.parquet(folder)
+    else:
+        _show(table)
+
+
 def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=64)

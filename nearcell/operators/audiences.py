@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.frames import DAILY, rows_of, with_week
-from nearcell.operators.skew import broadcast_if_small, prefilter
+from nearcell.operators.skew import broadcast_if_small
 from nearcell.operators.spatial import radius_join
 from nearcell.rules import EVENT_TYPES, RADIUS_M
 from nearcell.sources.workspace import materialize
@@ -34,7 +34,7 @@ def campaign_targets(
     """
     points = materialize(daily_points.select(*DAILY, "id", *POSITION))
     events = labels.where(F.col("event").isin(*event_types)).select(*DAILY, "id", F.col("event").alias("event_type"))
-    carriers = materialize(prefilter(points, labels, ["id", *DAILY]).join(events.distinct(), ["id", *DAILY]))
+    carriers = materialize(points.join(events.distinct(), ["id", *DAILY]))
     exposures = radius_join(points, carriers.drop("id").distinct(), radius, DAILY)
     exposures = exposures.withColumnRenamed("nearby_event_type", "event_type").select(*carriers.columns).distinct()
     had_it = with_week(events).select(*_TARGET).distinct()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import Box, finite
 from nearcell.operators.dedup import keep_first
-from nearcell.operators.skew import prefilter
 from nearcell.rules import EVENT_TYPES, VALID_AREA
 
 # The feeds' misleading names for the two axes, and what they hold.
@@ -56,6 +55,13 @@ def clean_geo(geo: DataFrame, by: Sequence[str] = (), area: Box = VALID_AREA) ->
     return keep_first(valid_locations(geo, area), ["id", *by]).select(*by, "id", "comuna", "east", "north")
 
 
+def clean_deliveries(geo: DataFrame, by: Sequence[str] = (), area: Box = VALID_AREA) -> DataFrame:
+    """`clean_geo` where rows may lack a `seq`. Those come last, by position and then commune, null last."""
+    order = [F.isnull("seq"), "seq", "east", "north", F.isnull("comuna"), "comuna"]
+    firsts = valid_locations(geo, area).groupBy("id", *by).agg(F.min(F.struct(*order)).alias("first"))
+    return firsts.select(*by, "id", "first.comuna", "first.east", "first.north")
+
+
 def clean_labels(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The event sets. A customer can have several types, so they are collected rather than reduced to the first."""
     sets = valid_labels(labels).groupBy("id", *by).agg(F.sort_array(F.collect_set("event")).alias("events"))
@@ -67,9 +73,11 @@ def clean_sites(poi: DataFrame, area: Box = VALID_AREA) -> DataFrame:
     return keep_first(valid_locations(poi, area), ["id"]).drop("seq")
 
 
-def clean_source(table: DataFrame, key: str = "id") -> DataFrame:
+def clean_source(
+    table: DataFrame, by: Sequence[str] = (), key: str = "id", order: Sequence[str] | None = None
+) -> DataFrame:
     """Clean a source about which nothing else is known: drop null keys and keep each key's first whole row."""
-    return keep_first(without_nulls(table, [key]), [key])
+    return keep_first(without_nulls(table, [key]), [key, *by], order)
 
 
 def attach_events(points: DataFrame, event_sets: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -82,9 +90,8 @@ def attach_events(points: DataFrame, event_sets: DataFrame, by: Sequence[str] =
 
 
 def labelled_points(geo: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The points that have events, from the raw feeds. Most have none, and are dropped as early as possible."""
-    points = clean_geo(prefilter(geo, labels, ["id", *by]), by)
-    return attach_events(points, clean_labels(labels, by), by)
+    """The points that have events, from the raw feeds."""
+    return attach_events(clean_geo(geo, by), clean_labels(labels, by), by)
 
 
 def all_points(geo: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import length
 from nearcell.operators.cleaning import valid_labels
-from nearcell.operators.skew import prefilter
 from nearcell.rules import EVENT_TYPES
 
 
@@ -80,7 +79,7 @@ def join_inflation(geo: DataFrame, labels: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("feed_date", "count"))).alias("events_on"),
         )
     )
-    sightings = prefilter(geo, labels, ["id"]).groupBy("id", "feed_date", "comuna").count()
+    sightings = geo.groupBy("id", "feed_date", "comuna").count()
     that_day = F.coalesce(F.try_element_at("events_on", "feed_date"), F.lit(0))
     customers = (
         sightings.join(events, "id")

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearcell.operators.frames import quoted
+
 
 def keep_first(table: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """Each key's first row in `order`.
@@ -48,5 +50,5 @@ def _keep(
 ) -> DataFrame:
     # One aggregate per column, rather than one on a struct, lets Catalyst prune the columns that nobody reads.
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picks = [pick(name, rank).alias(name) for name in table.columns if name not in keys]
+    picks = [pick(quoted(name), rank).alias(name) for name in table.columns if name not in keys]
     return table.groupBy(*keys).agg(*picks) if picks else table.distinct()

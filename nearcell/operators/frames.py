@@ -18,6 +18,11 @@ from nearcell.functions.dates import iso_week
 DAILY = ("feed_date",)
 
 
+def quoted(name: str) -> str:
+    """A column name of any characters, as Spark's parser takes it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

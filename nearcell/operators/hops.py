@@ -3,7 +3,8 @@
 A plain breadth-first search costs one Spark job per step, and chains can be long. Here the plane is cut into patches
 of bounded size such that any two points within the radius share a patch. In each pass, a task follows the chains
 inside its patch to their ends, and a shuffle hands what changed to the other patches. The passes thus follow the
-number of patch borders on a chain, not its length, and the pairs are never stored.
+number of patch borders on a chain, not its length, and the pairs are never stored. A pass shuffles only the patches
+that have news, and stores only the spots that it improved.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import CELL, POSITION, cells_between, z_order
 from nearcell.operators.frames import union_all
-from nearcell.operators.skew import broadcast_if_small
+from nearcell.operators.skew import broadcast_if_small, matching
 from nearcell.operators.spatial import REACH_MARGIN
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
@@ -33,6 +34,9 @@ _REGION_BITS = 9
 # The most combinations that a task tests at once.
 _TESTS_AT_ONCE = 1_000_000
 
+# The improvements of this many passes are combined, to keep the plan short.
+_OPEN_PASSES = 16
+
 # Points that agree in these columns have the same chains, and are searched as one spot.
 _SPOT = [*POSITION, "is_source"]
 
@@ -44,9 +48,14 @@ def hops_to_sources(
     points = materialize(points.select("id", *POSITION, is_source.alias("is_source")))
     spots = _spots_in_patches(points, radius, patch_rows)
     reached = F.col("source_id").isNotNull()
-    state = materialize(spots.withColumns({"hops": F.when(reached, 0), "fresh": reached}))
-    while not state.where("fresh").isEmpty():
-        state = materialize(_spread(state, radius))
+    latest, earlier = materialize(spots.withColumns({"hops": F.when(reached, 0), "fresh": reached})), []
+    while not latest.where("fresh").isEmpty():
+        improved = materialize(_spread(union_all([*earlier, latest]), latest.where("fresh"), radius))
+        earlier.append(latest.withColumn("fresh", F.lit(False)))
+        if len(earlier) > _OPEN_PASSES:
+            earlier[1:] = [materialize(_best(union_all(earlier[1:])))]
+        latest = improved
+    state = materialize(_best(union_all([*earlier, latest])).drop("patches", "fresh"))
     source_id = F.when(F.col("is_source"), F.col("id")).otherwise(F.col("source_id"))
     return points.join(state, _SPOT).select(F.col("id").alias("customer_id"), "hops", source_id.alias("source_id"))
 
@@ -89,23 +98,23 @@ def _spots_in_patches(points: DataFrame, radius: float, patch_rows: int) -> Data
     )
 
 
-def _spread(state: DataFrame, radius: float) -> DataFrame:
-    """Search the patches that have a `fresh` spot. An improvement is fresh if other patches have yet to see it."""
-    members = state.withColumn("patch", F.explode("patches")).drop("patches")
-    active = members.join(members.where("fresh").select("patch").distinct(), "patch", "left_semi")
+def _spread(offers: DataFrame, fresh: DataFrame, radius: float) -> DataFrame:
+    """Search the patches of the `fresh` spots. An improvement is fresh if other patches have yet to see it."""
+    members, news = (spots.withColumn("patch", F.explode("patches")) for spots in (offers, fresh))
+    active = _best(matching(members, news, ["patch"]).repartition("patch"), "patch")
     improved = active.groupBy("patch").applyInArrow(
-        _patch_search(radius), "east double, north double, is_source boolean, hops int, source_id string"
+        _patch_search(radius),
+        "east double, north double, is_source boolean, patches array<bigint>, hops int, source_id string",
     )
+    return _best(improved.withColumn("fresh", F.size("patches") > 1))
+
+
+def _best(offers: DataFrame, *within: str) -> DataFrame:
+    """Each spot once, with the fewest hops and then the smallest source that it was offered."""
     best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", "source_id")))
-    return (
-        union_all([state, improved])
-        .groupBy(*_SPOT)
-        .agg(
-            best["source_id"].alias("source_id"),
-            F.max("patches").alias("patches"),
-            best["hops"].alias("hops"),
-            ((F.count("*") > 1) & (F.size(F.max("patches")) > 1)).alias("fresh"),
-        )
+    return offers.groupBy(*within, *_SPOT).agg(
+        *(best[name].alias(name) for name in ("hops", "source_id")),
+        *(F.max(name).alias(name) for name in ("patches", "fresh")),
     )
 
 
@@ -145,6 +154,7 @@ def _patch_search(radius: float) -> Callable[[pa.Table], pa.Table]:
         changed = label < known
         hops, source = np.divmod(label[changed], step)
         spots = {name: patch[name].filter(changed) for name in _SPOT}
+        spots["patches"] = patch["patches"].filter(changed).cast(pa.list_(pa.int64()))
         return pa.table({**spots, "hops": hops.astype(np.int32), "source_id": sources.take(source)})
 
     return search

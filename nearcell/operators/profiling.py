@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import Box, finite
 from nearcell.operators.cleaning import AXES
-from nearcell.operators.frames import literal_table, rows_of, union_all, union_tagged
+from nearcell.operators.frames import literal_table, quoted, rows_of, union_all, union_tagged
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import EVENT_TYPES, VALID_AREA
 from nearcell.sources.feeds import GEO, LABELS, Feed
@@ -27,7 +27,7 @@ def surplus_rows(*key: str) -> Column:
 
 def null_count(name: str) -> Column:
     """Aggregate: the nulls in a column of any name. NaN and empty text are not null."""
-    return F.count_if(F.col(f"`{name.replace('`', '``')}`").isNull())
+    return F.count_if(F.col(quoted(name)).isNull())
 
 
 def profile_table(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import finite
 from nearcell.operators.cleaning import AXES
-from nearcell.operators.skew import broadcast_if_small, prefilter
+from nearcell.operators.skew import broadcast_if_small
 
 NULL_KEYS = """
 SELECT count(*) AS bi_rows,
@@ -138,8 +138,7 @@ def busiest_communes(geo: DataFrame, labels: DataFrame, event_type: int = 2, top
 
 def event_geography(geo: DataFrame, labels: DataFrame, event_type: int = 1) -> DataFrame:
     """Per commune, the number of raw matches of an event type and the mean and extent of their finite coordinates."""
-    geo = _finite_axes(prefilter(geo, labels.where(F.col("event") == event_type), ["id"]))
-    return geo.sparkSession.sql(EVENT_GEOGRAPHY, {"event_type": event_type}, geo=geo, labels=labels)
+    return geo.sparkSession.sql(EVENT_GEOGRAPHY, {"event_type": event_type}, geo=_finite_axes(geo), labels=labels)
 
 
 def deviating_communes(
@@ -157,7 +156,8 @@ def deviating_communes(
     )
     # A mean of centimetres often ends in exactly half a centimetre. The first rounding removes the noise of summing,
     # which would otherwise decide such a tie by the order of the rows.
-    return report.withColumns({name: F.round(F.round(name, 7), 2) for name, kind in report.dtypes if kind == "double"})
+    report = report.withColumns({name: F.round(name, 7) for name in ("avg_lat", "avg_lon", "national_avg_lat")})
+    return report.withColumns({name: F.round(name, 2) for name, kind in report.dtypes if kind == "double"})
 
 
 def event_mix(bi: DataFrame) -> DataFrame:

@@ -17,9 +17,6 @@ from nearcell.sources.workspace import materialize, materialize_measured
 # The most that is ever broadcast, in bytes of the hash table that each executor then holds.
 BROADCAST_BYTES = 128 << 20
 
-# With this many keys to a word, a Bloom filter lets about a quarter of all other keys through.
-_KEYS_PER_WORD = 20
-
 # Rows of each side in one block, so a block tests about a million combinations.
 BLOCK_ROWS = 1024
 
@@ -38,6 +35,11 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(table) if (size or 0) <= limit else table
 
 
+def matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are also in `wanted`. If those are few, `table` is filtered without a shuffle."""
+    return table.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def hashed_bytes(table: DataFrame) -> Column:
     """What a row takes in the hash table of a join. Its columns are numbers, texts or arrays of numbers."""
     texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
@@ -45,25 +47,6 @@ def hashed_bytes(table: DataFrame) -> Column:
     return sum((F.coalesce(size, F.lit(0)) for size in texts + arrays), F.lit(_row_bytes(len(table.columns))))
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Drop, ahead of a shuffle, most rows of `table` whose keys are not in `wanted`.
-
-    The keys are broadcast as a Bloom filter of at most `limit` bytes: each sets three bits in one of its words. That
-    only saves work and must be followed by the real join. If the filter would be too full to help, it is skipped.
-    """
-    rows, words = wanted.count(), limit // _row_bytes(2)
-    if rows > words * _KEYS_PER_WORD:
-        return table
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({hashed} >> 18, {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {start}) & 63))" for start in (0, 6, 12)))
-    marks = wanted.select(word.alias("_word"), bits.alias("_bits"))
-    if rows > words:
-        marks = marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
-    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(marks), is_marked, "left_semi")
-
-
 def crowded_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame | None:

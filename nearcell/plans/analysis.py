@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from nearcell.operators.profiling import first_look
 from nearcell.parallel import together
 from nearcell.plans.proximity_etl import ProximityOutput
 from nearcell.sources.feeds import GEO, LABELS
+from nearcell.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +34,23 @@ def profile_inputs(spark: SparkSession, geo_path: str, labels_path: str) -> Data
     return first_look(*tables)
 
 
-def publish_tables(spark: SparkSession, geo_path: str, labels_path: str, output_dir: str) -> None:
-    """Open both raw feeds and the proximity job's whole BI history to SQL, replacing earlier views."""
+def publish_tables(
+    spark: SparkSession, geo_path: str, labels_path: str, output_dir: str, run_date: date | None = None
+) -> None:
+    """Open both raw feeds and the proximity job's BI history, or one run of it, to SQL, replacing earlier views."""
     GEO.read_checked(spark, geo_path).createOrReplaceTempView(GEO.table)
     LABELS.read_checked(spark, labels_path).createOrReplaceTempView(LABELS.table)
-    ProximityOutput(spark, output_dir).bi.read().createOrReplaceTempView(BI_VIEW)
+    ProximityOutput(spark, output_dir).bi.read(run_date and [run_date]).createOrReplaceTempView(BI_VIEW)
 
 
 def run_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame]:
     """Run the three checks and three commune reports on the published tables.
 
-    Each is saved in full in a new folder of its name under `reports_dir`. The saved reports are returned by name.
+    Each call makes the next folder `run-<number>` under `reports_dir`, so it can be retried, and saves each report
+    there in full under its name. The saved reports are returned by name.
     """
+    earlier = Folder(spark, reports_dir).find("run-" + "[0-9]" * 6)
+    folder = f"{reports_dir}/run-{int(earlier[-1].removeprefix('run-')) + 1 if earlier else 1:06d}"
     geo, labels, bi = (spark.table(view) for view in (GEO.table, LABELS.table, BI_VIEW))
     builders = {
         "dq_null_keys": partial(reports.null_keys, bi),
@@ -56,8 +63,8 @@ def run_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame]:
 
     def deliver(name: str) -> DataFrame:
         report = builders[name]()
-        report.write.parquet(f"{reports_dir}/{name}")
-        return spark.read.schema(report.schema).parquet(f"{reports_dir}/{name}")
+        report.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{folder}/{name}")
 
     return dict(zip(builders, together(spark, *(partial(deliver, name) for name in builders)), strict=True))
 

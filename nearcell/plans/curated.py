@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcell.functions.dates import dates_of_weeks, weeks_of
+from nearcell.functions.dates import dates_of_weeks
 from nearcell.operators.frames import with_week
 from nearcell.operators.summaries import commune_metrics, proximity_summary
 from nearcell.plans.analytics import read_weeks
-from nearcell.plans.staging import lost_days, staged_points
 from nearcell.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 SUMMARY_VIEW = "proximity_summary"
 METRICS_VIEW = "commune_metrics"
 
@@ -27,40 +23,55 @@ WHERE feed_date >= :since
 ORDER BY proximity_events DESC, feed_date, commune, event_type
 """
 
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,127}\z"
+WEEKLY_RATES = f"""
+SELECT s.week, commune, event_type, sum(customer_count) AS customer_days, sum(proximity_events) AS proximity_events,
+       customers, try_divide(sum(proximity_events), customers) AS events_per_customer
+FROM {SUMMARY_VIEW} s LEFT JOIN {METRICS_VIEW} m ON m.week = s.week AND m.comuna = s.commune
+GROUP BY s.week, commune, event_type, customers
+"""
+
+_PLAIN_NAME = r"\A[a-z0-9][a-z0-9_-]{0,127}\z"
+_HASHED = "~"
+
+
+def open_tables(lake: Lake) -> None:
+    """Open both curated tables to SQL in the lake's session. Filters on their partitions reach the folder listing."""
+    stored = lake.proximity_summary.read()
+    is_hashed = F.coalesce(F.col("commune").startswith(_HASHED), F.lit(False))
+    summary = stored.where(~is_hashed).union(stored.where(is_hashed).withColumn("commune", F.col("commune_name")))
+    summary.drop("commune_name").createOrReplaceTempView(SUMMARY_VIEW)
+    lake.commune_metrics.read().createOrReplaceTempView(METRICS_VIEW)
+
+
+def answer(spark: SparkSession, lake_root: str, statement: str) -> DataFrame:
+    """Run a SQL query on the curated tables of an existing lake, from any session. Opening them writes nothing."""
+    open_tables(Lake(spark, lake_root))
+    return spark.sql(statement)
 
 
 def store_summary(lake: Lake, daily_pairs: DataFrame, weeks: Sequence[str]) -> None:
-    """Replace some weeks of the proximity summary, given all their pairs, and publish the table to SQL.
+    """Replace some weeks of the proximity summary, given all their pairs.
 
-    Its folders are named by `comuna`. That is the commune itself, or its hash if a file system might refuse it.
+    A commune whose name a file system might refuse or fold is stored under its hash, with the name in `commune_name`.
     """
-    commune = F.col("commune")
-    folder = F.when(commune.rlike(_PLAIN_NAME), commune).otherwise(F.sha2(commune, 256))
-    lake.proximity_summary.replace(with_week(proximity_summary(daily_pairs)).withColumn("comuna", folder), weeks)
-    lake.proximity_summary.read().createOrReplaceTempView(SUMMARY_VIEW)
+    is_odd = ~F.col("commune").rlike(_PLAIN_NAME)
+    folder = F.when(is_odd, F.concat(F.lit(_HASHED), F.sha2("commune", 256))).otherwise(F.col("commune"))
+    names = {"commune": folder, "commune_name": F.when(is_odd, F.col("commune"))}
+    lake.proximity_summary.replace(with_week(proximity_summary(daily_pairs)).withColumns(names), weeks)
 
 
 def store_metrics(lake: Lake, daily_points: DataFrame, daily_pairs: DataFrame, weeks: Sequence[str]) -> None:
-    """Replace some weeks of the commune metrics, given all their points and pairs, and publish the table to SQL."""
+    """Replace some weeks of the commune metrics, given all their points and pairs."""
     lake.commune_metrics.replace(commune_metrics(daily_points, daily_pairs), weeks)
-    lake.commune_metrics.read().createOrReplaceTempView(METRICS_VIEW)
 
 
 def refresh_summary(lake: Lake, weeks: Sequence[str]) -> None:
-    """`store_summary` from the stored daily pairs."""
+    """`store_summary` from the published pairs."""
     store_summary(lake, read_weeks(lake, weeks), weeks)
 
 
 def refresh_metrics(lake: Lake, weeks: Sequence[str]) -> None:
-    """`store_metrics` from the stored pairs and the staged points of the published days.
-
-    A week that has lost staged days to retention can no longer be counted in full, so it keeps the figures it has.
-    """
+    """`store_metrics` from the published pairs and customers. Staging may hold rejected rows, or have expired."""
     published = set(lake.daily_pairs.keys())
-    expired = [day for day in lost_days(lake) if str(day) in published]
-    if incomplete := sorted(set(weeks) & set(weeks_of(expired))):
-        log.warning("commune metrics of %s are left as they are; backfill the whole week to renew them", incomplete)
-    weeks = [week for week in weeks if week not in incomplete]
     days = [day for day in dates_of_weeks(weeks) if str(day) in published]
-    store_metrics(lake, staged_points(lake, days, how="left"), read_weeks(lake, weeks), weeks)
+    store_metrics(lake, lake.daily_customers.read(days), read_weeks(lake, weeks), weeks)

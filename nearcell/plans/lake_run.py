@@ -7,23 +7,23 @@ All can be repeated, and after a stop they carry on from the days that are alrea
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import date_range, weeks_of
-from nearcell.operators.frames import DAILY, feed_dates, literal_table, union_all, union_tagged
+from nearcell.operators.frames import DAILY, feed_dates, literal_table, on_days, union_all, union_tagged, with_week
 from nearcell.operators.profiling import as_metrics, profile_events, profile_locations
 from nearcell.operators.quality import check_limits
 from nearcell.operators.summaries import summarize_pairs
 from nearcell.parallel import together
+from nearcell.plans.alerts import record_feed_alerts
 from nearcell.plans.analytics import merge_into_weeks, pairs_from_staging, rebuild_weeks, store_pairs
-from nearcell.plans.curated import refresh_metrics, refresh_summary
-from nearcell.plans.staging import stage
+from nearcell.plans.curated import open_tables, refresh_metrics, refresh_summary
+from nearcell.plans.staging import stage, staged_points
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
 from nearcell.sources.lake import Lake
@@ -47,6 +47,18 @@ def run(
     publish(lake, pairs_from_staging(lake, days, radius), days)
 
 
+def catch_up(lake: Lake, landings: Mapping[Feed, str] | None = None, radius: float = RADIUS_M) -> list[date]:
+    """`run` the days whose raw rows have grown since this function last finished them, and return those days."""
+    ingest(lake, landings or {})
+    raw = union_all(lake.raw(feed).select("feed_date") for feed in DAILY_FEEDS)
+    sizes = materialize(raw.groupBy("feed_date").agg(F.count("*").alias("raw_rows")))
+    days = feed_dates(sizes.subtract(lake.caught_up.read()))
+    if days or not lake.daily_pairs.latest_version():
+        run(lake, days, radius=radius)
+        lake.caught_up.replace(sizes, days)
+    return days
+
+
 def backfill(lake: Lake, start: date, end: date, radius: float = RADIUS_M) -> None:
     """Redo the days from `start` through `end` from the raw layer, as after late files. Other days stay as they are.
 
@@ -62,10 +74,12 @@ def run_gated(
 ) -> DataFrame:
     """Like `run`, but profile the inputs first and publish only the days whose BI rows meet the quality limits.
 
-    Nothing of a failing day reaches the analytics or the curated layer; its breached checks go to `lake.alerts`, and
-    are cleared when it passes later. Returns each day's `bi_rows`, `null_rate`, `duplicate_rate` and `published`.
+    Nothing of a failing day reaches the analytics or the curated layer, and if it was published before it is withdrawn.
+    Its breached checks go to `lake.alerts`, and are cleared when it passes later. Faults of the raw deliveries go to
+    `lake.feed_alerts` and hold nothing back. Returns each day's `bi_rows`, `null_rate`, `duplicate_rate`, `published`.
     """
-    days = _prepare(lake, days, landings)
+    asked, days = days, _prepare(lake, days, landings)
+    record_feed_alerts(lake, asked)
     profiles = {
         GEO.name: profile_locations(lake.raw(GEO, days), by=DAILY),
         LABELS.name: profile_events(lake.raw(LABELS, days), by=DAILY),
@@ -82,33 +96,48 @@ def run_gated(
     for day in failed:
         log.error("%s breaches the quality limits and is not published", day)
 
-    publish(lake, pairs, [day for day in days if day not in failed])
+    withdrawn = [day for day in failed if str(day) in lake.daily_pairs.keys()]
+    publish(lake, pairs, [day for day in days if day not in failed], withdrawn)
     return _verdicts(checks, days)
 
 
-def publish(lake: Lake, daily_pairs: DataFrame, days: Sequence[date], only_existing: bool = False) -> None:
-    """Store some days' pairs, then bring the tables that are derived from the stored pairs up to date.
+def publish(
+    lake: Lake,
+    daily_pairs: DataFrame,
+    days: Sequence[date],
+    withdrawn: Sequence[date] = (),
+    only_existing: bool = False,
+) -> None:
+    """Store some days' pairs and staged customers, empty the `withdrawn` days, and renew what is derived from them.
 
     New days are merged into their weeks. A day that is stored again may have lost pairs, so its week is rebuilt.
     """
-    weeks, corrects = weeks_of(days), set(map(str, days)) & set(lake.daily_pairs.keys())
-    store_pairs(lake, daily_pairs, days)
-
-    def renew_weekly_pairs() -> None:
-        if corrects:
-            rebuild_weeks(lake, weeks)
-        else:
-            merge_into_weeks(lake, lake.daily_pairs.read(days), days)
-
-    derived = {
-        lake.weekly_pairs: renew_weekly_pairs,
-        lake.proximity_summary: partial(refresh_summary, lake, weeks),
-        lake.commune_metrics: partial(refresh_metrics, lake, weeks),
-    }
-    together(lake.spark, *(renew for table, renew in derived.items() if not only_existing or table.latest_version()))
+    changed = [*days, *withdrawn]
+    weeks, corrects = weeks_of(changed), set(map(str, changed)) & set(lake.daily_pairs.keys())
+    writes = [partial(store_pairs, lake, on_days(daily_pairs, days), changed)]
+    if not only_existing or lake.commune_metrics.weeks():
+        writes.append(partial(lake.daily_customers.replace, with_week(staged_points(lake, days, how="left")), changed))
+    together(lake.spark, *writes)
+
+    def merge_new_days() -> None:
+        merge_into_weeks(lake, lake.daily_pairs.read(days), days)
+
+    _derive(lake, weeks, partial(rebuild_weeks, lake, weeks) if corrects else merge_new_days, only_existing)
     log.info("published %d days", len(days))
 
 
+def restore_pairs(lake: Lake, version: int) -> int:
+    """Restore a version of the daily pairs, derive the weeks that this changes anew, and return the new version.
+
+    The customers of a day are not versioned, so the commune metrics count them as they were last published.
+    """
+    before = lake.daily_pairs.latest_version()
+    restored = lake.daily_pairs.restore(version)
+    weeks = weeks_of(map(date.fromisoformat, lake.daily_pairs.changed_keys(before, restored)))
+    _derive(lake, weeks, partial(rebuild_weeks, lake, weeks), only_existing=True)
+    return restored
+
+
 def inventory(lake: Lake) -> DataFrame:
     """The stored `row_count` of each layer's `dataset` and `period`, which is a date or an ISO week."""
     day, week = F.col("feed_date").cast("string").alias("period"), F.col("week").alias("period")
@@ -121,16 +150,20 @@ def inventory(lake: Lake) -> DataFrame:
     return union_tagged("dataset", periods).groupBy("dataset", "period").agg(F.count("*").alias("row_count"))
 
 
-def _prepare(lake: Lake, days: Sequence[date] | None, landings: Mapping[Feed, str] | None = None) -> Sequence[date]:
-    """Ingest, check the stored schema of the days' raw files, and return the days to run.
+def _derive(lake: Lake, weeks: Sequence[str], renew_weekly_pairs: Callable[[], object], only_existing: bool) -> None:
+    derived = [
+        (lake.weekly_pairs.latest_version(), renew_weekly_pairs),
+        (lake.proximity_summary.weeks(), partial(refresh_summary, lake, weeks)),
+        (lake.commune_metrics.weeks(), partial(refresh_metrics, lake, weeks)),
+    ]
+    together(lake.spark, *(renew for exists, renew in derived if exists or not only_existing))
+    open_tables(lake)
 
-    A read with the declared schema would show a missing column as nulls, so this looks at a file itself.
-    """
+
+def _prepare(lake: Lake, days: Sequence[date] | None, landings: Mapping[Feed, str] | None = None) -> Sequence[date]:
+    """Ingest, check the schema of every raw file of the days, whoever put it there, and return the days to run."""
     ingest(lake, landings or {})
-    for feed in DAILY_FEEDS:
-        if found := lake.raw(feed, days).select("_metadata.file_path").first():
-            stored = lake.spark.read.parquet(unquote(found.file_path)).schema
-            feed.require(stored, [name for name in feed.columns if name != "feed_date"])
+    together(lake.spark, *(partial(lake.raw_table(feed).check, days) for feed in DAILY_FEEDS))
     return raw_days(lake) if days is None else days
 
 

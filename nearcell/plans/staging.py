@@ -10,9 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.operators.cleaning import attach_events, clean_geo, clean_labels
+from nearcell.operators.cleaning import attach_events, clean_deliveries, clean_labels, clean_source
 from nearcell.operators.frames import DAILY, literal_table, on_days, union_all, union_tagged
-from nearcell.operators.skew import prefilter
 from nearcell.parallel import together
 from nearcell.rules import RETENTION_DAYS
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
@@ -22,7 +21,7 @@ from nearcell.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_CLEANERS = {GEO: clean_geo, LABELS: clean_labels}
+_CLEANERS = {GEO: clean_deliveries, LABELS: clean_labels}
 _PROGRESS_SCHEMA = "feed_date date, raw_rows bigint"
 
 
@@ -31,6 +30,8 @@ def stage_feed(lake: Lake, feed: Feed, days: Sequence[date] | None = None, force
 
     A finished day is recorded with its number of raw rows. The raw layer only grows, so the day is skipped for as long
     as that number holds: a stopped run resumes where it was, and late files bring their day back.
+
+    A feed without rules of its own keeps the first whole row of each key and day.
     """
     staged = lake.staging(feed)
     sizes = {tuple(row) for row in lake.raw(feed, days).groupBy("feed_date").count().collect()}
@@ -39,7 +40,8 @@ def stage_feed(lake: Lake, feed: Feed, days: Sequence[date] | None = None, force
         sizes -= {(day, rows) for day, rows in _finished(lake, feed) if day in present}
     pending = sorted(day for day, _ in sizes)
     if pending:
-        staged.replace(_CLEANERS[feed](lake.raw(feed, pending), DAILY), pending)
+        clean = _CLEANERS.get(feed, partial(clean_source, key=feed.key, order=[feed.order]))
+        staged.replace(clean(lake.raw(feed, pending), DAILY), pending)
         progress = on_days(literal_table(lake.spark, sizes, _PROGRESS_SCHEMA), staged.days())
         progress.write.mode("append").parquet(lake.operations_path("staged", feed))
     log.info("staged %d days of %s", len(pending), feed.name)
@@ -53,27 +55,20 @@ def stage(lake: Lake, days: Sequence[date] | None = None, force: bool = False) -
 
 def staged_points(lake: Lake, days: Sequence[date], how: str = "inner") -> DataFrame:
     """The staged points of some days with their events: the labelled ones, or with a left join all."""
-    points, event_sets = lake.staging(GEO).read(days), lake.staging(LABELS).read(days)
-    if how == "inner":
-        points = prefilter(points, event_sets, ["id", *DAILY])
-    return attach_events(points, event_sets, DAILY, how)
-
-
-def lost_days(lake: Lake) -> set[date]:
-    """The days that either feed once had in staging and has no more."""
-    lost = ({day for day, _ in _finished(lake, feed)} - set(lake.staging(feed).days()) for feed in DAILY_FEEDS)
-    return set().union(*lost)
+    return attach_events(lake.staging(GEO).read(days), lake.staging(LABELS).read(days), DAILY, how)
 
 
 def apply_retention(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) -> DataFrame:
     """Drop the staged days that are `keep_days` old or more, and report each day's stored rows before and after.
 
-    Kept days are not touched. See `DatedTable.expire` for what happens to the files of the others.
+    Kept days are not touched. See `DatedTable.expire` for what happens to the files of the others: a day that could
+    only be marked keeps its `rows_after`, since any Parquet reader still finds them.
     """
+    staged = {feed: lake.staging(feed).days() for feed in DAILY_FEEDS}
 
     def stored_rows(name: str) -> DataFrame:
-        rows = union_tagged("feed", {feed.name: lake.staging(feed).read().select("feed_date") for feed in DAILY_FEEDS})
-        return rows.groupBy("feed", "feed_date").agg(F.count("*").alias(name))
+        rows = {feed.name: lake.staging(feed).read_stored(days).select("feed_date") for feed, days in staged.items()}
+        return union_tagged("feed", rows).groupBy("feed", "feed_date").agg(F.count("*").alias(name))
 
     before = materialize(stored_rows("rows_before"))
     last_expired = as_of - timedelta(days=keep_days)

@@ -12,7 +12,7 @@ FINITE_GEO = """(
     FROM geo_data
 )"""
 SITES = f"""(
-    SELECT id, latitud AS east, longitud AS north, event, feed_date FROM poi_data WHERE {VALID}
+    SELECT id, comuna, latitud AS east, longitud AS north, event, feed_date FROM poi_data WHERE {VALID}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
 )"""
 

@@ -13,16 +13,16 @@ from nearcell.functions.dates import weeks_of
 from nearcell.functions.events import events_as_text
 from nearcell.functions.geometry import POSITION, Box
 from nearcell.operators.cleaning import clean_geo, labelled_points, without_nulls
-from nearcell.operators.frames import DAILY, feed_dates, most_frequent
+from nearcell.operators.frames import DAILY, feed_dates, most_frequent, quoted, union_tagged
 from nearcell.operators.pairs import PAIR_KEY, pair_table
 from nearcell.operators.quality import landing_times, on_time_rows
 from nearcell.operators.summaries import counted_pairs
 from nearcell.parallel import together
-from nearcell.plans import analytics, curated, lake_run, poi, staging
+from nearcell.plans import alerts, analytics, curated, lake_run, onboarding, poi, staging
 from nearcell.queries import inputs
 from nearcell.queries.definitions import ISO_WEEK, SITES, SQUARED, WITH_DAYS, definitions
 from nearcell.queries.inputs import LAST_WEEK, RUN_DATE
-from nearcell.sources.feeds import COMMUNE_BOXES, DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
+from nearcell.sources.feeds import COMMUNE_BOXES, DAILY_FEEDS, GEO, GEO_DRIFT, LABELS, LANDED_FILES, POI
 from nearcell.sources.lake import Lake
 from nearcell.sources.layout import clustered_by
 from nearcell.sources.workspace import materialize, new_folder
@@ -119,6 +119,7 @@ def curated_proximity_summary(spark: SparkSession, data_dir: str, since: date =
     """Build the analysts' summary by day, commune and event type, and query it in SQL from a start date."""
     lake = inputs.new_lake(spark, data_dir)
     curated.store_summary(lake, inputs.daily_counted_pairs(spark, data_dir), weeks_of(inputs.days(spark, data_dir)))
+    curated.open_tables(lake)
     return spark.sql(curated.SUMMARY_SINCE, {"since": since})
 
 
@@ -137,6 +138,7 @@ def curated_commune_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     points = materialize(inputs.points(spark, data_dir, DAILY))
     pairs = counted_pairs(without_nulls(points, ["events"]).drop("events"), by=DAILY)
     curated.store_metrics(lake, points, pairs, weeks_of(inputs.days(spark, data_dir)))
+    curated.open_tables(lake)
     return spark.table(curated.METRICS_VIEW)
 
 
@@ -172,6 +174,87 @@ GROUP BY ALL
 """
 
 
+def curated_sql_job(spark: SparkSession, data_dir: str, statement: str = curated.WEEKLY_RATES) -> DataFrame:
+    """Fill a lake and publish one day again, then answer SQL on its curated tables from a session that is new to it."""
+    lake = inputs.new_lake(spark, data_dir)
+    lake_run.run(lake, landings=inputs.landings(data_dir, *DAILY_FEEDS))
+    lake_run.run(lake, [REMERGED_DAY])
+    result, saved = curated.answer(spark.newSession(), lake.root, statement), new_folder(spark, "answer")
+    result.write.parquet(saved)
+    return spark.read.schema(result.schema).parquet(saved)
+
+
+WEEKLY_RATES_SQL = f"""
+SELECT s.week, commune, event_type, sum(customer_count)::BIGINT AS customer_days,
+       sum(s.proximity_events)::BIGINT AS proximity_events, customers,
+       sum(s.proximity_events) / customers AS events_per_customer
+FROM ({WITH_DAYS} SELECT *, {ISO_WEEK} AS week FROM {_SUMMARY}) s
+LEFT JOIN ({COMMUNE_METRICS_SQL}) m ON m.week = s.week AND comuna = commune
+GROUP BY s.week, commune, event_type, customers
+"""
+
+
+def feed_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the raw layer on every date, and return the stored log of missing, late and faulty deliveries."""
+    return alerts.record_feed_alerts(inputs.new_lake(spark, data_dir, *DAILY_FEEDS, LANDED_FILES))
+
+
+_NULL_SHARES = " UNION ALL ".join(
+    f"""SELECT '{feed.name}', feed_date, 'null_{name}', (count(*) - count({name})) / count(*), 0.05::DOUBLE
+    FROM {feed.table} GROUP BY feed_date"""
+    for feed in DAILY_FEEDS
+    for name in feed.key_fields
+)
+
+FEED_ALERTS_SQL = f"""
+WITH ids AS (
+    SELECT 'geo' AS feed, feed_date, id FROM geo_data UNION ALL SELECT 'labels', feed_date, id FROM labels_data
+),
+due AS (
+    SELECT unnest(['geo', 'labels']) AS feed, day::DATE AS feed_date
+    FROM (SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY)) AS day FROM ids)
+),
+measured (feed, feed_date, alert, observed, allowed) AS (
+    {_NULL_SHARES}
+    UNION ALL SELECT feed, feed_date, 'duplicate_id', (count(*) - count(DISTINCT [id])) / count(*), 0.01::DOUBLE
+              FROM ids GROUP BY feed, feed_date
+    UNION ALL SELECT feed, feed_date, 'late_feed', count(DISTINCT file_id), 0
+              FROM landed_files JOIN due USING (feed, feed_date)
+              WHERE landed_at > feed_date + INTERVAL 6 HOUR GROUP BY feed, feed_date
+)
+SELECT * FROM measured WHERE observed > allowed
+UNION ALL SELECT *, 'missing_feed', NULL, NULL FROM due ANTI JOIN ids USING (feed, feed_date)
+"""
+
+
+def source_onboarding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in two sources by their id, order and date columns alone, and describe each row that staging keeps."""
+    lake = inputs.new_lake(spark, data_dir)
+
+    def take_in(name: str, landing: str) -> DataFrame:
+        feed = onboarding.onboard(lake, name, landing, key="id", order="seq", day="feed_date")
+        staged = lake.staging(feed).read()
+        nulls = F.concat_ws(",", *(F.when(F.isnull(quoted(column)), column) for column in sorted(staged.columns)))
+        counts = lake.raw(feed).groupBy("feed_date", "id").agg(F.count("*").alias("raw_rows"))
+        described = staged.withColumn("null_columns", nulls).join(counts, ["feed_date", "id"])
+        return described.select("feed_date", "id", "seq", "comuna", "raw_rows", "null_columns")
+
+    sources = {feed.table: landing for feed, landing in inputs.landings(data_dir, POI, GEO_DRIFT).items()}
+    described = together(spark, *(partial(take_in, *source) for source in sources.items()))
+    return union_tagged("source", dict(zip(sources, described, strict=True)))
+
+
+STAGED_SOURCES_SQL = " UNION ALL ".join(
+    f"""(
+    SELECT '{table}' AS source, feed_date, id, seq, comuna, count(*) OVER (PARTITION BY feed_date, id) AS raw_rows,
+           (SELECT coalesce(string_agg(name, ',' ORDER BY name), '') FROM unnest(json_keys(to_json(t))) AS names (name)
+            WHERE (to_json(t) ->> name) IS NULL) AS null_columns
+    FROM {table} t WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY feed_date, id ORDER BY seq) = 1
+    )"""
+    for table in (POI.table, GEO_DRIFT.table)
+)
+
+
 def gated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every day behind the quality gate, and report each day's verdict and the pairs that were stored for it."""
     lake = inputs.new_lake(spark, data_dir)

@@ -12,7 +12,7 @@ from nearcell.operators.frames import union_tagged
 from nearcell.operators.profiling import null_count
 from nearcell.queries.cleaning import LATEST_LOCATIONS_SQL
 from nearcell.queries.definitions import IN_AREA, SITES, SQUARED, VALID, WITH_DAYS
-from nearcell.sources.feeds import DAILY_FEEDS, LANDED_FILES, POI
+from nearcell.sources.feeds import DAILY_FEEDS, LANDED_FILES, POI, Feed
 from nearcell.sources.lake import Lake
 from nearcell.sources.workspace import new_folder
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
@@ -23,8 +23,9 @@ from nearcell.streaming.monitor import QualityMonitor
 from nearcell.streaming.replay import replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, kind: type[StreamJob], *static: DataFrame) -> DataFrame:
-    job = kind(spark, new_folder(spark, "landing"), new_folder(spark, "stream"), *static)
+def _replayed(spark: SparkSession, data_dir: str, kind: type[StreamJob], *static: Feed) -> DataFrame:
+    readers = (partial(feed.load, spark, data_dir) for feed in static)
+    job = kind(spark, new_folder(spark, "landing"), new_folder(spark, "stream"), *readers)
     replay(spark, {job.landing_path(feed): feed.load(spark, data_dir) for feed in job.feeds}, job.catch_up)
     return job.result()
 
@@ -80,7 +81,7 @@ FULL JOIN (
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, bad coordinates and late rows of the location stream per hour of landing, with a breach flag."""
-    return _replayed(spark, data_dir, QualityMonitor, LANDED_FILES.load(spark, data_dir))
+    return _replayed(spark, data_dir, QualityMonitor, LANDED_FILES)
 
 
 HOURLY_QUALITY_SQL = f"""
@@ -108,7 +109,7 @@ WHERE {VALID} AND event IS NOT NULL
 
 def stream_poi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct customers within 50 m of each point of interest per day, counted as locations land."""
-    return _replayed(spark, data_dir, PoiVisits, POI.load(spark, data_dir))
+    return _replayed(spark, data_dir, PoiVisits, POI)
 
 
 SITE_VISITS_SQL = f"""

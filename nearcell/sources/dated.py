@@ -1,40 +1,55 @@
-"""Plain Parquet tables with one folder per day, which any Parquet reader can open."""
+"""Plain Parquet tables with one folder per day or week, which any Parquet reader can open."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearcell.functions.dates import monday_of
+from nearcell.functions.dates import monday_of, weeks_of
+from nearcell.operators.frames import quoted
+from nearcell.parallel import together
 from nearcell.sources.files import Folder
-from nearcell.sources.layout import as_computed, balanced
+from nearcell.sources.layout import Layout, as_computed, balanced, one_file_per_folder
+from nearcell.sources.workspace import materialize
 
 _EXPIRED = "_EXPIRED"
 
 
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: str | None) -> DataFrame:
+    """Some partition folders of a table, with the partition keys as columns. No schema means that of all files."""
+    reader = spark.read.option("basePath", root) if folders else spark.read
+    if schema is None:
+        return reader.option("mergeSchema", True).parquet(*folders)
+    return reader.schema(schema).parquet(*folders).select(*map(quoted, StructType.fromDDL(schema).names))
+
+
 class DatedTable:
     """A table partitioned by `feed_date`, in which a write replaces whole days and leaves all others alone."""
 
     partition_by: tuple[str, ...] = ("feed_date",)
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, layout: Layout | None = None):
         """With a `schema`, a table that was never written is empty. Without, reads merge the schemas of all files."""
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.layout = layout
         self._folder = Folder(spark, path)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The given days, or all, with the partition keys as columns. No other day's files are even listed."""
         folders = [self.path_of(day) for day in self.days() if days is None or day in days]
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if self.schema is None:
-            return reader.option("mergeSchema", True).parquet(*folders)
-        return reader.schema(self.schema).parquet(*folders).select(*StructType.fromDDL(self.schema).names)
+        return read_folders(self.spark, self.path, folders, self.schema)
+
+    def read_stored(self, days: Sequence[date]) -> DataFrame:
+        """What any Parquet reader finds of the days, which includes the expired ones that are not deleted yet."""
+        folders = [self.path_of(day) for day in self._days_with("") if day in days]
+        return read_folders(self.spark, self.path, folders, self.schema)
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make `rows` the content of `days`. A day without rows is emptied; rows of other days are ignored."""
@@ -42,7 +57,7 @@ class DatedTable:
         earlier_files = {day: self._files(day) for day in set(days) & set(self._days_with(""))}
         for day in days:
             self._folder.claim(self._day_folder(day))
-        layout = balanced if len(days) > 1 else as_computed
+        layout = self.layout or (balanced if len(days) > 1 else as_computed)
         writer = layout(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the days that got no rows. Every write names its files anew, which gives them away.
@@ -95,12 +110,51 @@ class RunHistory(DatedTable):
     def as_of(self, dates: Sequence[date]) -> DataFrame:
         """For each date, as `as_of_date`, the rows of the latest run on or before it that has any.
 
-        The runs are found from the files' row counts alone; only the chosen ones are then read.
+        The runs are tried from that date backwards, so no file of an earlier or a later one is opened.
         """
-        runs = [row.processing_date for row in self.read().select("processing_date").distinct().collect()]
-        chosen = {day: max(earlier) for day in dates if (earlier := [run for run in runs if run <= day])}
+        has_rows = cache(lambda run: not self.read([run]).isEmpty())
+        runs = self.days()[::-1]
+        latest = {day: next((run for run in runs if run <= day and has_rows(run)), None) for day in dates}
+        chosen = {day: run for day, run in latest.items() if run}
         serves = F.array(*(F.when(self._day == run, F.lit(day)) for day, run in chosen.items())).cast("array<date>")
         return self.read(sorted(set(chosen.values()))).withColumn("as_of_date", F.explode(F.array_compact(serves)))
 
     def _day_folder(self, day: date) -> str:
         return f"week_start={monday_of(day)}/processing_date={day}"
+
+
+class DaysByWeek(DatedTable):
+    """A dated table whose days lie in the folders of their ISO `week`."""
+
+    partition_by = ("week", "feed_date")
+
+    def _day_folder(self, day: date) -> str:
+        return f"week={weeks_of([day])[0]}/feed_date={day}"
+
+
+class WeeklyTable:
+    """A summary partitioned by ISO `week` and then by the columns `within`, in which a write replaces whole weeks."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, within: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.within = spark, path, schema, tuple(within)
+
+    def weeks(self) -> list[str]:
+        """The weeks that have been written."""
+        return [name.removeprefix("week=") for name in Folder(self.spark, self.path).find("week=*")]
+
+    def read(self, weeks: Sequence[str] | None = None) -> DataFrame:
+        """The given weeks, or all."""
+        folders = [f"{self.path}/week={week}" for week in self.weeks() if weeks is None or week in weeks]
+        return read_folders(self.spark, self.path, folders, self.schema)
+
+    def replace(self, rows: DataFrame, weeks: Sequence[str]) -> None:
+        """Make `rows` the content of `weeks`. They are computed in full before the first week is touched."""
+        rows = materialize(one_file_per_folder(rows.where(F.col("week").isin(list(weeks))), ["week", *self.within]))
+
+        def write(week: str) -> None:
+            own = rows.where(F.col("week") == week).drop("week")
+            own.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.path}/week={week}", partitionBy=list(self.within)
+            )
+
+        together(self.spark, *(partial(write, week) for week in weeks))

@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
+
+from nearcell.operators.frames import quoted
+from nearcell.sources.files import exact_pattern
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 # For each declared type, the other stored types that a checked read converts instead of refusing.
 _CONVERTIBLE = {"int": _INTEGERS, "bigint": _INTEGERS, "double": (*_INTEGERS, "float")}
 
+# Spark shows a column that a file lacks as null, unless the schema gives it a default. These defaults are values that
+# no source sends, so they tell a missing column from a null one in every file, on whichever executor reads it.
+_ABSENT = {
+    "string": "'\U0010fffd absent column'",
+    "int": "-9223372036854775801L",
+    "bigint": "-9223372036854775801L",
+    "double": "-1.7976931348E308D",
+    "date": "DATE '1701-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1701-02-03 04:05:06'",
+}
+
+_FAULTY_FILE = re.compile(r"(?:a column is missing in|Encountered error while reading file) (\w+:/\S+?)\.?\s")
+
 
 class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in a type that the job cannot use."""
@@ -42,18 +65,44 @@ class Feed:
     """An input table.
 
     `name` is its folder in a landing area or a lake, `table` its name in a data folder and in SQL, and `key_fields`
-    are the columns that the source itself fills and that the quality checks watch.
+    are the columns that the source itself fills and that the quality checks watch. `key` identifies what a row is
+    about, `order` is its place in the sending order, and `day` its date.
     """
 
     name: str
     table: str
     columns: Mapping[str, str]
     key_fields: tuple[str, ...] = ()
+    key: str = "id"
+    order: str = "seq"
+    day: str = "feed_date"
+    optional: tuple[str, ...] = ()
+
+    @staticmethod
+    def discover(spark: SparkSession, name: str, path: str, key: str, order: str, day: str) -> Feed:
+        """A new source with the columns that any of its files has. Each file must have the three named ones."""
+        columns = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
+        if missing := [column for column in (key, order, day) if column not in columns]:
+            raise SchemaError(f"feed {name}: there is no column {', '.join(missing)}")
+        if columns[day] != "date" or (day != "feed_date" and "feed_date" in columns):
+            raise SchemaError(f"feed {name}: {day} must be a date, and no other column may be called feed_date")
+        optional = tuple(column for column in columns if column not in (key, order, day))
+        return Feed(name, name, columns, (key, order), key, order, day, optional)
+
+    @property
+    def required(self) -> list[str]:
+        """The columns that every landed file must have."""
+        return [name for name in self.columns if name not in self.optional]
 
     @property
     def ddl(self) -> str:
         """The declared schema, as Spark's readers take it."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
+
+    @property
+    def dated_ddl(self) -> str:
+        """The schema in a lake, where every row has a `feed_date`."""
+        return self.ddl if "feed_date" in self.columns else f"{self.ddl}, feed_date date"
 
     @property
     def file_name(self) -> str:
@@ -88,17 +137,58 @@ class Feed:
         return table
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that land in a folder or match a pattern, as a stream with the declared schema."""
+        """The files that land in a folder or match a pattern, as a stream with the declared schema.
+
+        A file that lacks a required column, or holds one in another type, fails the batch that brings it.
+        """
         # By default Spark skips a file whose time of change is a week behind the newest, as that of a late copy can be.
-        reader = spark.readStream.schema(self.ddl).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(self.reading_schema(self.required)).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        fault = F.raise_error(F.format_string("a column is missing in %s ", "_metadata.file_path")).cast("boolean")
+        return self.as_declared(reader.parquet(path).where(F.when(self._lacks(self.required), fault).otherwise(True)))
+
+    def check_files(self, spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> None:
+        """Raise `SchemaError` unless every file under the paths has the columns with their types.
+
+        It is one job, in which the statistics in the footer of a sound file let Spark skip its rows.
+        """
+        reader = spark.read.schema(self.reading_schema(columns)).option("recursiveFileLookup", True)
+        suspects = reader.parquet(*paths).where(self._lacks(columns)).select("_metadata.file_path").distinct()
+        with self.explaining_faults(spark, columns):
+            for suspect in suspects.toLocalIterator():
+                self._require_file(spark, suspect.file_path, columns)
+
+    @contextmanager
+    def explaining_faults(self, spark: SparkSession, columns: Sequence[str]) -> Iterator[None]:
+        """Turn a failure to read one of the feed's files into a `SchemaError`, if its schema is the cause."""
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            if faulty := _FAULTY_FILE.search(str(error)):
+                self._require_file(spark, faulty[1], columns)
+            raise
+
+    def reading_schema(self, marked: Sequence[str] = ()) -> StructType:
+        """The declared schema, taking integers of any width, and showing where a file lacks a `marked` column."""
+        schema = StructType.fromDDL(self.ddl)
+        for field, kind in zip(schema, self.columns.values(), strict=True):
+            if kind == "int":
+                field.dataType = LongType()
+            if field.name in marked and kind in _ABSENT:
+                field.metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+        return schema
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """Rows of the `reading_schema` with the declared types again, and without its marks."""
+        columns = {name: F.col(quoted(name)).cast(self.columns.get(name, kind)) for name, kind in rows.dtypes}
+        return rows.select(*(column.alias(name, metadata={"feed": self.name}) for name, column in columns.items()))
 
     def compare(self, schema: StructType) -> list[ColumnCheck]:
         """Check every declared or present column. The case of names, their order and nullability do not matter."""
         actual = {field.name.lower(): field.dataType.simpleString() for field in schema}
-        return [ColumnCheck(name, self.columns.get(name), actual.get(name)) for name in {**self.columns, **actual}]
+        declared = [ColumnCheck(name, kind, actual.pop(name.lower(), None)) for name, kind in self.columns.items()]
+        return declared + [ColumnCheck(name, None, kind) for name, kind in actual.items()]
 
     def require(
         self, schema: StructType, columns: Sequence[str] | None = None, of_any_type: Sequence[str] = ()
@@ -117,6 +207,18 @@ class Feed:
         if faults:
             raise SchemaError(f"feed {self.name}: {'; '.join(faults)}")
 
+    def _lacks(self, columns: Sequence[str]) -> Column:
+        marks = {name: _ABSENT[self.columns[name]] for name in columns if self.columns[name] in _ABSENT}
+        return reduce(or_, (F.col(quoted(name)) == F.expr(mark) for name, mark in marks.items()), F.lit(False))
+
+    def _require_file(self, spark: SparkSession, uri: str, columns: Sequence[str]) -> None:
+        stored = spark.read.parquet(exact_pattern(unquote(uri))).schema
+        convertible = [name for name, want, have in self.compare(stored) if have in _CONVERTIBLE.get(want, ())]
+        try:
+            self.require(stored, [name for name in columns if name not in convertible])
+        except SchemaError as error:
+            raise SchemaError(f"{error}, in {uri}") from None
+
 
 _LOCATION = {"id": "string", "comuna": "string", "latitud": "double", "longitud": "double"}
 _LABEL = {"id": "string", "event": "int"}
@@ -140,6 +242,8 @@ LANDED_FILES = Feed(
     "landed_files",
     {"file_id": "bigint", "feed": "string", "feed_date": "date", "file_path": "string", "landed_at": "timestamp_ntz"},
 )
+LAKE_FEEDS = (*DAILY_FEEDS, POI, LANDED_FILES)
+
 COMMUNE_BOXES = Feed(
     "commune_boxes",
     "commune_boxes",

@@ -37,6 +37,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{_escape(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._resolve(name))
@@ -47,17 +51,21 @@ class Folder:
 
     def create(self, name: str, text: str = "") -> None:
         """Make a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._resolve(f".draft-{uuid.uuid4().hex}")
-        target = self._resolve(name)
-        if self._fs.exists(target):
+        draft = f".draft-{uuid.uuid4().hex}"
+        if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
-        stream = self._fs.create(draft, False)
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file, which was written under a name that readers skip, its real one."""
+        target = self._resolve(name)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(draft, target):
+        if not self._fs.rename(self._resolve(draft), target):
             raise OSError(f"could not create {self.path}/{name}")
 
     def claim(self, name: str) -> None:

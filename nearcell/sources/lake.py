@@ -2,8 +2,8 @@
 
     raw/<feed>          every delivered row, append-only, by date
     staging/<feed>      cleaned and deduplicated, by date
-    analytics/<table>   pairs by ISO week, points by position and sketches, versioned
-    curated/<table>     flat summaries for SQL, versioned
+    analytics/<table>   pairs by ISO week, versioned; customers, site matches, points and sketches, by date
+    curated/<table>     flat summaries for SQL, by ISO week
     operations/<table>  stream checkpoints, staging progress, input profiles and alerts
 """
 
@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nearcell.sources.dated import DatedTable
+from nearcell.sources.dated import DatedTable, DaysByWeek, WeeklyTable
 from nearcell.sources.feeds import GEO, LABELS, POI, Feed
-from nearcell.sources.layout import Layout, as_computed, balanced, clustered_by_position, one_file_per_folder
+from nearcell.sources.layout import Layout, balanced, clustered_by_position
+from nearcell.sources.raw import RawTable
 from nearcell.sources.versioned import VersionedTable
 
 _STAGED_SCHEMAS = {
@@ -25,6 +25,18 @@ _STAGED_SCHEMAS = {
     LABELS: "feed_date date, id string, events array<int>",
     POI: "feed_date date, id string, comuna string, east double, north double, event int, poi_name string",
 }
+_CUSTOMERS = "feed_date date, id string, comuna string, events array<int>, week string"
+_SITE_MATCHES = "feed_date date, customer_id string, poi_id string, event_type int, distance_m double, week string"
+_SKETCHES = "feed_date date, comuna string, sketch binary"
+_SUMMARY = (
+    "feed_date date, commune string, event_type int, customer_count bigint, proximity_events bigint, week string, "
+    "commune_name string"
+)
+_METRICS = (
+    "week string, comuna string, customers bigint, labelled_customers bigint, pair_count bigint, "
+    "cross_commune_pairs bigint, avg_distance_m double"
+)
+_FEED_ALERTS = "feed string, feed_date date, alert string, observed double, allowed double"
 
 
 class Lake:
@@ -34,15 +46,20 @@ class Lake:
         self.spark = spark
         self.root = root
         self._staging: dict[Feed, DatedTable] = {}
-        self.daily_pairs = self._versioned("analytics/daily_pairs", "feed_date", ["week"], pair_layout)
-        self.weekly_pairs = self._versioned("analytics/weekly_pairs", "week", ["week"], pair_layout)
-        self.poi_customers = self._versioned("analytics/poi_customers", "feed_date", ["week"])
-        self.points_by_position = self._versioned("analytics/points", "feed_date", [], clustered_by_position)
-        self.reach_sketches = self._versioned("analytics/reach_sketches", "feed_date", [], as_computed)
-        self.proximity_summary = self._versioned(
-            "curated/proximity_summary", "week", ["comuna", "event_type"], one_file_per_folder
+        self.daily_pairs = VersionedTable(spark, f"{root}/analytics/daily_pairs", "feed_date", ["week"], pair_layout)
+        self.weekly_pairs = VersionedTable(spark, f"{root}/analytics/weekly_pairs", "week", ["week"], pair_layout)
+        self.daily_customers = DaysByWeek(spark, f"{root}/analytics/daily_customers", _CUSTOMERS)
+        self.poi_customers = DaysByWeek(spark, f"{root}/analytics/poi_customers", _SITE_MATCHES)
+        self.points_by_position = DatedTable(
+            spark, f"{root}/analytics/points", _STAGED_SCHEMAS[GEO], clustered_by_position
         )
-        self.commune_metrics = self._versioned("curated/commune_metrics", "week", ["week"])
+        self.reach_sketches = DatedTable(spark, f"{root}/analytics/reach_sketches", _SKETCHES)
+        self.proximity_summary = WeeklyTable(
+            spark, f"{root}/curated/proximity_summary", _SUMMARY, ["commune", "event_type"]
+        )
+        self.commune_metrics = WeeklyTable(spark, f"{root}/curated/commune_metrics", _METRICS)
+        self.caught_up = DatedTable(spark, f"{root}/operations/caught_up", "feed_date date, raw_rows bigint")
+        self.feed_alerts = DatedTable(spark, f"{root}/operations/feed_alerts", _FEED_ALERTS)
         self.profiles = DatedTable(
             spark, f"{root}/operations/profiles", "feed string, metric string, metric_value double, feed_date date"
         )
@@ -54,20 +71,21 @@ class Lake:
         """The raw folder of a feed."""
         return f"{self.root}/raw/{feed.name}"
 
+    def raw_table(self, feed: Feed) -> RawTable:
+        """The raw table of a feed."""
+        return RawTable(self.spark, self.raw_path(feed), feed)
+
     def raw(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
-        """A feed's raw rows. With `days`, only those partitions are read."""
-        rows = feed.read(self.spark, self.raw_path(feed))
-        return rows if days is None else rows.where(F.col("feed_date").isin(list(days)))
+        """A feed's raw rows. With `days`, only those folders are listed."""
+        return self.raw_table(feed).read(days)
 
     def staging(self, feed: Feed) -> DatedTable:
         """The staged table of a feed."""
         if feed not in self._staging:
-            self._staging[feed] = DatedTable(self.spark, f"{self.root}/staging/{feed.name}", _STAGED_SCHEMAS.get(feed))
+            schema = _STAGED_SCHEMAS.get(feed, feed.dated_ddl)
+            self._staging[feed] = DatedTable(self.spark, f"{self.root}/staging/{feed.name}", schema)
         return self._staging[feed]
 
     def operations_path(self, step: str, feed: Feed) -> str:
         """Where a step keeps track of how far it got with a feed."""
         return f"{self.root}/operations/{step}/{feed.name}"
-
-    def _versioned(self, name: str, key: str, partition_by: Sequence[str], layout: Layout = balanced) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", key, partition_by, layout)

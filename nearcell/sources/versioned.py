@@ -70,6 +70,10 @@ class VersionedTable:
         """The key values written so far, as text, including those that were written without rows."""
         return sorted(self._load(self.latest_version()).serving)
 
+    def changed_keys(self, one: int, other: int) -> list[str]:
+        """The key values that two versions serve from different writes."""
+        return sorted({key for key, _ in self._load(one).serving.items() ^ self._load(other).serving.items()})
+
     def read(self, keys: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows of some key values, or of all, in the given or the latest version.
 

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from functools import cached_property, partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.functions.geometry import POSITION
+from nearcell.functions.geometry import CELL, POSITION
 from nearcell.operators.cleaning import valid_labels, valid_locations, without_nulls
-from nearcell.operators.dedup import keep_first
+from nearcell.operators.dedup import keep_first, keep_latest
 from nearcell.operators.frames import DAILY, feed_dates, union_all
-from nearcell.operators.pairs import PAIR_KEY, pair_table
+from nearcell.operators.grid import spread_to_block, with_cells
+from nearcell.operators.pairs import PAIR_KEY
+from nearcell.operators.skew import broadcast_if_small, matching
+from nearcell.operators.spatial import REACH_MARGIN, radius_join
+from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import GEO, LABELS
+from nearcell.sources.layout import as_computed
+from nearcell.sources.versioned import VersionedTable
+from nearcell.sources.workspace import materialize
+from nearcell.streaming.increments import Increments
 from nearcell.streaming.job import StreamJob
 
+_CUSTOMER_DAY = ["id", "feed_date"]
+
 
 class LocationStaging(StreamJob):
     """Keeps each customer's first valid location of each day. A row with a lower `seq` wins even if it lands later."""
@@ -23,13 +35,15 @@ class LocationStaging(StreamJob):
         return valid_locations(self._stream(GEO)).select("feed_date", "id", "seq", "comuna", *POSITION)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def first_rows(rows: DataFrame) -> DataFrame:
-            return keep_first(rows, ["id", "feed_date"]).select(*batch.columns)
-
-        self._table("points").merge(batch, feed_dates(batch), first_rows)
+        self._points.append(batch, batch_id, feed_dates(batch))
 
     def result(self) -> DataFrame:
-        return self._table("points").read()
+        return self._points.read()
+
+    @cached_property
+    def _points(self) -> Increments:
+        schema = "feed_date date, id string, seq bigint, comuna string, east double, north double"
+        return self._increments("points", schema, partial(keep_first, keys=_CUSTOMER_DAY))
 
 
 class CustomerState(StreamJob):
@@ -43,6 +57,9 @@ class CustomerState(StreamJob):
     feeds = (GEO, LABELS)
     settle_every = 20
 
+    # A reader may lag this many batches behind before the files that it reads are cleaned up.
+    keep_versions = 10
+
     def rows(self) -> DataFrame:
         sighting = F.struct(F.col("feed_date").alias("last_seen_date"), "seq", "comuna", *POSITION)
         locations = valid_locations(self._stream(GEO)).select("id", sighting.alias("sighting"))
@@ -57,12 +74,16 @@ class CustomerState(StreamJob):
         def into_last_tier(rows: DataFrame) -> DataFrame:
             return self._current(rows).withColumn("tier", F.lit(tiers[-1]))
 
-        self._table("customers", "tier").merge(batch, tiers, into_last_tier)
+        self._tiers.merge(batch, tiers, into_last_tier)
 
     def result(self) -> DataFrame:
-        customers = self._current(self._table("customers", "tier").read())
+        customers = self._current(self._tiers.read())
         return customers.select("id", "sighting.*", "events", "last_event_date").drop("seq")
 
+    @cached_property
+    def _tiers(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/customers", "tier", ["tier"], as_computed, self.keep_versions)
+
     @staticmethod
     def _current(rows: DataFrame) -> DataFrame:
         return rows.groupBy("id").agg(
@@ -73,8 +94,9 @@ class CustomerState(StreamJob):
 class DailyPairs(StreamJob):
     """Keeps the daily pair table current.
 
-    A late row can move a customer and so undo pairs. The days that a batch touches are therefore paired anew from
-    their merged points, and all other days are left alone.
+    A late row can move a customer and so undo pairs. A batch therefore retracts the stored pairs of the customers that
+    it names, and pairs those customers anew with whoever is around them. It scans its days to find both, but shuffles
+    and writes only them, and leaves all other days alone.
     """
 
     feeds = (GEO, LABELS)
@@ -85,18 +107,53 @@ class DailyPairs(StreamJob):
         return union_all([locations, labels])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def per_day(rows: DataFrame) -> DataFrame:
-            first = (F.min_by(name, "seq").alias(name) for name in ("seq", *POSITION))
-            return rows.groupBy("id", "feed_date").agg(*first, _all_events())
-
-        days, customers = feed_dates(batch), self._table("customers")
-        customers.merge(batch, days, per_day)
-        pairs = pair_table(without_nulls(customers.read(days), ["seq", "events"]).drop("seq"), by=DAILY)
-        columns = "feed_date", *PAIR_KEY, "customer_events", "nearby_events", "distance_m"
-        self._table("pairs").replace(pairs.select(*columns), days)
+        days = feed_dates(batch)
+        self._customers.append(batch, batch_id, days)
+        known = self._customers.rows(days)
+        named = broadcast_if_small(batch.select(*_CUSTOMER_DAY).distinct())
+        changed = materialize(self._labelled(known.join(named, _CUSTOMER_DAY, "left_semi")))
+
+        size = RADIUS_M * REACH_MARGIN
+        surroundings = spread_to_block(with_cells(changed, size).select(*CELL, *DAILY), CELL)
+        seen_around = matching(with_cells(without_nulls(known, ["seq"]), size), surroundings, [*CELL, *DAILY])
+        around = materialize(self._labelled(matching(known, seen_around, _CUSTOMER_DAY)))
+        ends = [F.struct(*(F.col(side + name).alias(name) for name in ("id", "events"))) for side in ("", "nearby_")]
+        low, high = F.least(*ends), F.greatest(*ends)
+        matches = radius_join(around, changed, by=DAILY).where(F.col("id") != F.col("nearby_id"))
+        current = matches.select("feed_date", low["id"], high["id"], low["events"], high["events"], "distance_m")
+
+        stored = self._pairs.rows(days, before=batch_id)
+        retracted = union_all(stored.join(named.toDF(end, *DAILY), [end, *DAILY], "left_semi") for end in PAIR_KEY)
+        changes = [
+            current.withColumn("revision", F.lit(2 * batch_id + 1).cast("long")).toDF(*stored.columns),
+            retracted.select(*DAILY, *PAIR_KEY, F.lit(2 * batch_id).alias("revision")),
+        ]
+        self._pairs.append(union_all(changes), batch_id, days)
 
     def result(self) -> DataFrame:
-        return self._table("pairs").read()
+        return without_nulls(self._pairs.read(), ["distance_m"]).drop("revision")
+
+    @cached_property
+    def _customers(self) -> Increments:
+        schema = "id string, feed_date date, seq bigint, east double, north double, events array<int>"
+        return self._increments("customers", schema, self._per_day)
+
+    @cached_property
+    def _pairs(self) -> Increments:
+        """A row without a distance retracts its pair."""
+        schema = (
+            "feed_date date, customer_id string, nearby_customer_id string, customer_events array<int>, "
+            "nearby_events array<int>, distance_m double, revision bigint"
+        )
+        return self._increments("pairs", schema, partial(keep_latest, keys=[*PAIR_KEY, *DAILY], order=["revision"]))
+
+    @staticmethod
+    def _per_day(rows: DataFrame) -> DataFrame:
+        first = (F.min_by(name, "seq").alias(name) for name in ("seq", *POSITION))
+        return rows.groupBy(*_CUSTOMER_DAY).agg(*first, _all_events())
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return without_nulls(self._per_day(rows), ["seq", "events"]).drop("seq")
 
 
 def _all_events() -> Column:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nearcell.parallel import together
 from nearcell.sources.feeds import Feed
+from nearcell.sources.files import Folder
 from nearcell.sources.lake import Lake
 from nearcell.streaming.job import start_query
 
@@ -20,28 +21,38 @@ def start_ingest(
 ) -> StreamingQuery:
     """Copy the rows of a landing folder or file pattern unchanged into the feed's raw folder, by `feed_date`.
 
-    The checkpoint remembers the files that were taken, and the file sink's log hides those of an unfinished batch, so
-    a restart loses and repeats nothing. Stored files are never rewritten, and a late row simply joins its own date.
+    The checkpoint remembers the files that were taken, and a batch is appended exactly once, so a restart loses and
+    repeats nothing. Stored files are never rewritten, and a late row simply joins its own date.
     """
+    raw, checkpoint = lake.raw_table(feed), Folder(lake.spark, lake.operations_path("ingest", feed))
+    # A new checkpoint numbers its batches from 0 again, so they are told apart by a name that lies in it.
+    if not checkpoint.exists("name"):
+        checkpoint.create("name", uuid.uuid4().hex)
+    name = checkpoint.read_text("name")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        raw.append(batch, name, batch_id)
+
     rows = feed.stream(lake.spark, landing, files_per_batch)
-    writer = rows.writeStream.format("parquet").partitionBy("feed_date").option("path", lake.raw_path(feed))
-    return start_query(writer, lake.operations_path("ingest", feed), every)
+    return start_query(rows.writeStream.foreachBatch(append), checkpoint.path, every)
 
 
 def ingest(lake: Lake, landings: Mapping[Feed, str], every: str | None = None) -> None:
-    """Check the schemas of all landings, then ingest what is new in each: once, or at the interval `every`."""
-    together(lake.spark, *(partial(_check_newest_file, lake.spark, *landing) for landing in landings.items()))
-    running = [start_ingest(lake, feed, landing, every) for feed, landing in landings.items()]
+    """Ingest what is new in each landing: once, or at the interval `every`.
+
+    A file whose schema has drifted raises `SchemaError`, and nothing of its batch is stored. Once it has been replaced
+    or withdrawn, the next run carries on. A feed's first landing is checked as a whole before any stream starts.
+    """
+    spark = lake.spark
+    new = [feed for feed in landings if not Folder(spark, lake.operations_path("ingest", feed)).exists()]
+    together(spark, *(partial(feed.check_files, spark, [landings[feed]], feed.required) for feed in new))
+    running = {feed: start_ingest(lake, feed, landing, every) for feed, landing in landings.items()}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=5)]
+            for feed, query in list(running.items()):
+                with feed.explaining_faults(spark, feed.required):
+                    if query.awaitTermination(timeout=5):
+                        del running[feed]
     finally:
-        for query in running:
+        for query in running.values():
             query.stop()
-
-
-def _check_newest_file(spark: SparkSession, feed: Feed, landing: str) -> None:
-    """A schema that has drifted shows in the latest delivery."""
-    files = spark.read.format("binaryFile").load(landing).select("path", "modificationTime")
-    if newest := files.orderBy(F.desc("modificationTime")).first():
-        feed.require(spark.read.parquet(newest.path).schema)

@@ -1,21 +1,20 @@
 """What the streaming jobs have in common.
 
 Rows count however late they come, so no watermark could ever release state. Jobs whose state grows with the data
-therefore keep it in versioned tables instead of Spark's state store, and merge each batch into only the keys that it
-touches. The merges are minima, maxima and set unions: replaying a batch after a crash, or receiving files in another
-order, leads to the same table.
+therefore keep it in tables instead of Spark's state store: a batch is reduced and appended, and a read combines the
+increments. They combine by minima, maxima and set unions, so files may come in any order and batching.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearcell.sources.feeds import Feed
-from nearcell.sources.layout import as_computed, balanced
-from nearcell.sources.versioned import VersionedTable
+from nearcell.streaming.increments import Increments
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -31,21 +30,16 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[Feed, ...]
-    output_mode = "append"
-
-    # A reader may lag this many batches behind before the files that it reads are cleaned up.
-    keep_versions = 10
 
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None):
         self.spark = spark
         self.landing = landing
         self.folder = folder
         self.files_per_batch = files_per_batch
-        self._tables: dict[str, VersionedTable] = {}
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job in the background. See `start_query` for `every`."""
-        writer = self.rows().writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
+        writer = self.rows().writeStream.foreachBatch(self.absorb)
         return start_query(writer, f"{self.folder}/checkpoint", every)
 
     def catch_up(self) -> None:
@@ -71,9 +65,7 @@ class StreamJob(ABC):
     def _stream(self, feed: Feed) -> DataFrame:
         return feed.stream(self.spark, self.landing_path(feed), self.files_per_batch)
 
-    def _table(self, name: str, key: str = "feed_date") -> VersionedTable:
-        if name not in self._tables:
-            # A batch can fill the folders of many dates, but only one of any other key.
-            path, layout = f"{self.folder}/{name}", balanced if key == "feed_date" else as_computed
-            self._tables[name] = VersionedTable(self.spark, path, key, [key], layout, self.keep_versions)
-        return self._tables[name]
+    def _increments(
+        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Increments:
+        return Increments(self.spark, f"{self.folder}/{name}", schema, combine)

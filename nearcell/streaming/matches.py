@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +12,23 @@ from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import clean_sites, valid_labels, valid_locations, without_nulls
 from nearcell.operators.frames import feed_dates, union_all
 from nearcell.operators.pairs import sites_nearby
-from nearcell.operators.skew import block_join, crowded_keys, prefilter
+from nearcell.operators.skew import block_join, crowded_keys, matching
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.sources.workspace import materialize
+from nearcell.streaming.increments import Increments
 from nearcell.streaming.job import StreamJob
 
+_MATCH = (
+    "geo_seq bigint, label_seq bigint, id string, feed_date date, event int, comuna string, east double, north double"
+)
+
 
 class LabelledLocations(StreamJob):
     """Gives each event every valid location of its customer on that day, whichever of the two lands first.
 
-    Each row is remembered with the batch that first brought it. A match belongs to the batch of its later half and is
-    appended under that batch, so it is stored once even if a row is sent again or the batch is replayed.
+    Each row is remembered under the batch that first brought it. New locations meet all labels of their customers, and
+    earlier locations the new labels, so a match is appended once even if a row is sent again or a batch is replayed.
+    The matches are a plain Parquet table by date.
     """
 
     feeds = (GEO, LABELS)
@@ -30,54 +39,70 @@ class LabelledLocations(StreamJob):
         return union_all([locations, labels]).drop("file_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def first_arrivals(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-
-        days, seen, this_batch = feed_dates(batch), self._table("seen"), F.lit(batch_id).cast("long")
-        seen.merge(batch.withColumn("batch", this_batch), days, first_arrivals)
-
-        known = seen.read(days).withColumn("id_hash", F.xxhash64("id"))
-        keys = ["id_hash", "feed_date"]
-        labels = without_nulls(known, ["label_seq"]).select(
-            *keys, "label_seq", "event", F.col("id").alias("label_id"), F.col("batch").alias("label_batch")
-        )
-        locations = prefilter(without_nulls(known, ["geo_seq"]).drop("label_seq", "event"), labels, keys)
+        days = feed_dates(batch)
+        earlier = matching(self._seen.rows(days, before=batch_id), batch, ["id", "feed_date"])
+        both = union_all([batch, earlier.withColumn("seen", F.lit(True))]).groupBy(*batch.columns)
+        known = materialize(both.agg((F.count("seen") == 0).alias("is_new")))
+        new, old = known.where("is_new"), known.where(~F.col("is_new"))
+        self._seen.append(new.drop("is_new"), batch_id, days)
+        self._matches.append(self._match(new, known).union(self._match(old, new)), batch_id, days)
+
+    def result(self) -> DataFrame:
+        return self._matches.read()
+
+    @staticmethod
+    def _match(with_locations: DataFrame, with_labels: DataFrame) -> DataFrame:
+        keys = ["id", "feed_date"]
+        locations = without_nulls(with_locations, ["geo_seq"]).select(*keys, "geo_seq", "comuna", *POSITION)
+        labels = without_nulls(with_labels, ["label_seq"]).select(*keys, "label_seq", "event")
         crowded = crowded_keys(locations, labels, keys)
         matches = block_join(locations, labels, keys, crowded, F.xxhash64("geo_seq"), F.xxhash64("label_seq"))
-        new = matches.where((F.col("id") == F.col("label_id")) & (F.greatest("batch", "label_batch") == this_batch))
-        columns = "geo_seq", "label_seq", "id", "feed_date", "event", "comuna", *POSITION, this_batch.alias("batch")
-        self._table("matches", "batch").replace(new.select(*columns), [batch_id])
+        return matches.select("geo_seq", "label_seq", *keys, "event", "comuna", *POSITION)
 
-    def result(self) -> DataFrame:
-        return self._table("matches", "batch").read().drop("batch")
+    @cached_property
+    def _seen(self) -> Increments:
+        return self._increments("seen", _MATCH, lambda rows: rows)
+
+    @cached_property
+    def _matches(self) -> Increments:
+        return self._increments("matches", _MATCH)
 
 
 class PoiVisits(StreamJob):
     """Counts, per site and day, the distinct customers with any valid location within the radius.
 
-    An exact count must remember who came, so the stored table has one row per site, day and visitor.
+    An exact count must remember who came, so the stored table has one row per site, day and visitor. The sites are
+    read once, when the job is made.
     """
 
     feeds = (GEO,)
 
     def __init__(
-        self, spark: SparkSession, landing: str, folder: str, poi: DataFrame, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        read_poi: Callable[[], DataFrame],
+        files_per_batch: int | None = None,
     ):
         super().__init__(spark, landing, folder, files_per_batch)
-        self._sites = materialize(clean_sites(poi).drop("comuna", "poi_name"))
+        self._sites = materialize(clean_sites(read_poi()).drop("comuna", "poi_name"))
+        schema = "feed_date date, customer_id string, poi_id string, event_type int, distance_m double"
+        self._visitors = self._increments("visitors", schema, self._closest)
 
     def rows(self) -> DataFrame:
         return valid_locations(self._stream(GEO)).select("feed_date", "id", *POSITION)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def closest(visits: DataFrame) -> DataFrame:
-            visitors = visits.groupBy("customer_id", "poi_id", "feed_date", "event_type")
-            return visitors.agg(F.min("distance_m").alias("distance_m"))
-
         # The join can spread a crowd of different rows over the tasks, but not a flood of copies of one.
         locations = materialize(batch.distinct())
-        self._table("visitors").merge(sites_nearby(locations, self._sites), feed_dates(locations), closest)
+        self._visitors.append(sites_nearby(locations, self._sites).drop("listed_on"), batch_id, feed_dates(locations))
 
     def result(self) -> DataFrame:
-        sites = self._table("visitors").read().groupBy("poi_id", "feed_date", "event_type")
+        sites = self._visitors.read().groupBy("poi_id", "feed_date", "event_type")
         return sites.agg(F.count("*").alias("visitors"), F.min("distance_m").alias("min_distance_m"))
+
+    @staticmethod
+    def _closest(visits: DataFrame) -> DataFrame:
+        visitors = visits.groupBy("customer_id", "poi_id", "feed_date", "event_type")
+        return visitors.agg(F.min("distance_m").alias("distance_m"))

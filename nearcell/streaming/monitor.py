@@ -2,51 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import at_hour, landed_late
 from nearcell.operators.cleaning import in_area
-from nearcell.operators.profiling import null_count
+from nearcell.operators.frames import feed_dates
 from nearcell.operators.quality import landing_times
 from nearcell.rules import MAX_NULL_RATE
 from nearcell.sources.feeds import GEO
 from nearcell.streaming.job import StreamJob
 
+_COUNTS = ("row_count", "null_ids", "null_comunas", "bad_coordinates")
+
 
 class QualityMonitor(StreamJob):
     """Counts null keys, bad coordinates and late rows per hour of landing, and flags the hours over the null limit.
 
-    Rows of files that the notices do not list are left out. The state is one row per hour whatever the volume, so it
-    lives in Spark's state store, and every batch saves the whole report.
+    The stream keeps the counts of each file. The notices are read anew for every report, so a file counts as soon as
+    it is announced, before or after its rows came. Until then it is left out.
     """
 
     feeds = (GEO,)
-    output_mode = "complete"
 
     def __init__(
-        self, spark: SparkSession, landing: str, folder: str, notices: DataFrame, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        read_notices: Callable[[], DataFrame],
+        files_per_batch: int | None = None,
     ):
         super().__init__(spark, landing, folder, files_per_batch)
-        self._landings = landing_times(notices)
+        self._read_notices = read_notices
+        schema = ", ".join(["file_id bigint, feed_date date", *(f"{name} bigint" for name in _COUNTS)])
+        self._files = self._increments("files", schema, lambda rows: rows.groupBy("file_id", "feed_date").agg(*_sums()))
 
     def rows(self) -> DataFrame:
+        counted = F.lit(True), F.isnull("id"), F.isnull("comuna"), ~in_area()
+        ones = (flag.cast("long").alias(name) for name, flag in zip(_COUNTS, counted, strict=True))
+        return self._stream(GEO).select("file_id", "feed_date", *ones)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self._files.append(batch, batch_id, feed_dates(batch))
+
+    def result(self) -> DataFrame:
         hours = (
-            self._stream(GEO)
-            .join(self._landings, "file_id")
+            self._files.rows()
+            .join(landing_times(self._read_notices()), "file_id")
             .groupBy(at_hour("landed_at", F.hour("landed_at")).alias("hour_start"))
-            .agg(
-                F.count("*").alias("row_count"),
-                null_count("id").alias("null_ids"),
-                null_count("comuna").alias("null_comunas"),
-                F.count_if(~in_area()).alias("bad_coordinates"),
-                F.count_if(landed_late()).alias("late_rows"),
-            )
+            .agg(*_sums(), F.sum(F.when(landed_late(), F.col("row_count")).otherwise(0)).alias("late_rows"))
         )
         return hours.withColumn("breach", F.greatest("null_ids", "null_comunas") / F.col("row_count") > MAX_NULL_RATE)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._table("hours", "feed").replace(batch.withColumn("feed", F.lit(GEO.name)), [GEO.name])
 
-    def result(self) -> DataFrame:
-        return self._table("hours", "feed").read().drop("feed")
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]

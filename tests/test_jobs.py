@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 from nearcell.cli import QUALITY_BREACH, main
 from nearcell.operators.frames import feed_dates, literal_table
 from nearcell.operators.pairs import PAIR_KEY
-from nearcell.plans import analysis, analytics, lake_run, staging
+from nearcell.plans import analysis, analytics, audit, curated, lake_run, staging
 from nearcell.plans.proximity_etl import ProximityOutput
 from nearcell.sources.feeds import AUDIENCE_GRANTS, DAILY_FEEDS, GEO, LABELS, POI, SchemaError
 from nearcell.sources.lake import Lake
@@ -29,7 +31,7 @@ from tests.builders import (
     parquet_files,
     point_table,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 
 DAYS = [SUNDAY, MONDAY, TUESDAY]
 
@@ -94,11 +96,29 @@ class TestProximityJob:
         assert "id_overlap" in capsys.readouterr().out
         run("proximity", *folders)
         run("analyze", *folders, "--reports", tmp_path / "reports")
-        assert len(list((tmp_path / "reports").iterdir())) == 6
-        assert_rows(spark.read.parquet(str(tmp_path / "reports/event_ratio")), [("c1", 1, 1, 1.0)])
-        assert_rows(spark.read.parquet(str(tmp_path / "reports/top_communes")), [("c1", 3, 1, 100.0)])
+        assert len(list((tmp_path / "reports/run-000001").iterdir())) == 6
+        assert_rows(spark.read.parquet(str(tmp_path / "reports/run-000001/event_ratio")), [("c1", 1, 1, 1.0)])
+        assert_rows(spark.read.parquet(str(tmp_path / "reports/run-000001/top_communes")), [("c1", 3, 1, 100.0)])
         assert spark.sql("SELECT * FROM bi_data JOIN labels_data ON customer_id = ID").count() == 4
 
+    def test_one_run_can_be_analyzed_again_and_audited(self, spark, run, landing, tmp_path):
+        folders, reports = ("--input", landing, "--output", tmp_path / "out"), tmp_path / "reports"
+        for day in (SUNDAY, MONDAY):
+            run("proximity", *folders, "--run-date", day)
+        run("analyze", *folders, "--reports", reports)
+        run("analyze", *folders, "--reports", reports, "--run-date", MONDAY)
+        assert [spark.read.parquet(f"{reports}/run-00000{n}/dq_duplicate_grain").count() for n in (1, 2)] == [1, 0]
+
+        output = ProximityOutput(spark, str(tmp_path / "out"))
+        strangers = literal_table(spark, [("z", "c1", 1, 1, 1.0, 1.0, MONDAY, MONDAY)] * 2, output.bi.schema)
+        output.bi.replace(strangers, [MONDAY])
+        assert_rows(audit.audit_runs(output), [(SUNDAY, 1, 1, 0, 0, 0, True), (MONDAY, 1, 2, 1, 1, 1, False)])
+        Path(output.bi.path_of(SUNDAY), "broken.parquet").write_text("made up, and not Parquet")
+        assert run("audit", *folders[2:], "--run-date", MONDAY, "--save", tmp_path / "keys") == QUALITY_BREACH
+        offending = [(MONDAY, "a", 2, 0, ["missing"]), (MONDAY, "z", 1, 2, ["duplicated", "orphan"])]
+        assert_rows(spark.read.parquet(str(tmp_path / "keys")), offending)
+        assert output.bi.as_of([TUESDAY]).count() == 2
+
     def test_a_read_error_fails_the_run_before_any_write(self, run, tmp_path):
         land(tmp_path / "in/geo", GEO.columns, [location(1, "a", 0, 0)])
         with pytest.raises(AnalysisException, match="labels"):
@@ -127,7 +147,7 @@ class TestLakeRun:
         run("lake", "--lake", lake.root, "--ingest-from", tmp_path / "landing", "--dates", TUESDAY)
         assert_rows(lake_run.inventory(lake), expected)
         assert parquet_files(tmp_path / "lake/staging") == staged
-        assert list(tmp_path.glob("lake/curated/proximity_summary/data/*/comuna=c1/event_type=2/*.parquet"))
+        assert list(tmp_path.glob("lake/curated/proximity_summary/week=2025-W01/commune=c1/event_type=2/*.parquet"))
         assert spark.sql("SELECT * FROM proximity_summary WHERE week = '2024-W52'").count() == 1
         metrics = spark.sql("SELECT week, customers, pair_count FROM commune_metrics")
         assert_rows(metrics, [("2024-W52", 3, 1), ("2025-W01", 3, 2)])
@@ -157,6 +177,8 @@ class TestLakeRun:
 
         run("restore", "--lake", lake.root, "--table", "daily_pairs", "--version", before_backfill)
         assert stored_pairs(lake.daily_pairs) == [(day, "a", "b") for day in DAYS]
+        assert stored_pairs(lake.weekly_pairs) == [(SUNDAY, "a", "b"), (TUESDAY, "a", "b")]
+        assert_rows(lake.commune_metrics.read().select("avg_distance_m"), [(30.0,), (30.0,)])
 
     def test_the_gate_holds_back_a_bad_day_until_it_is_repaired(self, run, lake, landing):
         take_in(lake, landing, location(2, "a", 0, 0, TUESDAY, comuna=None), location(3, "d", 5000, 0, TUESDAY))
@@ -171,6 +193,70 @@ class TestLakeRun:
         assert lake.alerts.read().count() == 0
         assert feed_dates(lake.proximity_summary.read()) == DAYS
 
+    def test_a_day_that_fails_later_is_withdrawn_and_leaves_no_trace(self, spark, lake, landing):
+        lake_run.run_gated(lake, [MONDAY])
+        take_in(lake, landing, location(1, "a", 0, 0, comuna=None), location(2, "d", 5000, 0, comuna="rejected"))
+        verdicts = lake_run.run_gated(lake, [MONDAY, TUESDAY, WEDNESDAY])
+        assert_rows(verdicts.select("feed_date", "published"), [(MONDAY, False), (TUESDAY, True), (WEDNESDAY, True)])
+        tables = lake.daily_pairs, lake.weekly_pairs, lake.daily_customers, lake.proximity_summary
+        assert feed_dates(*(table.read() for table in tables)) == [TUESDAY]
+        assert_rows(lake.commune_metrics.read().select("comuna", "customers", "pair_count"), [("c1", 3, 1)])
+        assert spark.read.parquet(lake.proximity_summary.path).count() == 1
+        raised = [("geo", MONDAY, "null_comuna", 0.2, 0.05), ("geo", MONDAY, "duplicate_id", 0.2, 0.01)]
+        raised += [(feed, WEDNESDAY, "missing_feed", None, None) for feed in ("geo", "labels")]
+        assert_rows(lake.feed_alerts.read(), raised)
+
+    def test_analysts_read_curated_by_partition_without_writing(self, spark, run, lake, landing, capsys):
+        odd = "Ñuñoa/" + "x" * 300
+        take_in(lake, landing, location(1, "a", 0, 0, TUESDAY, comuna=odd))
+        lake_run.run(lake)
+        before, analyst = sorted(Path(lake.root).rglob("*")), spark.newSession()
+        analyst.conf.set("spark.sql.maxMetadataStringLength", "10000")
+        for column, value, rows in (("week", "2025-W01", 2), ("commune", "c1", 2)):
+            found = curated.answer(analyst, lake.root, f"SELECT * FROM proximity_summary WHERE {column} = '{value}'")
+            assert re.search(rf"PartitionFilters: \[[^]]*{column}#\d+ = {value}", final_plan(found))
+            assert found.count() == rows
+        run("sql", f"SELECT feed_date FROM proximity_summary WHERE commune = '{odd}'", "--lake", lake.root)
+        assert str(TUESDAY) in capsys.readouterr().out
+        assert sorted(Path(lake.root).rglob("*")) == before
+
+    def test_plain_files_put_straight_into_raw_are_checked_and_picked_up(self, run, lake):
+        assert lake_run.catch_up(lake) == DAYS
+        sunday = {path: time for path, time in parquet_files(lake.root).items() if re.search("12-29|W52", path)}
+        columns = {"ID": "string", "comuna": "string", "latitud": "double", "longitud": "double"}
+        rows = [("d", "c1", EAST + 990, NORTH), ("d", None, EAST + 910, NORTH), ("a", "c1", EAST - 500, NORTH)]
+        land(f"{lake.raw_path(GEO)}/date={MONDAY}", columns, rows)
+        land(f"{lake.raw_path(LABELS)}/feed_date={MONDAY}", {"ID": "string", "event": "bigint"}, [("d", 1)])
+        run("catch-up", "--lake", lake.root)
+        assert stored_pairs(lake.daily_pairs) == sorted([*((day, "a", "b") for day in DAYS), (MONDAY, "c", "d")])
+        assert sunday.items() < parquet_files(lake.root).items()
+        assert lake_run.catch_up(lake) == []
+
+        Path(lake.raw_path(GEO), f"feed_date={SUNDAY}", "broken.parquet").write_text("made up, and not Parquet")
+        assert lake.raw(GEO, [MONDAY]).count() == 6
+        land(f"{lake.raw_path(LABELS)}/date={TUESDAY}", {"ID": "string", "kind": "int"}, [("d", 1)])
+        with pytest.raises(SchemaError, match="event"):
+            lake_run.backfill(lake, MONDAY, TUESDAY)
+
+    def test_retention_reports_what_is_still_stored(self, spark, lake):
+        staging.stage(lake)
+        report = staging.apply_retention(Lake(spark, lake.root), date(2025, 1, 29)).where("feed = 'geo'").collect()
+        assert sum(row.expired for row in report) == 2
+        assert sum(row.rows_after for row in report) == spark.read.parquet(lake.staging(GEO).path).count()
+        assert lake.staging(GEO).days() == [TUESDAY]
+
+    def test_any_source_can_be_onboarded_and_may_grow_a_column(self, spark, run, lake, landing):
+        others, columns = parquet_files(lake.root), {"Mast": "string", "n": "int", "date": "date", "load.pct": "double"}
+        job = "onboard", "masts", "--lake", lake.root, "--landing", landing, "--key", "Mast", "--order", "n"
+        land(landing / "masts", columns, [("m", 2, MONDAY, 0.2), ("m", 1, MONDAY, None), (None, 3, MONDAY, 0.3)])
+        run(*job, "--day", "date")
+        monday = parquet_files(f"{lake.root}/staging/masts")
+        land(landing / "masts", {**columns, "note": "string"}, [("m", 4, TUESDAY, 0.4, "new")])
+        run(*job, "--day", "date")
+        staged = spark.sql("SELECT Mast, n, date, `load.pct`, note FROM staged_masts")
+        assert_rows(staged, [("m", 1, MONDAY, None, None), ("m", 4, TUESDAY, 0.4, "new")])
+        assert (others | monday).items() < parquet_files(lake.root).items()
+
     def test_retention_spares_kept_days_and_the_metrics_of_expired_ones(self, run, lake, capsys):
         lake_run.run(lake, DAYS)
         kept, metrics = parquet_files(lake.staging(GEO).path_of(TUESDAY)), lake.commune_metrics.read().collect()

@@ -11,7 +11,7 @@ from nearcell.functions.events import has_event
 from nearcell.operators.hops import hops_to_sources
 from nearcell.operators.nearest import nearest_carriers
 from nearcell.operators.neighbourhood import event_groups, exposure, with_neighbours
-from nearcell.operators.skew import broadcast_if_small, prefilter
+from nearcell.operators.skew import broadcast_if_small
 from nearcell.queries import cleaning, lake, profiling, proximity, reports, trends
 from tests.comparing import final_plan
 
@@ -45,8 +45,10 @@ def test_cleaning_pushes_its_filters_and_prunes_its_columns(spark, tiny_dir):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_the_label_join_reuses_the_shuffles_of_cleaning(spark, tiny_dir):
-    assert final_plan(cleaning.join_labels_left(spark, tiny_dir)).count("Exchange hashpartitioning") == 2
+@pytest.mark.parametrize("query", [cleaning.join_labels, cleaning.join_labels_left])
+def test_the_label_join_reuses_the_shuffles_of_cleaning(spark, tiny_dir, query):
+    plan = final_plan(query(spark, tiny_dir))
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 2
 
 
 def test_a_profile_scans_its_table_once(spark, tiny_dir):
@@ -70,14 +72,6 @@ def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark, limit, join):
     assert joined.count() == 20
 
 
-def test_the_prefilter_gets_coarser_and_then_steps_aside_to_keep_its_byte_limit(spark):
-    table, wanted = spark.range(20_000), spark.range(1000)
-    assert prefilter(table, wanted, ["id"]).count() == 1000
-    coarse = prefilter(table, wanted, ["id"], limit=6400)
-    assert coarse.where("id < 1000").count() == 1000 < coarse.count() < 4000
-    assert prefilter(table, wanted, ["id"], limit=640) is table
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "operator",

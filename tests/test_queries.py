@@ -8,6 +8,7 @@ import pytest
 
 from nearcell.cli import ready_made_queries
 from nearcell.queries import (
+    campaigns,
     cleaning,
     clusters,
     estimates,
@@ -47,6 +48,7 @@ STATEMENTS = {
     trends.event_colocation: trends.EVENT_COLOCATION_SQL,
     trends.campaign_audience: trends.CAMPAIGN_TARGETS_SQL,
     trends.capacity_hotspots: trends.CAPACITY_HOTSPOTS_SQL,
+    campaigns.campaign_site_selection: campaigns.CHOSEN_SITES_SQL,
     profiling.scan_parquet: profiling.RAW_LOCATIONS_SQL,
     profiling.scan_glob: profiling.RAW_LABELS_SQL,
     profiling.coordinate_summary: profiling.COORDINATE_SUMMARY_SQL,
@@ -105,6 +107,9 @@ STATEMENTS = {
     lake.curated_proximity_summary: lake.PROXIMITY_SUMMARY_SQL,
     lake.curated_commune_metrics: lake.COMMUNE_METRICS_SQL,
     lake.layered_lake_job: lake.LAKE_INVENTORY_SQL,
+    lake.curated_sql_job: lake.WEEKLY_RATES_SQL,
+    lake.feed_alert_job: lake.FEED_ALERTS_SQL,
+    lake.source_onboarding_job: lake.STAGED_SOURCES_SQL,
     lake.gated_publish_job: lake.GATE_VERDICTS_SQL,
     lake.backfill_date_range: lake.BACKFILLED_PAIRS_SQL,
     lake.poi_source_job: lake.SITE_CUSTOMERS_SQL,

@@ -16,6 +16,15 @@ def test_a_mean_of_exactly_half_a_centimetre_always_goes_up(spark):
     assert dict(report.select("comuna", "avg_lon").collect()) == {str(low): (low + 1) / 100 for low in centimetres}
 
 
+def test_extremes_are_rounded_once(spark):
+    geo = [("a", "near", 300_000.00499996, 1.0), ("a", "far", 800_000.0, 1.0)]
+    report = deviating_communes(
+        literal_table(spark, geo, "id string, comuna string, latitud double, longitud double"),
+        literal_table(spark, [("a", 1)], "id string, event int"),
+    )
+    assert dict(report.select("comuna", "max_lat").collect()) == {"near": 300_000.0, "far": 800_000.0}
+
+
 def test_ties_share_a_rank_and_the_cut_prefers_null_then_the_smaller_commune(spark):
     geo = literal_table(spark, [("a", name) for name in ("b", "B", None, "top", "top")], "id string, comuna string")
     report = busiest_communes(geo, literal_table(spark, [("a", 2)], "id string, event int"), top=3)

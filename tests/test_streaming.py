@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nearcell.cli import main
 from nearcell.operators.frames import literal_table
 from nearcell.operators.pairs import PAIR_KEY
-from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI
+from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LANDED_FILES, POI, SchemaError
+from nearcell.sources.files import Folder
 from nearcell.sources.lake import Lake
 from nearcell.sources.versioned import VersionedTable
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
+from nearcell.streaming.increments import Increments
 from nearcell.streaming.ingest import ingest
 from nearcell.streaming.matches import LabelledLocations, PoiVisits
 from nearcell.streaming.monitor import QualityMonitor
@@ -36,13 +42,14 @@ SECOND = {
     GEO: [location(10, "a", 0, 0), location(1, "b", 900, 0), location(20, "d", 905, 0), location(21, None, 0, 0)],
     LABELS: [label(10, "a", 1), label(20, "c", 2), label(21, "e", 10)],
 }
+NOTICE = (1, "geo", MONDAY, "f", datetime(2024, 12, 30, 5, 59))
 
 
 def static_tables(spark, kind):
     if kind is PoiVisits:
-        return [literal_table(spark, [(1, "kiosk", "c1", EAST, NORTH, 1, "Kiosk", TUESDAY)], POI.ddl)]
+        return [lambda: literal_table(spark, [(1, "kiosk", "c1", EAST, NORTH, 1, "Kiosk", TUESDAY)], POI.ddl)]
     if kind is QualityMonitor:
-        return [literal_table(spark, [(1, "geo", MONDAY, "f", datetime(2024, 12, 30, 5, 59))] * 2, LANDED_FILES.ddl)]
+        return [lambda: literal_table(spark, [NOTICE] * 2, LANDED_FILES.ddl)]
     return []
 
 
@@ -154,3 +161,98 @@ def test_a_file_with_an_old_time_of_change_is_still_taken(spark, tmp_path):
         os.utime(path, (86_400, 86_400))
     ingest(lake, landings)
     assert lake.raw(GEO).count() == len(FIRST[GEO] + SECOND[GEO])
+
+
+@pytest.mark.parametrize("kind", [LocationStaging, DailyPairs, LabelledLocations, PoiVisits])
+def test_ten_rows_on_a_large_day_write_little(spark, tmp_path, kind):
+    def delivery(numbers, seq, y):
+        locations = [location(seq + n, f"c{n}", 40 * (n % 10_000), 1000 * (n // 10_000) + y) for n in numbers]
+        return {GEO: locations, LABELS: [label(seq + number, f"c{number}", 1) for number in numbers]}
+
+    job = kind(spark, str(tmp_path / "landing"), str(tmp_path / "job"), *static_tables(spark, kind))
+    deliver(tmp_path / "landing", delivery(range(100_000), 100, 0))
+    job.catch_up()
+    before = parquet_files(job.folder)
+    deliver(tmp_path / "landing", delivery(range(5), 0, 35))
+    job.catch_up()
+    written = parquet_files(job.folder).items() - before.items()
+    assert 0 < sum(pq.read_metadata(path).num_rows for path, _ in written) <= 30
+    expected = {LocationStaging: 100_000, DailyPairs: 99_989, LabelledLocations: 100_015, PoiVisits: 1}
+    assert job.result().count() == expected[kind]
+
+
+def test_increments_stay_few_and_spare_a_large_one(spark, tmp_path, monkeypatch):
+    def total(rows):
+        return rows.groupBy("feed_date", "id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr("nearcell.streaming.increments.MAX_INCREMENTS", 3)
+    table = Increments(spark, str(tmp_path), "id bigint, feed_date date, n bigint", total)
+    ones = spark.range(20_000).withColumns({"feed_date": F.lit(MONDAY), "n": F.lit(1)})
+    table.append(ones, 0, [MONDAY])
+    first = parquet_files(tmp_path)
+    for batch_id in (1, 2, 3, 3, 4, 5, 5, 6, 7):
+        table.append(ones.where("id < 2"), batch_id, [MONDAY])
+    assert_rows(table.read().groupBy("n").count(), [(1, 19_998), (8, 2)])
+    assert len(list(tmp_path.glob("*/batches=*"))) <= 5
+    assert first.items() < parquet_files(tmp_path).items()
+
+
+def test_the_monitor_counts_a_file_that_is_announced_after_its_start(spark, tmp_path):
+    notices = land(tmp_path / "notices", LANDED_FILES.columns, [])
+    job = QualityMonitor(spark, str(tmp_path), str(tmp_path / "job"), partial(LANDED_FILES.read, spark, notices))
+    deliver(tmp_path, SECOND)
+    job.catch_up()
+    assert job.result().isEmpty()
+    land(notices, LANDED_FILES.columns, [NOTICE])
+    assert_rows(job.result().select("row_count", "null_ids"), [(4, 1)])
+
+
+RENAMED = {"latitude" if name == "latitud" else name: kind for name, kind in GEO.columns.items()}
+
+
+@pytest.mark.parametrize("place", range(3))
+def test_a_drifted_file_stops_its_batch_wherever_it_lands(spark, tmp_path, place):
+    lake, landings = Lake(spark, str(tmp_path / "lake")), {GEO: str(tmp_path / "geo")}
+    land(landings[GEO], GEO.columns, [(0, None, None, None, None, MONDAY, 1)])
+    ingest(lake, landings)
+    for seq in range(3):
+        land(landings[GEO], RENAMED if seq == place else GEO.columns, [location(seq, "a", 0, 0)])
+    for stopped in (lake, Lake(spark, str(tmp_path / "new"))):
+        with pytest.raises(SchemaError, match="latitud should be double but is missing"):
+            ingest(stopped, landings)
+        assert stopped.raw(GEO).where("id = 'a'").isEmpty()
+
+    drifted = next(path for path in parquet_files(landings[GEO]) if "latitude" in pq.read_schema(path).names)
+    pq.write_table(pq.read_table(drifted).rename_columns(list(GEO.columns)), drifted)
+    ingest(lake, landings)
+    assert lake.raw(GEO).count() == 4
+
+
+@pytest.mark.parametrize("columns", [RENAMED, {**GEO.columns, "latitud": "string"}])
+def test_a_drifted_file_stops_a_running_ingest(spark, tmp_path, columns):
+    lake, landing = Lake(spark, str(tmp_path / "lake")), land(tmp_path / "geo", GEO.columns, FIRST[GEO])
+    ingest(lake, {GEO: landing})
+    (ready,) = parquet_files(land(tmp_path / "ready", columns, [(1, "z", "c1", None, NORTH, MONDAY, 1)]))
+    threading.Timer(1.5, os.link, [ready, f"{landing}/drifted.parquet"]).start()
+    watchdog = threading.Timer(60, lambda: [query.stop() for query in spark.streams.active])
+    watchdog.start()
+    try:
+        with pytest.raises(SchemaError, match="latitud"):
+            ingest(lake, {GEO: landing}, every="1 second")
+    finally:
+        watchdog.cancel()
+    assert lake.raw(GEO).count() == len(FIRST[GEO])
+
+
+def test_a_crash_while_files_are_handed_over_repeats_nothing(spark, tmp_path, monkeypatch):
+    def crash_on_monday(folder, draft, name, publish=Folder.publish):
+        if str(MONDAY) in name:
+            raise ConnectionError("crashed")
+        publish(folder, draft, name)
+
+    lake, landings = Lake(spark, str(tmp_path / "lake")), {GEO: land(tmp_path / "geo", GEO.columns, FIRST[GEO])}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(Folder, "publish", crash_on_monday)
+        ingest(lake, landings)
+    ingest(lake, landings)
+    assert_rows(lake.raw(GEO).select(*GEO.columns), FIRST[GEO])
