@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CARD = "4111 1111 1111 1111"
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, configure, monkeypatch):
     first, passage, own, long = (" ".join(prose(seed, 200)) for seed in range(4))
     texts = {
         0: f"too short {CARD}",
@@ -37,6 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(final[key].text == texts[key] for key in (1, 4, None))
     assert final[2].text.startswith(own) and CARD not in final[2].text and final[2].n_chars == len(f"{own} {CARD}")
 
+    # The whole run must give the same with the shuffle joins that a large corpus takes.
+    monkeypatch.setattr("nearcell.llm.scratch.LOOKUP_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(pieces, corpus_pipeline.packing(spark, docs, str(tmp_path)).collect())
     assert {piece.doc_id for piece in pieces.collect()} == set(final)
