@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -122,8 +122,12 @@ class Feed:
         return spark.read.schema(self.ddl).parquet(path)
 
     def read_checked(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read files of unknown origin with the schema that they have, and `conform` them."""
-        return self.conform(spark.read.parquet(path))
+        """Read unknown files with the schema of one, `conform` them, and hold the rest to its key fields."""
+        stored = spark.read.parquet(path)
+        table = self.conform(stored)
+        found = {name: have for name, _, have in self.compare(stored.schema) if name in self.key_fields}
+        replace(self, columns=found).check_files(spark, [path], self.key_fields)
+        return table
 
     def conform(self, stored: DataFrame) -> DataFrame:
         """Keep the declared columns, under their declared names and number types, and validate the key fields.
@@ -136,13 +140,15 @@ class Feed:
         self.require(table.schema, self.key_fields)
         return table
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None, memory_days: int = 36500
+    ) -> DataFrame:
         """The files that land in a folder or match a pattern, as a stream with the declared schema.
 
-        A file that lacks a required column, or holds one in another type, fails the batch that brings it.
+        A file that lacks a required column, or holds one in another type, fails the batch that brings it. The stream
+        forgets, and also skips, the files whose time of change is `memory_days` behind the newest.
         """
-        # By default Spark skips a file whose time of change is a week behind the newest, as that of a late copy can be.
-        reader = spark.readStream.schema(self.reading_schema(self.required)).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(self.reading_schema(self.required)).option("maxFileAge", f"{memory_days}d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         fault = F.raise_error(F.format_string("a column is missing in %s ", "_metadata.file_path")).cast("boolean")

@@ -1,7 +1,7 @@
 """A feed's raw layer: plain Parquet files in one folder per day, which only ever grow.
 
 The folder is the only record of what a day holds. So a source may put its own files there, and reading a day lists
-nothing but that day.
+nothing but that day. A ledger beside the days tells which landed files were taken in, by the date of their last change.
 """
 
 from __future__ import annotations
@@ -10,17 +10,25 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearcell.operators.frames import union_all
+from nearcell.operators.frames import literal_table, union_all
+from nearcell.sources.dated import read_folders
 from nearcell.sources.feeds import Feed
 from nearcell.sources.files import Folder
 
 # Ingested rows go to `feed_date=YYYY-MM-DD`. Sources that deliver by themselves may also write `date=YYYY-MM-DD`.
 _FOLDER_KEYS = ("feed_date", "date")
 
+# A landed file: where it lies, and when it was last changed, in milliseconds since 1970.
+ORIGIN = ("landed_file", "landed_millis")
+DAY_MILLIS = 86_400_000
+
+_LEDGER = "_ledger"
+_ORIGIN_SCHEMA = "landed_file string, landed_millis bigint"
+
 
 class RawTable:
     """The raw rows of a feed. A row's `feed_date` is its folder's, and delivery columns that a file lacks are null."""
@@ -46,23 +54,42 @@ class RawTable:
         if folders := [folder for named in self._day_folders(days).values() for folder in named]:
             self.feed.check_files(self.spark, folders, self.feed.key_fields)
 
-    def append(self, batch: DataFrame, stream: str, batch_id: int) -> None:
-        """Add a batch of a stream exactly once, however often this is tried.
+    def append(self, batch: DataFrame, name: str) -> None:
+        """Add the rows of a named batch, and note their `ORIGIN` in the ledger, once however often this is tried.
 
-        The files are written out of sight and handed to their days only when all are there. A second try finds the
+        The files are written out of sight and handed to their folders only when all are there. A second try finds the
         mark of a finished write, and hands over what the first left.
         """
-        pending = f"_pending/{stream}-{batch_id}"
+        pending = f"_pending/{name}"
         self._folder.claim(pending)
         if not self._folder.exists(f"{pending}/_WRITTEN"):
-            attempt = f"{pending}/{uuid.uuid4().hex}"
-            dated = batch.withColumn("feed_date", batch[self.feed.day])
+            attempt, seen = f"{pending}/{uuid.uuid4().hex}", Observation()
+            rows = batch.observe(seen, F.collect_set(F.struct(*ORIGIN)).alias("files")).drop(*ORIGIN)
+            dated = rows.withColumn("feed_date", rows[self.feed.day])
             dated.write.partitionBy("feed_date").parquet(f"{self.path}/{attempt}")
+            files = literal_table(self.spark, seen.get["files"], _ORIGIN_SCHEMA)
+            by_day = files.withColumn("landed_day", F.floor(F.col("landed_millis") / DAY_MILLIS))
+            by_day.write.partitionBy("landed_day").parquet(f"{self.path}/{attempt}/{_LEDGER}")
             self._folder.create(f"{pending}/_WRITTEN", attempt)
-        attempt = self._folder.read_text(f"{pending}/_WRITTEN")
-        for draft in self._folder.find(f"{attempt}/feed_date=*/*.parquet"):
-            self._folder.publish(draft, draft.removeprefix(f"{attempt}/"))
-        self._folder.remove_if_claimed(f"_pending/{stream}-{batch_id - 1}")
+        self.finish(name)
+
+    def finish(self, names: str) -> None:
+        """Hand over what is left of the written batches whose names match a file pattern."""
+        for attempt in map(self._folder.read_text, self._folder.find(f"_pending/{names}/_WRITTEN")):
+            for folders in ("feed_date=*", f"{_LEDGER}/*"):
+                for draft in self._folder.find(f"{attempt}/{folders}/*.parquet"):
+                    self._folder.publish(draft, draft.removeprefix(f"{attempt}/"))
+
+    def forget(self, name: str) -> None:
+        """Drop the mark of a batch that this object appended and that cannot be tried again."""
+        self._folder.remove_if_claimed(f"_pending/{name}")
+
+    def ledger(self, since_millis: int | None = None) -> DataFrame:
+        """The `ORIGIN` of the files that were taken, from the day of a time on, or else of the latest day alone."""
+        days = sorted(int(name.rpartition("=")[2]) for name in self._folder.find(f"{_LEDGER}/landed_day=*"))
+        days = days[-1:] if since_millis is None else [day for day in days if day >= since_millis // DAY_MILLIS]
+        folders = [f"{self.path}/{_LEDGER}/landed_day={day}" for day in days]
+        return read_folders(self.spark, f"{self.path}/{_LEDGER}", folders, _ORIGIN_SCHEMA)
 
     def _day_folders(self, days: Sequence[date] | None) -> dict[str, list[str]]:
         def names(key: str) -> list[str]:

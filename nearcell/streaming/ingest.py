@@ -1,20 +1,29 @@
-"""Append newly landed files to the raw layer, exactly once."""
+"""Append newly landed files to the raw layer, exactly once.
+
+The stream remembers only the files of the last week. A file that lands with an older time of change, as a late copy
+can, is found by comparing the landing with the raw table's ledger.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearcell.parallel import together
 from nearcell.sources.feeds import Feed
-from nearcell.sources.files import Folder
+from nearcell.sources.files import Folder, exact_pattern
 from nearcell.sources.lake import Lake
+from nearcell.sources.raw import DAY_MILLIS, ORIGIN, RawTable
 from nearcell.streaming.job import start_query
 
+MEMORY_DAYS = 7
+
 
 def start_ingest(
     lake: Lake, feed: Feed, landing: str, every: str | None = None, files_per_batch: int | None = None
@@ -31,9 +40,12 @@ def start_ingest(
     name = checkpoint.read_text("name")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        raw.append(batch, name, batch_id)
+        raw.append(batch, f"{name}-{batch_id}")
+        raw.forget(f"{name}-{batch_id - 1}")
+        if every:
+            _take_old_files(raw, landing)
 
-    rows = feed.stream(lake.spark, landing, files_per_batch)
+    rows = _with_origin(feed.stream(lake.spark, landing, files_per_batch, MEMORY_DAYS))
     return start_query(rows.writeStream.foreachBatch(append), checkpoint.path, every)
 
 
@@ -56,3 +68,27 @@ def ingest(lake: Lake, landings: Mapping[Feed, str], every: str | None = None) -
     finally:
         for query in running.values():
             query.stop()
+    known = [feed for feed in landings if feed not in new and not every]
+    together(spark, *(partial(_take_old_files, lake.raw_table(feed), landings[feed]) for feed in known))
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    origin = F.col("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
+    return rows.withColumns(dict(zip(ORIGIN, origin, strict=True)))
+
+
+def _take_old_files(raw: RawTable, landing: str) -> None:
+    """Append the files that are too old for the stream and not in the ledger. The stream has no batch under way."""
+    spark, feed = raw.spark, raw.feed
+    raw.finish("old-*")
+    newest = raw.ledger().agg(F.max("landed_millis")).first()[0] or 0
+    landed = _with_origin(spark.read.format("binaryFile").load(landing)).select(*ORIGIN)
+    old = landed.where(F.col("landed_millis") < newest - MEMORY_DAYS * DAY_MILLIS)
+    if (oldest := old.agg(F.min("landed_millis")).first()[0]) is None:
+        return
+    missed = old.join(raw.ledger(oldest), "landed_file", "left_anti").collect()
+    if paths := [exact_pattern(unquote(file.landed_file)) for file in missed]:
+        feed.check_files(spark, paths, feed.required)
+        rows = _with_origin(feed.as_declared(spark.read.schema(feed.reading_schema()).parquet(*paths)))
+        if not rows.isEmpty():
+            raw.append(rows, f"old-{uuid.uuid4().hex}")

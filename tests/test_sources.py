@@ -42,6 +42,13 @@ class TestFeeds:
         with pytest.raises(SchemaError, match="id should be string but is missing; event should be int but is string"):
             LABELS.read_checked(spark, path)
 
+    @pytest.mark.parametrize("drifted", [{"id": "string", "kind": "int"}, {"id": "string", "event": "double"}])
+    def test_every_file_of_an_export_is_checked(self, spark, tmp_path, drifted):
+        land(tmp_path / "a", {"id": "string", "event": "int"}, [("a", None)])
+        land(tmp_path / "b", drifted, [("a", 2)])
+        with pytest.raises(SchemaError, match="event should be int"):
+            LABELS.read_checked(spark, f"{tmp_path}/*")
+
     def test_patterns_match_many_files_and_exact_patterns_one(self, spark, tmp_path):
         for seq, name in enumerate(["day[1]", "day1"]):
             land(tmp_path / name, LABELS.columns, [label(seq, name, 1)])

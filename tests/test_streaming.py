@@ -159,7 +159,9 @@ def test_a_file_with_an_old_time_of_change_is_still_taken(spark, tmp_path):
     deliver(tmp_path, SECOND)
     for path in parquet_files(tmp_path / "geo").keys() - known.keys():
         os.utime(path, (86_400, 86_400))
-    ingest(lake, landings)
+    for _ in range(2):
+        ingest(lake, landings)
+    assert lake.raw_table(GEO).ledger(since_millis=0).count() == 2
     assert lake.raw(GEO).count() == len(FIRST[GEO] + SECOND[GEO])
 
 
