@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.llm.columns import let, or_empty, running_sums, total
+from nearcell.llm.scratch import Scratch, as_lookup, store
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# An example is one row, so a conversation of more turns than this is cut into several.
+MAX_TURNS = 1024
+
 # A content part. Its `type` tells which of the other fields count.
 PART_FIELDS = {
     "type": "string",
@@ -76,25 +80,21 @@ def content_part(kind: str, **fields: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame,
-    visitor: PartVisitor = PartVisitor(),
-    trained_role: str = "assistant",
-    turns_per_section: int | None = None,
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `parts` into one training example per conversation.
 
-    An example has `conv_id`, `section`, the `formatted` text, `loss_spans` around the content of each turn of the
-    trained role, its `attachments` in order (`start`, `type`, `uri`, `tokens`), and their sum `attachment_tokens`.
-    Offsets count UTF-8 bytes from 0, and ends are exclusive. An example is one row, so where conversations can be
-    endless, `turns_per_section` cuts them by turn number into sections that are formatted apart; else `section` is 0.
+    An example has `conv_id`, the `formatted` text, `loss_spans` around the content of each turn of the trained role,
+    its `attachments` in order (`start`, `type`, `uri`, `tokens`), and their sum `attachment_tokens`. Offsets count
+    UTF-8 bytes from 0, and ends are exclusive. A conversation of more than `max_turns` gives several examples, which
+    `section` numbers from 0. It is null for one that is whole.
 
     Turns go by number, null last, and ties by role and content. Each of several equal rows is a turn. A null role,
     text or list of parts is empty. Rows with a null `conv_id` are one conversation. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    section = F.floor(F.col("turn") / turns_per_section) if turns_per_section else F.lit(0).cast("long")
     parts = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part))
-    rendered = turns.select("conv_id", section.alias("section"), let(parts, _render_turn).alias("turn"))
+    rendered = _with_sections(turns.select("conv_id", let(parts, _render_turn).alias("turn")), max_turns)
     examples = rendered.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     texts = F.transform("turns", lambda turn: F.concat(turn["header"], turn["content"], F.lit(TURN_END)))
@@ -148,6 +148,21 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     return let(formatted.cast("binary"), lambda encoded: F.transform(spans, lambda span: read(encoded, span)))
 
 
+def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add `section`. The turns of overlong conversations are numbered by a sort that spreads each over many tasks."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    overlong, same = store(sizes.where(F.col("count") > max_turns)), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    if overlong.isEmpty():
+        return turns.withColumn("section", F.lit(None).cast("long"))
+    overlong = as_lookup(overlong)
+    with Scratch(turns.sparkSession) as scratch:
+        numbered, _ = scratch.numbered(turns.join(overlong, same, "left_semi"), "number", "conv_id", "turn")
+        firsts = scratch.store(numbered.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("number").alias("first")))
+        cut = numbered.join(as_lookup(firsts), same)
+        cut = store(cut.selectExpr("conv_id", "turn", f"(number - first) div {max_turns} AS section"))
+    return turns.join(overlong, same, "left_anti").unionByName(cut, allowMissingColumns=True)
+
+
 def _render_turn(parts: Column) -> Column:
     """A turn from its rendered parts. The fields come in the order in which turns sort."""
 

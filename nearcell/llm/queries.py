@@ -99,21 +99,33 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format turns that have a plain `text`, and digest the turns and the trained text as read back from the output."""
+    """Format turns that have a plain `text`, and digest the turns and the trained text as read back from the output.
+
+    A digest cannot be taken in parts, so the sections of a conversation that was cut are put together again for it.
+    """
     parts = F.array(chat.content_part("text", text=F.col("text")))
     read_back = chat.format_conversations(turns.withColumn("parts", parts)).select(
         "conv_id",
+        "section",
         chat.read_turns("formatted").alias("turns"),
-        F.array_join(chat.read_spans(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
+        chat.read_spans(F.col("formatted"), F.col("loss_spans")).alias("trained"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+    sections = F.sort_array(F.collect_list(F.struct("section", "turns", "trained")))
+    rejoined = (
+        read_back.where(F.isnotnull("section"))
+        .groupBy("conv_id")
+        .agg(F.flatten(sections["turns"]), F.flatten(sections["trained"]), F.sum("formatted_chars"))
+    )
+    conversations = read_back.where(F.isnull("section")).drop("section").union(rejoined)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    trained = F.array_join("trained", "")
+    return conversations.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",
     )
 

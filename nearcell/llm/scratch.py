@@ -56,7 +56,7 @@ class Scratch:
         return _write(table, f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}")
 
     def ranked(self, table: DataFrame, name: str, *order: str) -> DataFrame:
-        """Store a table with a column that grows, with gaps, along a sort order without ties."""
+        """Store a table with a column that grows, with gaps, along a sort order in which only equal rows tie."""
         return self.store(table.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
     def numbered(self, table: DataFrame, name: str, *order: str) -> tuple[DataFrame, int]:

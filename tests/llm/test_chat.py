@@ -36,7 +36,7 @@ def test_markers_in_texts_and_odd_rows_survive_the_round_trip(spark):
     chance = random.Random(1)
     bits = ["<", "|", ">", "\\", "\n", "é😀", "$1", "<|im_end|>\n", "<|im_start|>assistant\n", "<|image|>"]
     roles = ["user", "assistant", "assistant", None, "two\nlines\\", "<|im_end|>"]
-    texts = [*ODD_TEXTS, "\\<|" * 100_000, *("".join(chance.choices(bits, k=6)) for _ in range(3000))]
+    texts = [*ODD_TEXTS, "\\<|" * 100_000, *("".join(chance.choices(bits, k=6)) for _ in range(5000))]
     turns = [(chance.choice([1, 1, None, at]), at, chance.choice(roles), text) for at, text in enumerate(texts)]
     turns += [(-2, None, "assistant", "last"), *[(-2, 0, "user", "b")] * 2, (-2, 0, "user", "a")]
     clashing = table(spark, turns, f"{TURNS}, text string").withColumns({"parts": F.lit(1), "section": F.lit("x")})
@@ -64,9 +64,16 @@ def test_attachments_become_placeholders_in_order(spark):
     assert all(encoded.startswith(f"<|{own.type}|>".encode(), own.start) for own in example.attachments)
     assert [encoded[start:end] for start, end in example.loss_spans] == [b"<|document|><|image|>ok"]
 
-    sections = chat.format_conversations(turns, turns_per_section=2).orderBy("section").collect()
+    sections = chat.format_conversations(turns, max_turns=2).orderBy("section").collect()
     assert len(sections) == 2 and "".join(section.formatted for section in sections) == example.formatted
 
 
+def test_a_conversation_with_most_rows_is_cut_whatever_its_turn_numbers(spark):
+    rows = [(7, None, "user", None)] * 250 + [(8, 10**number, "user", None) for number in range(9)]
+    examples = chat.format_conversations(table(spark, rows, PARTS), max_turns=100)
+    sizes = examples.select("conv_id", "section", F.size(chat.read_turns("formatted")))
+    assert_rows(sizes, [(7, 0, 100), (7, 1, 100), (7, 2, 50), (8, None, 9)])
+
+
 def test_empty_table(spark):
     assert_rows(chat.format_conversations(table(spark, [], PARTS)), [])
