@@ -58,6 +58,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which files land, in a subfolder per feed"},
     "--ingest-from": {"metavar": "LANDING", "help": "first ingest what is new in this folder's geo/ and labels/"},
     "--feeds": {"nargs": "+", "choices": list(_RAW_FEEDS), "default": [feed.name for feed in DAILY_FEEDS]},
+    "--plain": {"action": "store_true", "help": "the files lack the delivery columns and lie in date=YYYY-MM-DD/"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to run (default: all in the raw layer)"},
     "--start": {"required": True, "type": date.fromisoformat},
     "--end": {"required": True, "type": date.fromisoformat},
@@ -112,7 +113,8 @@ def run_audit(spark: SparkSession, options: Namespace) -> int:
 
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
     """Append newly landed files to the raw layer."""
-    landings = {_RAW_FEEDS[name]: f"{options.landing}/{name}" for name in options.feeds}
+    feeds = (_RAW_FEEDS[name].plain() if options.plain else _RAW_FEEDS[name] for name in options.feeds)
+    landings = {feed: f"{options.landing}/{feed.name}" for feed in feeds}
     ingest(Lake(spark, options.lake), landings, options.every)
 
 
@@ -204,7 +206,7 @@ _COMMANDS = {
     "profile": (run_profile, "--geo --labels"),
     "analyze": (run_analyze, "--input --output --reports --run-date"),
     "audit": (run_audit, "--output --run-date --save"),
-    "ingest": (run_ingest, "--lake --landing --feeds --every"),
+    "ingest": (run_ingest, "--lake --landing --feeds --plain --every"),
     "lake": (run_lake, "--lake --ingest-from --dates --radius"),
     "catch-up": (run_catch_up, "--lake --ingest-from --radius"),
     "alerts": (run_alerts, "--lake --dates"),

@@ -77,6 +77,7 @@ class Feed:
     order: str = "seq"
     day: str = "feed_date"
     optional: tuple[str, ...] = ()
+    dated_by_folder: bool = False
 
     @staticmethod
     def discover(spark: SparkSession, name: str, path: str, key: str, order: str, day: str) -> Feed:
@@ -89,11 +90,21 @@ class Feed:
         optional = tuple(column for column in columns if column not in (key, order, day))
         return Feed(name, name, columns, (key, order), key, order, day, optional)
 
+    def plain(self) -> Feed:
+        """The feed as its source exports it: files of the key fields alone, in folders `date=YYYY-MM-DD`."""
+        columns = {name: self.columns[name] for name in self.key_fields} | {"date": "date"}
+        return replace(self, columns=columns, day="date", dated_by_folder=True)
+
     @property
     def required(self) -> list[str]:
-        """The columns that every landed file must have."""
+        """The columns that every landed row must have."""
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def required_in_files(self) -> list[str]:
+        """The `required` columns that do not come from a folder's name."""
+        return [name for name in self.required if name != self.day or not self.dated_by_folder]
+
     @property
     def ddl(self) -> str:
         """The declared schema, as Spark's readers take it."""

@@ -57,7 +57,7 @@ def ingest(lake: Lake, landings: Mapping[Feed, str], every: str | None = None) -
     """
     spark = lake.spark
     new = [feed for feed in landings if not Folder(spark, lake.operations_path("ingest", feed)).exists()]
-    together(spark, *(partial(feed.check_files, spark, [landings[feed]], feed.required) for feed in new))
+    together(spark, *(partial(feed.check_files, spark, [landings[feed]], feed.required_in_files) for feed in new))
     running = {feed: start_ingest(lake, feed, landing, every) for feed, landing in landings.items()}
     try:
         while running:
@@ -88,7 +88,8 @@ def _take_old_files(raw: RawTable, landing: str) -> None:
         return
     missed = old.join(raw.ledger(oldest), "landed_file", "left_anti").collect()
     if paths := [exact_pattern(unquote(file.landed_file)) for file in missed]:
-        feed.check_files(spark, paths, feed.required)
-        rows = _with_origin(feed.as_declared(spark.read.schema(feed.reading_schema()).parquet(*paths)))
+        feed.check_files(spark, paths, feed.required_in_files)
+        reader = spark.read.option("basePath", landing) if feed.dated_by_folder else spark.read
+        rows = _with_origin(feed.as_declared(reader.schema(feed.reading_schema()).parquet(*paths)))
         if not rows.isEmpty():
             raw.append(rows, f"old-{uuid.uuid4().hex}")

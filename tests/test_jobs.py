@@ -238,6 +238,16 @@ class TestLakeRun:
         with pytest.raises(SchemaError, match="event"):
             lake_run.backfill(lake, MONDAY, TUESDAY)
 
+    def test_plain_exports_are_ingested_from_dated_folders(self, spark, run, tmp_path):
+        columns = {"ID": "string", "comuna": "string", "latitud": "double", "longitud": "double"}
+        for day in (MONDAY, TUESDAY):
+            land(tmp_path / f"in/geo/date={day}", columns, [("a", "c1", EAST, NORTH), ("b", "c1", EAST + 5, NORTH)])
+            land(tmp_path / f"in/labels/date={day}", {"ID": "string", "event": "bigint"}, [("a", 1), ("b", 2)])
+            run("ingest", "--lake", tmp_path / "plain", "--landing", tmp_path / "in", "--plain")
+        lake = Lake(spark, str(tmp_path / "plain"))
+        lake_run.run(lake)
+        assert stored_pairs(lake.daily_pairs) == [(MONDAY, "a", "b"), (TUESDAY, "a", "b")]
+
     def test_retention_reports_what_is_still_stored(self, spark, lake):
         staging.stage(lake)
         report = staging.apply_retention(Lake(spark, lake.root), date(2025, 1, 29)).where("feed = 'geo'").collect()
