@@ -16,7 +16,13 @@ from nearcell.sources.workspace import new_folder, shared_folder
 # The most that a lookup table may take in each executor. Tasks here also hold large batches of text.
 LOOKUP_BYTES = 32 << 20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold only while a table is being written.
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a written table again, so their disk can be freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # `monotonically_increasing_id` keeps the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -71,12 +77,13 @@ class Scratch:
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffles behind a written table again, so Spark is told to free their disk at once."""
     spark = table.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WRITE_SETTINGS}
     try:
+        for setting in _WRITE_SETTINGS.items():
+            spark.conf.set(*setting)
         table.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
     return spark.read.schema(table.schema).parquet(path)
