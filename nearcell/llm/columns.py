@@ -44,11 +44,21 @@ def total(numbers: Column) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """The inclusive prefix sums of an array of integers, in log n sweeps instead of n ever longer copies."""
+    """The inclusive prefix sums of an array of integers."""
+    return _running(numbers, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
-    def sweep(sums: Column, power: Column) -> Column:
+
+def running_maxima(numbers: Column) -> Column:
+    """The inclusive prefix maxima of an array of integers."""
+    return _running(numbers, F.greatest)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A prefix scan in log n sweeps instead of n ever longer copies. `combine` gets null from before the start."""
+
+    def sweep(so_far: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(so_far, lambda own, at: combine(own, F.get(so_far, at - reach)))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, sweep)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.llm.columns import find_all, in_sample, let, or_empty
+from nearcell.llm.columns import find_all, in_sample, let, or_empty, running_maxima
 
 # Each kind's pattern, the group that holds the secret, and the fewest characters of that. Ties sort in this order.
 PATTERNS = {
@@ -81,22 +81,26 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, min_length: int =
             find_all(text, pattern), lambda own: F.length(F.regexp_extract(own["value"], pattern, group)) >= least
         )
 
-    def with_random(known: Column) -> Column:
-        def is_new(token: Column) -> Column:
-            return ~F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
+    def is_random(token: Column) -> Column:
+        return model.log_ratio(token["value"]) > min_bits
 
-        def is_random(token: Column) -> Column:
-            return model.log_ratio(token["value"]) > min_bits
+    def without_covered(ordered: Column) -> Column:
+        """Tokens do not overlap each other, so an earlier span that reaches a token's end is a pattern's."""
 
-        tokens = find_all(text, f"[A-Za-z0-9+/_-]{{{min_length},}}")
-        return F.sort_array(F.concat(known, spans("random", F.filter(F.filter(tokens, is_random), is_new))))
+        def stays(span: Column, reached: Column) -> Column:
+            return (span["order"] < len(PATTERNS)) | (span["end"] > F.coalesce(reached, F.lit(0)))
+
+        reaches = running_maxima(ordered["end"])
+        return let(reaches, lambda ends: F.filter(ordered, lambda span, at: stays(span, F.get(ends, at - 1))))
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["order"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    known = F.concat(*(spans(kind, by_pattern(*rule)) for kind, rule in PATTERNS.items()))
-    return documents.select("doc_id", F.transform(let(known, with_random), named).alias("spans"))
+    found = {kind: by_pattern(*rule) for kind, rule in PATTERNS.items()}
+    found["random"] = F.filter(find_all(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), is_random)
+    ordered = F.sort_array(F.concat(*(spans(kind, own) for kind, own in found.items())))
+    return documents.select("doc_id", F.transform(let(ordered, without_covered), named).alias("spans"))
 
 
 def corpus_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:

@@ -73,3 +73,14 @@ def test_held_out_keys_are_found_and_long_words_are_not(spark, model, sample_tex
     words = sorted({word for _, text in sample_texts[500:] for word in re.findall(r"\b[A-Za-z]{8,}\b", text)})
     names = [chance.choice("_-/").join(chance.sample(words, 2)) for _ in range(1000)]
     assert sum(bool(spans) for _, spans in scanned(spark, enumerate(names), model)) <= 10
+
+
+def test_a_long_list_of_digests_with_keys_between_them(spark, model):
+    key = "Zq8XvK2jWp9QzR4xJ7kVb3Yw"
+    lines = [f"{hashlib.md5(bytes(number)).hexdigest()} {key}\n" for number in range(20_000)]
+    expected = [
+        span
+        for start in range(0, len(lines) * len(lines[0]), len(lines[0]))
+        for span in (("hex", start, start + 32), ("random", start + 33, start + 33 + len(key)))
+    ]
+    assert scanned(spark, [(1, "".join(lines))], model) == [(1, expected)]
