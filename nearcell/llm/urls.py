@@ -50,7 +50,8 @@ def judge_urls(
 
     url = or_empty("url")
     parts = _lower(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")
-    parsed = pages.select("page_id", *parts)
+    # Equal rows are judged together only within a partition, so no task has to write out all copies of one.
+    parsed = pages.select("page_id", *parts, F.spark_partition_id().alias("partition"))
     expanded = parsed.select("*", F.posexplode_outer(_expressions(listed)).alias("number", "expression"))
     probes = expanded.select(*parsed.columns, "number", *digests(F.col("expression"), "url"))
     # Equal rules are reduced first, so a probe has one hit at most and the first probes count a page's rows.
@@ -69,7 +70,8 @@ def judge_urls(
         F.max(precedence).alias("best"), F.count_if(F.coalesce("number", F.lit(0)) == 0).alias("rows")
     )
     repeated = judged.select("*", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.select(*parsed.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return repeated.select("page_id", "host", "path", "best.rule", verdict)
 
 
 def _expressions(listed: DataFrame) -> Column:

@@ -64,6 +64,15 @@ def test_many_rules_even_when_their_prefixes_collide(spark, prefix_digits):
     assert_rows(judge_urls(clashing, listed, "block", prefix_digits), expected)
 
 
+def test_copies_of_one_row_stay_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pages = table(spark, [(None, "s://a.net/es/x")] * 4000, PAGES).repartition(40)
+    verdicts = judge_urls(pages, table(spark, queries.URL_RULES, RULES))
+    tasks = verdicts.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("verdict") == "block")).collect()
+    blocked = [rows for _, rows in tasks]
+    assert sum(blocked) == 4000 and max(blocked) < 2000
+
+
 def test_empty_tables(spark):
     no_rules = table(spark, [], RULES)
     assert_rows(judge_urls(table(spark, [(1, "s://a/b")], PAGES), no_rules), [(1, "a", "/b", None, "allow")])
