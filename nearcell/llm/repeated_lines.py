@@ -93,10 +93,11 @@ def _stretches(documents: DataFrame, scratch: Scratch) -> DataFrame:
     repeated = lines.groupBy(*_DIGEST).count().where(F.col("count") > 1)
     ids = scratch.ranked(repeated.drop("count"), "symbol", *_DIGEST)
 
-    skipped = F.col("number") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("number"))
-    members = lines.join(as_lookup(ids), list(_DIGEST)).withColumn("skipped", skipped)
+    # Equal rows share a key, so their lines are reduced before the window gathers that key in one task.
+    members = lines.join(as_lookup(ids), list(_DIGEST)).drop(*_DIGEST).distinct()
+    skipped = F.col("number") - F.row_number().over(Window.partitionBy(*KEY).orderBy("number"))
     ordered = F.sort_array(F.collect_list(F.struct("number", "symbol", "chars")))
-    stretches = members.dropDuplicates([*KEY, "number"]).groupBy(*KEY, "skipped").agg(ordered.alias("lines"))
+    stretches = members.withColumn("skipped", skipped).groupBy(*KEY, "skipped").agg(ordered.alias("lines"))
     return stretches.select(
         *KEY,
         F.col("lines")[0]["number"].alias("start"),
