@@ -168,11 +168,20 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield part.drop_columns("text"), split_words(part["text"].cast(pa.string()))
 
 
+def _without_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Skip the rows whose key came before in the same or the last batch, so a task passes on a flood of one once."""
+    before = {}
+    for batch in batches:
+        rows = {key: row for row, key in enumerate(zip(*(batch[name].to_pylist() for name in KEY)))}
+        new, before = [row for key, row in rows.items() if key not in before], rows
+        yield batch if len(new) == len(batch) else batch.take(pa.array(new, pa.int64()))
+
+
 def _rare_words(texts: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
     """Each occurrence of a `word` that is not common, with its document's key and its `position`."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, words in _with_words(batches):
+        for keys, words in _with_words(_without_recent_copies(batches)):
             rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, common.value["word"]))).cast(pa.int32())
             owner = np.searchsorted(words.offsets.to_numpy(), rare.to_numpy(), side="right") - 1
             placed = keys.take(owner).append_column("position", pc.subtract(rare, words.offsets.take(owner)))

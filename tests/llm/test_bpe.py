@@ -47,6 +47,13 @@ def test_odd_rows_whichever_way_a_word_takes(spark, configure, path, tokenizer,
     assert_rows(decode_documents(encoded, path), [(doc_id, text or "") for doc_id, text in documents])
 
 
+def test_every_copy_of_a_row_that_fills_whole_batches_gets_its_ids(spark, configure, path, tokenizer):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    documents = [(1, "the same row again")] * 600 + [(1, "another text"), (2, "the same row again")]
+    expected = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in documents]
+    assert_rows(encode_documents(table(spark, documents), path, common_words=0), expected)
+
+
 def test_decoding_ids_that_no_text_has(spark, path, tokenizer):
     chance = random.Random(1)
     rows = [(at, chance.choices([*range(256), 50256, 60_000, 3000], k=8)) for at in range(500)]
