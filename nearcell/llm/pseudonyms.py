@@ -34,6 +34,12 @@ _ALPHABETS = (string.digits, *_SMALL_LETTERS, *map(str.upper, _SMALL_LETTERS))
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 
+# How many characters an international bank account number has in each country.
+_ACCOUNT_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "IE": 22, "IT": 27, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
+}
+
 # Takes symbols, their radices and a text that selects one of many permutations, and returns the new symbols.
 Permutation = Callable[[Column, Column, Column], Column]
 
@@ -115,6 +121,26 @@ def _rewrite_card(value: Column, permute: Permutation) -> Column:
     return let(_numbers(value, r"\d"), rewrite)
 
 
+def _rewrite_account(value: Column, permute: Permutation) -> Column:
+    """The letters stay. New check digits keep the remainder modulo 97, so only a valid account gives a valid one."""
+
+    def remainder(account: Column) -> Column:
+        def shift_in(so_far: Column, number: Column) -> Column:
+            return (so_far * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+        characters = F.regexp_extract_all(F.regexp_replace(account, "^(.{4})(.*)", "$2$1"), F.lit(r"\w"), 0)
+        return F.aggregate(F.transform(characters, lambda own: F.conv(own, 36, 10).cast("int")), F.lit(0), shift_in)
+
+    def rewrite(body: Column) -> Column:
+        def written(check: Column) -> Column:
+            return refill(value, r"\d", F.concat(F.array(F.floor(check / 10).cast("int"), check % 10), body))
+
+        return let(F.pmod(remainder(value) - remainder(written(F.lit(2))), 97) + 2, written)
+
+    digits = _numbers(F.substr(value, F.lit(5)), r"\d")
+    return let(permute(digits, F.array_repeat(F.lit(10), F.length(value)), F.left(value, F.lit(2))), rewrite)
+
+
 def date_format(order: str, separator: str) -> Format:
     """Real dates from 1900 to 2099, with `y`, `m` and `d` in some order. A day has one pseudonym in all of them."""
     high, low = _DAY_RADICES
@@ -137,18 +163,21 @@ def date_format(order: str, separator: str) -> Format:
 
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_ACCOUNT = "|".join(rf"{code}\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for code, length in _ACCOUNT_LENGTHS.items())
 
 # Where several match at one place, the first wins.
 FORMATS = (
     Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)++", _rewrite_email),
     Format("ip_address", _standing_alone(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _rewrite_address),
     date_format("ymd", "-"),
+    date_format("ymd", "/"),
     date_format("dmy", "."),
     date_format("mdy", "/"),
     Format("ssn", _standing_alone(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "-"), _rewrite_social_security),
     Format("phone", _standing_alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _rewrite_phone),
     Format("phone", _standing_alone(r"\+\d(?:[ -]?\(?\d\)?){6,12}\d(?![.]\d)"), _rewrite_phone),
     Format("card", _standing_alone(r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _rewrite_card),
+    Format("iban", rf"(?=[A-Z]{{2}}(?!0[01]|99))(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", _rewrite_account),
 )
 
 

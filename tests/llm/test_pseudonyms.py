@@ -16,10 +16,11 @@ from tests.llm.corpus import ODD_TEXTS, assert_native, table
 PRIVATE = {
     "email": ["jo.doe+42@mail.example.com", "JO.DOE+42@mail.example.com", "émile@example.org"],
     "ip_address": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1984/02/29", "1900-01-01", "2099-12-31"],
     "ssn": ["078-05-1120", "665-01-0001", "667-99-9999", "899-99-9999"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "378282246310005", "1234567890123456"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432", "NO0212345678901"],
 }
 HARMLESS = ["2023-02-30", "1850-01-01", "1.2.3.4.5", "256.1.1.1", "666-12-3456", "378282246310006", "v4.0 12,500 @a"]
 
@@ -46,11 +47,24 @@ def test_values_change_and_stay_valid(pseudonyms):
     assert re.fullmatch(r"[a-z]{2}\.[a-z]{3}\+\d\d@mail\.example\.com", pseudonyms[PRIVATE["email"][0]])
 
 
+def test_an_account_keeps_its_layout_and_its_remainder(pseudonyms):
+    def remainder(account):
+        return int("".join(str(int(own, 36)) for own in (account[4:] + account[:4]).replace(" ", ""))) % 97
+
+    for old in PRIVATE["iban"]:
+        assert re.sub(r"\d", "0", old) == re.sub(r"\d", "0", pseudonyms[old])
+        assert remainder(old) == remainder(pseudonyms[old])
+    assert [remainder(old) == 1 for old in PRIVATE["iban"]] == [True, True, True, False]
+
+
 def test_a_value_is_linked_across_its_spellings(pseudonyms):
     day = date.fromisoformat(pseudonyms["1984-02-29"])
     assert (pseudonyms["29.02.1984"], pseudonyms["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     for one, other, *_ in (PRIVATE[kind] for kind in ("email", "phone", "card")):
         assert re.sub(r"\W", "", pseudonyms[one]).endswith(re.sub(r"\W", "", pseudonyms[other].lower()))
+    spaced, compact, *_ = PRIVATE["iban"]
+    assert pseudonyms[spaced].replace(" ", "") == pseudonyms[compact]
+    assert pseudonyms["1984/02/29"] == f"{day:%Y/%m/%d}"
 
 
 def test_the_key_restores_texts_and_another_does_not(spark):
