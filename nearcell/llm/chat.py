@@ -79,6 +79,11 @@ def content_part(kind: str, **fields: Column) -> Column:
     return _struct(**{name: fields.get(name, F.lit(None)).cast(sql_type) for name, sql_type in PART_FIELDS.items()})
 
 
+def with_text_parts(turns: DataFrame) -> DataFrame:
+    """Give turns that have a plain `text` the `parts` that consist of it alone."""
+    return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+
+
 def format_conversations(
     turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", max_turns: int = MAX_TURNS
 ) -> DataFrame:

@@ -103,8 +103,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     A digest cannot be taken in parts, so the sections of a conversation that was cut are put together again for it.
     """
-    parts = F.array(chat.content_part("text", text=F.col("text")))
-    read_back = chat.format_conversations(turns.withColumn("parts", parts)).select(
+    read_back = chat.format_conversations(chat.with_text_parts(turns)).select(
         "conv_id",
         "section",
         chat.read_turns("formatted").alias("turns"),
