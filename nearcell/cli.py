@@ -19,7 +19,7 @@ from nearcell.operators.frames import feed_dates
 from nearcell.plans import alerts, analysis, audit, curated, lake_run, onboarding, poi, proximity_etl, staging
 from nearcell.rules import RADIUS_M, RETENTION_DAYS
 from nearcell.session import build_session
-from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, LAKE_FEEDS, LANDED_FILES, POI, Feed
+from nearcell.sources.feeds import DAILY_FEEDS, FOREVER_DAYS, GEO, LABELS, LAKE_FEEDS, LANDED_FILES, POI, Feed
 from nearcell.sources.lake import Lake
 from nearcell.streaming.customers import CustomerState, DailyPairs, LocationStaging
 from nearcell.streaming.ingest import ingest
@@ -69,6 +69,11 @@ _OPTIONS = {
     "job": {"choices": list(_STREAMS)},
     "--static": {"help": "Parquet path of the points of interest (poi-visits) or the file notices (quality)"},
     "--every": {"help": "keep running at this interval, like '1 minute' (default: catch up and stop)"},
+    "--memory-days": {
+        "type": int,
+        "default": FOREVER_DAYS,
+        "help": "forget, and also skip, files last changed this long before the newest (default: never)",
+    },
     "statement": {"help": "a query on proximity_summary and commune_metrics"},
     "source": {"help": "name of the source, and of its folder in the landing"},
     "--key": {"default": "id", "help": "column that identifies what a row is about (default: %(default)s)"},
@@ -188,6 +193,7 @@ def run_stream(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"the job {options.job} needs --static, the path of {static_feed.table}")
     static = [partial(static_feed.read, spark, options.static)] if static_feed else []
     job = kind(spark, options.landing, options.output, *static)
+    job.memory_days = options.memory_days
     job.start(options.every).awaitTermination()
     if options.save:
         job.result().write.parquet(options.save)
@@ -217,7 +223,7 @@ _COMMANDS = {
     "poi": (run_poi, "--lake --dates --radius"),
     "retention": (run_retention, "--lake --as-of --keep-days"),
     "restore": (run_restore, "--lake --table --version"),
-    "stream": (run_stream, "job --landing --output --static --every --save"),
+    "stream": (run_stream, "job --landing --output --static --every --memory-days --save"),
     "query": (run_query, "name --data --save"),
 }
 

@@ -20,6 +20,9 @@ from pyspark.sql.types import LongType, StructType
 from nearcell.operators.frames import quoted
 from nearcell.sources.files import exact_pattern
 
+# A stream that remembers its files for this many days forgets none.
+FOREVER_DAYS = 36_500
+
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 # For each declared type, the other stored types that a checked read converts instead of refusing.
@@ -152,7 +155,7 @@ class Feed:
         return table
 
     def stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None, memory_days: int = 36500
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None, memory_days: int = FOREVER_DAYS
     ) -> DataFrame:
         """The files that land in a folder or match a pattern, as a stream with the declared schema.
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nearcell.sources.feeds import Feed
+from nearcell.sources.feeds import FOREVER_DAYS, Feed
 from nearcell.streaming.increments import Increments
 
 
@@ -31,6 +31,10 @@ class StreamJob(ABC):
 
     feeds: tuple[Feed, ...]
 
+    # The job holds the names of the files of this many days in memory, and skips any file that is older. A short memory
+    # is safe where a file's time of change is that of its landing, as in an object store.
+    memory_days = FOREVER_DAYS
+
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None):
         self.spark = spark
         self.landing = landing
@@ -63,7 +67,7 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
     def _stream(self, feed: Feed) -> DataFrame:
-        return feed.stream(self.spark, self.landing_path(feed), self.files_per_batch)
+        return feed.stream(self.spark, self.landing_path(feed), self.files_per_batch, self.memory_days)
 
     def _increments(
         self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None

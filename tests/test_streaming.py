@@ -138,6 +138,19 @@ def test_pairs_are_current_after_each_batch_and_quiet_days_stay_untouched(spark,
     assert all(f"feed_date={MONDAY}" in path for path, _ in written)
 
 
+@pytest.mark.parametrize(("memory", "taken"), [([], "abc"), (["--memory-days", "7"], "ab")])
+def test_only_a_stream_with_a_short_memory_skips_an_old_file(spark, tmp_path, memory, taken):
+    folders = str(tmp_path / "landing"), str(tmp_path / "job")
+    for arrivals in ({"a": 0}, {"b": 6, "c": 8}):
+        for customer, age_days in arrivals.items():
+            known = parquet_files(folders[0])
+            deliver(tmp_path / "landing", {GEO: [location(age_days, customer, 0, 0)]})
+            (path,) = parquet_files(folders[0]).keys() - known.keys()
+            os.utime(path, (os.path.getmtime(path) - age_days * 86_400,) * 2)
+        main(["stream", "staging", "--landing", folders[0], "--output", folders[1], *memory], spark)
+    assert_rows(LocationStaging(spark, *folders).result().select("id"), zip(taken))
+
+
 def test_ingest_appends_each_file_once_and_unchanged(spark, tmp_path):
     lake, landings = Lake(spark, str(tmp_path / "lake")), {feed: str(tmp_path / feed.name) for feed in DAILY_FEEDS}
     deliver(tmp_path, FIRST)
