@@ -136,7 +136,8 @@ def _first_bounds(spots: DataFrame, span: float) -> DataFrame:
     is, never a result, and a stretch without carriers leaves `span`, which holds for every search.
     """
     on_curve = spots.select(*_SEARCH, F.col("first_id").isNotNull().alias("carries"), z_order(*POSITION).alias("curve"))
-    stretches = on_curve.repartitionByRange("curve").withColumn("stretch", F.spark_partition_id())
+    # The curve is coarse, and a whole crowd may share one place on it, so a cut may also fall between its positions.
+    stretches = on_curve.repartitionByRange("curve", *POSITION).withColumn("stretch", F.spark_partition_id())
 
     def to_last_carrier(direction: Callable[[str], Column]) -> Column:
         # The order is total, so a retried task finds the same bounds and sends its searches to the same cells.

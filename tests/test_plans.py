@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearcell.functions.events import has_event
+from nearcell.operators import clusters, nearest
 from nearcell.operators.hops import hops_to_sources
 from nearcell.operators.nearest import nearest_carriers
 from nearcell.operators.neighbourhood import event_groups, exposure, with_neighbours
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.queries import cleaning, lake, profiling, proximity, reports, trends
+from tests.builders import EAST, MONDAY, NORTH
 from tests.comparing import final_plan
 
 
@@ -26,6 +28,17 @@ def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def little_is_skewed(configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+
+
 @pytest.mark.parametrize(
     "query", [proximity.ds_features, proximity.customer_event_pairs, proximity.event_exposure, reports.top_communes]
 )
@@ -72,7 +85,7 @@ def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark, limit, join):
     assert joined.count() == 20
 
 
-@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.usefixtures("nothing_is_small", "little_is_skewed")
 @pytest.mark.parametrize(
     "operator",
     [
@@ -83,14 +96,7 @@ def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark, limit, join):
     ],
     ids=["exposure", "nearest", "neighbours", "hops"],
 )
-def test_a_position_with_most_customers_is_split_when_results_are_joined_back(spark, configure, operator):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+def test_a_position_with_most_customers_is_split_when_results_are_joined_back(spark, operator):
     points = spark.range(0, 5000, numPartitions=8).select(
         F.sha2(F.col("id").cast("string"), 256).alias("id"),
         (F.least("id", F.lit(100)) * 30.0).alias("east"),
@@ -98,3 +104,33 @@ def test_a_position_with_most_customers_is_split_when_results_are_joined_back(sp
         F.array(F.lit(1)).alias("events"),
     )
     assert "skew=true" in final_plan(operator(points))
+
+
+@pytest.mark.usefixtures("nothing_is_small", "little_is_skewed")
+@pytest.mark.parametrize(
+    ("operator", "module", "step"),
+    [
+        (clusters.weekly_clusters, clusters, "connected_components"),
+        (lambda points: nearest_carriers(points, [1]), nearest, "materialize"),
+    ],
+    ids=["weekly clusters", "nearest"],
+)
+def test_a_cell_that_a_whole_crowd_looks_up_is_split(spark, configure, monkeypatch, operator, module, step):
+    plans = []
+
+    def with_plan(table, run_step=getattr(module, step)):
+        plans.append(final_plan(table))
+        return run_step(table)
+
+    # A partition is split by the tasks that wrote it, and an input this small would be merged into one.
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(module, step, with_plan)
+    crowd = spark.range(0, 10_000, numPartitions=8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("id"),
+        (EAST + F.col("id") % 100 / 100).alias("east"),
+        (NORTH + F.col("id") / 10_000).alias("north"),
+        F.array(F.when(F.col("id") == 0, 1).otherwise(2)).alias("events"),
+        F.lit(MONDAY).alias("feed_date"),
+    )
+    operator(crowd)
+    assert any(re.search(r"Join\(skew=true\) \[cell_x", plan) for plan in plans)
