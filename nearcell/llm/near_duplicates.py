@@ -30,6 +30,9 @@ from nearcell.llm.shingles import MinHash, confirmed_links, signature, verified_
 BLOCK_SHINGLES = 1_000_000
 _DOCUMENT_WEIGHT = 250
 
+# A tile around a pivot is linear work, so nothing is gained by a whole block. It takes this share of one.
+_PIVOT_BLOCK_SHARE = 0.05
+
 # A tile compares block `left` of a bucket with block `right`. The lowest byte of a bucket's key is its band.
 _TILE = ("bucket", "left", "right")
 _MEMBER = (*_TILE, "block", "doc_id", "component")
@@ -122,7 +125,7 @@ class _Search:
             placed = placed.join(as_lookup(buckets), "bucket")
             if work_before < math.inf and not 0 < work < work_before / 2:
                 return self._merge(labels, self._tile_members(placed, signatures))
-            labels, work_before = self._merge(labels, self._pivot_pairs(placed, signatures)), work
+            labels, work_before = self._merge(labels, self._pivot_tiles(self._best_pivots(placed, signatures))), work
 
     def _exact_copies(self, signed: DataFrame) -> DataFrame:
         """The documents whose set an `original` with a smaller id has too."""
@@ -164,16 +167,30 @@ class _Search:
             (outer_blocks + F.ceil(F.col("main.weight") / self.block_shingles)).alias("blocks"),
         )
 
-    def _pivot_pairs(self, placed: DataFrame, signatures: DataFrame) -> DataFrame:
-        """A tile of two for each outsider of a bucket: it, and the pivot whose signature agrees best with its own."""
-        pairs = placed.where(F.col("component") != F.col("main")).select("doc_id", "component", "pivot", "main")
+    def _best_pivots(self, placed: DataFrame, signatures: DataFrame) -> DataFrame:
+        """Each outsider of a bucket with the `pivot` whose signature agrees best with its own, if that is enough."""
+        outsider = ("doc_id", "component", "weight")
+        pairs = placed.where(F.col("component") != F.col("main")).select(*outsider, "pivot", "main")
         pairs = pairs.distinct().join(signatures, "doc_id").join(signatures.toDF("pivot", "pivot_signature"), "pivot")
         agreement = _agreement("signature", "pivot_signature", self.method.bands * self.method.rows)
         choice = F.struct((-F.col("agreement")).alias("precedence"), "pivot", "main", "agreement")
-        best = pairs.withColumn("agreement", agreement).groupBy("doc_id", "component").agg(F.min(choice).alias("best"))
+        best = pairs.withColumn("agreement", agreement).groupBy(*outsider).agg(F.min(choice).alias("best"))
         verified = best.where(F.col("best.agreement") >= self.method.least_agreement())
-        members = F.stack(F.lit(2), F.lit(0), "doc_id", "component", F.lit(1), "best.pivot", "best.main")
-        return verified.select("doc_id", F.lit(0), F.lit(1), members).toDF(*_MEMBER)
+        return self.scratch.store(verified.select(*outsider, "best.pivot", "best.main"))
+
+    def _pivot_tiles(self, chosen: DataFrame) -> DataFrame:
+        """Tiles with a pivot on the left and a bounded number of the outsiders that chose it on the right.
+
+        All copies of a pivot's text come from the task that reads it, so there is one a tile, not one an outsider.
+        """
+        tiles = F.ceil(F.sum("weight") / (_PIVOT_BLOCK_SHARE * self.block_shingles)).alias("tiles")
+        crowded = self.scratch.store(chosen.groupBy("pivot").agg(tiles).where(F.col("tiles") > 1))
+        right = 1 + F.pmod(F.xxhash64("doc_id"), F.coalesce("tiles", F.lit(1)))
+        tiled = chosen.join(as_lookup(crowded), "pivot", "left").withColumns(
+            {"bucket": F.col("pivot"), "left": F.lit(0), "right": right}
+        )
+        outsiders = tiled.select(*_TILE, F.col("right").alias("block"), "doc_id", "component")
+        return outsiders.union(tiled.select(*_TILE, F.col("left").alias("block"), "pivot", "main").distinct())
 
     def _tile_members(self, placed: DataFrame, signatures: DataFrame) -> DataFrame:
         """For each tile of each bucket, the documents whose signature is verified against another's there."""

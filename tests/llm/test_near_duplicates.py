@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import functions as F
 
-from nearcell.llm import queries
+from nearcell.llm import near_duplicates, queries
+from nearcell.llm.batches import map_groups
 from nearcell.llm.components import star_components
 from nearcell.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from nearcell.llm.scratch import Scratch
@@ -80,3 +81,18 @@ def test_stars_of_a_path_a_hub_and_noise(spark):
     with Scratch(spark) as scratch:
         found = star_components(table(spark, [*edges, *edges[:9], (None, 4)], "a long, b long"), scratch)
         assert_rows(found, [(node, root) for node, root in components(nodes, edges).items() if node != root])
+
+
+def test_the_hub_of_a_large_group_is_not_copied_for_each_member(spark, monkeypatch):
+    copies, tile_sizes = [], []
+
+    def measuring(members, keys, *rest):
+        if "text" in members.columns:
+            copies.extend(row["count"] for row in members.groupBy("doc_id").count().collect())
+            tile_sizes.extend(row["count"] for row in members.groupBy(*keys).count().collect())
+        return map_groups(members, keys, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measuring)
+    documents = [(number, " ".join([*prose(7, 100), f"end{number}"])) for number in range(1500)]
+    assert_rows(near_duplicate_groups(table(spark, documents)), [(at, 97, 0, at == 0) for at, _ in documents])
+    assert max(copies) < 20 and max(tile_sizes) < 250
