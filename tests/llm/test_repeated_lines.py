@@ -72,3 +72,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert_rows(drop_repeated_lines(table(spark, []), report="deleted"), [])
+
+
+def test_a_text_of_one_line_over_and_over_keeps_it_once(spark):
+    line = "a line that is long enough to count\n"
+    assert_rows(drop_repeated_lines(table(spark, [(1, line * 5000)])), [(1, line)])
