@@ -8,12 +8,14 @@ one per customer over the whole table. Text is never trimmed or folded, so ids t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import Box, finite
 from nearcell.operators.dedup import keep_first
+from nearcell.operators.sieve import reduce_repeats
 from nearcell.rules import EVENT_TYPES, VALID_AREA
 
 # The feeds' misleading names for the two axes, and what they hold.
@@ -56,10 +58,17 @@ def clean_geo(geo: DataFrame, by: Sequence[str] = (), area: Box = VALID_AREA) ->
 
 
 def clean_deliveries(geo: DataFrame, by: Sequence[str] = (), area: Box = VALID_AREA) -> DataFrame:
-    """`clean_geo` where rows may lack a `seq`. Those come last, by position and then commune, null last."""
+    """`clean_geo` where rows may lack a `seq`. Those come last, by position and then commune, null last.
+
+    It is meant for stored rows, which it reads more than once in order to shuffle only the ids that repeat.
+    """
     order = [F.isnull("seq"), "seq", "east", "north", F.isnull("comuna"), "comuna"]
-    firsts = valid_locations(geo, area).groupBy("id", *by).agg(F.min(F.struct(*order)).alias("first"))
-    return firsts.select(*by, "id", "first.comuna", "first.east", "first.north")
+
+    def first_rows(valid: DataFrame) -> DataFrame:
+        firsts = valid.groupBy("id", *by).agg(F.min(F.struct(*order)).alias("first"))
+        return firsts.select(*by, "id", "first.comuna", "first.east", "first.north")
+
+    return reduce_repeats(valid_locations(geo, area), ["id", *by], first_rows, by)
 
 
 def clean_labels(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +77,12 @@ def clean_labels(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sets.select(*by, "id", "events")
 
 
+def clean_delivered_labels(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`clean_labels` for stored rows, which it reads more than once in order to shuffle only the ids that repeat."""
+    own_sets = valid_labels(labels).withColumn("events", F.array("event"))
+    return reduce_repeats(own_sets, ["id", *by], partial(clean_labels, by=by), by)
+
+
 def clean_sites(poi: DataFrame, area: Box = VALID_AREA) -> DataFrame:
     """Each point of interest as it was first validly listed. Its `feed_date` is the day of that listing."""
     return keep_first(valid_locations(poi, area), ["id"]).drop("seq")

@@ -17,6 +17,8 @@ from nearcell.functions.dates import iso_week
 # Pass this as `by` to keep the days of a feed apart.
 DAILY = ("feed_date",)
 
+CUSTOMER_DAY = ("id", *DAILY)
+
 
 def quoted(name: str) -> str:
     """A column name of any characters, as Spark's parser takes it."""

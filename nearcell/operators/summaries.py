@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearcell.functions.digests import packed, unpacked
 from nearcell.functions.geometry import CELL, POSITION
 from nearcell.operators.dedup import keep_latest
 from nearcell.operators.frames import union_all, with_week
@@ -89,9 +90,9 @@ def commune_metrics(daily_points: DataFrame, daily_pairs: DataFrame) -> DataFram
     """
     customers = (
         with_week(daily_points)
-        .groupBy("id", "week", "comuna")
+        .groupBy(packed("id").alias("id"), "week", packed("comuna").alias("comuna"))
         .agg(F.bool_or(F.col("events").isNotNull()).alias("labelled"))
-        .drop("id")
+        .select("week", unpacked("comuna").alias("comuna"), "labelled")
     )
     pairs = with_week(_counted(daily_pairs)).select("week", "comuna", "distance_m", "pairs", "crossing")
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import dates_of_weeks, weeks_of
+from nearcell.operators.cleaning import without_nulls
 from nearcell.operators.frames import DAILY, on_days, with_week
 from nearcell.operators.pairs import latest_per_week, pair_table
 from nearcell.plans.staging import staged_points
@@ -16,9 +17,12 @@ from nearcell.rules import RADIUS_M
 from nearcell.sources.lake import Lake
 
 
-def pairs_from_staging(lake: Lake, days: Sequence[date], radius: float = RADIUS_M) -> DataFrame:
-    """The pairs of labelled customers on each of the staged days."""
-    return pair_table(staged_points(lake, days), radius, DAILY)
+def pairs_from_staging(
+    lake: Lake, days: Sequence[date], radius: float = RADIUS_M, points: DataFrame | None = None
+) -> DataFrame:
+    """The pairs of labelled customers on each of the staged days. `points` are their `staged_points`, if at hand."""
+    labelled = staged_points(lake, days) if points is None else without_nulls(points, ["events"])
+    return pair_table(labelled, radius, DAILY)
 
 
 def store_pairs(lake: Lake, daily_pairs: DataFrame, days: Sequence[date]) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import date_range, weeks_of
+from nearcell.functions.geometry import POSITION
 from nearcell.operators.frames import DAILY, feed_dates, literal_table, on_days, union_all, union_tagged, with_week
 from nearcell.operators.profiling import as_metrics, profile_events, profile_locations
 from nearcell.operators.quality import check_limits
@@ -27,6 +28,7 @@ from nearcell.plans.staging import stage, staged_points
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
 from nearcell.sources.lake import Lake
+from nearcell.sources.layout import as_computed
 from nearcell.sources.workspace import materialize
 from nearcell.streaming.ingest import ingest
 
@@ -44,7 +46,8 @@ def run(
     """Ingest what is new in the `landings`, then take some raw days, or all, through to the curated layer."""
     days = _prepare(lake, days, landings)
     stage(lake, days)
-    publish(lake, pairs_from_staging(lake, days, radius), days)
+    points = staged_points(lake, days, how="left")
+    publish(lake, pairs_from_staging(lake, days, radius, points), days, (), False, points)
 
 
 def catch_up(lake: Lake, landings: Mapping[Feed, str] | None = None, radius: float = RADIUS_M) -> list[date]:
@@ -66,7 +69,8 @@ def backfill(lake: Lake, start: date, end: date, radius: float = RADIUS_M) -> No
     """
     days = _prepare(lake, date_range(start, end))
     stage(lake, days, force=True)
-    publish(lake, pairs_from_staging(lake, days, radius), days, only_existing=True)
+    points = staged_points(lake, days, how="left")
+    publish(lake, pairs_from_staging(lake, days, radius, points), days, only_existing=True, points=points)
 
 
 def run_gated(
@@ -87,7 +91,8 @@ def run_gated(
     lake.profiles.replace(as_metrics(profiles, by=DAILY), days)
 
     stage(lake, days)
-    pairs = materialize(pairs_from_staging(lake, days, radius))
+    points = staged_points(lake, days, how="left")
+    pairs = materialize(pairs_from_staging(lake, days, radius, points))
     bi = summarize_pairs(pairs, DAILY)
     checks = materialize(check_limits(bi, ["customer_id", "comuna", "event_type"], key=["customer_id", "event_type"]))
     breaches = checks.where(~F.col("passed"))
@@ -97,7 +102,7 @@ def run_gated(
         log.error("%s breaches the quality limits and is not published", day)
 
     withdrawn = [day for day in failed if str(day) in lake.daily_pairs.keys()]
-    publish(lake, pairs, [day for day in days if day not in failed], withdrawn)
+    publish(lake, pairs, [day for day in days if day not in failed], withdrawn, points=points)
     return _verdicts(checks, days)
 
 
@@ -107,16 +112,19 @@ def publish(
     days: Sequence[date],
     withdrawn: Sequence[date] = (),
     only_existing: bool = False,
+    points: DataFrame | None = None,
 ) -> None:
     """Store some days' pairs and staged customers, empty the `withdrawn` days, and renew what is derived from them.
 
     New days are merged into their weeks. A day that is stored again may have lost pairs, so its week is rebuilt.
+    `points` are all `staged_points` of the days, if they are at hand.
     """
     changed = [*days, *withdrawn]
     weeks, corrects = weeks_of(changed), set(map(str, changed)) & set(lake.daily_pairs.keys())
     writes = [partial(store_pairs, lake, on_days(daily_pairs, days), changed)]
     if not only_existing or lake.commune_metrics.weeks():
-        writes.append(partial(lake.daily_customers.replace, with_week(staged_points(lake, days, how="left")), changed))
+        points = staged_points(lake, days, how="left") if points is None else on_days(points, days)
+        writes.append(partial(lake.daily_customers.replace, with_week(points.drop(*POSITION)), changed, as_computed))
     together(lake.spark, *writes)
 
     def merge_new_days() -> None:

@@ -10,18 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearcell.operators.cleaning import attach_events, clean_deliveries, clean_labels, clean_source
-from nearcell.operators.frames import DAILY, literal_table, on_days, union_all, union_tagged
+from nearcell.functions.digests import packed, unpacked
+from nearcell.operators.cleaning import attach_events, clean_delivered_labels, clean_deliveries, clean_source
+from nearcell.operators.frames import CUSTOMER_DAY, DAILY, literal_table, on_days, union_all, union_tagged
+from nearcell.operators.sieve import Sieve, reduce_repeats
 from nearcell.parallel import together
 from nearcell.rules import RETENTION_DAYS
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
 from nearcell.sources.files import Folder
 from nearcell.sources.lake import Lake
+from nearcell.sources.layout import as_computed, balanced
 from nearcell.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_CLEANERS = {GEO: clean_deliveries, LABELS: clean_labels}
+_CLEANERS = {GEO: clean_deliveries, LABELS: clean_delivered_labels}
 _PROGRESS_SCHEMA = "feed_date date, raw_rows bigint"
 
 
@@ -40,8 +43,8 @@ def stage_feed(lake: Lake, feed: Feed, days: Sequence[date] | None = None, force
         sizes -= {(day, rows) for day, rows in _finished(lake, feed) if day in present}
     pending = sorted(day for day, _ in sizes)
     if pending:
-        clean = _CLEANERS.get(feed, partial(clean_source, key=feed.key, order=[feed.order]))
-        staged.replace(clean(lake.raw(feed, pending), DAILY), pending)
+        clean = _CLEANERS.get(feed, partial(_first_whole_rows, feed))
+        staged.replace(clean(lake.raw(feed, pending), DAILY), pending, as_computed)
         progress = on_days(literal_table(lake.spark, sizes, _PROGRESS_SCHEMA), staged.days())
         progress.write.mode("append").parquet(lake.operations_path("staged", feed))
     log.info("staged %d days of %s", len(pending), feed.name)
@@ -54,8 +57,16 @@ def stage(lake: Lake, days: Sequence[date] | None = None, force: bool = False) -
 
 
 def staged_points(lake: Lake, days: Sequence[date], how: str = "inner") -> DataFrame:
-    """The staged points of some days with their events: the labelled ones, or with a left join all."""
-    return attach_events(lake.staging(GEO).read(days), lake.staging(LABELS).read(days), DAILY, how)
+    """The staged points of some days with their events: the labelled ones, or with a left join all.
+
+    Only the points that may have events are joined, once however often the result is read. It is arranged by day.
+    """
+    points, event_sets = (lake.staging(feed).read(days) for feed in (GEO, LABELS))
+    candidates, unlabelled = Sieve.of(event_sets, CUSTOMER_DAY).split(points, CUSTOMER_DAY)
+    candidates = candidates.withColumns({name: packed(name) for name in ("id", "comuna")})
+    joined = attach_events(candidates, event_sets.withColumn("id", packed("id")), DAILY, how)
+    joined = materialize(balanced(joined, DAILY)).withColumns({name: unpacked(name) for name in ("id", "comuna")})
+    return union_all([joined, unlabelled]) if how == "left" else joined
 
 
 def apply_retention(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) -> DataFrame:
@@ -84,6 +95,11 @@ def apply_retention(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) ->
     )
 
 
+def _first_whole_rows(feed: Feed, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    clean = partial(clean_source, by=by, key=feed.key, order=[feed.order])
+    return reduce_repeats(rows.where(F.col(feed.key).isNotNull()), [feed.key, *by], clean, by)
+
+
 def _finished(lake: Lake, feed: Feed) -> set[tuple[date, int]]:
     """Each day that was staged to the end, with the number of raw rows that it had then."""
     path = lake.operations_path("staged", feed)

@@ -14,7 +14,7 @@ from nearcell.functions.dates import monday_of, weeks_of
 from nearcell.operators.frames import quoted
 from nearcell.parallel import together
 from nearcell.sources.files import Folder
-from nearcell.sources.layout import Layout, as_computed, balanced, one_file_per_folder
+from nearcell.sources.layout import Layout, as_computed, balanced, compressed, one_file_per_folder
 from nearcell.sources.workspace import materialize
 
 _EXPIRED = "_EXPIRED"
@@ -51,14 +51,17 @@ class DatedTable:
         folders = [self.path_of(day) for day in self._days_with("") if day in days]
         return read_folders(self.spark, self.path, folders, self.schema)
 
-    def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Make `rows` the content of `days`. A day without rows is emptied; rows of other days are ignored."""
+    def replace(self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None) -> None:
+        """Make `rows` the content of `days`. A day without rows is emptied; rows of other days are ignored.
+
+        A `layout` takes the place of the table's own, as for rows that are already arranged by day.
+        """
         rows = rows.where(self._day.isin(list(days)))
         earlier_files = {day: self._files(day) for day in set(days) & set(self._days_with(""))}
         for day in days:
             self._folder.claim(self._day_folder(day))
-        layout = self.layout or (balanced if len(days) > 1 else as_computed)
-        writer = layout(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        layout = layout or self.layout or (balanced if len(days) > 1 else as_computed)
+        writer = compressed(layout(rows, self.partition_by)).partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the days that got no rows. Every write names its files anew, which gives them away.
         for day, files in earlier_files.items():

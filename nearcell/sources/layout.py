@@ -1,10 +1,10 @@
-"""How rows are dealt to files before a write."""
+"""How rows are dealt to files before a write, and how the files are compressed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from nearcell.functions.geometry import z_order
 
@@ -12,8 +12,13 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Takes the rows and the columns that name the table's folders."""
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Zstandard files. Most of a row is hex digits, which that halves and Spark's default does not."""
+    return rows.write.option("compression", "zstd")
+
+
 def as_computed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """No shuffle, for rows that all go to one folder."""
+    """No shuffle, for rows that all go to one folder or are already arranged by folder."""
     return rows
 
 

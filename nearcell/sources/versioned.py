@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearcell.sources.feeds import SchemaError
 from nearcell.sources.files import Folder
-from nearcell.sources.layout import Layout, balanced
+from nearcell.sources.layout import Layout, balanced, compressed
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class VersionedTable:
         commit = f"v{number + 1}-{uuid.uuid4().hex[:8]}"
         arranged = self.layout(rows.where(F.col(self.key).isin(keys)), self.partition_by)
         self._folder.claim(_commit_folder(commit))
-        arranged.write.partitionBy(*self.partition_by).parquet(self._commit_path(commit))
+        compressed(arranged).partitionBy(*self.partition_by).parquet(self._commit_path(commit))
         serving = previous.serving | dict.fromkeys(keys, commit)
         written = {name: previous.written.get(name, keys) for name in set(serving.values())}
         self._publish(number + 1, _Version(columns, serving, written))
