@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.geometry import Box, finite
 from nearcell.operators.cleaning import AXES
 from nearcell.operators.frames import literal_table, quoted, rows_of, union_all, union_tagged
+from nearcell.operators.sieve import repeat_mark
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import EVENT_TYPES, VALID_AREA
 from nearcell.sources.feeds import GEO, LABELS, Feed
@@ -25,6 +26,13 @@ def surplus_rows(*key: str) -> Column:
     return F.count("*") - F.count_distinct(F.struct(*key))
 
 
+def surplus_rows_in(table: DataFrame, key: Sequence[str], by: Sequence[str]) -> Column:
+    """`surplus_rows` of each group. If the table went through `mark_repeats`, only the marked keys are shuffled."""
+    if (mark := repeat_mark([*key, *by])) not in table.columns:
+        return surplus_rows(*key)
+    return F.count_if(mark) - F.count_distinct(F.when(F.col(mark), F.struct(*key)))
+
+
 def null_count(name: str) -> Column:
     """Aggregate: the nulls in a column of any name. NaN and empty text are not null."""
     return F.count_if(F.col(quoted(name)).isNull())
@@ -39,7 +47,8 @@ def profile_table(
 ) -> DataFrame:
     """Per group: `total`, `duplicates`, a `null_` count for the given or all columns, and any `extra` aggregates."""
     nulls = (null_count(name).alias(f"null_{name}") for name in columns or table.columns)
-    return table.groupBy(*by).agg(F.count("*").alias("total"), surplus_rows(key).alias("duplicates"), *nulls, *extra)
+    duplicates = surplus_rows_in(table, [key], by).alias("duplicates")
+    return table.groupBy(*by).agg(F.count("*").alias("total"), duplicates, *nulls, *extra)
 
 
 def profile_locations(geo: DataFrame, by: Sequence[str] = (), area: Box = VALID_AREA) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import landed_late
 from nearcell.operators.frames import DAILY, rows_of
-from nearcell.operators.profiling import null_count, surplus_rows
+from nearcell.operators.profiling import null_count, surplus_rows_in
 from nearcell.operators.skew import broadcast_if_small
 from nearcell.rules import DEADLINE_HOUR, MAX_DUPLICATE_RATE, MAX_NULL_RATE
 from nearcell.sources.workspace import materialize
@@ -36,7 +36,7 @@ def check_limits(
     """
     rows = F.count("*")
     checks = [(f"null_{name}", null_count(name) / rows, max_null_rate) for name in fields]
-    checks.append(("duplicate_id", surplus_rows(*key) / rows, max_duplicate_rate))
+    checks.append(("duplicate_id", surplus_rows_in(table, key, by) / rows, max_duplicate_rate))
     measured = table.groupBy(*by).agg(rows.alias("rows"), rows_of(["check_name", "rate", "max_rate"], checks))
     return measured.withColumn("passed", F.col("rate") <= F.col("max_rate"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,24 +11,29 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import date_range, landed_late
 from nearcell.operators.frames import feed_dates, literal_table, union_all, union_tagged
 from nearcell.operators.quality import check_limits
-from nearcell.sources.feeds import DAILY_FEEDS, LANDED_FILES
+from nearcell.plans.staging import marked_raw
+from nearcell.sources.feeds import DAILY_FEEDS, LANDED_FILES, Feed
 from nearcell.sources.lake import Lake
 from nearcell.sources.workspace import materialize
 
 _DELIVERY = ["feed", "feed_date"]
 
 
-def record_feed_alerts(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+def record_feed_alerts(
+    lake: Lake, days: Sequence[date] | None = None, raw: Mapping[Feed, DataFrame] | None = None
+) -> DataFrame:
     """Check both feeds on some days, replace those days of `lake.feed_alerts`, and return their alerts.
 
     The default is every date from the first to the last that has raw rows. A feed without rows is `missing_feed`, one
     with files after the deadline is `late_feed`, and each breached limit on nulls and duplicates is an alert of its
-    name. Lateness comes from the file notices, if those are ingested into the lake too.
+    name. Lateness comes from the file notices, if those are ingested into the lake too. `raw` is the `marked_raw` of
+    the days, if it is at hand.
     """
     if days is None:
         present = feed_dates(*(lake.raw(feed) for feed in DAILY_FEEDS))
         days = date_range(present[0], present[-1]) if present else []
-    checked = {feed.name: check_limits(lake.raw(feed, days), feed.key_fields) for feed in DAILY_FEEDS}
+    raw = raw or marked_raw(lake, days)
+    checked = {feed.name: check_limits(raw[feed], feed.key_fields) for feed in DAILY_FEEDS}
     checks = materialize(union_tagged("feed", checked))
     due = literal_table(lake.spark, [(feed, day) for feed in checked for day in days], "feed string, feed_date date")
     late_files = lake.raw(LANDED_FILES, days).where(landed_late() & F.col("feed").isin(*checked))

@@ -24,7 +24,7 @@ from nearcell.parallel import together
 from nearcell.plans.alerts import record_feed_alerts
 from nearcell.plans.analytics import merge_into_weeks, pairs_from_staging, rebuild_weeks, store_pairs
 from nearcell.plans.curated import open_tables, refresh_metrics, refresh_summary
-from nearcell.plans.staging import stage, staged_points
+from nearcell.plans.staging import marked_raw, stage, staged_points
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
 from nearcell.sources.lake import Lake
@@ -83,14 +83,15 @@ def run_gated(
     `lake.feed_alerts` and hold nothing back. Returns each day's `bi_rows`, `null_rate`, `duplicate_rate`, `published`.
     """
     asked, days = days, _prepare(lake, days, landings)
-    record_feed_alerts(lake, asked)
+    raw = marked_raw(lake, days)
+    record_feed_alerts(lake, asked, raw)
     profiles = {
-        GEO.name: profile_locations(lake.raw(GEO, days), by=DAILY),
-        LABELS.name: profile_events(lake.raw(LABELS, days), by=DAILY),
+        GEO.name: profile_locations(raw[GEO], by=DAILY),
+        LABELS.name: profile_events(raw[LABELS], by=DAILY),
     }
     lake.profiles.replace(as_metrics(profiles, by=DAILY), days)
 
-    stage(lake, days)
+    stage(lake, days, raw=raw)
     points = staged_points(lake, days, how="left")
     pairs = materialize(pairs_from_staging(lake, days, radius, points))
     bi = summarize_pairs(pairs, DAILY)

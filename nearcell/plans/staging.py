@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.digests import packed, unpacked
 from nearcell.operators.cleaning import attach_events, clean_delivered_labels, clean_deliveries, clean_source
 from nearcell.operators.frames import CUSTOMER_DAY, DAILY, literal_table, on_days, union_all, union_tagged
-from nearcell.operators.sieve import Sieve, reduce_repeats
+from nearcell.operators.sieve import Sieve, mark_repeats, reduce_repeats
 from nearcell.parallel import together
 from nearcell.rules import RETENTION_DAYS
 from nearcell.sources.feeds import DAILY_FEEDS, GEO, LABELS, Feed
@@ -28,32 +28,44 @@ _CLEANERS = {GEO: clean_deliveries, LABELS: clean_delivered_labels}
 _PROGRESS_SCHEMA = "feed_date date, raw_rows bigint"
 
 
-def stage_feed(lake: Lake, feed: Feed, days: Sequence[date] | None = None, force: bool = False) -> list[date]:
+def marked_raw(lake: Lake, days: Sequence[date]) -> dict[Feed, DataFrame]:
+    """Some raw days of both daily feeds with each day's repeated ids marked, once for all steps that look for them."""
+    marking = (partial(mark_repeats, lake.raw(feed, days), CUSTOMER_DAY) for feed in DAILY_FEEDS)
+    return dict(zip(DAILY_FEEDS, together(lake.spark, *marking), strict=True))
+
+
+def stage_feed(
+    lake: Lake, feed: Feed, days: Sequence[date] | None = None, force: bool = False, raw: DataFrame | None = None
+) -> list[date]:
     """Clean a feed's raw days, or all of them, into staging, and return the days that had to be written.
 
     A finished day is recorded with its number of raw rows. The raw layer only grows, so the day is skipped for as long
     as that number holds: a stopped run resumes where it was, and late files bring their day back.
 
-    A feed without rules of its own keeps the first whole row of each key and day.
+    A feed without rules of its own keeps the first whole row of each key and day. `raw` holds the raw rows of the
+    days, if they are at hand.
     """
     staged = lake.staging(feed)
-    sizes = {tuple(row) for row in lake.raw(feed, days).groupBy("feed_date").count().collect()}
+    raw = lake.raw(feed, days) if raw is None else raw
+    sizes = {tuple(row) for row in raw.groupBy("feed_date").count().collect()}
     if not force:
         present = set(staged.days())
         sizes -= {(day, rows) for day, rows in _finished(lake, feed) if day in present}
     pending = sorted(day for day, _ in sizes)
     if pending:
         clean = _CLEANERS.get(feed, partial(_first_whole_rows, feed))
-        staged.replace(clean(lake.raw(feed, pending), DAILY), pending, as_computed)
+        staged.replace(clean(on_days(raw, pending), DAILY), pending, as_computed)
         progress = on_days(literal_table(lake.spark, sizes, _PROGRESS_SCHEMA), staged.days())
         progress.write.mode("append").parquet(lake.operations_path("staged", feed))
     log.info("staged %d days of %s", len(pending), feed.name)
     return pending
 
 
-def stage(lake: Lake, days: Sequence[date] | None = None, force: bool = False) -> None:
+def stage(
+    lake: Lake, days: Sequence[date] | None = None, force: bool = False, raw: Mapping[Feed, DataFrame] | None = None
+) -> None:
     """`stage_feed` for both daily feeds."""
-    together(lake.spark, *(partial(stage_feed, lake, feed, days, force) for feed in DAILY_FEEDS))
+    together(lake.spark, *(partial(stage_feed, lake, feed, days, force, (raw or {}).get(feed)) for feed in DAILY_FEEDS))
 
 
 def staged_points(lake: Lake, days: Sequence[date], how: str = "inner") -> DataFrame:

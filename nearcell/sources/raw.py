@@ -18,6 +18,7 @@ from nearcell.operators.frames import literal_table, union_all
 from nearcell.sources.dated import read_folders
 from nearcell.sources.feeds import Feed
 from nearcell.sources.files import Folder
+from nearcell.sources.layout import compressed
 
 # Ingested rows go to `feed_date=YYYY-MM-DD`. Sources that deliver by themselves may also write `date=YYYY-MM-DD`.
 _FOLDER_KEYS = ("feed_date", "date")
@@ -66,7 +67,7 @@ class RawTable:
             attempt, seen = f"{pending}/{uuid.uuid4().hex}", Observation()
             rows = batch.observe(seen, F.collect_set(F.struct(*ORIGIN)).alias("files")).drop(*ORIGIN)
             dated = rows.withColumn("feed_date", rows[self.feed.day])
-            dated.write.partitionBy("feed_date").parquet(f"{self.path}/{attempt}")
+            compressed(dated).partitionBy("feed_date").parquet(f"{self.path}/{attempt}")
             files = literal_table(self.spark, seen.get["files"], _ORIGIN_SCHEMA)
             by_day = files.withColumn("landed_day", F.floor(F.col("landed_millis") / DAY_MILLIS))
             by_day.write.partitionBy("landed_day").parquet(f"{self.path}/{attempt}/{_LEDGER}")
