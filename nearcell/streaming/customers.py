@@ -13,7 +13,7 @@ from nearcell.operators.dedup import keep_first, keep_latest
 from nearcell.operators.frames import DAILY, feed_dates, union_all
 from nearcell.operators.grid import spread_to_block, with_cells
 from nearcell.operators.pairs import PAIR_KEY
-from nearcell.operators.skew import broadcast_if_small, matching
+from nearcell.operators.sieve import Sieve
 from nearcell.operators.spatial import REACH_MARGIN, radius_join
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import GEO, LABELS
@@ -96,7 +96,7 @@ class DailyPairs(StreamJob):
 
     A late row can move a customer and so undo pairs. A batch therefore retracts the stored pairs of the customers that
     it names, and pairs those customers anew with whoever is around them. It scans its days to find both, but shuffles
-    and writes only them, and leaves all other days alone.
+    and writes only them, and leaves all other days alone. Customers without events are in no pair, and stay out of it.
     """
 
     feeds = (GEO, LABELS)
@@ -108,22 +108,26 @@ class DailyPairs(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = feed_dates(batch)
-        self._customers.append(batch, batch_id, days)
+        self._customers.append(batch, batch_id, days, as_they_are=True)
         known = self._customers.rows(days)
-        named = broadcast_if_small(batch.select(*_CUSTOMER_DAY).distinct())
-        changed = materialize(self._labelled(known.join(named, _CUSTOMER_DAY, "left_semi")))
-
-        size = RADIUS_M * REACH_MARGIN
-        surroundings = spread_to_block(with_cells(changed, size).select(*CELL, *DAILY), CELL)
-        seen_around = matching(with_cells(without_nulls(known, ["seq"]), size), surroundings, [*CELL, *DAILY])
-        around = materialize(self._labelled(matching(known, seen_around, _CUSTOMER_DAY)))
+        with_events = Sieve.of(without_nulls(known, ["events"]), _CUSTOMER_DAY)
+        # A customer that this catches needlessly has its pairs retracted and found again.
+        named = Sieve.of(with_events.catch(batch, _CUSTOMER_DAY), _CUSTOMER_DAY)
+        of_named, of_others = named.split(with_events.catch(known, _CUSTOMER_DAY), _CUSTOMER_DAY)
+        changed = materialize(self._labelled(of_named))
+
+        size, cell_day = RADIUS_M * REACH_MARGIN, [*CELL, *DAILY]
+        surroundings = Sieve.of(spread_to_block(with_cells(changed, size).select(*cell_day), CELL), cell_day)
+        seen_around = surroundings.catch(with_cells(without_nulls(of_others, ["seq"]), size), cell_day)
+        of_neighbours = Sieve.of(seen_around, _CUSTOMER_DAY).catch(of_others, _CUSTOMER_DAY)
+        around = changed.union(materialize(self._labelled(of_neighbours)))
         ends = [F.struct(*(F.col(side + name).alias(name) for name in ("id", "events"))) for side in ("", "nearby_")]
         low, high = F.least(*ends), F.greatest(*ends)
         matches = radius_join(around, changed, by=DAILY).where(F.col("id") != F.col("nearby_id"))
         current = matches.select("feed_date", low["id"], high["id"], low["events"], high["events"], "distance_m")
 
         stored = self._pairs.rows(days, before=batch_id)
-        retracted = union_all(stored.join(named.toDF(end, *DAILY), [end, *DAILY], "left_semi") for end in PAIR_KEY)
+        retracted = union_all(named.catch(stored, [end, *DAILY]) for end in PAIR_KEY)
         changes = [
             current.withColumn("revision", F.lit(2 * batch_id + 1).cast("long")).toDF(*stored.columns),
             retracted.select(*DAILY, *PAIR_KEY, F.lit(2 * batch_id).alias("revision")),

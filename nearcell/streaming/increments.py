@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearcell.sources.dated import read_folders
 from nearcell.sources.files import Folder
-from nearcell.sources.layout import balanced
+from nearcell.sources.layout import balanced, compressed
 
 # When a day has this many increments, its newest are combined.
 MAX_INCREMENTS = 16
@@ -52,8 +52,11 @@ class Increments:
         current = (increment for own in self._current(self._stored(days)).values() for increment in own)
         return self._read([increment for increment in current if increment.last < before])
 
-    def append(self, rows: DataFrame, batch_id: int, days: Sequence[date]) -> None:
-        """Store the rows of a batch, which are of the given days."""
+    def append(self, rows: DataFrame, batch_id: int, days: Sequence[date], as_they_are: bool = False) -> None:
+        """Store the rows of a batch, which are of the given days.
+
+        They are combined and gathered by day first, unless they are to stay `as_they_are`, which takes no shuffle.
+        """
         stored = [increment for increment in self._stored(days) if increment.last < batch_id]
         for day, current in self._current(stored).items():
             if self.combine and len(current) >= MAX_INCREMENTS:
@@ -61,23 +64,27 @@ class Increments:
                 for superseded in {increment for increment in stored if increment.day == day} - set(current):
                     self._folder.remove_if_claimed(superseded.folder)
                 self._compact(current)
+        rows = rows if as_they_are else self._arranged(rows)
         self._write(rows, [_Increment(day, batch_id, batch_id) for day in days])
 
     def _compact(self, current: list[_Increment]) -> None:
         """Leave out each early increment that outweighs all after it, so a row is rewritten only log n times."""
         sizes = [self._folder.size(increment.folder) for increment in current]
         start = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
-        self._write(self._read(current[start:]), [current[start]._replace(last=current[-1].last)])
+        self._write(self._arranged(self._read(current[start:])), [current[start]._replace(last=current[-1].last)])
 
     def _write(self, rows: DataFrame, increments: Sequence[_Increment]) -> None:
         if not increments:
             return
         for increment in increments:
             self._folder.claim(increment.folder)
-        named = self._combined(rows).withColumn("batches", F.lit(f"{increments[0].first}-{increments[0].last}"))
-        writer = balanced(named, ["feed_date"]).write.partitionBy("feed_date", "batches")
+        named = rows.withColumn("batches", F.lit(f"{increments[0].first}-{increments[0].last}"))
+        writer = compressed(named).partitionBy("feed_date", "batches")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return balanced(self._combined(rows), ["feed_date"])
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).select(*rows.columns) if self.combine else rows
 

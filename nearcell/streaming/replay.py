@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcell.parallel import together
+from nearcell.sources.layout import compressed
 
 
 def replay(spark: SparkSession, tables: Mapping[str, DataFrame], catch_up: Callable[[], None], waves: int = 2) -> None:
@@ -21,7 +22,7 @@ def replay(spark: SparkSession, tables: Mapping[str, DataFrame], catch_up: Calla
     parts = together(spark, *(partial(_in_sending_order, table, waves) for table in tables.values()))
     for wave in zip(*parts, strict=True):
         landings = zip(wave, tables, strict=True)
-        together(spark, *(partial(rows.write.mode("append").parquet, folder) for rows, folder in landings))
+        together(spark, *(partial(compressed(rows).mode("append").parquet, folder) for rows, folder in landings))
         catch_up()
 
 
