@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearcell.functions.dates import iso_week
+from nearcell.functions.digests import packed, unpacked
 
 # Pass this as `by` to keep the days of a feed apart.
 DAILY = ("feed_date",)
@@ -25,6 +26,13 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def while_packed(table: DataFrame, step: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Run a step that shuffles with all texts `packed` but those in `keep`. It may group by them, but not order."""
+    texts = [name for name, kind in table.dtypes if kind == "string" and name not in keep]
+    result = step(table.withColumns({name: packed(quoted(name)) for name in texts}))
+    return result.withColumns({name: unpacked(quoted(name)) for name in texts})
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

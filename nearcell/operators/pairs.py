@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from nearcell.functions.dates import week_start
 from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.dedup import keep_latest
+from nearcell.operators.frames import while_packed
 from nearcell.operators.spatial import radius_join, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
@@ -62,7 +64,7 @@ def stamp_run(table: DataFrame, run_date: date | None = None) -> DataFrame:
 
 def latest_per_week(pairs: DataFrame) -> DataFrame:
     """Each pair once per `week`, as it was on the last day of that week on which it occurred."""
-    return keep_latest(pairs, [*PAIR_KEY, "week"], order=["feed_date"])
+    return while_packed(pairs, partial(keep_latest, keys=[*PAIR_KEY, "week"], order=["feed_date"]), keep=["week"])
 
 
 def events_nearby(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from nearcell.functions.geometry import z_order
+from nearcell.operators.frames import while_packed
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Takes the rows and the columns that name the table's folders."""
@@ -24,7 +25,7 @@ def as_computed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Few, evenly sized files: adaptive execution merges small folders into one task and splits large ones."""
-    return rows.hint("rebalance", *partition_by)
+    return while_packed(rows, lambda short: short.hint("rebalance", *partition_by), keep=partition_by)
 
 
 def one_file_per_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
