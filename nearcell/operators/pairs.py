@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
+from nearcell.functions.digests import packed, unpacked
 from nearcell.functions.geometry import POSITION, Metric
 from nearcell.operators.dedup import keep_latest
 from nearcell.operators.frames import while_packed
@@ -46,14 +47,22 @@ def with_published_names(matches: DataFrame) -> DataFrame:
 
 
 def pair_table(
-    points: DataFrame, radius: float = RADIUS_M, by: Sequence[str] = (), metric: Metric = Metric.EUCLIDEAN
+    points: DataFrame,
+    radius: float = RADIUS_M,
+    by: Sequence[str] = (),
+    metric: Metric = Metric.EUCLIDEAN,
+    pack: Sequence[str] = (),
 ) -> DataFrame:
     """Every two points within the radius, once, with the smaller id as `customer_id`.
 
     Labelled points give the columns `FEATURES` and `nearby_comuna`. The search reads its input more than once, so
-    the points are materialized first; leave out `comuna` or `events` beforehand if they are not needed.
+    the points are materialized first; leave out `comuna` or `events` beforehand if they are not needed. The texts in
+    `pack` are `packed` for the search, which moves fewer bytes per point and costs some time per pair.
     """
-    return with_published_names(radius_pairs(materialize(points), radius, by, metric))
+    points = materialize(points.withColumns({name: packed(name) for name in pack}))
+    pairs = radius_pairs(points, radius, by, metric, order=unpacked if "id" in pack else F.col)
+    texts = {side + name: unpacked(side + name) for name in pack for side in ("", "nearby_")}
+    return with_published_names(pairs.withColumns(texts))
 
 
 def stamp_run(table: DataFrame, run_date: date | None = None) -> DataFrame:

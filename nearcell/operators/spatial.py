@@ -13,7 +13,7 @@ finite position matches nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +71,15 @@ def radius_pairs(
     by: Sequence[str] = (),
     metric: Metric = Metric.EUCLIDEAN,
     block_rows: int | None = BLOCK_ROWS,
+    order: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Every two points at most `radius` apart, once, with the smaller `id` first.
 
-    `id` must be unique within the columns `by`. The result has the columns of `radius_join`.
+    `id` must be unique within the columns `by`. The result has the columns of `radius_join`. `order` turns the name of
+    an id column into the value by which one id is smaller.
     """
-    in_order = F.col("id") < F.col("nearby_id")
-    west_first = (F.col("east") < F.col("nearby_east")) | ((F.col("east") == F.col("nearby_east")) & in_order)
+    in_order, one_way = order("id") < order("nearby_id"), F.col("id") < F.col("nearby_id")
+    west_first = (F.col("east") < F.col("nearby_east")) | ((F.col("east") == F.col("nearby_east")) & one_way)
     matches = _candidates(points, points, radius, by, block_rows, westward_only=True).where(west_first)
     own = [name for name in points.columns if name not in by]
     swaps = [(name, NEARBY + name) for name in own] + [(NEARBY + name, name) for name in own]

@@ -22,7 +22,7 @@ def pairs_from_staging(
 ) -> DataFrame:
     """The pairs of labelled customers on each of the staged days. `points` are their `staged_points`, if at hand."""
     labelled = staged_points(lake, days) if points is None else without_nulls(points, ["events"])
-    return pair_table(labelled, radius, DAILY)
+    return pair_table(labelled, radius, DAILY, pack=["id", "comuna"])
 
 
 def store_pairs(lake: Lake, daily_pairs: DataFrame, days: Sequence[date]) -> int:

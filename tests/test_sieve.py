@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nearcell.functions.digests import packed, unpacked
 from nearcell.operators import sieve
 from nearcell.operators.frames import literal_table
+from nearcell.operators.pairs import pair_table
+from tests.builders import point_table
 from tests.comparing import assert_rows
 
 
@@ -32,3 +34,9 @@ def test_any_text_survives_packing(spark):
     short = literal_table(spark, zip(texts), "text string").withColumn("short", packed("text"))
     assert_rows(short.select("text", unpacked("short")), zip(texts, texts))
     assert short.agg(F.max(F.length("short"))).first()[0] == 5001
+
+
+def test_packed_ids_are_paired_in_the_order_of_their_texts(spark):
+    ids = ["", "00", "0f0", "FF", "ab", "abc", "ff", "zz"]
+    points = point_table(spark, [(name, n % 3.0, 0.0, name or None) for n, name in enumerate(ids)], "comuna string")
+    assert_rows(pair_table(points, pack=["id", "comuna"]), map(tuple, pair_table(points).collect()))
