@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import clean_sites, valid_labels, valid_locations, without_nulls
-from nearcell.operators.frames import feed_dates, union_all
+from nearcell.operators.frames import CUSTOMER_DAY, feed_dates, union_all
 from nearcell.operators.pairs import sites_nearby
-from nearcell.operators.skew import block_join, crowded_keys, matching
+from nearcell.operators.sieve import Sieve
+from nearcell.operators.skew import block_join, crowded_keys
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.sources.workspace import materialize
 from nearcell.streaming.increments import Increments
@@ -26,9 +27,9 @@ _MATCH = (
 class LabelledLocations(StreamJob):
     """Gives each event every valid location of its customer on that day, whichever of the two lands first.
 
-    Each row is remembered under the batch that first brought it. New locations meet all labels of their customers, and
+    A row is new only in the batch that first brought it. New locations meet all labels of their customers, and
     earlier locations the new labels, so a match is appended once even if a row is sent again or a batch is replayed.
-    The matches are a plain Parquet table by date.
+    Only the batch's customers that have a label are shuffled. The matches are a plain Parquet table by date.
     """
 
     feeds = (GEO, LABELS)
@@ -40,11 +41,13 @@ class LabelledLocations(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = feed_dates(batch)
-        earlier = matching(self._seen.rows(days, before=batch_id), batch, ["id", "feed_date"])
-        both = union_all([batch, earlier.withColumn("seen", F.lit(True))]).groupBy(*batch.columns)
-        known = materialize(both.agg((F.count("seen") == 0).alias("is_new")))
+        both = union_all([batch, self._seen.rows(days, before=batch_id).withColumn("seen", F.lit(True))])
+        with_labels = Sieve.of(without_nulls(both, ["label_seq"]), CUSTOMER_DAY)
+        named = Sieve.of(with_labels.catch(batch, CUSTOMER_DAY), CUSTOMER_DAY)
+        copies = named.catch(both, CUSTOMER_DAY).groupBy(*batch.columns)
+        known = materialize(copies.agg((F.count("seen") == 0).alias("is_new")))
         new, old = known.where("is_new"), known.where(~F.col("is_new"))
-        self._seen.append(new.drop("is_new"), batch_id, days)
+        self._seen.append(batch, batch_id, days, as_they_are=True)
         self._matches.append(self._match(new, known).union(self._match(old, new)), batch_id, days)
 
     def result(self) -> DataFrame:
@@ -61,7 +64,7 @@ class LabelledLocations(StreamJob):
 
     @cached_property
     def _seen(self) -> Increments:
-        return self._increments("seen", _MATCH, lambda rows: rows)
+        return self._increments("seen", _MATCH, lambda rows: rows.distinct())
 
     @cached_property
     def _matches(self) -> Increments:
