@@ -13,7 +13,7 @@ from nearcell.operators.dedup import keep_first, keep_latest
 from nearcell.operators.frames import DAILY, feed_dates, union_all
 from nearcell.operators.grid import spread_to_block, with_cells
 from nearcell.operators.pairs import PAIR_KEY
-from nearcell.operators.sieve import Sieve
+from nearcell.operators.sieve import Sieve, reduce_repeats
 from nearcell.operators.spatial import REACH_MARGIN, radius_join
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import GEO, LABELS
@@ -35,7 +35,7 @@ class LocationStaging(StreamJob):
         return valid_locations(self._stream(GEO)).select("feed_date", "id", "seq", "comuna", *POSITION)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._points.append(batch, batch_id, feed_dates(batch))
+        self._points.append(self._first_rows(batch), batch_id, feed_dates(batch), as_they_are=True)
 
     def result(self) -> DataFrame:
         return self._points.read()
@@ -43,7 +43,11 @@ class LocationStaging(StreamJob):
     @cached_property
     def _points(self) -> Increments:
         schema = "feed_date date, id string, seq bigint, comuna string, east double, north double"
-        return self._increments("points", schema, partial(keep_first, keys=_CUSTOMER_DAY))
+        return self._increments("points", schema, self._first_rows)
+
+    @staticmethod
+    def _first_rows(rows: DataFrame) -> DataFrame:
+        return reduce_repeats(rows, _CUSTOMER_DAY, partial(keep_first, keys=_CUSTOMER_DAY), DAILY)
 
 
 class CustomerState(StreamJob):
