@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from nearcell.functions.dates import week_start
 from nearcell.functions.digests import packed, unpacked
-from nearcell.functions.geometry import POSITION, Metric
+from nearcell.functions.geometry import CELL, POSITION, Metric
 from nearcell.operators.dedup import keep_latest
 from nearcell.operators.frames import while_packed
-from nearcell.operators.spatial import radius_join, radius_pairs
+from nearcell.operators.grid import spread_to_block, with_cells
+from nearcell.operators.sieve import Sieve
+from nearcell.operators.spatial import REACH_MARGIN, radius_join, radius_pairs
 from nearcell.rules import RADIUS_M
 from nearcell.sources.workspace import materialize
 
@@ -86,15 +89,23 @@ def events_nearby(points: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     )
 
 
+def around_sites(locations: DataFrame, sites: DataFrame, radius: float = RADIUS_M) -> DataFrame:
+    """The valid locations that may be within the radius of a valid site, found without shuffling them."""
+    if not 0 < radius < math.inf:
+        raise ValueError(f"the radius must be positive and finite, not {radius}")
+    size = radius * REACH_MARGIN
+    surroundings = Sieve.of(spread_to_block(with_cells(sites, size).select(*CELL)), CELL)
+    return surroundings.catch(with_cells(locations, size), CELL).drop(*CELL)
+
+
 def sites_nearby(locations: DataFrame, sites: DataFrame, radius: float = RADIUS_M) -> DataFrame:
     """Each dated location with each point of interest within the radius. `listed_on` is the site's first day."""
-    matches = radius_join(
-        locations.select("feed_date", "id", *POSITION), sites.select("feed_date", "id", *POSITION, "event"), radius
-    )
+    columns = "feed_date", packed("id").alias("id"), *POSITION
+    matches = radius_join(locations.select(*columns), sites.select(*columns, "event"), radius)
     return matches.select(
         "feed_date",
-        F.col("id").alias("customer_id"),
-        F.col("nearby_id").alias("poi_id"),
+        unpacked("id").alias("customer_id"),
+        unpacked("nearby_id").alias("poi_id"),
         F.col("nearby_event").alias("event_type"),
         "distance_m",
         F.col("nearby_feed_date").alias("listed_on"),

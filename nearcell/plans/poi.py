@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearcell.operators.cleaning import clean_sites
 from nearcell.operators.frames import feed_dates, with_week
-from nearcell.operators.pairs import sites_nearby
+from nearcell.operators.pairs import around_sites, sites_nearby
 from nearcell.rules import RADIUS_M
 from nearcell.sources.feeds import GEO, POI
 from nearcell.sources.lake import Lake
@@ -23,6 +23,7 @@ def stage_sites(lake: Lake) -> None:
 
 def match_customers(lake: Lake, days: Sequence[date], radius: float = RADIUS_M) -> None:
     """Store, for some staged days, the customers within the radius of each site that was listed by then."""
-    matches = sites_nearby(lake.staging(GEO).read(days), lake.staging(POI).read(), radius)
+    sites = lake.staging(POI).read()
+    matches = sites_nearby(around_sites(lake.staging(GEO).read(days), sites, radius), sites, radius)
     listed = matches.where(F.col("listed_on") <= F.col("feed_date")).drop("listed_on")
     lake.poi_customers.replace(with_week(listed), days)
