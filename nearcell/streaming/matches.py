@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from nearcell.functions.geometry import POSITION
 from nearcell.operators.cleaning import clean_sites, valid_labels, valid_locations, without_nulls
 from nearcell.operators.frames import CUSTOMER_DAY, feed_dates, union_all
-from nearcell.operators.pairs import sites_nearby
-from nearcell.operators.sieve import Sieve
+from nearcell.operators.pairs import around_sites, sites_nearby
+from nearcell.operators.sieve import Sieve, reduce_repeats
 from nearcell.operators.skew import block_join, crowded_keys
 from nearcell.sources.feeds import GEO, LABELS
 from nearcell.sources.workspace import materialize
@@ -74,8 +74,8 @@ class LabelledLocations(StreamJob):
 class PoiVisits(StreamJob):
     """Counts, per site and day, the distinct customers with any valid location within the radius.
 
-    An exact count must remember who came, so the stored table has one row per site, day and visitor. The sites are
-    read once, when the job is made.
+    An exact count must remember who came, so the stored visits combine to one row per site, day and visitor. The sites
+    are read once, when the job is made.
     """
 
     feeds = (GEO,)
@@ -98,8 +98,10 @@ class PoiVisits(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # The join can spread a crowd of different rows over the tasks, but not a flood of copies of one.
-        locations = materialize(batch.distinct())
-        self._visitors.append(sites_nearby(locations, self._sites).drop("listed_on"), batch_id, feed_dates(locations))
+        near = around_sites(batch, self._sites)
+        locations = reduce_repeats(near, near.columns, lambda copies: copies.distinct())
+        visits = sites_nearby(locations, self._sites).drop("listed_on")
+        self._visitors.append(visits, batch_id, feed_dates(batch), as_they_are=True)
 
     def result(self) -> DataFrame:
         sites = self._visitors.read().groupBy("poi_id", "feed_date", "event_type")
@@ -107,5 +109,9 @@ class PoiVisits(StreamJob):
 
     @staticmethod
     def _closest(visits: DataFrame) -> DataFrame:
-        visitors = visits.groupBy("customer_id", "poi_id", "feed_date", "event_type")
-        return visitors.agg(F.min("distance_m").alias("distance_m"))
+        visitor = ["customer_id", "poi_id", "feed_date", "event_type"]
+
+        def closest(repeated: DataFrame) -> DataFrame:
+            return repeated.groupBy(*visitor).agg(F.min("distance_m").alias("distance_m"))
+
+        return reduce_repeats(visits, visitor, closest)
