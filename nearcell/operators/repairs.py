@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearcell.functions.digests import packed
 from nearcell.functions.geometry import POSITION, Box, length, registered_box
 from nearcell.operators.cleaning import valid_locations, without_nulls
 from nearcell.operators.dedup import keep_first, keep_latest, keep_most_frequent
 from nearcell.operators.frames import rows_of, union_tagged
-from nearcell.operators.skew import broadcast_if_small
+from nearcell.operators.skew import broadcast_if_small, with_keys_gathered
 from nearcell.rules import RADIUS_M, VALID_AREA
 from nearcell.sources.feeds import GEO, LABELS
 
@@ -64,12 +65,8 @@ def compare_dedup_strategies(geo: DataFrame, radius: float = RADIUS_M) -> DataFr
 
     A customer moved by more than the radius gets other neighbours, so that count tells whether the choice matters.
     """
-    valid, content = valid_locations(geo), ["comuna", *POSITION]
-    rivals = {"latest": keep_latest(valid, ["id"]), "most_frequent": keep_most_frequent(valid, ["id"], content)}
-    customers = keep_first(valid, ["id"])
-    for name, kept in rivals.items():
-        customers = customers.join(kept.select("id", F.struct(*content).alias(name)), "id")
-    choices = customers.select(*content, rows_of(["strategy", "kept"], ((name, F.col(name)) for name in rivals)))
+    valid = valid_locations(geo).withColumns({name: packed(name) for name in ("id", "comuna")})
+    choices = with_keys_gathered(valid, ["id"], _rival_locations)
     shift = length(*(F.col(axis) - F.col(f"kept.{axis}") for axis in POSITION))
     return choices.groupBy("strategy").agg(
         F.count("*").alias("customers"),
@@ -78,3 +75,13 @@ def compare_dedup_strategies(geo: DataFrame, radius: float = RADIUS_M) -> DataFr
         F.count_if(~F.col("comuna").eqNullSafe(F.col("kept.comuna"))).alias("changed_commune"),
         F.avg(shift).alias("avg_shift_m"),
     )
+
+
+def _rival_locations(valid: DataFrame) -> DataFrame:
+    """Each customer's first location, once per other `strategy`, beside the location that this one has `kept`."""
+    content = ["comuna", *POSITION]
+    rivals = {"latest": keep_latest(valid, ["id"]), "most_frequent": keep_most_frequent(valid, ["id"], content)}
+    customers = keep_first(valid, ["id"])
+    for name, kept in rivals.items():
+        customers = customers.join(kept.select("id", F.struct(*content).alias(name)), "id")
+    return customers.select(*content, rows_of(["strategy", "kept"], ((name, F.col(name)) for name in rivals)))

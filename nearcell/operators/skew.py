@@ -7,7 +7,7 @@ and `block_join` cuts the match matrix of each crowded key into blocks of bounde
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ BLOCK_ROWS = 1024
 _TASK_BLOCKS = 200
 _MAX_TASKS = 100_000
 
+# A task sorts about this many rows in memory. Keys are counted in this many groups to find those that have more.
+TASK_ROWS = 250_000
+_KEY_GROUPS = 1 << 16
+
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a flat lookup table, measure it, and mark it for broadcast if it is within `limit` bytes.
@@ -104,6 +108,21 @@ def block_join(
     return left_blocks.join(right_blocks.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
+def with_keys_gathered(table: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `step(table)`, for a step that aggregates and joins several times, always within the same keys.
+
+    The rows are dealt out by key beforehand, so the step needs no shuffle of its own. Keys too large for one task are
+    left where they are, and there the step reduces them in every task before it shuffles.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS))
+    sizes = table.groupBy(group.alias("group")).count()
+    rows, crowded = sizes.agg(F.sum("count"), F.collect_list(F.when(sizes["count"] > TASK_ROWS, sizes.group))).first()
+    usual_tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, min((rows or 0) // TASK_ROWS, _MAX_TASKS))
+    gathered = step(table.where(~group.isin(crowded)).repartition(tasks, *keys))
+    return gathered.union(step(table.where(group.isin(crowded)))) if crowded else gathered
+
+
 def with_running_counts(
     table: DataFrame, keys: Sequence[str], order: Column, conditions: Mapping[str, Column]
 ) -> DataFrame:

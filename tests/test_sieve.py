@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearcell.functions.digests import packed, unpacked
-from nearcell.operators import sieve
+from nearcell.operators import sieve, skew
 from nearcell.operators.frames import literal_table
 from nearcell.operators.pairs import pair_table
 from tests.builders import point_table
@@ -40,3 +40,12 @@ def test_packed_ids_are_paired_in_the_order_of_their_texts(spark):
     ids = ["", "00", "0f0", "FF", "ab", "abc", "ff", "zz"]
     points = point_table(spark, [(name, n % 3.0, 0.0, name or None) for n, name in enumerate(ids)], "comuna string")
     assert_rows(pair_table(points, pack=["id", "comuna"]), map(tuple, pair_table(points).collect()))
+
+
+def test_gathering_leaves_a_key_that_is_too_large_for_a_task_spread_out(spark, monkeypatch):
+    def tasks_per_key(rows):
+        return rows.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = spark.range(400, numPartitions=4).select(F.least(F.col("id") % 10, F.lit(2)).alias("key"))
+    assert_rows(skew.with_keys_gathered(rows, ["key"], tasks_per_key), [(0, 1), (1, 1), (2, 4)])
